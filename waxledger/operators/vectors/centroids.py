@@ -1,0 +1,33 @@
+"""Assigning short sparse vectors to the most similar of many centres, exactly."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waxledger.functions.aggregates import leader
+from waxledger.operators.joins import lookup_join
+from waxledger.workspace import materialize
+
+# Similarities that agree to this many decimals are ties, whatever order their terms were added in.
+_DECIMALS = 12
+
+
+def closest_centres(cells: DataFrame, key: str, centres: DataFrame, centre_key: str) -> DataFrame:
+    """For each `key`, the centre with the highest cosine `similarity`; the least one among ties.
+
+    Both tables hold unit vectors as rows of `feature` and `weight`; a null feature matches itself. A
+    vector meets only the centres that share a feature with it, and gets no row if there are none.
+    Short vectors repeat a lot, so each distinct one is scored once.
+    """
+    entry = F.struct(F.struct("feature").alias("boxed"), "weight")
+    vectors = materialize(cells.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("vector")))
+    distinct = vectors.groupBy("vector").agg(F.min(key).alias("first"))
+    postings = materialize(centres.selectExpr(centre_key, "struct(feature) AS boxed", "weight AS centre_weight"))
+    best = (
+        distinct.select("first", F.inline("vector"))
+        .join(postings, "boxed")
+        .groupBy("first", centre_key)
+        .agg(F.expr(f"round(sum(weight * centre_weight), {_DECIMALS}) AS similarity"))
+        .groupBy("first")
+        .agg(leader("similarity", centre_key)[centre_key].alias(centre_key), F.max("similarity").alias("similarity"))
+    )
+    return lookup_join(vectors, distinct.join(best, "first"), "vector").select(key, centre_key, "similarity")
