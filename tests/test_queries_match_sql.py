@@ -1,0 +1,13 @@
+"""Every named query whose result plain SQL can state returns exactly that result."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from waxledger.queries import named_queries, stated_sql
+
+STATED = {name: query for name, query in named_queries().items() if stated_sql(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(STATED[name](spark, data_dir), data_dir, stated_sql(STATED[name]))
