@@ -45,3 +45,8 @@ def leader(weight: str, *columns: str) -> Column:
 
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def exact_term(fraction: Column) -> Column:
+    """A fraction in fixed point. Sums of these are exact, so they are the same in whatever order rows come."""
+    return fraction.cast("decimal(28, 18)")

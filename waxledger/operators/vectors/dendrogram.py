@@ -54,14 +54,14 @@ def _contract_lighter_halves(merges: DataFrame, bit: int, task_edges: int) -> Da
     """Point the ends of the bands with `bit` set at the subtrees that the bands just below them form."""
     lighter, heavier = (merges.where(f"getbit(band, {bit}) = {half}") for half in (0, 1))
     ends = lighter.selectExpr("merge", "stack(2, a, a_size, b, b_size) AS (node, size)")
-    tops = connected_components(ends.selectExpr("merge AS a", "node AS b"), task_edges)
-    members = materialize(ends.select("node", "size").distinct().join(tops, "node"))
-    totals = members.groupBy("component").agg(F.sum("size").alias("total"))
-    subtrees = materialize(lookup_join(members, totals, "component").select("node", "component", "total"))
+    last_merges = ends.groupBy("node", "size").agg(F.min("merge").alias("merge"))
+    members = materialize(last_merges.join(connected_components(lighter, task_edges), "node"))
+    wholes = members.groupBy("component").agg(F.min("merge").alias("top"), F.sum("size").alias("total"))
+    subtrees = materialize(lookup_join(members, wholes, "component").select("node", "top", "total"))
     for end in ("a", "b"):
-        replaced = {end: F.coalesce("component", end), f"{end}_size": F.coalesce("total", f"{end}_size")}
+        replaced = {end: F.coalesce("top", end), f"{end}_size": F.coalesce("total", f"{end}_size")}
         heavier = heavier.join(subtrees.withColumnRenamed("node", end), end, "left")
-        heavier = heavier.withColumns(replaced).drop("component", "total")
+        heavier = heavier.withColumns(replaced).drop("top", "total")
     return materialize(lighter.unionByName(heavier))
 
 

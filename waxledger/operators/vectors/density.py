@@ -56,7 +56,7 @@ class DensityTree:
         """Each key with its `cluster`, numbered from 0 by least key, or `NOISE`."""
         members = materialize(self.memberships())
         numbered = members.join(cluster_numbers(members), "owner", "left")
-        named = numbered.join(self.points.names("point", self.points.key), "point")
+        named = self.points.names("point", self.points.key).join(numbered, "point", "left")
         return named.selectExpr(self.points.key, f"coalesce(cluster, {NOISE}) AS cluster")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waxledger.functions.aggregates import exact_term
 from waxledger.operators.joins import lookup_join, shuffle_partitions
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.plans.tags import distinct_tags, main_artists
@@ -31,16 +32,18 @@ def style_segments(credits: DataFrame, styles: DataFrame, segments: int = SEGMEN
     cells = placed.join(F.broadcast(numbering), "prediction").selectExpr(
         "artist_id", "segment", "members", "inline(arrays_zip(indices, weights)) AS (feature, weight)"
     )
-    means = cells.groupBy("segment", "feature").agg(F.expr("sum(weight / members) AS mean"))
-    means = means.withColumn("mean_square", F.sum(F.pow("mean", 2)).over(Window.partitionBy("segment")))
-    squared_distance = "1 - 2 * sum(weight * mean) + max(mean_square)"
+    mean = F.sum(exact_term(F.col("weight"))).cast("double") / F.max("members")
+    means = cells.groupBy("segment", "feature").agg(mean.alias("mean"))
+    means = means.withColumn("mean_square", F.sum(exact_term(F.pow("mean", 2))).over(Window.partitionBy("segment")))
+    product = F.sum(exact_term(F.expr("weight * mean"))).cast("double")
+    squared_distance = 1 - 2 * product + F.max("mean_square").cast("double")
     return (
         lookup_join(cells, means, ["segment", "feature"])
         .groupBy("artist_id")
         .agg(
             F.count("*").alias("style_count"),
             F.max("segment").alias("segment"),
-            F.expr(f"sqrt(greatest(round({squared_distance}, 12), 0)) AS distance"),
+            F.sqrt(F.abs(F.round(squared_distance, 14))).alias("distance"),
         )
     )
 
