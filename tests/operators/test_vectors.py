@@ -9,8 +9,8 @@ from waxledger.operators.graph.disjoint_sets import TASK_EDGES
 from waxledger.operators.vectors.blocks import VECTOR_SCHEMA
 from waxledger.operators.vectors.cells import Search, divide
 from waxledger.operators.vectors.density import density_tree
-from waxledger.operators.vectors.neighbours import most_similar
-from waxledger.operators.vectors.points import as_points
+from waxledger.operators.vectors.neighbours import best_matches, most_similar
+from waxledger.operators.vectors.points import VECTOR, as_points
 from waxledger.operators.vectors.reachability import reachability_tree
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.operators.vectors.svd import MAX_GRAM_FEATURES, truncated_svd
@@ -56,7 +56,7 @@ def test_rows_are_scaled_to_unit_length_and_a_zero_row_stays_zero(spark):
 @pytest.mark.parametrize("max_gram_features", [MAX_GRAM_FEATURES, 4], ids=["direct", "iterative"])
 def test_svd_finds_the_leading_axes(spark, max_gram_features):
     matrix = style_mixes()
-    reduction = truncated_svd(vectors(spark, matrix), "key", 41, 8, max_gram_features=max_gram_features)
+    reduction = truncated_svd(vectors(spark, matrix), "key", 8, max_gram_features=max_gram_features)
     _, values, axes = np.linalg.svd(matrix)
     found = np.array([weights for _, weights in rows_of(reduction.vectors, "key", "weights")])
     np.testing.assert_allclose(reduction.singular_values, values[:8], rtol=1e-6)
@@ -67,7 +67,7 @@ def test_svd_finds_the_leading_axes(spark, max_gram_features):
 def test_svd_keeps_distances_of_a_low_rank_matrix_and_pads_with_zeros(spark, max_gram_features):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(12, 2)) @ rng.normal(size=(2, 5))
-    reduction = truncated_svd(vectors(spark, matrix), "key", 5, 50, max_gram_features=max_gram_features)
+    reduction = truncated_svd(vectors(spark, matrix), "key", 50, max_gram_features=max_gram_features)
     found = np.array([weights for _, weights in rows_of(reduction.vectors, "key", "weights")])
     assert found.shape == (12, 5)
     assert not found[:, 2:].any()
@@ -81,6 +81,15 @@ def test_most_similar_is_exact_however_the_work_is_cut(spark, search):
     np.testing.assert_allclose(found, brute_force.most_similar(matrix, 5), rtol=0, atol=1e-12)
 
 
+@each_search
+def test_best_matches_are_exact_however_the_work_is_cut(spark, search):
+    guests, targets = style_mixes(seed=3), style_mixes(seed=4)[10:]
+    cosines = (guests @ targets.T).round(12)
+    expected = [(row, each.argmax(), each.max()) for row, each in enumerate(cosines) if each.any()]
+    found = best_matches(vectors(spark, guests), "key", vectors(spark, targets).toDF("best", *VECTOR), "best", search)
+    np.testing.assert_allclose(rows_of(found), expected, rtol=0, atol=1e-11)
+
+
 def test_few_probes_still_find_most_neighbours(spark):
     matrix = style_mixes()
     found = rows_of(most_similar(vectors(spark, matrix), "key", 5, Search(block_rows=12, probes=3)))

@@ -12,7 +12,7 @@ from waxledger.queries import named_queries
 from waxledger.queries.output import publish
 from waxledger.session import session_builder
 from waxledger.sources.catalog import CatalogError, checked_tables
-from waxledger.sources.parquet import read_table, write_table
+from waxledger.sources.parquet import read_table
 
 _SHOWN_ROWS = 50
 
@@ -61,7 +61,8 @@ def _cluster(options: argparse.Namespace) -> None:
         entries = labels.label_entries(checked_tables(_spark(), options.input, facts.INPUT_COLUMNS))
     chosen = _read_options(label_clusters.ClusterOptions, options)
     clusters = label_clusters.cluster_labels(labels.style_genre_counts(entries), chosen)
-    _show(label_clusters.cluster_summary(write_table(clusters.orderBy("cluster", "label_name"), options.output)))
+    written = publish(clusters.orderBy("cluster", "label_name"), "label_clusters", options.output)
+    _show(label_clusters.cluster_summary(written))
 
 
 def _query(options: argparse.Namespace) -> None:

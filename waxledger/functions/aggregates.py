@@ -8,24 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _placed(value: Column | str, order: str) -> Column:
-    value = F.col(value) if isinstance(value, str) else value
-    return F.struct(order, value.alias("_value"))
-
-
 def list_by(value: Column | str, order: str) -> Column:
     """All values of the group sorted by `order`, with repeats and nulls."""
-    return F.sort_array(F.collect_list(_placed(value, order)))["_value"]
-
-
-def first_by(value: Column | str, order: str) -> Column:
-    """The value of the group's row with the least `order`, even if that value is null."""
-    return F.min(_placed(value, order))["_value"]
-
-
-def concat_by(values: Column | str, order: str) -> Column:
-    """The group's lists joined end to end, sorted by `order`."""
-    return F.flatten(list_by(values, order))
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(order, value.alias("_value"))))["_value"]
 
 
 def sorted_set(column: str) -> Column:

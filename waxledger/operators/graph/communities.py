@@ -1,46 +1,61 @@
-"""Communities by greedy modularity, with many merges at a time."""
+"""Communities by greedy modularity, with many merges and moves at a time.
+
+Modularity and gains are kept scaled by the `total` weight of the arcs, which run both ways.
+"""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.graph.components import connected_components
 from waxledger.operators.graph.edges import both_ways, rename_nodes
 from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
+# Merging and moving end when all that is left to gain is less than this share of the modularity.
+_MERGE_HEADROOM = 0.05
+_MOVE_HEADROOM = 0.005
+# Modularity never exceeds 1, so a division that reaches this is not worth refining.
+_GOOD_ENOUGH = 0.9
 _STEPS_PER_TABLE = 8
 
 
-def communities(edges: DataFrame, headroom: float = 0.05) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b`, `weight` with its `community`, which is named after some member.
 
-    In every step a community picks the neighbour that adds the most modularity, and joins it if that
-    one is larger and stays put. Only linked communities merge, so each of them is connected. The search
-    ends when all remaining merges together could add no more than the share `headroom`.
+    Linked communities merge while that adds modularity. If the structure is loose, single nodes then
+    move to where they fit better. Every community is connected, and the result is deterministic.
     """
     arcs = materialize(both_ways(edges))
-    total = arcs.agg(F.sum("weight")).first()[0]
+    total = arcs.agg(F.sum("weight")).first()[0] or 1
+    members, modularity = _merge(arcs, total)
+    return members if modularity >= _GOOD_ENOUGH * total else _refine(arcs, total, materialize(members))
+
+
+def _merge(arcs: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """Each community picks the neighbour that adds the most, and joins it if that is larger and stays put."""
     members = arcs.selectExpr("a AS node", "a AS community").distinct()
-    if not total:
-        return members
     for step in count(1):
-        offers = materialize(_offers(arcs, total, step))
-        reached, possible = offers.agg(F.sum("modularity"), F.sum("possible")).first()
-        if not possible or possible <= headroom * reached:
-            return members
+        offers = materialize(_merge_offers(arcs, total, step))
+        reached, possible = _totals(offers)
+        if possible <= _MERGE_HEADROOM * abs(reached):
+            return members, reached
         wishes = offers.where("best.is_larger").select("a", "best.b")
-        moves = wishes.join(wishes.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
-        arcs = materialize(rename_nodes(arcs, moves).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        # In a chain of wishes every second one or so is withdrawn, or only its top could move.
+        withdrawn = F.expr(f"b = mover AND xxhash64(a, {-step}) < 0")
+        wishes = wishes.join(wishes.selectExpr("a AS mover"), withdrawn, "left_anti")
+        moves = wishes.join(wishes.selectExpr("a AS mover"), F.expr("b = mover"), "left_anti")
+        arcs = materialize(rename_nodes(arcs, moves).groupBy("a", "b").agg(F.expr("sum(weight) AS weight")))
         members = rename_nodes(members, moves, ["community"])
         if step % _STEPS_PER_TABLE == 0:
             members = materialize(members)
 
 
-def _offers(arcs: DataFrame, total: int, step: int) -> DataFrame:
+def _merge_offers(arcs: DataFrame, total: int, step: int) -> DataFrame:
     """Per community: its `best` neighbour, its part of the `modularity`, and the gain still `possible`.
 
-    An arc from a community to itself holds its inner weight. Both measures are scaled by `total`.
+    An arc from a community to itself holds its inner weight.
     """
     volumes = arcs.groupBy("a").agg(F.sum("weight"))
     for end in ("a", "b"):
@@ -53,3 +68,54 @@ def _offers(arcs: DataFrame, total: int, step: int) -> DataFrame:
         F.expr(f"sum(IF(a = b, weight, 0)) - pow(max(volume_a), 2) / {total} AS modularity"),
         F.expr(f"sum(gain) {useful} AS possible"),
     )
+
+
+def _refine(arcs: DataFrame, total: int, members: DataFrame) -> DataFrame:
+    """Let some of the nodes move at once. Moves can spoil each other, so fewer try after a setback."""
+    offers = first_offers = materialize(_move_offers(arcs, total, members))
+    (reached, possible), one_in = _totals(offers), 2
+    for step in count():
+        if possible / one_in <= _MOVE_HEADROOM * max(reached, 1):
+            break
+        chosen = f"IF(possible > 0 AND pmod(xxhash64(node, {step}), {one_in}) = 0, best, community) AS community"
+        tried = materialize(_move_offers(arcs, total, offers.selectExpr("node", chosen)))
+        totals = _totals(tried)
+        if totals[0] > reached:
+            offers, (reached, possible) = tried, totals
+        else:
+            one_in *= 2
+    return members if offers is first_offers else _connected_parts(arcs, offers.select("node", "community"))
+
+
+def _move_offers(arcs: DataFrame, total: int, members: DataFrame) -> DataFrame:
+    """Per node: its `community`, the `best` one for it, its part of the `modularity` and the `possible` gain."""
+    staying = members.selectExpr("node AS a", "community AS b", "0 AS weight", "community")
+    links = rename_nodes(arcs, members, ["b"]).unionByName(staying, allowMissingColumns=True)
+    pulls = links.groupBy("a", "b").agg(F.expr("sum(weight) AS weight"), F.expr("max(community) AS community"))
+    sized = pulls
+    for end, name in [("a", "degree"), ("b", "volume")]:
+        sized = lookup_join(sized, pulls.groupBy(end).agg(F.sum("weight").alias(name)), end)
+    at_home = "FILTER (WHERE b = community)"
+    return (
+        sized.selectExpr("*", f"weight - double(degree) * (volume - IF(b = community, degree, 0)) / {total} AS fit")
+        .groupBy(F.col("a").alias("node"))
+        .agg(
+            F.expr("max(community) AS community"),
+            F.expr("max(struct(fit, b)).b AS best"),
+            F.expr(f"max(fit - pow(degree, 2) / {total}) {at_home} AS modularity"),
+            F.expr(f"2 * (max(fit) - max(fit) {at_home}) AS possible"),
+        )
+    )
+
+
+def _connected_parts(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    """Split the communities that moves have cut apart, which can only add modularity."""
+    placed = rename_nodes(arcs.selectExpr("a", "b", "a AS home_a", "b AS home_b"), members, ["home_a", "home_b"])
+    parts = connected_components(placed.where("home_a = home_b"))
+    return rename_nodes(members.selectExpr("node", "node AS community"), parts, ["community"])
+
+
+def _totals(offers: DataFrame) -> tuple[float, float]:
+    """Summed in fixed point, so that the decision to go on does not depend on the order of the rows."""
+    sums = (f"double(coalesce(sum(CAST({name} AS decimal(28, 9))), 0))" for name in ("modularity", "possible"))
+    return tuple(offers.selectExpr(*sums).first())

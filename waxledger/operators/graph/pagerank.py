@@ -2,17 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.edges import both_ways
-from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
 DAMPING = 0.85
 
 # Steps chained in one job, before the scores are stored and their error is measured.
-_STEPS_PER_JOB = 6
+_STEPS_PER_JOB = 9
+# What is kept per node, with its starting values.
+_STATE = {"score": 1, "previous": 1, "gain": 1, "last_gain": 2}
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7) -> DataFrame:
@@ -29,10 +30,13 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7
     transitions = materialize(shares.union(nodes.selectExpr("a", "a AS b", "0D")))
 
     # Scores are kept at a mean of 1. At that scale a residual r bounds the relative error by r / (1 - damping).
-    state = nodes.selectExpr("a", "1D AS score", "1D AS previous", "1D AS gain", "2D AS last_gain")
+    state = nodes.selectExpr("a", *(f"{value}D AS {name}" for name, value in _STATE.items()))
+    next_state = _next_state(damping)
     for _ in range(_most_jobs(damping, tolerance)):
         for _ in range(_STEPS_PER_JOB):
-            state = _step(state, transitions, damping)
+            # Unpacking the new state also fences it, so adaptive execution can split the arcs of a hub.
+            stepped = transitions.join(state, "a").groupBy("b").agg(next_state)
+            state = stepped.selectExpr("inline(array(state))")
         state = materialize(state)
         node_count, residual = state.selectExpr("count(*)", "max(residual)").first()
         if not node_count or residual <= tolerance * (1 - damping):
@@ -41,23 +45,21 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7
     raise ArithmeticError(f"PageRank cannot reach a tolerance of {tolerance}; the residual stays at {residual}")
 
 
-def _step(state: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
-    own = (F.expr(f"max(IF(a = b, {name}, NULL)) AS {name}") for name in ("score", "previous", "gain", "last_gain"))
-    plain = F.expr(f"{1 - damping}D + {damping}D * sum(score * share) AS plain")
-    next_gain = f"1 / (1 - {damping**2 / 4}D * last_gain)"
-    return (
-        lookup_join(transitions, state, "a")
-        .groupBy("b")
-        .agg(plain, *own)
-        .selectExpr(
-            "b AS a",
-            "previous + gain * (plain - previous) AS score",
-            "score AS previous",
-            f"{next_gain} AS gain",
-            f"{next_gain} AS last_gain",
-            "abs(plain - score) AS residual",
-        )
-    )
+def _next_state(damping: float) -> Column:
+    """Aggregate of the arcs into a node: a plain power step, extrapolated by `gain` from the one before."""
+    score, previous, gain, last_gain = (f"max(IF(a = b, {name}, NULL))" for name in _STATE)
+    plain = f"({1 - damping}D + {damping}D * sum(score * share))"
+    next_gain = f"1 / (1 - {damping**2 / 4}D * {last_gain})"
+    return F.expr(f"""
+        struct(
+            b AS a,
+            {previous} + {gain} * ({plain} - {previous}) AS score,
+            {score} AS previous,
+            {next_gain} AS gain,
+            {next_gain} AS last_gain,
+            abs({plain} - {score}) AS residual
+        ) AS state
+    """)
 
 
 def _most_jobs(damping: float, tolerance: float) -> int:

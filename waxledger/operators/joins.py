@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waxledger.operators.fence import fence
+from waxledger.operators.small_tables import small_table
 
 # A key is cut into tiles when it would produce more joined rows than this.
 TILE_ROWS = 1_000_000
 # Bounds the broadcast list of tiled keys. Any other key is joined whole and, being smaller than all of
 # these, makes less than 1 / MAX_TILED_KEYS of the output.
 MAX_TILED_KEYS = 10_000
+# Key sizes are estimated closely enough that one side of a square tile is seen about this many times.
+_SIGHTINGS = 50
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,10 +42,12 @@ def tiled_join(
     if within is not None:
         tables = [within, *tables]
         lanes = {value: [1, *counts] for value, counts in lanes.items()}
-    if not lanes:
-        return reduce(lambda left, right: left.join(right, key), tables)
-    tiled = [_spread(table, key, side, lanes) for side, table in enumerate(tables)]
-    return reduce(lambda left, right: left.join(right, [key, "_tile"]), tiled).drop("_tile")
+    if lanes:
+        on, sides = [key, "_tile"], [_spread(table, key, side, lanes) for side, table in enumerate(tables)]
+    else:
+        on, sides = [key], [table.where(f"{key} IS NOT NULL").repartition(key) for table in tables]
+    # All sides are partitioned alike, so one merge does every join. Broadcasts would undo the spreading.
+    return reduce(lambda left, right: left.join(right.hint("merge"), on), sides).drop("_tile")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -51,19 +56,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_keys(key: str, tables: Sequence[DataFrame], tile_rows: int) -> list[Row]:
+    """The keys that overflow a tile, with their estimated `sizes`. These steer the salt, never the result."""
+    share = min(1.0, _SIGHTINGS / math.sqrt(tile_rows))
     sides = range(len(tables))
     keys = reduce(DataFrame.union, (tables[side].selectExpr(key, f"{side} AS _side") for side in sides))
-    sizes = [f"count_if(_side = {side})" for side in sides]
+    # Two sightings can be chance, and are not scaled up.
+    sizes = [f"greatest(1D, (count_if(_side = {side}) - 2) / {share}D + 2)" for side in sides]
     return (
-        keys.groupBy(key)
-        .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"1D * {' * '.join(sizes)} AS output"))
+        keys.sample(share, seed=0)
+        .groupBy(key)
+        .agg(F.expr(f"array({', '.join(sizes)}) AS sizes"), F.expr(f"{' * '.join(sizes)} AS output"))
         .where(f"{key} IS NOT NULL AND output > {tile_rows}")
         .orderBy(F.desc("output"), key)
         .take(MAX_TILED_KEYS)
     )
 
 
-def _lanes(sizes: list[int], tile_rows: int) -> list[int]:
+def _lanes(sizes: list[float], tile_rows: int) -> list[int]:
     """Lanes per table: halve the longest edge of the tile until it is small enough."""
     lanes = [1] * len(sizes)
     while math.prod(sizes) > tile_rows * math.prod(lanes):
@@ -73,7 +82,8 @@ def _lanes(sizes: list[int], tile_rows: int) -> list[int]:
 
 def _spread(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]]) -> DataFrame:
     """Copy each row to the tiles of its lane. A tile number has one mixed-radix digit per table."""
-    grid = table.sparkSession.createDataFrame(
+    grid = small_table(
+        table.sparkSession,
         [(value, each[side], math.prod(each[:side]), math.prod(each)) for value, each in lanes.items()],
         f"{key} {table.schema[key].dataType.simpleString()}, _lanes long, _stride long, _tiles long",
     )

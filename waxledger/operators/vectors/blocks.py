@@ -1,6 +1,6 @@
 """NumPy helpers for a bounded block of sparse vectors inside one task.
 
-A vector is a row with the lists `indices`, ascending, and `weights`.
+A vector is a row with the lists `indices`, which name its dimensions in ascending order, and `weights`.
 """
 
 from typing import NamedTuple
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VECTOR_SCHEMA = "indices array<int>, weights array<double>"
+VECTOR_SCHEMA = "indices array<bigint>, weights array<double>"
 
 # Vectors are made dense over this many dimensions at a time, whatever the size of the vocabulary.
 _SLAB_COLUMNS = 1024
@@ -48,7 +48,7 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 def as_vectors(matrix: np.ndarray, columns: np.ndarray) -> dict[str, pa.Array]:
     """The two vector columns for the rows of a matrix over the dimensions `columns`."""
-    return {"indices": as_lists(np.tile(columns.astype(np.int32), (len(matrix), 1))), "weights": as_lists(matrix)}
+    return {"indices": as_lists(np.tile(columns.astype(np.int64), (len(matrix), 1))), "weights": as_lists(matrix)}
 
 
 def squared_distances(left: Block, right: Block) -> np.ndarray:

@@ -63,9 +63,17 @@ class Cells:
         """The same cells, for the same sites with other columns."""
         return replace(self, sites=materialize(sites))
 
-    def compare_within(self, kernel: Kernel, schema: str) -> DataFrame:
-        """Compare every site with the residents of its own cell."""
-        return self._compare(self.sites, self.sizes, kernel, schema)
+    def place(self, guests: DataFrame) -> DataFrame:
+        """Add the `cell` in which each of some other stored sites would live."""
+        if self.geometry is None:
+            return guests.withColumn("cell", F.lit(0))
+        return _assign(guests, self.geometry)
+
+    def compare_within(self, kernel: Kernel, schema: str, guests: DataFrame | None = None) -> DataFrame:
+        """Compare every site, or each of the placed `guests`, with the residents of its own cell."""
+        if guests is None:
+            return self._compare(self.sites, self.sizes, kernel, schema)
+        return self._compare(guests, _cell_sizes(guests, len(self.sizes)), kernel, schema)
 
     def map_blocks(self, action: Callable[[pa.Table], pa.Table], added: str) -> DataFrame:
         """Pass each block of one cell's sites to `action`, which appends the columns `added`."""
@@ -121,16 +129,20 @@ def divide(sites: DataFrame, search: Search) -> Cells:
         return Cells(sites.withColumn("cell", F.lit(0)), np.array([site_count]), search)
     context = sites.sparkSession.sparkContext
     centres = _centres(sites, min(MAX_CELLS, math.ceil(site_count / search.block_rows)), search.seed)
-    shared_centres = context.broadcast(centres)
+    outline = context.broadcast({"centres": centres, "spans": _spans(centres)})
+    placed = _assign(sites, outline)
+    geometry = context.broadcast(outline.value | {"margins": _margins(placed, outline)})
+    return Cells(placed, _cell_sizes(placed, centres.num_rows), search, geometry)
 
+
+def _assign(sites: DataFrame, geometry: Broadcast) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = block_of(geometry.value["centres"])
         for batch in batches:
-            nearest = squared_distances(block_of(batch), block_of(shared_centres.value)).argmin(axis=1)
+            nearest = squared_distances(block_of(batch), centres).argmin(axis=1)
             yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
-    placed = materialize(sites.mapInArrow(assign, _extended(sites, "cell int")))
-    geometry = {"centres": centres, "spans": _spans(centres), "margins": _margins(placed, shared_centres)}
-    return Cells(placed, _cell_sizes(placed, centres.num_rows), search, context.broadcast(geometry))
+    return materialize(sites.mapInArrow(assign, _extended(sites, "cell int")))
 
 
 def _centres(sites: DataFrame, count: int, seed: int) -> pa.Table:
@@ -153,14 +165,14 @@ def _spans(centres: pa.Table) -> np.ndarray:
     return 2 * np.maximum(np.sqrt(squared_distances(block, block)), 1e-3)
 
 
-def _margins(placed: DataFrame, centres: Broadcast) -> np.ndarray:
+def _margins(placed: DataFrame, geometry: Broadcast) -> np.ndarray:
     """`margins[q, p]` is how near the sites of cell q come to the plane halfway between q and p."""
-    count = centres.value.num_rows
+    count = geometry.value["centres"].num_rows
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.full((count, count), np.inf)
         for batch in batches:
-            np.minimum.at(least, batch["cell"].to_numpy(), _excess(batch, centres.value))
+            np.minimum.at(least, batch["cell"].to_numpy(), _excess(batch, geometry.value["centres"]))
         places = np.flatnonzero(np.isfinite(least))
         yield pa.record_batch({"place": places, "excess": least.ravel()[places]})
 
@@ -168,7 +180,7 @@ def _margins(placed: DataFrame, centres: Broadcast) -> np.ndarray:
     found = partial.groupBy("place").agg(F.min("excess").alias("excess")).toArrow()
     excess = np.full((count, count), np.inf)
     excess.ravel()[found["place"].to_numpy()] = found["excess"].to_numpy()
-    return excess / _spans(centres.value)
+    return excess / geometry.value["spans"]
 
 
 def _excess(batch: pa.RecordBatch, centres: pa.Table) -> np.ndarray:

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import lookup_join
-from waxledger.operators.ranking import top_per_key
+from waxledger.operators.ranking import first_per_key, top_per_key
 from waxledger.operators.vectors.blocks import block_of, squared_distances
 from waxledger.operators.vectors.cells import Cells, Search, divide
-from waxledger.operators.vectors.points import as_points
+from waxledger.operators.vectors.points import VECTOR, as_points
+from waxledger.workspace import materialize
 
 SIMILARITY_DECIMALS = 9
+_TIE_DECIMALS = 13
+_FOUND_SCHEMA = "site bigint, other bigint, copies bigint, gap double"
 
 
 def most_similar(vectors: DataFrame, key: str, count: int, search: Search = Search()) -> DataFrame:
@@ -33,6 +36,28 @@ def most_similar(vectors: DataFrame, key: str, count: int, search: Search = Sear
     return ranked.select(key, "rank", "neighbour", F.round(1 - F.col("gap"), SIMILARITY_DECIMALS).alias("similarity"))
 
 
+def best_matches(
+    vectors: DataFrame, key: str, targets: DataFrame, target_key: str, search: Search = Search()
+) -> DataFrame:
+    """For each unit vector, the one of `targets` with the highest cosine `similarity`, if that is positive.
+
+    `target_key` must be an integer, and ties go to the least.
+    """
+    cells = divide(materialize(targets.selectExpr(f"bigint({target_key}) AS site", "1L AS copies", *VECTOR)), search)
+    points = as_points(vectors, key)
+    guests = cells.place(points.sites)
+    kernel = partial(_nearest_in_tile, count=1, decimals=_TIE_DECIMALS)
+    found = cells.compare_within(kernel, _FOUND_SCHEMA, guests)
+    if cells.geometry is not None:
+        reach = found.groupBy("site").agg(F.expr("sqrt(2 * min(gap)) AS reach"))
+        reaching = guests.join(reach, "site", "left").fillna({"reach": np.inf})
+        found = cells.compare_in_reach(reaching, kernel, _FOUND_SCHEMA)
+    best = first_per_key(found.where("gap < 1"), ["site"], ["gap", "other"])
+    matched = lookup_join(points.members(), best, "site").join(points.names("point", key), "point")
+    target = F.col("other").cast(targets.schema[target_key].dataType).alias(target_key)
+    return matched.select(key, target, F.round(1 - F.col("gap"), _TIE_DECIMALS).alias("similarity"))
+
+
 def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:
     """For each `site`, the `count` nearest sites as `other`, itself included, with their `copies`.
 
@@ -40,12 +65,11 @@ def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:
     cosine. A site's own block gives it a first reach, and it then visits only the cells within that.
     """
     kernel = partial(_nearest_in_tile, count=count, decimals=decimals)
-    schema = "site bigint, other bigint, copies bigint, gap double"
     if cells.geometry is None:
-        found = cells.compare_within(kernel, schema)
+        found = cells.compare_within(kernel, _FOUND_SCHEMA)
     else:
         reaching = cells.map_blocks(lambda block: _with_reach(block, count), "reach double")
-        found = cells.compare_in_reach(reaching, kernel, schema)
+        found = cells.compare_in_reach(reaching, kernel, _FOUND_SCHEMA)
     return top_per_key(found, ["site"], ["gap", "other"], count)
 
 

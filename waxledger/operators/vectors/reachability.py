@@ -38,7 +38,8 @@ def reachability_tree(
         candidates = cells.compare_within(_tile_forest, EDGE_SCHEMA)
     else:
         candidates = _edges_across_cells(cells)
-    tree = materialize(minimum_spanning_forest(candidates, task_edges))
+    is_one_tile = cells.sizes.sum() <= search.block_rows
+    tree = materialize(candidates if is_one_tile else minimum_spanning_forest(candidates, task_edges))
     return tree.union(_edges_of_copies(points, cells.sites, tree))
 
 

@@ -1,10 +1,12 @@
 """From counts in long form to sparse vectors."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waxledger.operators.fence import fence
 from waxledger.operators.ranking import value_codes
 from waxledger.workspace import materialize
 
@@ -21,6 +23,10 @@ class CountMatrix:
     cells: DataFrame
     features: DataFrame
 
+    @cached_property
+    def width(self) -> int:
+        return self.features.count()
+
     def unit_cells(self) -> DataFrame:
         return with_unit_weights(self.cells, self.key)
 
@@ -32,16 +38,21 @@ class CountMatrix:
         """One row per key, with the `indices` and `counts` of its features."""
         return self._gather(self.cells, "count", "counts")
 
+    def dense(self) -> DataFrame:
+        """One row per key, with the list `counts` that has a place for every feature and 0 in the gaps."""
+        gap = "index - coalesce(get(indices, place - 1), -1) - 1"
+        runs = f"transform(indices, (index, place) -> array_append(array_repeat(0L, {gap}), counts[place]))"
+        rest = f"array_repeat(0L, {self.width - 1} - array_max(indices))"
+        return self.count_vectors().selectExpr(self.key, f"concat(flatten({runs}), {rest}) AS counts")
+
     def wide(self) -> tuple[DataFrame, DataFrame]:
-        """A table with one column per feature and 0 in the gaps, and a legend naming each `column`.
+        """A table with one column per feature, and a legend giving the `feature` of each `column`.
 
         Columns are named by number, because Spark cannot tell names apart that differ only in case.
         """
-        width = self.features.count()
-        by_index = self.count_vectors().selectExpr(self.key, "map_from_arrays(indices, counts) AS counts")
-        columns = (f"coalesce(counts[{index}], 0) AS feature_{index}" for index in range(width))
+        columns = (f"counts[{index}] AS feature_{index}" for index in range(self.width))
         legend = self.features.selectExpr("concat('feature_', feature_index) AS column", "feature")
-        return by_index.selectExpr(self.key, *columns), legend
+        return fence(self.dense()).selectExpr(self.key, *columns), legend
 
     def _gather(self, cells: DataFrame, value: str, name: str) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct("feature_index", value))).alias("entries")
@@ -66,3 +77,17 @@ def with_unit_weights(cells: DataFrame, key: str) -> DataFrame:
     square = F.pow("count", 2)
     share = F.try_divide(square, F.sum(square).over(Window.partitionBy(key)))
     return cells.withColumn("weight", F.coalesce(F.signum("count") * F.sqrt(share), F.lit(0.0)))
+
+
+def hashed_unit_vectors(counts: DataFrame, key: str) -> DataFrame:
+    """Like `CountMatrix.unit_vectors`, for searches and reductions that need no numbering of the features.
+
+    Dimensions are named by a 64-bit hash of the feature. `counts` must be aggregated already, since
+    the rows of a key are brought together in one shuffle.
+    """
+    summed = counts.repartition(key).groupBy(key, F.expr("xxhash64(feature) AS index")).agg(F.expr("sum(count) AS n"))
+    gathered = summed.groupBy(key).agg(
+        F.expr("sort_array(collect_list(struct(index, n))) AS entries"), F.expr("sum(pow(n, 2)) AS squares")
+    )
+    weights = "transform(entries.n, n -> coalesce(signum(n) * sqrt(try_divide(pow(n, 2), squares)), 0)) AS weights"
+    return gathered.selectExpr(key, "entries.index AS indices", weights)

@@ -19,7 +19,7 @@ _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-8
 # Eigenvalues below this share of the largest are rounding noise.
 _NOISE = 1e-13
-_DENSE_ROWS = 2048
+_DENSE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -33,38 +33,38 @@ class Reduction:
 def truncated_svd(
     vectors: DataFrame,
     key: str,
-    features: int,
     components: int,
     seed: int = 42,
     max_gram_features: int = MAX_GRAM_FEATURES,
 ) -> Reduction:
-    """Reduce vectors over `features` dimensions to `components`, or to `features` if that is fewer.
+    """Reduce vectors to `components` dimensions, or to as many as they use if that is fewer.
 
     With few features this is exact and takes one pass, since tasks add up the Gram matrix. Beyond
     `max_gram_features`, the axes stay in a table and are found by subspace iteration from `seed`.
     Coordinates beyond the rank of the matrix are 0. `vectors` is read more than once.
     """
-    components = min(components, features)
-    if features > max_gram_features:
+    features = vectors.select(F.explode("indices").alias("feature")).distinct()
+    # Just enough of them to tell which way to go.
+    listed = np.sort(features.limit(max(max_gram_features + 1, components)).toArrow()["feature"].to_numpy())
+    components = min(components, len(listed))
+    if len(listed) > max_gram_features:
         return _subspace_iteration(vectors, key, features, components, seed)
-    energies, axes = _eigen(_gram_matrix(vectors, features), components)
-    return Reduction(np.sqrt(energies), _times_matrix(vectors, key, axes))
+    energies, axes = _eigen(_gram_matrix(vectors, listed), components)
+    return Reduction(np.sqrt(energies), _times_matrix(vectors, key, listed, axes))
 
 
-def _subspace_iteration(vectors: DataFrame, key: str, features: int, components: int, seed: int) -> Reduction:
+def _subspace_iteration(vectors: DataFrame, key: str, features: DataFrame, components: int, seed: int) -> Reduction:
     """Halko, Martinsson and Tropp (2011). Only matrices of the subspace's own width are ever collected."""
     width = components + _OVERSAMPLING
     cells = materialize(vectors.selectExpr(key, "inline(arrays_zip(indices, weights)) AS (feature, weight)"))
-    axes = vectors.sparkSession.range(features).selectExpr(
-        "int(id) AS feature", f"transform(sequence(1, {width}), j -> xxhash64(id, j, {seed}) / 1e19) AS weights"
-    )
-    values = np.zeros(width)
+    axes = features.selectExpr("*", f"transform(sequence(1, {width}), j -> xxhash64(feature, j, {seed}) / 1e19) weights")
+    values, places = np.zeros(width), np.arange(width)
     for _ in range(_MAX_ITERATIONS):
         projected = materialize(_times_table(cells, axes, "feature", key, width))
         stretched = materialize(_times_table(cells, projected, key, "feature", width))
-        fourth_powers, rotation = _eigen(_gram_matrix(stretched, width), width)
+        fourth_powers, rotation = _eigen(_gram_matrix(stretched, places), width)
         lengths = np.sqrt(np.where(fourth_powers > 0, fourth_powers, 1))
-        axes = _times_matrix(stretched, "feature", rotation / lengths)
+        axes = _times_matrix(stretched, "feature", places, rotation / lengths)
         earlier, values = values, fourth_powers**0.25
         if np.abs(values - earlier)[:components].max() <= _TOLERANCE * values[0]:
             break
@@ -82,33 +82,35 @@ def _eigen(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(real, values, 0), vectors * signs * real
 
 
-def _gram_matrix(vectors: DataFrame, features: int) -> np.ndarray:
+def _gram_matrix(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
+    """The lower triangle of the Gram matrix over the ascending dimensions `features`."""
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((features, features))
         for batch in batches:
             for start in range(0, batch.num_rows, _DENSE_ROWS):
                 block = block_of(batch.slice(start, _DENSE_ROWS))
                 used = np.unique(block.columns)
-                matrix = block.dense(used)
-                total[np.ix_(used, used)] += matrix.T @ matrix
-        places = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"place": places, "value": total.ravel()[places]})
+                matrix, place = block.dense(used), np.searchsorted(features, used)
+                products = np.tril(matrix.T @ matrix)
+                row, column = np.nonzero(products)
+                yield pa.record_batch({"row": place[row], "column": place[column], "value": products[row, column]})
 
-    sums = vectors.select("indices", "weights").mapInArrow(partial_sums, "place bigint, value double")
-    cells = sums.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    lower = np.zeros((features, features))
-    lower.ravel()[cells["place"].to_numpy()] = cells["value"].to_numpy()
-    return lower + np.tril(lower, -1).T
+    sums = vectors.select("indices", "weights").mapInArrow(partial_sums, "row bigint, column bigint, value double")
+    row, column, value = map(np.asarray, sums.groupBy("row", "column").sum("value").toArrow().columns)
+    lower = np.zeros((len(features), len(features)))
+    lower[row, column] = value
+    return lower
 
 
-def _times_matrix(vectors: DataFrame, key: str, matrix: np.ndarray) -> DataFrame:
-    """Multiply by a matrix of at most `MAX_GRAM_FEATURES` rows, without a shuffle."""
-    shared = vectors.sparkSession.sparkContext.broadcast(matrix)
+def _times_matrix(vectors: DataFrame, key: str, features: np.ndarray, matrix: np.ndarray) -> DataFrame:
+    """Multiply by a matrix with a row for each of at most `MAX_GRAM_FEATURES` features, without a shuffle."""
+    shared = vectors.sparkSession.sparkContext.broadcast(matrix.T)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = block_of(batch)
-            sums = [np.bincount(block.rows, block.weights * axis[block.columns], block.size) for axis in shared.value.T]
+            place = np.searchsorted(features, block.columns)
+            sums = [np.bincount(block.rows, block.weights * axis[place], block.size) for axis in shared.value]
             yield pa.record_batch({key: batch[key], **as_vectors(np.column_stack(sums), np.arange(len(sums)))})
 
     return vectors.mapInArrow(multiply, f"{key} {vectors.schema[key].dataType.simpleString()}, {VECTOR_SCHEMA}")

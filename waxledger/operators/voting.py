@@ -15,7 +15,7 @@ from waxledger.workspace import materialize
 # Imaginary sightings without a target, which weaken the vote of a rarely seen signal.
 PRIOR_SIGHTINGS = 2
 # A target with a smaller share of a signal's sightings is taken to be chance, and gets no vote from it.
-MIN_CONFIDENCE = 0.01
+MIN_CONFIDENCE = 0.05
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
 
@@ -25,12 +25,12 @@ def learn_votes(signals: DataFrame, targets: DataFrame, min_confidence: float =
     seen = materialize(signals.join(targets, "item").groupBy("signal", "target").count())
     totals = seen.groupBy("signal").agg((F.sum("count") + PRIOR_SIGHTINGS).alias("sightings"))
     confident = lookup_join(seen, totals, "signal").where(f"count >= {min_confidence} * sightings")
-    return confident.selectExpr("signal", "target", f"bigint(count / sightings * {_FULL_VOTE}) AS vote")
+    return materialize(confident.selectExpr("signal", "target", f"bigint(count / sightings * {_FULL_VOTE}) AS vote"))
 
 
 def elect(signals: DataFrame, votes: DataFrame, seats: int, barred: DataFrame | None = None) -> DataFrame:
     """Per `item` that gets any vote, the list `elected` of its best `seats` targets, apart from `barred` ones."""
-    tally = lookup_join(signals, votes, "signal").groupBy("item", "target").agg(F.sum("vote").alias("votes"))
+    tally = signals.join(votes, "signal").groupBy("item", "target").agg(F.sum("vote").alias("votes"))
     if barred is not None:
         tally = tally.join(barred, ["item", "target"], "left_anti")
     best = top_per_key(tally, ["item"], [F.desc("votes"), "target"], seats)

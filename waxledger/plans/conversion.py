@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waxledger.concurrency import map_concurrently
 from waxledger.operators.ranking import first_per_key
+from waxledger.operators.small_tables import small_table
 from waxledger.plans.build import INPUT_COLUMNS, BuildOptions, BuiltTable, build_tables
 from waxledger.sources.csv_files import CsvFileError, csv_file_names
 from waxledger.sources.csv_records import CSV_SUFFIX
@@ -51,7 +52,7 @@ def convert_folder(spark: SparkSession, csv_folder: str, output_folder: str) ->
 
 def conversion_report(spark: SparkSession, conversions: Sequence[Conversion]) -> DataFrame:
     schema = "table_name string, status string, row_count bigint, column_count int, error string"
-    return spark.createDataFrame(conversions, schema)
+    return small_table(spark, conversions, schema)
 
 
 def build_from_csv(

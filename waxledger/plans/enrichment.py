@@ -20,7 +20,8 @@ VIDEO_FIELDS = ("duration", "uri", "title")
 
 def child_lists(children: DataFrame, parent_key: str, value: str, name: str) -> DataFrame:
     """Per parent `id`, the list `name` of its children's values in source order, with repeats and nulls."""
-    known = children.where(f"{parent_key} IS NOT NULL")
+    # Partial lists are no smaller than their rows, so the rows are shuffled as they are.
+    known = children.where(f"{parent_key} IS NOT NULL").repartition(parent_key)
     return known.groupBy(parent_key).agg(list_by(value, SOURCE_ORDER)).toDF("id", name)
 
 

@@ -11,7 +11,7 @@ from waxledger.operators.joins import lookup_join, tiled_join
 from waxledger.operators.quantiles import below_quantile, histogram, nearest_quantile
 from waxledger.plans.editions import kept_release_ids
 from waxledger.sources.catalog import Tables, checked_tables
-from waxledger.sources.parquet import write_table
+from waxledger.sources.parquet import table_path, write_table
 from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.workspace import materialize
 
@@ -58,14 +58,14 @@ def release_facts(tables: Tables, filters: FactFilters = FactFilters(), with_ord
 def write_release_facts(
     spark: SparkSession,
     input_folder: str,
-    path: str,
+    output_folder: str,
     filters: FactFilters = FactFilters(),
     with_order: bool = False,
 ) -> DataFrame:
-    """Check the raw tables of `input_folder` and write their fact table to `path`."""
+    """Check the raw tables of `input_folder` and write `release_facts.parquet` into `output_folder`."""
     formats = {"release_format": ("release_id", "descriptions")} if filters.albums_only else {}
     tables = checked_tables(spark, input_folder, INPUT_COLUMNS | formats)
-    return write_table(release_facts(tables, filters, with_order), path)
+    return write_table(release_facts(tables, filters, with_order), table_path(output_folder, "release_facts"))
 
 
 def select_releases_and_credits(tables: Tables, filters: FactFilters) -> tuple[DataFrame, DataFrame]:

@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import leader
+from waxledger.functions.aggregates import exact_term, leader
 from waxledger.functions.conventions import style_genre_feature
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.operators.vectors.cells import Search
-from waxledger.operators.vectors.centroids import closest_centres
 from waxledger.operators.vectors.density import NOISE, DensityTree, cluster_numbers, density_tree
-from waxledger.operators.vectors.sparse import with_unit_weights
-from waxledger.plans.label_vectors import COMPONENTS, SEED, embed_labels
+from waxledger.operators.vectors.neighbours import best_matches
+from waxledger.operators.vectors.sparse import hashed_unit_vectors, with_unit_weights
+from waxledger.plans.label_vectors import COMPONENTS, SEED, embed_labels, mix_vectors
 from waxledger.plans.labels import SMALL_LABEL_RELEASES, label_sizes
 from waxledger.workspace import materialize
 
@@ -134,13 +134,10 @@ def assign_small_labels(
 ) -> DataFrame:
     """Place each label with at most `small` releases in the cluster whose centre is most like it."""
     sizes = label_sizes(entries).where(f"release_count <= {small}")
-    feature = style_genre_feature().alias("feature")
-    newcomers = lookup_join(entries, sizes, "label_name", "left_semi").groupBy("label_name", feature).count()
-    members = counts.groupBy("label_name", feature).agg(F.sum("count").alias("count"))
+    newcomers = lookup_join(entries, sizes, "label_name", "left_semi").groupBy("label_name", "style", "genre").count()
+    members = counts.groupBy("label_name", style_genre_feature().alias("feature")).agg(F.sum("count").alias("count"))
     clustered = with_unit_weights(members, "label_name").join(without_noise(clusters), "label_name")
     # The sum of a cluster's vectors points the same way as their mean.
-    centres = clustered.groupBy("cluster", "feature").agg(F.sum("weight").alias("count"))
-    closest = closest_centres(
-        with_unit_weights(newcomers, "label_name"), "label_name", with_unit_weights(centres, "cluster"), "cluster"
-    )
+    sums = clustered.groupBy("cluster", "feature").agg(F.sum(exact_term(F.col("weight"))).alias("count"))
+    closest = best_matches(mix_vectors(newcomers), "label_name", hashed_unit_vectors(sums, "cluster"), "cluster")
     return sizes.join(closest, "label_name", "left").fillna({"cluster": NOISE, "similarity": 0.0})

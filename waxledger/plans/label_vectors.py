@@ -3,16 +3,15 @@
 Every function takes `counts`, the result of `labels.style_genre_counts`.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from waxledger.functions.conventions import style_genre_feature
+from waxledger.operators.small_tables import small_table
 from waxledger.operators.vectors.cells import Search
 from waxledger.operators.vectors.neighbours import most_similar
 from waxledger.operators.vectors.points import as_points
 from waxledger.operators.vectors.reachability import reachability_tree
-from waxledger.operators.vectors.sparse import CountMatrix, count_matrix
+from waxledger.operators.vectors.sparse import CountMatrix, count_matrix, hashed_unit_vectors
 from waxledger.operators.vectors.svd import truncated_svd
 from waxledger.workspace import materialize
 
@@ -32,37 +31,36 @@ def label_matrix(counts: DataFrame) -> CountMatrix:
     return count_matrix(counts.withColumn("feature", style_genre_feature()), "label_name")
 
 
+def mix_vectors(counts: DataFrame) -> DataFrame:
+    """Each label's mix of features as a sparse vector of unit length."""
+    return hashed_unit_vectors(counts.withColumn("feature", style_genre_feature()), "label_name")
+
+
 def embed_labels(counts: DataFrame, components: int = COMPONENTS, seed: int = SEED) -> DataFrame:
     """Each label's unit vector, reduced to `components` dimensions."""
-    matrix = label_matrix(counts)
-    vectors = materialize(matrix.unit_vectors())
-    return truncated_svd(vectors, "label_name", matrix.features.count(), components, seed).vectors
+    vectors = materialize(mix_vectors(counts))
+    return truncated_svd(vectors, "label_name", components, seed).vectors
 
 
 def spectrum(counts: DataFrame, components: int = COMPONENTS, seed: int = SEED) -> DataFrame:
     """The leading singular values, and the share of the label matrix that each of them keeps."""
-    matrix = label_matrix(counts)
-    vectors = materialize(matrix.unit_vectors())
-    values = truncated_svd(vectors, "label_name", matrix.features.count(), components, seed).singular_values
+    vectors = materialize(mix_vectors(counts))
+    values = truncated_svd(vectors, "label_name", components, seed).singular_values
     values = values[values >= MIN_SINGULAR_VALUE]
     shares = values**2 / vectors.count()
-    columns = {
-        "component": np.arange(1, len(values) + 1, dtype=np.int32),
-        "singular_value": values,
-        "energy_share": shares,
-        "cumulative_share": np.cumsum(shares),
-    }
-    return counts.sparkSession.createDataFrame(pa.table(columns))
+    rows = list(zip(range(1, len(values) + 1), values, shares, shares.cumsum()))
+    schema = "component int, singular_value double, energy_share double, cumulative_share double"
+    return small_table(counts.sparkSession, rows, schema)
 
 
 def similar_labels(counts: DataFrame, neighbours: int = NEIGHBOURS, search: Search = Search()) -> DataFrame:
     """Each label's most similar other labels by cosine; exact unless `search` limits its probes."""
-    return most_similar(label_matrix(counts).unit_vectors(), "label_name", neighbours, search)
+    return most_similar(mix_vectors(counts), "label_name", neighbours, search)
 
 
 def spanning_tree(counts: DataFrame, neighbours: int = NEIGHBOURS, search: Search = Search()) -> DataFrame:
     """The tree of mutual reachability over the unreduced vectors. Cutting it anywhere gives density clusters."""
-    points = as_points(label_matrix(counts).unit_vectors(), "label_name")
+    points = as_points(mix_vectors(counts), "label_name")
     tree = reachability_tree(points, neighbours, search)
     named = tree.join(points.names("a", "label_a"), "a").join(points.names("b", "label_b"), "b")
     return named.select("label_a", "label_b", "weight")

@@ -7,7 +7,7 @@ tags. They start from `label_entries`, which holds just that and is computed wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import count_values, first_by, leader, sorted_set
+from waxledger.functions.aggregates import count_values, leader, sorted_set
 from waxledger.functions.conventions import is_real_label
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.quantiles import histogram
@@ -43,8 +43,8 @@ def label_entries_from_facts(facts: DataFrame) -> DataFrame:
         .groupBy("release_id", "label_name")
         .agg(
             F.min(order["label_name"]).alias("label_ord"),
-            first_by("style", order["style"]).alias("style"),
-            first_by("genre", order["genre"]).alias("genre"),
+            F.min_by("style", order["style"]).alias("style"),
+            F.min_by("genre", order["genre"]).alias("genre"),
         )
     )
 

@@ -16,6 +16,8 @@ RECOMMENDED_LABELS = 10
 MIN_LABELS_TO_HOLD_OUT = 3
 # The labels on which an artist released most are the artist's home labels.
 HOME_LABELS = 3
+# There are far more labels than genres or styles, so a smaller share of sightings is worth a vote.
+MIN_CONFIDENCE = 0.01
 
 
 def recommend_labels(credits: DataFrame, labels: DataFrame, count: int = RECOMMENDED_LABELS) -> DataFrame:
@@ -36,7 +38,7 @@ def recommend_labels(credits: DataFrame, labels: DataFrame, count: int = RECOMME
     targets = training.select("item", "target")
 
     homes = top_per_key(training, ["item"], [F.desc("releases"), "target"], HOME_LABELS)
-    votes = learn_votes(homes.selectExpr("item", "target AS signal"), targets)
+    votes = learn_votes(homes.selectExpr("item", "target AS signal"), targets, MIN_CONFIDENCE)
     elected = elect(targets.toDF("item", "signal"), votes, count, barred=targets)
     recommended = F.slice(F.array_union(or_empty("elected"), or_empty("popular")), 1, count)
     return (

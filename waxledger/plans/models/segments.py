@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from waxledger.functions.aggregates import exact_term
 from waxledger.operators.joins import lookup_join, shuffle_partitions
+from waxledger.operators.small_tables import small_table
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.plans.tags import distinct_tags, main_artists
 from waxledger.workspace import materialize
@@ -21,11 +22,12 @@ def style_segments(credits: DataFrame, styles: DataFrame, segments: int = SEGMEN
     """Each main artist's k-means `segment`, numbered by least artist, and `distance` from its mean."""
     tagged = main_artists(credits).join(distinct_tags(styles, "style"), "release_id")
     matrix = count_matrix(tagged.selectExpr("artist_id", "style AS feature", "1 AS count"), "artist_id")
-    placed = materialize(_k_means(materialize(matrix.unit_vectors()), matrix.features.count(), segments, seed))
+    placed = materialize(_k_means(materialize(matrix.unit_vectors()), matrix.width, segments, seed))
 
     # One row per segment.
     groups = sorted(placed.groupBy("prediction").agg(F.min("artist_id"), F.count("*")).collect(), key=lambda row: row[1])
-    numbering = placed.sparkSession.createDataFrame(
+    numbering = small_table(
+        placed.sparkSession,
         [(prediction, number, size) for number, (prediction, _, size) in enumerate(groups)],
         "prediction int, segment int, members bigint",
     )

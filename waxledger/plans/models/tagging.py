@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import first_by
 from waxledger.functions.conventions import is_main_credit
 from waxledger.functions.values import or_empty
 from waxledger.operators.voting import commonest, elect, learn_votes
@@ -16,13 +15,12 @@ from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.workspace import materialize
 
 SUGGESTED_STYLES = 3
-_STYLE_CONFIDENCE = 0.03
 
 
 def predict_genres(styles: DataFrame, genres: DataFrame) -> DataFrame:
     """For each release with a style: its first `genre`, and the `predicted_genre` that its styles vote for."""
     signals = materialize(distinct_tags(styles, "style").toDF("item", "signal"))
-    first_genres = genres.where("genre IS NOT NULL").groupBy("release_id").agg(first_by("genre", SOURCE_ORDER))
+    first_genres = genres.where("genre IS NOT NULL").groupBy("release_id").agg(F.min_by("genre", SOURCE_ORDER))
     releases = materialize(
         signals.selectExpr("item AS release_id")
         .distinct()
@@ -53,7 +51,7 @@ def suggest_styles(tables: Tables, count: int = SUGGESTED_STYLES) -> DataFrame:
         rows.selectExpr("release_id", f"concat('{column}:', {column}) AS signal") for column, rows in sources.items()
     )
     signals = materialize(distinct_tags(reduce(DataFrame.union, named), "signal").toDF("item", "signal"))
-    elected = elect(signals, learn_votes(signals, targets, _STYLE_CONFIDENCE), count)
+    elected = elect(signals, learn_votes(signals, targets), count)
     suggested = F.slice(F.array_union(or_empty("elected"), F.lit(commonest(targets, count))), 1, count)
     return (
         ids.join(styles.selectExpr("release_id", "true AS tagged").distinct(), "release_id", "left")

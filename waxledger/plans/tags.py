@@ -1,8 +1,8 @@
 """Child rows as sets: the form in which most analyses use tags, credits and labels."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import first_by
 from waxledger.functions.conventions import is_main_credit, is_real_label
 from waxledger.operators.joins import tiled_join
 from waxledger.sources.catalog import Tables
@@ -17,8 +17,8 @@ def distinct_tags(children: DataFrame, column: str) -> DataFrame:
 
 def first_tags(tables: Tables) -> DataFrame:
     """The first `style` and first `genre`, null or not, of each release that has rows of both."""
-    styles = tables["release_style"].groupBy("release_id").agg(first_by("style", SOURCE_ORDER).alias("style"))
-    genres = tables["release_genre"].groupBy("release_id").agg(first_by("genre", SOURCE_ORDER).alias("genre"))
+    styles = tables["release_style"].groupBy("release_id").agg(F.min_by("style", SOURCE_ORDER).alias("style"))
+    genres = tables["release_genre"].groupBy("release_id").agg(F.min_by("genre", SOURCE_ORDER).alias("genre"))
     return styles.join(genres, "release_id")
 
 

@@ -29,7 +29,8 @@ class Catalog(Tables):
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             path = escape_glob(locate_table(self._spark, self._folder, table))
-            self._opened[table] = self._spark.read.schema(table_schema(table)).parquet(path)
+            rows = self._spark.read.schema(table_schema(table)).parquet(path)
+            self._opened[table] = _with_source_order(rows, table)
         return self._opened[table]
 
     def __iter__(self) -> Iterator[str]:
@@ -52,7 +53,6 @@ def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequen
     """Open tables with the columns they really have, failing unless all `needed` columns are there.
 
     A declared schema reads a missing column as nulls, which a job that publishes tables must not allow.
-    A table without a source order gets one from the place of each row in its files.
     """
 
     def check(table: str) -> DataFrame:
@@ -60,8 +60,15 @@ def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequen
         missing = [column for column in needed[table] if column not in rows.columns]
         if missing:
             raise CatalogError(f"Table {table} lacks the columns {', '.join(missing)}")
-        if SOURCE_ORDER in CATALOG_COLUMNS[table] and SOURCE_ORDER not in rows.columns:
-            return rows.withColumn(SOURCE_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
-        return rows
+        return _with_source_order(rows, table)
 
     return dict(zip(needed, map_concurrently(spark, check, needed)))
+
+
+def _with_source_order(rows: DataFrame, table: str) -> DataFrame:
+    """Where files carry no source order, rows keep their order in each file and files get a fixed one."""
+    if SOURCE_ORDER not in CATALOG_COLUMNS[table]:
+        return rows
+    place = "shiftleft(xxhash64(_metadata.file_name), 32) + _metadata.row_index"
+    stored = SOURCE_ORDER if SOURCE_ORDER in rows.columns else "NULL"
+    return rows.withColumn(SOURCE_ORDER, F.expr(f"coalesce({stored}, {place})"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waxledger.functions.aggregates import list_by
 from waxledger.functions.csv import is_well_quoted
 from waxledger.functions.values import look_up
+from waxledger.operators.small_tables import small_table
 from waxledger.sources.csv_records import CSV_SUFFIX
 from waxledger.sources.files import Files, child_path, escape_glob
 from waxledger.sources.schemas import table_schema
@@ -38,7 +39,7 @@ def read_folder(spark: SparkSession, folder: str, names: list[str] | None = None
         for name in csv_file_names(spark, folder)
         if names is None or name in names
     ]
-    return reduce(DataFrame.unionByName, files, spark.createDataFrame([], table_schema("csv_records")).limit(0))
+    return reduce(DataFrame.unionByName, files, small_table(spark, [], table_schema("csv_records")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

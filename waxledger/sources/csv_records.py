@@ -108,13 +108,13 @@ def faulty_records(records: DataFrame) -> DataFrame:
         .when(field_count < F.col("width"), "too_few_fields")
         .when(F.expr("record_id <> header_id") & bad_id, "bad_id")
     )
-    return (
+    judged = (
         with_fields(delivered, ["file_name", "record_id", "record_text"])
         .join(shapes, "file_name")
         .where("width IS NOT NULL OR record_id = header_id")
         .select("record_id", "file_name", reason.alias("reason"), "record_text")
-        .where("reason IS NOT NULL")
     )
+    return fence(judged).where("reason IS NOT NULL")
 
 
 def _top_level_csv(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from waxledger.operators.small_tables import small_table
 from waxledger.sources.files import Files, child_path, escape_glob
 from waxledger.sources.parquet import WRITE_OPTIONS
 from waxledger.sources.schemas import table_schema
@@ -78,7 +79,7 @@ def upserting(updates: DataFrame, folder: str, key: Sequence[str], combine: Comb
     def read() -> DataFrame:
         if table.exists():
             return table.read()
-        nothing = spark.createDataFrame([], updates.schema)
+        nothing = small_table(spark, [], updates.schema)
         return combine(nothing, None) if combine else nothing
 
     return StreamJob(_writer(updates, folder).outputMode("update").foreachBatch(merge), read)
