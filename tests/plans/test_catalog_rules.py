@@ -52,6 +52,14 @@ def test_the_rollup_does_not_depend_on_the_page_size(spark, awkward_dir, page_bi
     assert_matches_sql(rollup.artist_rollup(detailed, page_bits), awkward_dir, ARTIST_ROLLUP_SQL)
 
 
+def test_the_rollup_of_a_very_busy_artist_is_whole_and_in_order(spark):
+    lists = (f"array(string(id), NULL) AS {name}" for name in rollup.LIST_COLUMNS)
+    detailed = spark.range(200_001).selectExpr("id", "194 AS artist_id", "double(id) total_duration_seconds", *lists)
+    artist = rollup.artist_rollup(detailed).first()
+    assert artist.styles == [str(key) for key in range(200_001)]
+    assert (artist.duration_median, artist.album_master_count) == (100_000, 200_001)
+
+
 def test_a_release_makes_the_product_of_its_child_rows(spark):
     tables = catalog(
         spark,

@@ -6,6 +6,7 @@ Delivered rows have a table's data columns and a `record_id`; a higher one is ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import first_per_key
 from waxledger.sources.schemas import SOURCE_ORDER
 
@@ -48,7 +49,7 @@ def replace_children(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Child rows have no key of their own, so a release's whole list is the unit of change.
     """
     ordered = delivered.where("release_id IS NOT NULL").withColumn(SOURCE_ORDER, F.col("record_id"))
-    untouched = stored.join(ordered.select("release_id").distinct(), "release_id", "left_anti")
+    untouched = lookup_join(stored, ordered.select("release_id").distinct(), "release_id", "left_anti")
     return untouched.select(*stored.columns, F.lit("stored").alias("origin")).union(
         ordered.select(*stored.columns, F.lit("delivered"))
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.concurrency import map_concurrently
+from waxledger.operators.joins import lookup_join
 from waxledger.plans import enrichment
 from waxledger.plans.deliveries import newest_per_id, replace_children
 from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, mastered
@@ -19,20 +19,55 @@ ROLLUP_CHILDREN = ("release_artist", "release_genre", "release_style", "release_
 ROLLUP_INPUTS = ("releases", *ROLLUP_CHILDREN)
 
 
-def edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
+def refresh_dedup(table: VersionedTable, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Update `table`, the deduplicated form of `stored`, and list the editions that enter or leave it."""
+    changes = materialize(_edition_changes(stored, _newest(delivered)))
+    table.merge(
+        changes.where("kept_after AND (delivered OR NOT kept_before)").select(*RELEASE_COLUMNS),
+        deleted=changes.where("kept_before AND NOT kept_after"),
+    )
+    return changes.where("kept_before <> kept_after").selectExpr(
+        "id", "IF(kept_after, 'added', 'removed') AS change", "old_master_id", "master_id AS new_master_id"
+    )
+
+
+def refresh_artist_rollup(table: VersionedTable, stored: Tables, delivery: Tables) -> None:
+    """Update `table`, the artist rollup of `stored`, so that it equals a rebuild after `delivery`.
+
+    Only the artists credited on a changed release are rolled up again, and only their rows are written.
+    """
+    newest = _newest(delivery["releases"])
+    children = {name: delivery[name] for name in ROLLUP_CHILDREN}
+    children["release_artist"] = materialize(children["release_artist"])
+    swapped = _edition_changes(stored["releases"], newest).where("kept_before <> kept_after").select("id")
+    changed = reduce(DataFrame.union, [*(rows.select("release_id") for rows in children.values()), swapped])
+    credits_before = lookup_join(stored["release_artist"], changed.distinct(), "release_id", "left_semi")
+    line_ups = enrichment.small_line_ups(credits_before).union(enrichment.small_line_ups(children["release_artist"]))
+    affected = materialize(line_ups.select("artist_id").distinct())
+
+    merged = {name: replace_children(stored[name], rows) for name, rows in children.items()}
+    merged["releases"] = stored["releases"].join(newest, "id", "left_anti").select(*RELEASE_COLUMNS).union(newest)
+    table.merge(_rollup_of(affected, merged), deleted=affected)
+
+
+def _newest(delivered: DataFrame) -> DataFrame:
+    return materialize(newest_per_id(delivered).select(*RELEASE_COLUMNS))
+
+
+def _edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     """Deduplicate, before and after a delivery, the releases whose fate it can change.
 
     These are the delivered ones and all editions of a master that one of them joins or leaves. Each
     gets its new values, `old_master_id`, and the flags `delivered`, `kept_before` and `kept_after`.
     """
-    stored, newest = stored.select(*RELEASE_COLUMNS), newest.select(*RELEASE_COLUMNS)
+    stored = stored.select(*RELEASE_COLUMNS)
     replaced = stored.join(newest, "id", "left_semi")
     masters = mastered(replaced.union(newest)).select("master_id").distinct()
-    bystanders = stored.join(masters, "master_id", "left_semi").join(newest, "id", "left_anti")
+    bystanders = lookup_join(mastered(stored), masters, "master_id", "left_semi").join(newest, "id", "left_anti")
     scope = materialize(
         bystanders.selectExpr(*RELEASE_COLUMNS, "true AS before", "true AS after")
-        .union(replaced.selectExpr(*RELEASE_COLUMNS, "true", "false"))
-        .union(newest.selectExpr(*RELEASE_COLUMNS, "false", "true"))
+        .union(replaced.selectExpr("*", "true", "false"))
+        .union(newest.selectExpr("*", "false", "true"))
     )
     before, after = scope.where("before"), scope.where("after")
     return (
@@ -49,49 +84,11 @@ def edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dedup(table: VersionedTable, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Update `table`, the deduplicated form of `stored`, and list the editions that enter or leave it."""
-    changes = materialize(edition_changes(stored, materialize(newest_per_id(delivered))))
-    table.merge(
-        changes.where("kept_after AND (delivered OR NOT kept_before)").select(*RELEASE_COLUMNS),
-        deleted=changes.where("kept_before AND NOT kept_after"),
-    )
-    return changes.where("kept_before <> kept_after").selectExpr(
-        "id", "IF(kept_after, 'added', 'removed') AS change", "old_master_id", "master_id AS new_master_id"
-    )
-
-
-def refresh_artist_rollup(table: VersionedTable, stored: Tables, delivery: Tables) -> None:
-    """Update `table`, the artist rollup of `stored`, so that it equals a rebuild after `delivery`.
-
-    Only the artists credited on a changed release are rolled up again, and only their rows are written.
-    """
-    spark = stored["releases"].sparkSession
-    parsed = [newest_per_id(delivery["releases"]), *(delivery[name] for name in ROLLUP_CHILDREN)]
-    newest, *children = map_concurrently(spark, materialize, parsed)
-    merged = {name: replace_children(stored[name], rows) for name, rows in zip(ROLLUP_CHILDREN, children)}
-    untouched = stored["releases"].join(newest, "id", "left_anti")
-    merged["releases"] = untouched.select(*RELEASE_COLUMNS).union(newest.select(*RELEASE_COLUMNS))
-
-    swapped = edition_changes(stored["releases"], newest).where("kept_before <> kept_after")
-    changed_ids = [swapped.selectExpr("id AS release_id"), *(rows.select("release_id") for rows in children)]
-    changed = materialize(reduce(DataFrame.union, changed_ids).distinct())
-    affected = materialize(
-        _artists_of(changed, stored["release_artist"]).union(_artists_of(changed, merged["release_artist"])).distinct()
-    )
-    table.merge(_rollup_of(affected, merged), deleted=affected)
-
-
-def _artists_of(releases: DataFrame, credits: DataFrame) -> DataFrame:
-    return enrichment.small_line_ups(credits.join(releases, "release_id", "left_semi")).select("artist_id")
-
-
 def _rollup_of(artists: DataFrame, tables: Tables) -> DataFrame:
-    """The rollup rows of `artists`. Tags, labels and tracks are read only for their releases."""
+    """The rollup rows of `artists`. Tags, labels and tracks are gathered only for their releases."""
     credited = enrichment.attach_artists(dedup_releases(tables["releases"]), tables["release_artist"])
-    theirs = materialize(
-        credited.join(artists.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi").select("id", "artist_id")
-    )
+    wanted = credited.join(artists.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi")
+    theirs = materialize(wanted.select("id", "artist_id"))
     ids = theirs.selectExpr("id AS release_id")
     narrowed = {name: tables[name].join(ids, "release_id", "left_semi") for name in ROLLUP_CHILDREN}
     tagged = enrichment.attach_tags(theirs, narrowed)

@@ -42,11 +42,14 @@ def artist_rollup(detailed: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
     The sorting is done page by page; what is left for an artist's own task is to put the finished
     pages end to end, which the shape of the result demands.
     """
-    credits = artist_pages(detailed, page_bits).select("*", F.posexplode("durations").alias("place", "duration"))
-    page_once = F.when(F.col("place") == 0, F.struct("page", *LIST_COLUMNS))
+    # One row per credit again, for the statistics. Only the first row of a page carries its lists.
+    page_once = f"IF(place = 0, struct(page, {', '.join(LIST_COLUMNS)}), NULL) AS page"
+    credits = artist_pages(detailed, page_bits).selectExpr(
+        "artist_id", f"inline(transform(durations, (seconds, place) -> struct(seconds AS duration, {page_once})))"
+    )
     return (
         credits.groupBy("artist_id")
-        .agg(F.sort_array(F.collect_list(page_once)).alias("pages"), *_statistics("duration"))
+        .agg(F.sort_array(F.collect_list("page")).alias("pages"), *_statistics("duration"))
         .select(
             "artist_id",
             *(F.flatten(f"pages.{name}").alias(name) for name in LIST_COLUMNS),

@@ -30,7 +30,7 @@ def detect_established(entries: DataFrame, folder: str, small: int = SMALL_LABEL
 
     def established() -> DataFrame:
         large = job.read().where(f"release_count > {small}")
-        return large.selectExpr("label_name", "release_count", f"earliest[{small}].ord AS established_ord")
+        return large.selectExpr("label_name", "release_count", f"get(earliest, {small}).ord AS established_ord")
 
     return StreamJob(job.writer, established)
 
