@@ -123,12 +123,12 @@ class Cells:
 
 
 def divide(sites: DataFrame, search: Search) -> Cells:
-    """Put stored `sites` into cells of about one block each, up to `MAX_CELLS` of them."""
+    """Put stored `sites` into cells of about half a block each, up to `MAX_CELLS` of them."""
     site_count = sites.count()
     if site_count <= _BLOCKS_WITHOUT_CELLS * search.block_rows:
         return Cells(sites.withColumn("cell", F.lit(0)), np.array([site_count]), search)
     context = sites.sparkSession.sparkContext
-    centres = _centres(sites, min(MAX_CELLS, math.ceil(site_count / search.block_rows)), search.seed)
+    centres = _centres(sites, min(MAX_CELLS, math.ceil(2 * site_count / search.block_rows)), search.seed)
     outline = context.broadcast({"centres": centres, "spans": _spans(centres)})
     placed = _assign(sites, outline)
     geometry = context.broadcast(outline.value | {"margins": _margins(placed, outline)})
@@ -166,7 +166,10 @@ def _spans(centres: pa.Table) -> np.ndarray:
 
 
 def _margins(placed: DataFrame, geometry: Broadcast) -> np.ndarray:
-    """`margins[q, p]` is how near the sites of cell q come to the plane halfway between q and p."""
+    """`margins[q, p]` is how near the sites of cell q come to the plane halfway between q and p.
+
+    It is infinite for a cell without sites.
+    """
     count = geometry.value["centres"].num_rows
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +198,7 @@ def _targets(batch: pa.RecordBatch, geometry: dict, floor: np.ndarray, probes: i
     excess = _excess(batch, geometry["centres"])
     at_least = excess / geometry["spans"][cells] + geometry["margins"].T[cells]
     wanted = at_least <= np.maximum(batch["reach"].to_numpy()[:, None], floor[cells]) + _SLACK
+    wanted &= np.isfinite(at_least)
     if probes and probes < excess.shape[1]:
         wanted &= excess <= np.maximum(np.partition(excess, probes - 1, axis=1)[:, [probes - 1]], 0)
     offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])

@@ -6,6 +6,7 @@ and the core distances of its ends, which pushes points in sparse regions away f
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,31 +57,61 @@ def _core_distances(cells: Cells, neighbours: int) -> DataFrame:
 
 
 def _edges_across_cells(cells: Cells) -> DataFrame:
-    """Candidate edges, leaving out cells that a detour makes pointless.
+    """Candidate edges, leaving out the cells that a detour makes pointless.
 
-    Each cell's densest site serves as its hub. Any two sites are linked through their hubs, and a direct
-    edge that is heavier than every step of that detour is not in the tree.
+    Each cell's densest site serves as its hub. Any two sites are linked by a detour through their hubs,
+    and a direct edge that is heavier than every step of that detour is not in the tree.
     """
     spark = cells.sites.sparkSession
     densest = F.min(F.struct("core", "site", *VECTOR)).alias("hub")
     # One row per cell.
     hubs = cells.sites.groupBy("cell").agg(densest).select("cell", "hub.*").toArrow().sort_by("site")
-    heaviest_step = _reachability(hubs, hubs)
-    for via in range(hubs.num_rows):
-        np.minimum(heaviest_step, np.maximum.outer(heaviest_step[via], heaviest_step[via]), out=heaviest_step)
-    cell_reach = np.zeros((len(cells.sizes),) * 2)
-    cell_reach[np.ix_(hubs["cell"].to_numpy(), hubs["cell"].to_numpy())] = heaviest_step
     shared_hubs = spark.sparkContext.broadcast(hubs)
-
-    def with_reach(block: pa.Table) -> pa.Table:
-        hub = shared_hubs.value.filter(shared_hubs.value["cell"].to_numpy() == block["cell"][0].as_py())
-        return block.append_column("reach", pa.array(_reachability(block, hub)[:, 0]))
-
-    found = cells.compare_in_reach(cells.map_blocks(with_reach, "reach double"), _tile_forest, EDGE_SCHEMA, cell_reach)
+    detours = cells.map_blocks(lambda block: _with_way_to_hub(block, shared_hubs.value), "to_hub double")
+    cells = cells.with_sites(detours.withColumn("home", F.col("cell")))
+    reaching = cells.sites.withColumn("reach", F.col("to_hub"))
+    found = cells.compare_in_reach(reaching, _tile_forest, EDGE_SCHEMA, _ways_between_hubs(cells, hubs))
     # The hubs' own tree keeps everything connected when an approximate search skips cells.
     return found.union(spark.createDataFrame(_tile_forest(hubs, hubs), EDGE_SCHEMA))
 
 
+def _with_way_to_hub(block: pa.Table, hubs: pa.Table) -> pa.Table:
+    """Add `to_hub`, the heaviest step on each site's best path through the block to its hub (Prim's order)."""
+    weights = _reachability(block, block)
+    offers = _reachability(block, hubs.filter(pc.equal(hubs["cell"], block["cell"][0])))[:, 0]
+    to_hub, heaviest = np.zeros(block.num_rows), 0.0
+    for _ in range(block.num_rows):
+        site = offers.argmin()
+        to_hub[site] = heaviest = max(heaviest, offers[site])
+        offers[site] = weights[:, site] = np.inf
+        np.minimum(offers, weights[site], out=offers)
+    return block.append_column("to_hub", pa.array(to_hub))
+
+
+def _ways_between_hubs(cells: Cells, hubs: pa.Table) -> np.ndarray:
+    """For every two cells, the heaviest step on a good path between their hubs.
+
+    Only the sites within their core distance of a border are sent across to find the crossings.
+    """
+    near_borders = cells.sites.withColumn("reach", F.col("core"))
+    crossings = cells.compare_in_reach(near_borders, _tile_crossings, "home int, cell int, step double")
+    # One row per two cells at most.
+    home, cell, step = map(np.asarray, crossings.groupBy("home", "cell").min("step").toArrow().columns)
+    heaviest = np.full((len(cells.sizes),) * 2, np.inf)
+    heaviest[np.ix_(hubs["cell"].to_numpy(), hubs["cell"].to_numpy())] = _reachability(hubs, hubs)
+    np.minimum.at(heaviest, (home, cell), step)
+    np.minimum.at(heaviest, (cell, home), step)
+    for via in range(len(heaviest)):
+        np.minimum(heaviest, np.maximum.outer(heaviest[via], heaviest[via]), out=heaviest)
+    return heaviest
+
+
+def _tile_crossings(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    onwards = np.maximum(_reachability(visitors, residents), residents["to_hub"].to_numpy()).min(axis=1)
+    steps = pa.array(np.maximum(onwards, visitors["to_hub"].to_numpy()))
+    return visitors.select(["home", "cell"]).append_column("step", steps)
+
+
 def _edges_of_copies(points: Points, sites: DataFrame, tree: DataFrame) -> DataFrame:
     """Every further copy of a vector is a leaf, on the least point that it reaches at its core distance."""
     shared = sites.where("copies > 1").selectExpr("site AS a", "core AS weight")
