@@ -8,15 +8,15 @@ from waxledger.sources.schemas import CATALOG_COLUMNS, SOURCE_ORDER, data_column
 RELEASE_IDS = [*range(1, 260), 0, -7, -70_000, 70_000, 2**40, 2**63 - 1]
 HOT_RELEASE = 5
 
-TITLES = [None, "", " ", "Blue", "blue ", " BLUE　", "Blue  Note", "blue\tnote", "É", "É", 'a,"b"\nc\\', "𝄞"]
+TITLES = [None, "", " ", "Blue", "blue ", " BLUE\u3000", "Blue  Note", "blue\tnote", "É", "E\u0301", 'a,"b"\nc\\', "𝄞"]
 DATES = [None, "", "1990", "1990-05-01", "1991", "1992-00", "1995", "2001", "0000", "199?", " 1993", "２００３", "0001"]
-GENRES = [None, "", "Rock", "Rock", "Rock", "rock", "Jazz", "Jazz", "Folk, World", "b|c", "c", "￮", "𝄞"]
-STYLES = [None, "", "Punk", "Punk", "Punk", "punk", "Bop", "Bop", "Dub ", "a", "a|b", "￮", "𝄞"]
+GENRES = [None, "", "Rock", "Rock", "Rock", "rock", "Jazz", "Jazz", "Folk, World", "b|c", "c", "\uffee", "𝄞"]
+STYLES = [None, "", "Punk", "Punk", "Punk", "punk", "Bop", "Bop", "Dub ", "a", "a|b", "\uffee", "𝄞"]
 LABELS = [None, "", " ", "Not On Label", "Not On Label (x)", "not on label", "Big", "Big", "Big", "BIG", "big\xa0"]
-LABELS += ["￮", "𝄞", *(f"Label {number}" for number in range(8))]
+LABELS += ["\uffee", "𝄞", *(f"Label {number}" for number in range(8))]
 LENGTHS = ["3:45", "2:75", "0:00", "10:01", " 4 : 05 ", "4:\xa010\n", "1 2:3 4", "0000000000000000000003:07"]
 BAD_LENGTHS = [None, "", " ", "245", ":30", "1:02:03", "-1:00", "۳:۴۵", "３:４５", "𝟑:45", "9" * 20 + ":00"]
-BAD_LENGTHS += ["153722867280912930:08", "3:45​"]
+BAD_LENGTHS += ["153722867280912930:08", "3:45\u200b"]
 URLS = [None, "", "https://a.example/x", " HTTP://WWW.A.example:80 ", "http://www.www.b.example?q", "b.example"]
 URLS += ["https://", "https://www.", "see https://a.example", "https://c.example\n#x", "ftp://a.example"]
 FORMATS = [None, "", "LP; Album", '12"; EP', '7"', "Self-Help", "L.P.", "ＬＰ", "12”", "mini-ALBUM"]
@@ -33,7 +33,7 @@ STYLE_ATTRIBUTES = [
     ("", 1.0, 1.0),
     (None, 2.0, 2.0),
     ("𝄞|𝄞", 90.0, 5.0),
-    ("￮|Dub ", 70.0, 20.0),
+    ("\uffee|Dub ", 70.0, 20.0),
 ]
 
 # Deliberately damaged and unusual files.
@@ -41,6 +41,7 @@ OTHER_FILES = {
     "damaged.csv": ["id,name", '1,12" Plant', '2,"open', '3,"a"b', "4,a,b", "5", "x,fine", '"",fine', "6,a\nb"],
     "wide.csv": ["a,b", "1,2", "1,2,3"],
     "broken_header.csv": ['a,"b', "1,2", '"'],
+    "stray_header.csv": ['a,b"c', "1,2"],
     "header_only.csv": ["release_id,width"],
     "names.csv": ['a,A,,a,"x.y `z`",src_ord', "1,2,3,4,5,6", ""],
     "inferred.csv": [

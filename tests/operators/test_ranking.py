@@ -20,7 +20,7 @@ def test_row_numbers_run_on_across_partitions(spark, as_if_large, size):
 
 
 def test_codes_follow_code_points_with_null_first(spark):
-    values = [None, "", "B", "a", "￮", "𝄞"]
+    values = [None, "", "B", "a", "\uffee", "𝄞"]
     rows = frame(spark, [(value,) for value in values[::-1] * 2], "value string")
     assert rows_of(value_codes(rows, "value", "code"), "code", "value") == list(enumerate(values))
 

@@ -36,7 +36,7 @@ def test_enriched_releases_have_one_to_three_credits_and_ordered_tags(spark):
 def test_track_lengths_are_parsed_or_rejected_with_a_reason(spark):
     usable = {"3:45": 225, " 4 : 05 ": 245, "2:75": 195, "0:00": 0, "3:\xa045\n": 225}
     usable["153722867280912930:07"] = 2**63 - 1
-    unusable = dict.fromkeys([None, "", "　"], "missing") | dict.fromkeys(["245", ":30", "-1:00"], "malformed")
+    unusable = dict.fromkeys([None, "", "\u3000"], "missing") | dict.fromkeys(["245", ":30", "-1:00"], "malformed")
     unusable |= dict.fromkeys(["۳:۴۵", "３:４５", "٣:٤٥"], "foreign_digits")
     unusable |= {"1:02:03": "hours", "153722867280912930:08": "too_large", "1:" + "9" * 20: "too_large"}
     lengths = [*usable, *unusable]

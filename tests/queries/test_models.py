@@ -48,7 +48,8 @@ def test_genre_from_styles(spark, data_dir):
 
 
 def test_style_suggestions(spark, data_dir):
-    styles = dict(sql_rows(data_dir, f"SELECT id, styles FROM releases LEFT JOIN ({STYLE_SETS_SQL}) ON release_id = id"))
+    tagged = f"SELECT id, styles FROM releases LEFT JOIN ({STYLE_SETS_SQL}) ON release_id = id"
+    styles = dict(sql_rows(data_dir, tagged))
     found = rows_of(models.missing_style_suggestions(spark, data_dir))
     assert [row[:2] for row in found] == [(key, split(key, styles[key])) for key in sorted(styles)]
     trained = Counter(style for key, part, _ in found if part == "train" for style in styles[key])
@@ -117,7 +118,8 @@ def test_style_segments(spark, data_dir):
     segment, distance = (np.array([row[place] for row in found]) for place in (2, 3))
     assert list(dict.fromkeys(segment)) == list(range(segment.max() + 1))
     assert segment.max() < 20
-    to_means = np.array([np.linalg.norm(matrix - matrix[segment == n].mean(axis=0), axis=1) for n in np.unique(segment)])
+    means = [matrix[segment == number].mean(axis=0) for number in np.unique(segment)]
+    to_means = np.array([np.linalg.norm(matrix - mean, axis=1) for mean in means])
     np.testing.assert_allclose(distance, to_means[segment, np.arange(len(found))], atol=1e-7)
     assert np.mean(distance <= to_means.min(axis=0) + 1e-7) >= 0.98
     if len(found) >= ENOUGH:

@@ -38,7 +38,8 @@ def test_hops(spark, data_dir):
     credits = sql_rows(data_dir, named)
     releases = Counter(artist for _, artist in credits)
     source = min(releases, key=lambda artist: (-releases[artist], artist), default=None)
-    steps = brute_force.hops(brute_force.adjacency((f"release {release}", artist) for release, artist in credits), source)
+    graph = brute_force.adjacency((f"release {release}", artist) for release, artist in credits)
+    steps = brute_force.hops(graph, source)
     expected = [(artist, source, steps[artist] // 2 if artist in steps else None) for artist in sorted(releases)]
     assert rows_of(network.artist_hops(spark, data_dir)) == expected
 

@@ -58,7 +58,7 @@ def test_a_damaged_file_is_refused(spark, csv_file, text, complaint):
 
 
 def test_declared_types_turn_bad_cells_into_nulls_and_keep_their_rows(spark, csv_file):
-    text = '﻿name,id,at\n"12"", LP",7,2024-02-29 23:59:59\n"",7.5,2023-02-29 00:00:00\n, 7\n'
+    text = '\ufeffname,id,at\n"12"", LP",7,2024-02-29 23:59:59\n"",7.5,2023-02-29 00:00:00\n, 7\n'
     table = read_csv(spark, csv_file(text), {"id": "bigint", "at": "timestamp", "absent": "string"})
     assert (table.row_count, table.column_count) == (3, 3)
     assert table.rows.orderBy("src_ord").toArrow().to_pydict() == {
@@ -78,7 +78,8 @@ def test_other_types_are_decided_by_the_first_hundred_records(spark, csv_file):
 
 def test_clashing_names_are_told_apart_and_a_declared_one_keeps_its_first_column(spark, csv_file):
     rows = read_csv(spark, csv_file("ID,id,id,,src_ord,a.b\n1,2,3,4,5,6\n"), {"id": "bigint"}).rows
-    assert rows.first().asDict() == {"src_ord": 1, "ID_1": 1, "id": 2, "id_3": 3, "column_4": 4, "src_ord_5": 5, "a.b": 6}
+    assert rows.columns == ["src_ord", "ID_1", "id", "id_3", "column_4", "src_ord_5", "a.b"]
+    assert rows.first() == (1, 1, 2, 3, 4, 5, 6)
 
 
 def test_a_folder_can_serve_as_a_delivery(spark, csv_file, tmp_path):

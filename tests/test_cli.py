@@ -29,7 +29,8 @@ def test_build_refuses_a_folder_without_tables(spark, tmp_path, capsys):
 
 def test_facts_takes_its_three_switches(spark, awkward_dir, tmp_path):
     main(["facts", awkward_dir, str(tmp_path / "facts"), "--albums-only", "--main-artists-only", "--remove-outliers"])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "facts/release_facts.parquet")), awkward_dir, RELEASE_FACTS_ALL_FILTERS_SQL)
+    written = spark.read.parquet(str(tmp_path / "facts/release_facts.parquet"))
+    assert_matches_sql(written, awkward_dir, RELEASE_FACTS_ALL_FILTERS_SQL)
 
 
 def test_clusters_from_a_written_fact_table_equal_those_from_raw_tables(spark, awkward_dir, tmp_path, capsys):
@@ -43,7 +44,9 @@ def test_clusters_from_a_written_fact_table_equal_those_from_raw_tables(spark, a
 
 
 @pytest.mark.parametrize(
-    ("name", "sql"), [("master_editions", MASTER_EDITIONS_SQL), ("release_durations", RELEASE_DURATIONS_SQL)], ids=[0, 1]
+    ("name", "sql"),
+    [("master_editions", MASTER_EDITIONS_SQL), ("release_durations", RELEASE_DURATIONS_SQL)],
+    ids=["a query that only reads", "a query that writes"],
 )
 def test_a_named_query_is_listed_and_written(spark, awkward_dir, tmp_path, capsys, name, sql):
     main(["list"])

@@ -1,3 +1 @@
 """PySpark jobs that ingest, enrich, audit and analyse large music catalogs."""
-
-__version__ = "0.1.0"

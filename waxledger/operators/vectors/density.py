@@ -25,7 +25,7 @@ NOISE = -1
 
 _DENSITY = "coalesce(try_divide(1, weight), double('inf'))"
 _CANDIDATE_COLUMNS = ("node", "parent", "size", "birth", "death", "stability")
-_JUDGED_SCHEMA = (
+_DECIDED_SCHEMA = (
     "node bigint, parent bigint, size bigint, birth double, death double, stability double,"
     " best double, owner bigint, above bigint, depth bigint"
 )
@@ -77,8 +77,10 @@ def density_tree(
     links, bands = subtree_links(tree, min_cluster_size, task_edges)
     dropped = links.where(f"fate = '{DROP}'").selectExpr("node AS subtree", "top AS node", f"{_DENSITY} AS density")
     leaves = links.where("node >= 0").selectExpr("node AS point", f"IF(fate = '{INNER}', top, node) AS subtree")
-    candidates = _candidates(links)
-    chosen = _judge(candidates.withColumn("below", F.lit(0.0))) if bands <= 1 else _judge_in_bands(candidates, task_edges)
+    if bands > 1:
+        chosen = _choose_by_bands(_candidates(links), task_edges)
+    else:
+        chosen = _choose(_candidates(links).withColumn("below", F.lit(0.0)))
     return DensityTree(points, chosen.drop("best", "above"), leaves.join(dropped, "subtree").drop("subtree"))
 
 
@@ -97,17 +99,17 @@ def _candidates(links: DataFrame) -> DataFrame:
     )
 
 
-def _judge_in_bands(candidates: DataFrame, task_edges: int) -> DataFrame:
-    """Judge a tree too large for one task: band by band from the leaves, then hand the owners down."""
+def _choose_by_bands(candidates: DataFrame, task_edges: int) -> DataFrame:
+    """Choose in a tree too large for one task: band by band from the leaves, then hand the owners down."""
     ranked = with_row_numbers(candidates, [F.desc("node")], "rank", start=0)
     bands = max(1, math.ceil(ranked.count() / task_edges))
-    judged: list[DataFrame] = []
+    decided: list[DataFrame] = []
     for number in range(bands):
         band = ranked.where(f"rank BETWEEN {number * task_edges} AND {(number + 1) * task_edges - 1}")
-        offers = [done.selectExpr("parent AS node", "best") for done in judged]
+        offers = [done.selectExpr("parent AS node", "best") for done in decided]
         offered = reduce(DataFrame.union, offers, band.selectExpr("node", "0D AS best"))
-        judged.append(_judge(band.join(offered.groupBy("node").agg(F.sum("best").alias("below")), "node")))
-    chosen = reduce(DataFrame.union, judged)
+        decided.append(_choose(band.join(offered.groupBy("node").agg(F.sum("best").alias("below")), "node")))
+    chosen = reduce(DataFrame.union, decided)
     for _ in range((bands - 1).bit_length()):
         higher = chosen.selectExpr("node AS above", "struct(owner, above, depth) AS higher")
         inherited = {
@@ -119,11 +121,11 @@ def _judge_in_bands(candidates: DataFrame, task_edges: int) -> DataFrame:
     return chosen
 
 
-def _judge(band: DataFrame) -> DataFrame:
-    return materialize(band.groupBy().applyInArrow(_judge_band, _JUDGED_SCHEMA))
+def _choose(band: DataFrame) -> DataFrame:
+    return materialize(band.groupBy().applyInArrow(_choose_in_band, _DECIDED_SCHEMA))
 
 
-def _judge_band(band: pa.Table) -> pa.Table:
+def _choose_in_band(band: pa.Table) -> pa.Table:
     """A candidate wins if it is as stable as the best choice `below` it. The highest winner is the owner.
 
     `above` is the first ancestor outside the band, whose owner takes precedence.
@@ -142,7 +144,7 @@ def _judge_band(band: pa.Table) -> pa.Table:
         owner[node] = owner.get(parent) or (node if node in winners else None)
         above[node] = above.get(parent, parent)
         depth[node] = depth.get(parent, -1) + 1
-    judged = band.select(_CANDIDATE_COLUMNS).append_column("best", pa.array(best))
+    decided = band.select(_CANDIDATE_COLUMNS).append_column("best", pa.array(best))
     for name, found in (("owner", owner), ("above", above), ("depth", depth)):
-        judged = judged.append_column(name, pa.array([found[node] for node in nodes], pa.int64()))
-    return judged
+        decided = decided.append_column(name, pa.array([found[node] for node in nodes], pa.int64()))
+    return decided

@@ -89,11 +89,7 @@ def _nearest_in_tile(visitors: pa.Table, residents: pa.Table, count: int, decima
     for _ in range(min(count, residents.num_rows)):
         # Of equal gaps `argmin` takes the first, which is that of the least site.
         nearest = gaps.argmin(axis=1)
-        found = residents.select(["site", "copies"]).take(nearest)
-        picks.append(
-            pa.table(
-                {"site": visitors["site"], "other": found["site"], "copies": found["copies"], "gap": gaps[rows, nearest]}
-            )
-        )
+        found = residents.select(["site", "copies"]).take(nearest).columns
+        picks.append(pa.table([visitors["site"], *found, gaps[rows, nearest]], ["site", "other", "copies", "gap"]))
         gaps[rows, nearest] = np.inf
     return pa.concat_tables(picks)

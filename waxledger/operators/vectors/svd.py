@@ -57,7 +57,8 @@ def _subspace_iteration(vectors: DataFrame, key: str, features: DataFrame, compo
     """Halko, Martinsson and Tropp (2011). Only matrices of the subspace's own width are ever collected."""
     width = components + _OVERSAMPLING
     cells = materialize(vectors.selectExpr(key, "inline(arrays_zip(indices, weights)) AS (feature, weight)"))
-    axes = features.selectExpr("*", f"transform(sequence(1, {width}), j -> xxhash64(feature, j, {seed}) / 1e19) weights")
+    at_random = f"transform(sequence(1, {width}), axis -> xxhash64(feature, axis, {seed}) / 1e19) AS weights"
+    axes = features.selectExpr("feature", at_random)
     values, places = np.zeros(width), np.arange(width)
     for _ in range(_MAX_ITERATIONS):
         projected = materialize(_times_table(cells, axes, "feature", key, width))

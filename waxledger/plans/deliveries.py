@@ -36,11 +36,9 @@ def field_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     """One row per stored release and compared column whose value the delivery would change."""
     old = stored.selectExpr("id", *(f"string({name}) AS old_{name}" for name in COMPARED_COLUMNS))
     cells = ", ".join(f"'{name}', old_{name}, string({name})" for name in COMPARED_COLUMNS)
-    return (
-        newest.join(old, "id")
-        .selectExpr("id", f"stack({len(COMPARED_COLUMNS)}, {cells}) AS (column_name, old_value, new_value)", "record_id")
-        .where("old_value IS DISTINCT FROM new_value")
-    )
+    per_column = f"stack({len(COMPARED_COLUMNS)}, {cells}) AS (column_name, old_value, new_value)"
+    compared = newest.join(old, "id").selectExpr("id", per_column, "record_id")
+    return compared.where("old_value IS DISTINCT FROM new_value")
 
 
 def replace_children(stored: DataFrame, delivered: DataFrame) -> DataFrame:

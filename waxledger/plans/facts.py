@@ -1,14 +1,13 @@
 """The flat fact table: one row per release, style, genre, credit and label entry."""
 
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_album_format, is_lead_credit
 from waxledger.operators.joins import lookup_join, tiled_join
-from waxledger.operators.quantiles import below_quantile, histogram, nearest_quantile
+from waxledger.operators.quantiles import below_quantile
 from waxledger.plans.editions import kept_release_ids
 from waxledger.sources.catalog import Tables, checked_tables
 from waxledger.sources.parquet import table_path, write_table
@@ -32,7 +31,7 @@ OUTLIER_QUANTILE = 0.99
 
 @dataclass(frozen=True)
 class FactFilters:
-    """Outliers are judged after the other two filters have been applied."""
+    """Outliers are looked for after the other two filters have been applied."""
 
     albums_only: bool = False
     main_artists_only: bool = False
@@ -103,67 +102,3 @@ def artist_tag_rows(tables: Tables, ids: DataFrame, credits: DataFrame) -> DataF
     )
     weighted = lookup_join(credits.where("artist_id IS NOT NULL"), per_credit, "release_id")
     return weighted.groupBy("artist_id").agg(F.sum("tag_rows").alias("tag_rows"))
-
-
-def fact_table_sizes(tables: Tables, outlier_quantile: float = OUTLIER_QUANTILE) -> DataFrame:
-    """Rows and releases of the fact table under all eight settings of its filters, without building it."""
-    settings = list(product([False, True], repeat=2))
-    # Bit i of `passes` says that a credit passes settings[i]; the same bit of `ordinary`, that its artist does.
-    bits = [f"IF((is_album OR NOT {a}) AND (is_lead OR NOT {m}), {1 << i}, 0)" for i, (a, m) in enumerate(settings)]
-    marked = tables["release_artist"].select("release_id", "artist_id", is_lead_credit().alias("is_lead"))
-    credits = materialize(
-        lookup_join(marked, _rows_per_credit(tables), "release_id").selectExpr(
-            "release_id", "artist_id", "tag_rows", "fact_rows", f"{' + '.join(bits)} AS passes"
-        )
-    )
-    judged = lookup_join(credits, _ordinary_settings(credits, len(settings), outlier_quantile), "artist_id", "left")
-    cases = [
-        (f"{albums}, {main}, {removed}", f"passes & {'ordinary' if removed else 'passes'} & {1 << i} > 0")
-        for i, (albums, main) in enumerate(settings)
-        for removed in (False, True)
-    ]
-    per_release = judged.where("fact_rows > 0").groupBy("release_id").agg(
-        *(F.expr(f"sum(fact_rows) FILTER (WHERE {test}) AS rows_{i}") for i, (_, test) in enumerate(cases))
-    )
-    sizes = ", ".join(f"struct({flags}, coalesce(sum(rows_{i}), 0), count(rows_{i}))" for i, (flags, _) in enumerate(cases))
-    switches = ["albums_only", "main_artists_only", "outliers_removed"]
-    return (
-        per_release.selectExpr(f"inline(array({sizes}))")
-        .toDF(*switches, "row_count", "release_count")
-        .selectExpr(*switches, "row_count", "row_count / 1e6 AS million_rows", "release_count")
-    )
-
-
-def _rows_per_credit(tables: Tables) -> DataFrame:
-    """Per kept release: `is_album`, and how many tag rows and fact rows each of its credits makes."""
-    counted = kept_release_ids(tables["releases"])
-    for table, column, how in [
-        ("release_style", "style", "inner"),
-        ("release_genre", "genre", "inner"),
-        ("release_label", "label_name", "left"),
-    ]:
-        counts = tables[table].groupBy("release_id").agg(F.count("*"), F.count(column))
-        counted = counted.join(counts.toDF("release_id", f"{column}_rows", f"{column}_values"), "release_id", how)
-    albums = album_ids(tables["release_format"]).selectExpr("release_id", "true AS is_album")
-    return counted.join(albums, "release_id", "left").selectExpr(
-        "release_id",
-        "is_album",
-        "style_values * genre_values AS tag_rows",
-        "style_rows * genre_rows * coalesce(label_name_rows, 0) AS fact_rows",
-    )
-
-
-def _ordinary_settings(credits: DataFrame, setting_count: int, quantile: float) -> DataFrame:
-    """Per artist, `ordinary`: the bits of the settings under which the artist is no outlier."""
-    weights = materialize(
-        credits.where("artist_id IS NOT NULL AND tag_rows > 0")
-        .withColumn("setting", F.explode(F.lit([1 << i for i in range(setting_count)])))
-        .where("passes & setting > 0")
-        .groupBy("setting", "artist_id")
-        .agg(F.sum("tag_rows").alias("tag_rows"))
-    )
-    by_setting = histogram(weights, "tag_rows", ["setting"]).groupBy("setting")
-    thresholds = by_setting.agg(nearest_quantile("tag_rows", quantile).alias("threshold"))
-    # One threshold per setting.
-    ordinary = weights.join(F.broadcast(thresholds), "setting").where("tag_rows < threshold")
-    return ordinary.groupBy("artist_id").agg(F.bit_or("setting").alias("ordinary"))

@@ -23,10 +23,11 @@ def predict_playing_times(tables: Tables) -> DataFrame:
     A ridge regression on formats, genres and styles predicts the logarithm of the mean track length,
     so that a day-long track does not drag the fit along. That length is multiplied by the track count.
     """
-    actual = F.expr("IF(valid_tracks = track_count, total_duration_seconds, NULL)")
+    is_complete = F.expr("valid_tracks = track_count")
+    actual = F.when(is_complete, F.col("total_duration_seconds")).alias("actual_seconds")
     described = materialize(
         playing_times(tables["release_track"])
-        .select("release_id", split_of(actual.isNotNull()).alias("split"), "track_count", actual.alias("actual_seconds"))
+        .select("release_id", split_of(is_complete).alias("split"), "track_count", actual)
         .join(_traits(tables), "release_id", "left")
     )
     size_class = F.expr("concat('tracks:', floor(2 * log2(track_count)))")

@@ -23,15 +23,20 @@ def style_segments(credits: DataFrame, styles: DataFrame, segments: int = SEGMEN
     tagged = main_artists(credits).join(distinct_tags(styles, "style"), "release_id")
     matrix = count_matrix(tagged.selectExpr("artist_id", "style AS feature", "1 AS count"), "artist_id")
     placed = materialize(_k_means(materialize(matrix.unit_vectors()), matrix.width, segments, seed))
+    return _distances_from_means(_number_segments(placed))
 
-    # One row per segment.
-    groups = sorted(placed.groupBy("prediction").agg(F.min("artist_id"), F.count("*")).collect(), key=lambda row: row[1])
-    numbering = small_table(
-        placed.sparkSession,
-        [(prediction, number, size) for number, (prediction, _, size) in enumerate(groups)],
-        "prediction int, segment int, members bigint",
-    )
-    cells = placed.join(F.broadcast(numbering), "prediction").selectExpr(
+
+def _number_segments(placed: DataFrame) -> DataFrame:
+    """Add `segment` and its number of `members`. One row per segment is collected and broadcast."""
+    groups = placed.groupBy("prediction").agg(F.min("artist_id").alias("least"), F.count("*").alias("members"))
+    ordered = sorted(groups.collect(), key=lambda group: group.least)
+    rows = [(group.prediction, number, group.members) for number, group in enumerate(ordered)]
+    numbering = small_table(placed.sparkSession, rows, "prediction int, segment int, members bigint")
+    return placed.join(F.broadcast(numbering), "prediction")
+
+
+def _distances_from_means(placed: DataFrame) -> DataFrame:
+    cells = placed.selectExpr(
         "artist_id", "segment", "members", "inline(arrays_zip(indices, weights)) AS (feature, weight)"
     )
     mean = F.sum(exact_term(F.col("weight"))).cast("double") / F.max("members")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.plans import facts
+from waxledger.plans.fact_sizes import fact_table_sizes
 from waxledger.plans.facts import FactFilters
 from waxledger.queries.editions import KEPT_IDS_SQL
 from waxledger.queries.output import publish
@@ -83,7 +84,7 @@ RELEASE_FACTS_ALL_FILTERS_SQL = _WITH_CREDITS.format(f"{_ON_ALBUM} AND {LEAD_CRE
 
 def release_facts_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the fact table under all eight settings of its filters."""
-    return facts.fact_table_sizes(Catalog(spark, data_dir))
+    return fact_table_sizes(Catalog(spark, data_dir))
 
 
 RELEASE_FACTS_SIZES_SQL = " UNION ALL ".join(

@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from waxledger.sources.files import Files, child_path, escape_glob
 from waxledger.sources.schemas import table_schema
 from waxledger.workspace import materialize
 
+_settings_lock = Lock()
+
 
 class CsvFileError(ValueError):
     """A file cannot be read as CSV."""
@@ -47,6 +50,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Lines may end in LF or CRLF. Raises `CsvFileError` if damaged quoting hides where records end.
     """
+    _pin_splits(spark)
     lines = spark.read.text(escape_glob(path), lineSep="\n").selectExpr(
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS slot",
@@ -64,6 +68,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return _join_lines(numbered, _by_split(_totals_before(toggles)))
 
 
+def _pin_splits(spark: SparkSession) -> None:
+    """Make every pass cut the file at the same places.
+
+    Left unset, this setting follows the number of live cores, which changes when an executor is lost.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    with _settings_lock:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def _join_lines(lines: DataFrame, toggles_before: Column) -> DataFrame:
     """Check the quoting line by line, and only then put the lines of each record together."""
     so_far = Window.partitionBy("split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
