@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows_of
 from waxledger.sources.csv_files import CsvFileError, read_folder, read_records
-from waxledger.sources.csv_records import read_delivery
+from waxledger.sources.csv_records import faulty_records, read_delivery
 from waxledger.sources.csv_tables import read_csv
 
 
@@ -84,8 +84,11 @@ def test_clashing_names_are_told_apart_and_a_declared_one_keeps_its_first_column
 
 def test_a_folder_can_serve_as_a_delivery(spark, csv_file, tmp_path):
     csv_file('genre,release_id\n"Folk,\nWorld",4\n', "release_genre.csv")
-    csv_file('never "read', "release_company.csv")
-    records = read_folder(spark, str(tmp_path), ["release_genre.csv", "release_style.csv"])
+    csv_file('release_id,company\n1,12" Plant\n2,Fine\n', "release_company.csv")
+    with pytest.raises(CsvFileError, match="release_company.csv"):
+        read_folder(spark, str(tmp_path))
+    records = read_folder(spark, str(tmp_path), damaged_as_lines=True)
+    assert rows_of(faulty_records(records)) == [(1, "release_company.csv", "bad_quoting", '1,12" Plant')]
     delivery = read_delivery(records, ["release_genre", "release_style"])
     assert rows_of(delivery["release_genre"]) == [(1, 4, "Folk,\nWorld")]
     assert delivery["release_style"].isEmpty()

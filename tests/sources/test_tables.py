@@ -36,6 +36,15 @@ def test_a_table_is_replaced_and_counts_only_when_finished(spark, tmp_path):
     assert read_receipt(spark, path) is None
 
 
+def test_a_table_is_never_written_over_its_own_input(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1]}), tmp_path / "one file.parquet")
+    write_table(spark.range(1), str(tmp_path / "a folder.parquet"))
+    for path in map(str, tmp_path.iterdir()):
+        with pytest.raises(ValueError, match="computed from it"):
+            write_table(read_table(spark, path).distinct(), path)
+        assert read_table(spark, path).count() == 1
+
+
 def test_files_without_a_source_order_are_taken_in_stored_order(spark, tmp_path):
     pq.write_table(pa.table({"release_id": [1, 1, 1], "genre": ["b", None, "a"]}), tmp_path / "release_genre.parquet")
     for tables in (Catalog(spark, str(tmp_path)), checked_tables(spark, str(tmp_path), {"release_genre": ["genre"]})):

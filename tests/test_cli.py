@@ -15,6 +15,13 @@ def test_convert_exits_with_1_when_a_file_fails(spark, tmp_path, capsys):
     assert "more fields than the header" in capsys.readouterr().out
 
 
+def test_a_staged_delivery_can_be_queried(spark, tmp_path, capsys):
+    (tmp_path / "releases.csv").write_text("id,title\n1,Blue Train\n")
+    main(["stage", str(tmp_path), str(tmp_path / "catalog")])
+    main(["query", "csv_read_releases", str(tmp_path / "catalog")])
+    assert "Blue Train" in capsys.readouterr().out
+
+
 def test_build_can_page_the_artist_table(spark, awkward_dir, tmp_path):
     assert main(["build", awkward_dir, str(tmp_path), "--paged-rollup"]) == 0
     written = spark.read.parquet(str(tmp_path / "artist_rollup.parquet"))

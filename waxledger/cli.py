@@ -12,18 +12,19 @@ from waxledger.queries import named_queries
 from waxledger.queries.output import publish
 from waxledger.session import session_builder
 from waxledger.sources.catalog import CatalogError, checked_tables
+from waxledger.sources.csv_files import CsvFileError, read_folder
 from waxledger.sources.parquet import read_table
 
 _SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if any CSV file failed, and 2 for wrong usage or missing input."""
+    """Run one command. The exit status is 1 if any CSV file failed, and 2 for wrong usage or unusable input."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         return options.command(options) or 0
-    except CatalogError as error:
+    except (CatalogError, CsvFileError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -46,6 +47,12 @@ def _ingest(options: argparse.Namespace) -> int:
     return _report(conversions)
 
 
+def _stage(options: argparse.Namespace) -> None:
+    """Store a folder of CSV files as the `csv_records` table of a catalog, for the delivery queries."""
+    records = read_folder(_spark(), options.input, options.damaged_as_lines)
+    _show(publish(records, "csv_records", options.output).groupBy("file_name").count())
+
+
 def _facts(options: argparse.Namespace) -> None:
     """Write the flat fact table from a folder of raw Parquet tables."""
     filters = _read_options(facts.FactFilters, options)
@@ -101,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, "input", "output", option_class=build.BuildOptions).add_argument(
         "--resume", action="store_true", help="reuse the tables that a stopped build finished"
     )
+    add("stage", _stage, "input", "output").add_argument(
+        "--damaged-as-lines", action="store_true", help="take each line of a file with broken quoting for a record"
+    )
     add("facts", _facts, "input", "output", option_class=facts.FactFilters).add_argument(
         "--with-order", action="store_true", help="keep the source order of tags and labels"
     )

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
 # Finished levels are written together once there are this many, so the plan stays short on long chains.
@@ -24,8 +23,8 @@ def hops_from(source: int, memberships: DataFrame) -> DataFrame:
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if len(levels) > _LEVELS_PER_TABLE:
             levels = [materialize(reduce(DataFrame.union, levels))]
-        groups = memberships.join(frontier, "node", "left_semi").select("grouping_key")
-        met = lookup_join(memberships, groups.distinct(), "grouping_key", "left_semi").select("node").distinct()
+        groups = materialize(memberships.join(frontier, "node", "left_semi").select("grouping_key").distinct())
+        met = memberships.join(groups, "grouping_key", "left_semi").select("node").distinct()
         # A neighbour of this level is on the level before, on this one, or new.
         reached = materialize(met.join(recent, "node", "left_anti"))
         frontier, recent, hops = reached, frontier.union(reached), hops + 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waxledger.operators.fence import fence
+from waxledger.operators.partitioning import spread
 from waxledger.operators.small_tables import small_table
 
 # A key is cut into tiles when it would produce more joined rows than this.
@@ -43,18 +44,13 @@ def tiled_join(
         tables = [within, *tables]
         lanes = {value: [1, *counts] for value, counts in lanes.items()}
     if lanes:
-        on, sides = [key, "_tile"], [_spread(table, key, side, lanes) for side, table in enumerate(tables)]
+        on, sides = [key, "_tile"], [_tiled(table, key, side, lanes) for side, table in enumerate(tables)]
     else:
         on, sides = [key], [table.where(f"{key} IS NOT NULL").repartition(key) for table in tables]
     # All sides are partitioned alike, so one merge does every join. Broadcasts would undo the spreading.
     return reduce(lambda left, right: left.join(right.hint("merge"), on), sides).drop("_tile")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """A partition count to state explicitly where small input causes much work and must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_keys(key: str, tables: Sequence[DataFrame], tile_rows: int) -> list[Row]:
     """The keys that overflow a tile, with their estimated `sizes`. These steer the salt, never the result."""
     share = min(1.0, _SIGHTINGS / math.sqrt(tile_rows))
@@ -80,7 +76,7 @@ def _lanes(sizes: list[float], tile_rows: int) -> list[int]:
     return lanes
 
 
-def _spread(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]]) -> DataFrame:
+def _tiled(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]]) -> DataFrame:
     """Copy each row to the tiles of its lane. A tile number has one mixed-radix digit per table."""
     grid = small_table(
         table.sparkSession,
@@ -90,10 +86,10 @@ def _spread(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]
     # The partition id parts identical rows and, unlike a random salt, is the same when a task is retried.
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *table.columns), "_lanes")
     tile = "coalesce((_copy DIV _stride * _lanes + _lane) * _stride + _copy % _stride, 0) AS _tile"
-    return (
+    copies = (
         table.join(F.broadcast(grid), key, "left")
         .withColumn("_lane", lane)
         .selectExpr("*", "explode(sequence(0L, coalesce(_tiles DIV _lanes, 1) - 1)) AS _copy")
         .select(*table.columns, F.expr(tile))
-        .repartition(shuffle_partitions(table), key, "_tile")
     )
+    return spread(copies, key, "_tile")

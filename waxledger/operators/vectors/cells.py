@@ -12,12 +12,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waxledger.functions.values import look_up
-from waxledger.operators.joins import shuffle_partitions
+from waxledger.operators.partitioning import spread
 from waxledger.operators.vectors.blocks import as_vectors, block_of, squared_distances
 from waxledger.operators.vectors.points import VECTOR
 from waxledger.workspace import materialize
@@ -33,6 +33,10 @@ _BLOCKS_WITHOUT_CELLS = 4
 # Added to every reach, so that rounding never rules out a cell with an equally near vector.
 _SLACK = 1e-4
 
+_TILE = ("cell", "shard", "lane")
+# Tiles are hashed to tasks, and with spare tasks few of them have to share one.
+_TASKS_PER_TILE = 2
+
 # Compares the visitors of a tile with its residents. Both are sorted by `site` and neither is empty.
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -77,8 +81,9 @@ class Cells:
 
     def map_blocks(self, action: Callable[[pa.Table], pa.Table], added: str) -> DataFrame:
         """Pass each block of one cell's sites to `action`, which appends the columns `added`."""
-        shard = F.pmod(F.xxhash64("site"), look_up(self._blocks(self.sizes), "cell"))
-        blocks = self.sites.withColumn("shard", shard).repartition(shuffle_partitions(self.sites), "cell", "shard")
+        shards = self._blocks(self.sizes)
+        shard = F.pmod(F.xxhash64("site"), look_up(shards, "cell"))
+        blocks = spread(self.sites.withColumn("shard", shard), "cell", "shard", tasks=_TASKS_PER_TILE * shards.sum())
         return blocks.groupBy("cell", "shard").applyInArrow(action, _extended(blocks, added)).drop("shard")
 
     def compare_in_reach(
@@ -102,24 +107,25 @@ class Cells:
 
     def _compare(self, visits: DataFrame, visit_counts: np.ndarray, kernel: Kernel, schema: str) -> DataFrame:
         """Cut each cell's residents into shards and its visitors into lanes; a tile is one of each."""
-        shards, lanes = (look_up(self._blocks(counts), "cell") for counts in (self.sizes, visit_counts))
+        blocks = {"shard": self._blocks(self.sizes), "lane": self._blocks(visit_counts)}
+        tasks = _TASKS_PER_TILE * blocks["shard"] @ blocks["lane"]
 
-        def tiles(rows: DataFrame, own: str, own_count, other: str, other_count):
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("site"), own_count))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
-            tile = ["cell", "shard", "lane"]
-            return copied.toDF(*copied.columns).repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+            placed = rows.withColumn(own, F.pmod(F.xxhash64("site"), look_up(blocks[own], "cell")))
+            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), look_up(blocks[other] - 1, "cell"))))
+            # Fresh column identities, because both sides of the comparison may come from one table.
+            return spread(copied.toDF(*copied.columns), *_TILE, tasks=tasks).groupBy(*_TILE)
 
         def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not (visitors.num_rows and residents.num_rows):
                 return pa.table({})
             return kernel(visitors.sort_by("site"), residents.sort_by("site"))
 
-        visitors = tiles(visits, "lane", lanes, "shard", shards)
-        return visitors.cogroup(tiles(self.sites, "shard", shards, "lane", lanes)).applyInArrow(compare_tile, schema)
+        both = tiles(visits, "lane", "shard").cogroup(tiles(self.sites, "shard", "lane"))
+        return both.applyInArrow(compare_tile, schema)
 
-    def _blocks(self, counts: np.ndarray) -> list[int]:
-        return [max(1, math.ceil(count / self.search.block_rows)) for count in counts]
+    def _blocks(self, counts: np.ndarray) -> np.ndarray:
+        return np.maximum(1, np.ceil(counts / self.search.block_rows))
 
 
 def divide(sites: DataFrame, search: Search) -> Cells:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxledger.operators.fence import fence
-from waxledger.operators.joins import shuffle_partitions
+from waxledger.operators.partitioning import spread
 from waxledger.operators.ranking import value_codes
 from waxledger.workspace import materialize
 
+_DENSE_CELLS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class CountMatrix:
@@ -24,6 +26,10 @@ class CountMatrix:
     cells: DataFrame
     features: DataFrame
 
+    @cached_property
+    def height(self) -> int:
+        return self.cells.select(self.key).distinct().count()
+
     @cached_property
     def width(self) -> int:
         return self.features.count()
@@ -44,9 +50,9 @@ class CountMatrix:
         gap = "index - coalesce(get(indices, place - 1), -1) - 1"
         runs = f"transform(indices, (index, place) -> array_append(array_repeat(0L, {gap}), counts[place]))"
         rest = f"array_repeat(0L, {self.width - 1} - array_max(indices))"
-        # Dense rows are far larger than the sparse ones from which Spark would size the partitions.
-        spread = self._gather(self.cells.repartition(shuffle_partitions(self.cells), self.key), "count", "counts")
-        return spread.selectExpr(self.key, f"concat(flatten({runs}), {rest}) AS counts")
+        cells = spread(self.cells, self.key, tasks=self.height * self.width / _DENSE_CELLS_PER_TASK)
+        vectors = self._gather(cells, "count", "counts")
+        return vectors.selectExpr(self.key, f"concat(flatten({runs}), {rest}) AS counts")
 
     def wide(self) -> tuple[DataFrame, DataFrame]:
         """A table with one column per feature, and a legend giving the `feature` of each `column`.

@@ -6,10 +6,27 @@ Delivered rows have a table's data columns and a `record_id`; a higher one is ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.concurrency import map_concurrently
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import first_per_key
+from waxledger.sources.catalog import Tables
+from waxledger.sources.parquet import table_path, write_table
 from waxledger.sources.schemas import SOURCE_ORDER
 
+# The tables that a delivery can change, and the column by which their rows are replaced.
+MERGE_KEYS = {
+    "releases": "id",
+    "release_artist": "release_id",
+    "release_genre": "release_id",
+    "release_style": "release_id",
+    "release_label": "release_id",
+    "release_format": "release_id",
+    "release_track": "release_id",
+    "release_video": "release_id",
+    "artist": "id",
+    "artist_url": "artist_id",
+}
+
 COMPARED_COLUMNS = ("title", "released", "country", "master_id")
 
 
@@ -41,13 +58,30 @@ def field_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     return compared.where("old_value IS DISTINCT FROM new_value")
 
 
-def replace_children(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Give each delivered release exactly its delivered rows. `origin` is `delivered` or `stored`.
+def replace_children(stored: DataFrame, delivered: DataFrame, parent_key: str = "release_id") -> DataFrame:
+    """Give each delivered parent exactly its delivered rows. `origin` is `delivered` or `stored`.
 
-    Child rows have no key of their own, so a release's whole list is the unit of change.
+    Child rows have no key of their own, so a parent's whole list is the unit of change. Within a
+    delivered list, the order of the records becomes the source order.
     """
-    ordered = delivered.where("release_id IS NOT NULL").withColumn(SOURCE_ORDER, F.col("record_id"))
-    untouched = lookup_join(stored, ordered.select("release_id").distinct(), "release_id", "left_anti")
+    ordered = delivered.where(f"{parent_key} IS NOT NULL").withColumn(SOURCE_ORDER, F.col("record_id"))
+    untouched = lookup_join(stored, ordered.select(parent_key).distinct(), parent_key, "left_anti")
     return untouched.select(*stored.columns, F.lit("stored").alias("origin")).union(
         ordered.select(*stored.columns, F.lit("delivered"))
     )
+
+
+def merge_table(table: str, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Any table of `MERGE_KEYS` with its delivered rows merged in, and the `origin` of each row."""
+    key = MERGE_KEYS[table]
+    return replace_children(stored, newest_per_id(delivered) if key == "id" else delivered, key)
+
+
+def write_merged_catalog(stored: Tables, delivery: Tables, output_folder: str) -> Tables:
+    """Write every delivered table, merged, as a new raw catalog that all jobs and the next delivery can use."""
+
+    def write(table: str) -> DataFrame:
+        merged = merge_table(table, stored[table], delivery[table])
+        return write_table(merged.drop("origin"), table_path(output_folder, table))
+
+    return dict(zip(delivery, map_concurrently(stored["releases"].sparkSession, write, delivery)))

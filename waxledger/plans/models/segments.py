@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waxledger.functions.aggregates import exact_term
-from waxledger.operators.joins import lookup_join, shuffle_partitions
+from waxledger.operators.joins import lookup_join
+from waxledger.operators.partitioning import spread
 from waxledger.operators.small_tables import small_table
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.plans.tags import distinct_tags, main_artists
 from waxledger.workspace import materialize
 
 SEGMENTS = 20
+_TASK_ARTISTS = 10_000
 _MAX_ITERATIONS = 50
 _CENTRE_TOLERANCE = 0.002
 
@@ -60,7 +62,7 @@ def _k_means(vectors: DataFrame, dimensions: int, segments: int, seed: int) -> D
     if not dimensions:
         return vectors.withColumn("prediction", F.lit(0))
     features = vectors.withColumn("features", _ml_vector(dimensions))
-    ordered = features.repartition(shuffle_partitions(vectors), "artist_id").sortWithinPartitions("artist_id")
+    ordered = spread(features, "artist_id", tasks=vectors.count() / _TASK_ARTISTS).sortWithinPartitions("artist_id")
     model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE).fit(ordered)
     return model.transform(features).drop("features")
 

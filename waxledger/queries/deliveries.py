@@ -1,6 +1,9 @@
 """Queries that apply the CSV delivery to stored tables. The input tables are left untouched."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waxledger.plans import deliveries, editions, refresh
 from waxledger.plans.enrichment import detailed_releases
@@ -113,6 +116,28 @@ WITH releases AS ({MERGED_RELEASES_SQL}),
 """
 
 
+def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all raw tables with the delivery merged in, and report their sizes before and after."""
+    tables = Catalog(spark, data_dir)
+    delivery = read_delivery(tables["csv_records"], list(deliveries.MERGE_KEYS))
+    merged = deliveries.write_merged_catalog(tables, delivery, output_dir or new_folder(spark, "merged"))
+    sizes = (
+        rows.select(F.lit(name), tables[name].groupBy().count().scalar(), F.count("*")) for name, rows in merged.items()
+    )
+    return reduce(DataFrame.union, sizes).toDF("table_name", "rows_before", "rows_after")
+
+
+CATALOG_MERGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
+           (SELECT count(*) FROM {table} ANTI JOIN ({DELIVERED_ROWS_SQL[table]}) USING ({key}))
+           + count({"DISTINCT id" if key == "id" else key}) AS rows_after
+    FROM ({DELIVERED_ROWS_SQL[table]})
+    """
+    for table, key in deliveries.MERGE_KEYS.items()
+)
+
+
 def _delivered(tables: Tables, table: str) -> DataFrame:
     return read_delivery(tables["csv_records"], [table])[table]
 

@@ -14,6 +14,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waxledger.concurrency import map_concurrently
 from waxledger.functions.aggregates import list_by
 from waxledger.functions.csv import is_well_quoted
 from waxledger.functions.values import look_up
@@ -35,17 +36,27 @@ def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in Files(spark).file_names(folder) if name.endswith(CSV_SUFFIX)]
 
 
-def read_folder(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
-    """The CSV files of a folder, or just those among `names`, as one table of records."""
-    files = [
-        read_records(spark, child_path(folder, name)).withColumn("file_name", F.lit(name))
-        for name in csv_file_names(spark, folder)
-        if names is None or name in names
-    ]
+def read_folder(spark: SparkSession, folder: str, damaged_as_lines: bool = False) -> DataFrame:
+    """The CSV files of a folder as one table of records, the form in which deliveries are merged.
+
+    A file whose records cannot be told apart raises `CsvFileError`. With `damaged_as_lines`, each of its
+    lines is taken for a record instead, so that validation can point at the faulty ones.
+    """
+
+    def read(name: str) -> DataFrame:
+        try:
+            records = read_records(spark, child_path(folder, name))
+        except CsvFileError as error:
+            if not damaged_as_lines:
+                raise CsvFileError(f"{name}: {error}") from error
+            records = read_records(spark, child_path(folder, name), quoted_line_breaks=False)
+        return records.withColumn("file_name", F.lit(name))
+
+    files = map_concurrently(spark, read, csv_file_names(spark, folder))
     return reduce(DataFrame.unionByName, files, small_table(spark, [], table_schema("csv_records")))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """The records of one file as `record_id`, counted from 0, and `record_text` without its line end.
 
     Lines may end in LF or CRLF. Raises `CsvFileError` if damaged quoting hides where records end.
@@ -61,7 +72,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     first_slot, line_count, toggles = ({row[0]: row[place] for row in splits} for place in (1, 2, 3))
     line_no = _by_split(_totals_before(line_count)) + F.col("slot") - _by_split(first_slot)
     numbered = lines.withColumn("line_no", line_no)
-    if not any(toggles.values()):
+    if not (quoted_line_breaks and any(toggles.values())):
         return numbered.select("line_no", _without_line_end("line")).toDF("record_id", "record_text")
     if sum(toggles.values()) % 2:
         raise CsvFileError("a quote is stray or never closed")

@@ -30,6 +30,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, spelled as in `DataFrame.inputFiles`."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toString()
+
     def file_names(self, folder: str) -> list[str]:
         """Sorted names of the files directly inside `folder`."""
         system, location = self._locate(folder)

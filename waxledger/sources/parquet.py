@@ -31,9 +31,15 @@ def table_path(folder: str, name: str) -> str:
 def write_table(rows: DataFrame, path: str, tags: Mapping | None = None) -> DataFrame:
     """Write `rows` as the table at `path`, replacing an earlier one, and return what was written."""
     spark = rows.sparkSession
+    files = Files(spark)
+    if files.exists(path):
+        # Spark clears the target before it reads anything, so this would destroy the input.
+        target = child_path(files.uri(path), "")
+        if any(child_path(file, "").startswith(target) for file in rows.inputFiles()):
+            raise ValueError(f"{path} cannot be replaced by a table that is computed from it")
     rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite")
     receipt = {"schema": rows.schema.jsonValue(), "tags": dict(tags or {})}
-    Files(spark).create_text(child_path(path, RECEIPT_FILE), json.dumps(receipt))
+    files.create_text(child_path(path, RECEIPT_FILE), json.dumps(receipt))
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
