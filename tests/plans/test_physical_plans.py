@@ -47,10 +47,11 @@ def test_enrichment_reads_only_the_columns_that_it_needs(tables):
     assert not re.findall("notes|added_at|credit_role|position|track_no|catno", read)
 
 
-@pytest.mark.parametrize(("job", "inputs"), [(enrichment.detailed_releases, 6), (facts.release_facts, 5)])
-def test_each_input_is_shuffled_by_release_once(tables, job, inputs):
+@pytest.mark.parametrize(("job", "shuffles"), [(enrichment.detailed_releases, 4), (facts.release_facts, 5)])
+def test_each_input_is_shuffled_by_release_once(tables, job, shuffles):
+    """Genres, styles and labels share one shuffle when they become lists."""
     keys = [key for key in shuffle_keys(job(tables)) if key != "master_id"]
-    assert len(keys) == inputs
+    assert len(keys) == shuffles
     assert set(keys) <= {"id", "release_id"}
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows_of
-from waxledger.plans.enrichment import child_lists
+from waxledger.plans.enrichment import attach_genres
 from waxledger.sources import versioned
 from waxledger.sources.catalog import Catalog, CatalogError, checked_tables
 from waxledger.sources.parquet import read_receipt, read_table, write_table
@@ -48,7 +48,7 @@ def test_a_table_is_never_written_over_its_own_input(spark, tmp_path):
 def test_files_without_a_source_order_are_taken_in_stored_order(spark, tmp_path):
     pq.write_table(pa.table({"release_id": [1, 1, 1], "genre": ["b", None, "a"]}), tmp_path / "release_genre.parquet")
     for tables in (Catalog(spark, str(tmp_path)), checked_tables(spark, str(tmp_path), {"release_genre": ["genre"]})):
-        assert rows_of(child_lists(tables["release_genre"], "release_id", "genre", "genres")) == [(1, ["b", None, "a"])]
+        assert rows_of(attach_genres(spark.range(1, 2), tables["release_genre"])) == [(1, ["b", None, "a"])]
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):

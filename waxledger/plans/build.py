@@ -76,7 +76,8 @@ def build_tables(
     """Write `stages`, which must be the first few of `STAGES`, replacing earlier output.
 
     With `resume`, a table is left untouched if its receipt shows that it was finished by the build
-    that is being resumed, with the same options. Leftovers of an older build are never mixed in.
+    that is being resumed, with the same options. Leftovers of an older build are never mixed in, but it
+    is up to the caller to resume with the same input.
     """
     spark = tables["releases"].sparkSession
     tags = {"build": uuid.uuid4().hex, "options": asdict(options)}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import list_by, sorted_set
-from waxledger.functions.values import or_empty
+from waxledger.functions.aggregates import list_by
+from waxledger.operators.lists import ChildList, attach_lists
 from waxledger.operators.ranking import top_per_key
 from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, kept_release_ids
 from waxledger.plans.tracks import playing_times
@@ -18,26 +18,30 @@ ENRICHED_COLUMNS = (*RELEASE_COLUMNS, "genres", "styles", "artist_id", "artists_
 VIDEO_FIELDS = ("duration", "uri", "title")
 
 
-def child_lists(children: DataFrame, parent_key: str, value: str, name: str) -> DataFrame:
-    """Per parent `id`, the list `name` of its children's values in source order, with repeats and nulls."""
-    # Partial lists are no smaller than their rows, so the rows are shuffled as they are.
-    known = children.where(f"{parent_key} IS NOT NULL").repartition(parent_key)
-    return known.groupBy(parent_key).agg(list_by(value, SOURCE_ORDER)).toDF("id", name)
+def genre_list(genres: DataFrame) -> ChildList:
+    return ChildList("genres", genres, "release_id", "genre", SOURCE_ORDER)
 
 
-def attach_genres(releases: DataFrame, genres: DataFrame) -> DataFrame:
-    """Add the list `genres`, empty for an untagged release."""
-    return _attach_tags(releases, genres, "genre", "genres")
+def style_list(styles: DataFrame) -> ChildList:
+    return ChildList("styles", styles, "release_id", "style", SOURCE_ORDER)
 
 
-def attach_styles(releases: DataFrame, styles: DataFrame) -> DataFrame:
-    """Add the list `styles`, empty for an untagged release."""
-    return _attach_tags(releases, styles, "style", "styles")
+def label_set(labels: DataFrame) -> ChildList:
+    return ChildList("label_name", labels, "release_id", "label_name", order=None)
+
 
+def tag_lists(tables: Tables) -> list[ChildList]:
+    return [genre_list(tables["release_genre"]), style_list(tables["release_style"])]
 
-def _attach_tags(releases: DataFrame, tags: DataFrame, tag: str, name: str) -> DataFrame:
-    tagged = releases.join(child_lists(tags, "release_id", tag, name), "id", "left")
-    return tagged.withColumn(name, or_empty(name))
+
+def attach_genres(releases: DataFrame, genres: DataFrame) -> DataFrame:
+    """Add the list `genres` in source order, empty for an untagged release."""
+    return attach_lists(releases, genre_list(genres))
+
+
+def attach_styles(releases: DataFrame, styles: DataFrame) -> DataFrame:
+    """Add the list `styles` in source order, empty for an untagged release."""
+    return attach_lists(releases, style_list(styles))
 
 
 def small_line_ups(credits: DataFrame, max_credits: int = MAX_CREDITS) -> DataFrame:
@@ -56,9 +60,10 @@ def attach_artists(releases: DataFrame, credits: DataFrame, max_credits: int = M
     return releases.join(small_line_ups(credits, max_credits).withColumnRenamed("release_id", "id"), "id")
 
 
-def attach_tags(credited: DataFrame, tables: Tables) -> DataFrame:
-    """Add both `genres` and `styles`."""
-    return attach_styles(attach_genres(credited, tables["release_genre"]), tables["release_style"])
+def credited_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
+    """The rows of `enrich_releases` without their tags."""
+    kept = dedup_releases(tables["releases"].select(*RELEASE_COLUMNS))
+    return attach_artists(kept, tables["release_artist"], max_credits)
 
 
 def enrich_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
@@ -66,8 +71,7 @@ def enrich_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame
 
     Editions are reduced first, so a master vanishes if its chosen edition has no or too many credits.
     """
-    credited = attach_artists(dedup_releases(tables["releases"]), tables["release_artist"], max_credits)
-    return attach_tags(credited, tables).select(*ENRICHED_COLUMNS)
+    return attach_lists(credited_releases(tables, max_credits), *tag_lists(tables)).select(*ENRICHED_COLUMNS)
 
 
 def credit_counts(credits: DataFrame) -> DataFrame:
@@ -121,34 +125,45 @@ def counted_per_credit(timed: DataFrame) -> DataFrame:
     return timed.withColumn("total_duration_seconds", F.expr("total_duration_seconds * artists_in_album"))
 
 
-def label_lists(labels: DataFrame) -> DataFrame:
-    """Per release `id`, its distinct label names in order as the list `label_name`."""
-    known = labels.where("release_id IS NOT NULL")
-    return known.groupBy("release_id").agg(sorted_set("label_name")).toDF("id", "label_name")
-
-
 def attach_duration_labels(enriched: DataFrame, durations: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the total duration (null if unknown), the distinct labels and the number of named ones."""
-    return (
-        enriched.join(durations.selectExpr("release_id AS id", "total_duration_seconds"), "id", "left")
-        .join(label_lists(labels), "id", "left")
-        .withColumn("label_name", or_empty("label_name"))
-        .withColumn("label_count", F.size(F.array_compact("label_name")).cast("bigint"))
+    return _with_label_count(attach_durations(attach_lists(enriched, label_set(labels)), durations))
+
+
+def attach_durations(releases: DataFrame, durations: DataFrame) -> DataFrame:
+    return releases.join(durations.selectExpr("release_id AS id", "total_duration_seconds"), "id", "left")
+
+
+def attach_details(credited: DataFrame, tables: Tables) -> DataFrame:
+    """Add tags, playing time and labels from the raw tables, gathering all three lists in one pass."""
+    listed = attach_lists(credited, *tag_lists(tables), label_set(tables["release_label"]))
+    return _with_label_count(attach_durations(listed, playing_times(tables["release_track"])))
+
+
+def _with_label_count(labelled: DataFrame) -> DataFrame:
+    return labelled.selectExpr(
+        "* EXCEPT (label_name)", "label_name", "bigint(size(array_compact(label_name))) AS label_count"
     )
 
 
 def detailed_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
     """Enriched releases with durations and labels, straight from the raw tables."""
-    enriched = enrich_releases(tables, max_credits)
-    return attach_duration_labels(enriched, playing_times(tables["release_track"]), tables["release_label"])
+    detailed = attach_details(credited_releases(tables, max_credits), tables)
+    return detailed.select(*ENRICHED_COLUMNS, "total_duration_seconds", "label_name", "label_count")
+
+
+def detailed_credits(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
+    """The rows of `detailed_releases` with only what the artist rollup needs."""
+    return attach_details(credited_releases(tables, max_credits).select("id", "artist_id"), tables)
 
 
 def timed_credits(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
     """The rows of `detailed_releases` without their lists, for which tags and labels need not be read."""
-    credited = attach_artists(dedup_releases(tables["releases"]), tables["release_artist"], max_credits)
-    return credited.join(playing_times(tables["release_track"]).withColumnRenamed("release_id", "id"), "id", "left")
+    return attach_durations(credited_releases(tables, max_credits), playing_times(tables["release_track"]))
 
 
 def artists_with_urls(artists: DataFrame, urls: DataFrame) -> DataFrame:
     """Add each artist's links as the list `urls`, which is null for an artist without any."""
-    return artists.join(child_lists(urls, "artist_id", "url", "urls"), "id", "left")
+    known = urls.join(artists.selectExpr("id AS artist_id"), "artist_id", "left_semi")
+    lists = known.groupBy("artist_id").agg(list_by("url", SOURCE_ORDER))
+    return artists.join(lists.toDF("id", "urls"), "id", "left")

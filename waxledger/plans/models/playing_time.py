@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.values import or_empty
@@ -15,6 +15,8 @@ from waxledger.workspace import materialize
 
 _HASHED_FEATURES = 1024
 _RIDGE = 0.01
+# Traits are hashed to this many codes, which bounds a release's set however much free text it has.
+_TRAIT_CODES = 65_536
 
 
 def predict_playing_times(tables: Tables) -> DataFrame:
@@ -30,7 +32,7 @@ def predict_playing_times(tables: Tables) -> DataFrame:
         .select("release_id", split_of(is_complete).alias("split"), "track_count", actual)
         .join(_traits(tables), "release_id", "left")
     )
-    size_class = F.expr("concat('tracks:', floor(2 * log2(track_count)))")
+    size_class = _trait("tracks", F.expr("floor(2 * log2(track_count))"))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
     releases = hashing.transform(described.withColumn("traits", F.array_append(or_empty("traits"), size_class)))
     training = releases.where("split = 'train'").withColumn("label", F.expr("log1p(actual_seconds / track_count)"))
@@ -56,5 +58,9 @@ def _traits(tables: Tables) -> DataFrame:
         "genre": tables["release_genre"],
         "style": tables["release_style"],
     }
-    named = (rows.selectExpr("release_id", f"concat('{name}:', {name}) AS trait") for name, rows in sources.items())
-    return reduce(DataFrame.union, named).groupBy("release_id").agg(F.collect_set("trait").alias("traits"))
+    coded = (rows.select("release_id", _trait(kind, F.col(kind))) for kind, rows in sources.items())
+    return reduce(DataFrame.union, coded).groupBy("release_id").agg(F.collect_set("trait").alias("traits"))
+
+
+def _trait(kind: str, value: Column) -> Column:
+    return F.pmod(F.hash(F.lit(kind), value), F.lit(_TRAIT_CODES)).alias("trait")

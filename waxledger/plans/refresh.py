@@ -10,7 +10,6 @@ from waxledger.plans import enrichment
 from waxledger.plans.deliveries import newest_per_id, replace_children
 from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, mastered
 from waxledger.plans.rollup import artist_rollup
-from waxledger.plans.tracks import playing_times
 from waxledger.sources.catalog import Tables
 from waxledger.sources.versioned import VersionedTable
 from waxledger.workspace import materialize
@@ -85,12 +84,7 @@ def _edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def _rollup_of(artists: DataFrame, tables: Tables) -> DataFrame:
-    """The rollup rows of `artists`. Tags, labels and tracks are gathered only for their releases."""
-    credited = enrichment.attach_artists(dedup_releases(tables["releases"]), tables["release_artist"])
-    wanted = credited.join(artists.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi")
-    theirs = materialize(wanted.select("id", "artist_id"))
-    ids = theirs.selectExpr("id AS release_id")
-    narrowed = {name: tables[name].join(ids, "release_id", "left_semi") for name in ROLLUP_CHILDREN}
-    tagged = enrichment.attach_tags(theirs, narrowed)
-    durations = playing_times(narrowed["release_track"])
-    return artist_rollup(enrichment.attach_duration_labels(tagged, durations, narrowed["release_label"]))
+    """The rollup rows of `artists`. Lists are gathered only for their releases."""
+    credited = enrichment.credited_releases(tables).select("id", "artist_id")
+    theirs = credited.join(artists.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi")
+    return artist_rollup(enrichment.attach_details(theirs, tables))

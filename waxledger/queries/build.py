@@ -117,7 +117,7 @@ LEFT JOIN (
 
 def artist_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each artist's genres, styles, labels, duration statistics and release count."""
-    detailed = enrichment.detailed_releases(Catalog(spark, data_dir))
+    detailed = enrichment.detailed_credits(Catalog(spark, data_dir))
     return publish(rollup.artist_rollup(detailed), "artist_rollup", output_dir)
 
 
@@ -140,7 +140,7 @@ GROUP BY artist_id
 
 def artist_rollup_per_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy artist table, whose duration statistics inherit the per-credit totals."""
-    detailed = enrichment.detailed_releases(Catalog(spark, data_dir))
+    detailed = enrichment.detailed_credits(Catalog(spark, data_dir))
     return rollup.artist_rollup(enrichment.counted_per_credit(detailed))
 
 
@@ -156,7 +156,7 @@ GROUP BY artist_id
 
 def artist_rollup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists' lists in pages of bounded size, for artists too busy to fit one row."""
-    return rollup.artist_pages(enrichment.detailed_releases(Catalog(spark, data_dir)))
+    return rollup.artist_pages(enrichment.detailed_credits(Catalog(spark, data_dir)))
 
 
 ARTIST_ROLLUP_PAGES_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.functions.aggregates import sorted_set
 from waxledger.functions.values import or_empty
 from waxledger.plans import enrichment, rollup
 from waxledger.plans.enrichment import VIDEO_FIELDS
@@ -45,7 +46,8 @@ ZIPPED_VIDEOS_SQL = NESTED_VIDEOS_SQL
 
 def label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct label names of each labelled release, in order, with a null kept once."""
-    return enrichment.label_lists(Catalog(spark, data_dir)["release_label"])
+    known = Catalog(spark, data_dir)["release_label"].where("release_id IS NOT NULL")
+    return known.groupBy("release_id").agg(sorted_set("label_name")).toDF("id", "label_name")
 
 
 LABEL_SETS_SQL = """
@@ -69,7 +71,7 @@ SELECT id, coalesce(label_name, []) AS label_name FROM releases LEFT JOIN ({LABE
 
 def artist_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre, style and label lists of each artist's releases, joined end to end."""
-    rolled_up = rollup.artist_rollup(enrichment.detailed_releases(Catalog(spark, data_dir)))
+    rolled_up = rollup.artist_rollup(enrichment.detailed_credits(Catalog(spark, data_dir)))
     return rolled_up.select("artist_id", *rollup.LIST_COLUMNS)
 
 

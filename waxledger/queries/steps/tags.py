@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.functions.aggregates import list_by
 from waxledger.functions.conventions import style_genre_feature
 from waxledger.functions.text import piece, trim_white_space
 from waxledger.operators.ranking import value_codes
@@ -11,6 +12,7 @@ from waxledger.queries.labels import FIRST_TAGS_SQL
 from waxledger.queries.sql_terms import trimmed
 from waxledger.queries.tempo import PAIR_ESTIMATES_SQL, TAG_PAIRS_SQL
 from waxledger.sources.catalog import Catalog
+from waxledger.sources.schemas import SOURCE_ORDER
 
 
 def stacked_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ SELECT release_id, 'style', style FROM release_style
 
 def style_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The styles of each tagged release in source order, with repeats and nulls."""
-    return enrichment.child_lists(Catalog(spark, data_dir)["release_style"], "release_id", "style", "styles")
+    known = Catalog(spark, data_dir)["release_style"].where("release_id IS NOT NULL")
+    return known.groupBy("release_id").agg(list_by("style", SOURCE_ORDER)).toDF("id", "styles")
 
 
 STYLE_LISTS_SQL = """

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import NO_MASTER
+from waxledger.operators.lists import attach_lists
 from waxledger.plans.editions import EDITION_ORDER, RELEASE_COLUMNS, mastered, masterless
-from waxledger.plans.enrichment import ENRICHED_COLUMNS, MAX_CREDITS, attach_tags, small_line_ups
+from waxledger.plans.enrichment import ENRICHED_COLUMNS, MAX_CREDITS, small_line_ups, tag_lists
 from waxledger.plans.tags import distinct_tags
 from waxledger.plans.tracks import playing_times
 from waxledger.sources.catalog import Tables
@@ -35,7 +36,7 @@ def enrich(releases: DataFrame, tables: Tables, folder: str, max_credits: int =
     The static child tables are condensed once at the start, so a batch costs a single join.
     """
     line_ups = small_line_ups(tables["release_artist"], max_credits).withColumnRenamed("release_id", "id")
-    details = materialize(attach_tags(line_ups, tables))
+    details = materialize(attach_lists(line_ups, *tag_lists(tables)))
     return appending(releases.join(details, "id").select(*ENRICHED_COLUMNS), folder)
 
 
