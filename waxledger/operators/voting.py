@@ -30,7 +30,9 @@ def learn_votes(signals: DataFrame, targets: DataFrame, min_confidence: float =
 
 def elect(signals: DataFrame, votes: DataFrame, seats: int, barred: DataFrame | None = None) -> DataFrame:
     """Per `item` that gets any vote, the list `elected` of its best `seats` targets, apart from `barred` ones."""
-    tally = signals.join(votes, "signal").groupBy("item", "target").agg(F.sum("vote").alias("votes"))
+    # While the votes are small enough for Spark to broadcast, this is the only shuffle that is needed.
+    ballots = signals.repartition("item").join(votes, "signal")
+    tally = ballots.groupBy("item", "target").agg(F.sum("vote").alias("votes"))
     if barred is not None:
         tally = tally.join(barred, ["item", "target"], "left_anti")
     best = top_per_key(tally, ["item"], [F.desc("votes"), "target"], seats)

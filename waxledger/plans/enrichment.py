@@ -1,5 +1,7 @@
 """Attaching tags, credits, videos, durations, labels and links to releases and artists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,25 +127,25 @@ def counted_per_credit(timed: DataFrame) -> DataFrame:
     return timed.withColumn("total_duration_seconds", F.expr("total_duration_seconds * artists_in_album"))
 
 
-def attach_duration_labels(enriched: DataFrame, durations: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the total duration (null if unknown), the distinct labels and the number of named ones."""
-    return _with_label_count(attach_durations(attach_lists(enriched, label_set(labels)), durations))
-
-
 def attach_durations(releases: DataFrame, durations: DataFrame) -> DataFrame:
     return releases.join(durations.selectExpr("release_id AS id", "total_duration_seconds"), "id", "left")
 
 
-def attach_details(credited: DataFrame, tables: Tables) -> DataFrame:
-    """Add tags, playing time and labels from the raw tables, gathering all three lists in one pass."""
-    listed = attach_lists(credited, *tag_lists(tables), label_set(tables["release_label"]))
-    return _with_label_count(attach_durations(listed, playing_times(tables["release_track"])))
+def attach_duration_labels(
+    releases: DataFrame, durations: DataFrame, labels: DataFrame, other_lists: Sequence[ChildList] = ()
+) -> DataFrame:
+    """Add the total duration (null if unknown), the distinct labels and the number of named ones.
+
+    `other_lists` are gathered in the same pass as the labels.
+    """
+    labelled = attach_lists(attach_durations(releases, durations), *other_lists, label_set(labels))
+    return labelled.withColumn("label_count", F.size(F.array_compact("label_name")).cast("bigint"))
 
 
-def _with_label_count(labelled: DataFrame) -> DataFrame:
-    return labelled.selectExpr(
-        "* EXCEPT (label_name)", "label_name", "bigint(size(array_compact(label_name))) AS label_count"
-    )
+def attach_details(credited: DataFrame, tables: Tables) -> DataFrame:
+    """Add tags, playing time and labels from the raw tables."""
+    durations = playing_times(tables["release_track"])
+    return attach_duration_labels(credited, durations, tables["release_label"], tag_lists(tables))
 
 
 def detailed_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
@@ -154,7 +156,8 @@ def detailed_releases(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFra
 
 def detailed_credits(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:
     """The rows of `detailed_releases` with only what the artist rollup needs."""
-    return attach_details(credited_releases(tables, max_credits).select("id", "artist_id"), tables)
+    credits = credited_releases(tables, max_credits).select("id", "artist_id", "artists_in_album")
+    return attach_details(credits, tables)
 
 
 def timed_credits(tables: Tables, max_credits: int = MAX_CREDITS) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_main_credit, is_real_label
-from waxledger.operators.joins import tiled_join
 from waxledger.sources.catalog import Tables
 from waxledger.sources.schemas import SOURCE_ORDER
 
@@ -28,5 +27,4 @@ def main_artists(credits: DataFrame) -> DataFrame:
 
 def artist_label_releases(credits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each release's distinct combinations of a main `artist_id` and a real `label_name`."""
-    real = distinct_tags(labels.where(is_real_label()), "label_name")
-    return tiled_join("release_id", [main_artists(credits), real])
+    return main_artists(credits).join(distinct_tags(labels.where(is_real_label()), "label_name"), "release_id")
