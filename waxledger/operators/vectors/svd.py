@@ -14,7 +14,7 @@ from waxledger.workspace import materialize
 # Up to this many features, their Gram matrix (128 MB at most) is decomposed directly.
 MAX_GRAM_FEATURES = 4096
 
-_OVERSAMPLING = 10
+_MIN_SPARE_AXES = 10
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-8
 # Eigenvalues below this share of the largest are rounding noise.
@@ -55,7 +55,7 @@ def truncated_svd(
 
 def _subspace_iteration(vectors: DataFrame, key: str, features: DataFrame, components: int, seed: int) -> Reduction:
     """Halko, Martinsson and Tropp (2011). Only matrices of the subspace's own width are ever collected."""
-    width = components + _OVERSAMPLING
+    width = components + max(components, _MIN_SPARE_AXES)
     cells = materialize(vectors.selectExpr(key, "inline(arrays_zip(indices, weights)) AS (feature, weight)"))
     at_random = f"transform(sequence(1, {width}), axis -> xxhash64(feature, axis, {seed}) / 1e19) AS weights"
     axes = features.selectExpr("feature", at_random)

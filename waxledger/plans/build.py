@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,14 +80,16 @@ def build_tables(
     is up to the caller to resume with the same input.
     """
     spark = tables["releases"].sparkSession
-    tags = {"build": uuid.uuid4().hex, "options": asdict(options)}
+    # Paging affects only the last table, so a build that failed there can be resumed with it switched on.
+    shared_tags = {"build": uuid.uuid4().hex, "options": asdict(replace(options, paged_rollup=False))}
     begun = read_receipt(spark, table_path(output_folder, STAGES[0])) if resume else None
-    if begun and begun.tags.get("options") == tags["options"]:
-        tags = begun.tags
+    if begun and begun.tags.get("options") == shared_tags["options"]:
+        shared_tags = begun.tags
     built: dict[str, BuiltTable] = {}
 
     def finish(name: str) -> BuiltTable:
         path = table_path(output_folder, name)
+        tags = shared_tags | {"options": asdict(options)} if name == STAGES[-1] else shared_tags
         receipt = read_receipt(spark, path)
         if receipt and receipt.tags == tags:
             return BuiltTable(read_table(spark, path), reused=True)

@@ -15,7 +15,7 @@ from waxledger.plans.tags import distinct_tags, main_artists
 from waxledger.workspace import materialize
 
 SEGMENTS = 20
-_TASK_ARTISTS = 10_000
+_TASK_ARTISTS = 2_000
 _MAX_ITERATIONS = 50
 _CENTRE_TOLERANCE = 0.002
 
