@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waxledger.functions.conventions import is_main_credit, is_named_credit
 from waxledger.operators.graph.communities import communities
 from waxledger.operators.graph.components import connected_components
-from waxledger.operators.graph.hops import hops_from
+from waxledger.operators.graph.hops import hops_from, node_degrees
 from waxledger.operators.graph.pagerank import pagerank
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.overlaps import memberships, set_overlaps, shared_counts
@@ -47,10 +47,10 @@ def artist_communities(credits: DataFrame) -> DataFrame:
 def artist_hops(credits: DataFrame) -> DataFrame:
     """Each artist's degrees of separation from the one with the most releases; null without a path."""
     credited = materialize(distinct_tags(credits.where(is_named_credit()), "artist_id").toDF("grouping_key", "node"))
-    artists = credited.groupBy("node").count()
-    busiest = artists.orderBy(F.desc("count"), "node").first()
+    artists = node_degrees(credited)
+    busiest = artists.orderBy(F.desc("degree"), "node").first()
     source = busiest.node if busiest else None
-    reached = artists.join(hops_from(source, credited), "node", "left")
+    reached = artists.join(hops_from(source, credited, artists), "node", "left")
     return reached.select("node", F.lit(source).cast("bigint"), "hops").toDF("artist_id", "source_id", "hops")
 
 
