@@ -16,12 +16,12 @@ _STEPS_PER_JOB = 9
 _STATE = {"score": 1, "previous": 1, "gain": 1, "last_gain": 2}
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-6) -> DataFrame:
     """Each `node` of the distinct edges `a`, `b`, `weight` with its `degree` and `score`; scores sum to 1.
 
-    Every score is within the relative `tolerance` of the exact one. The transition matrix of an
-    undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and Varga, 1961) applies
-    and needs less than a third of the steps of power iteration.
+    The scores are off by at most `tolerance` in total, and each by about that share of itself. The
+    transition matrix of an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and
+    Varga, 1961) applies and needs less than a third of the steps of power iteration.
     """
     arcs = both_ways(materialize(edges))
     nodes = materialize(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
@@ -29,7 +29,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7
     shares = arcs.join(nodes, "a").selectExpr("a", "b", "weight / strength AS share")
     transitions = materialize(shares.union(nodes.selectExpr("a", "a AS b", "0D")))
 
-    # Scores are kept at a mean of 1. At that scale a residual r bounds the relative error by r / (1 - damping).
+    # Scores are kept at a mean of 1 until the end.
     state = nodes.selectExpr("a", *(f"{value}D AS {name}" for name, value in _STATE.items()))
     next_state = _next_state(damping)
     for _ in range(_most_jobs(damping, tolerance)):
@@ -46,7 +46,10 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7
 
 
 def _next_state(damping: float) -> Column:
-    """Aggregate of the arcs into a node: a plain power step, extrapolated by `gain` from the one before."""
+    """Aggregate of the arcs into a node: a plain power step, extrapolated by `gain` from the one before.
+
+    The `residual` is relative, since rounding alone would keep that of a large hub above any fixed bound.
+    """
     score, previous, gain, last_gain = (f"max(IF(a = b, {name}, NULL))" for name in _STATE)
     plain = f"({1 - damping}D + {damping}D * sum(score * share))"
     next_gain = f"1 / (1 - {damping**2 / 4}D * {last_gain})"
@@ -57,7 +60,7 @@ def _next_state(damping: float) -> Column:
             {score} AS previous,
             {next_gain} AS gain,
             {next_gain} AS last_gain,
-            abs({plain} - {score}) AS residual
+            abs({plain} - {score}) / greatest({score}, {1 - damping}D) AS residual
         ) AS state
     """)
 
