@@ -43,8 +43,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each catalog table."""
-    connection = duckdb.connect()
+    """An in-process DuckDB with a view for each catalog table. It may not spill into the working directory."""
+    connection = duckdb.connect(config={"temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for name in CATALOG_COLUMNS:
         path = Path(data_dir, f"{name}.parquet")

@@ -26,10 +26,6 @@ class CountMatrix:
     cells: DataFrame
     features: DataFrame
 
-    @cached_property
-    def height(self) -> int:
-        return self.cells.select(self.key).distinct().count()
-
     @cached_property
     def width(self) -> int:
         return self.features.count()
@@ -45,13 +41,14 @@ class CountMatrix:
         """One row per key, with the `indices` and `counts` of its features."""
         return self._gather(self.cells, "count", "counts")
 
+    @cached_property
     def dense(self) -> DataFrame:
         """One row per key, with the list `counts` that has a place for every feature and 0 in the gaps."""
         gap = "index - coalesce(get(indices, place - 1), -1) - 1"
         runs = f"transform(indices, (index, place) -> array_append(array_repeat(0L, {gap}), counts[place]))"
         rest = f"array_repeat(0L, {self.width - 1} - array_max(indices))"
-        cells = spread(self.cells, self.key, tasks=self.height * self.width / _DENSE_CELLS_PER_TASK)
-        vectors = self._gather(cells, "count", "counts")
+        sparse = materialize(self.count_vectors())
+        vectors = spread(sparse, self.key, tasks=sparse.count() * self.width / _DENSE_CELLS_PER_TASK)
         return vectors.selectExpr(self.key, f"concat(flatten({runs}), {rest}) AS counts")
 
     def wide(self) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +58,7 @@ class CountMatrix:
         """
         columns = (f"counts[{index}] AS feature_{index}" for index in range(self.width))
         legend = self.features.selectExpr("concat('feature_', feature_index) AS column", "feature")
-        return fence(self.dense()).selectExpr(self.key, *columns), legend
+        return fence(self.dense).selectExpr(self.key, *columns), legend
 
     def _gather(self, cells: DataFrame, value: str, name: str) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct("feature_index", value))).alias("entries")
