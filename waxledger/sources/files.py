@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,17 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new, uniquely named folder inside `parent` that lasts as long as the block."""
+        path = self.make_temporary_folder(parent)
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -1,7 +1,12 @@
 """Working space on shared storage, and cutting lineage by writing into it."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -9,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.sources.files import Files, child_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _intermediate_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +43,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them on shared storage and read them back.
 
     Unlike a cache, the copy outlives any executor. It also has a measured size, so Spark broadcasts
-    it only when it really is small, and plans in loops stay short.
+    it only when it really is small, and plans in loops stay short. Nothing needs the shuffle files
+    behind it any more, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path = child_path(_intermediate_folder(spark), uuid.uuid4().hex)
-    rows.write.parquet(path)
+    path = child_path(_scratch_folder.get() or _intermediate_folder(spark), uuid.uuid4().hex)
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Tables that this thread materializes inside the block go to a new folder, which is removed after it."""
+    with Files(spark).temporary_folder(_intermediate_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a session setting inside the block, unless the user has made their own choice."""
+    with _defaults_lock:
+        ours = (spark, name) in _default_users or spark.conf.get(name, None) is None
+        if ours:
+            _default_users[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            if ours:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def _intermediate_folder(spark: SparkSession) -> str:
     """This application's own folder of intermediate tables. It goes away when the application ends."""
     context = spark.sparkContext
