@@ -26,12 +26,11 @@ def planted_circles(circles: int, size: int, inside: float, outside: float) -> l
     return [(a, b, 1) for a, b in pairs if rng.random() < (inside if a // size == b // size else outside)]
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 5])
-def test_components_of_chains_hubs_and_scattered_edges(spark, task_edges):
+def test_components_of_chains_hubs_and_scattered_edges(spark):
     chain = [(node, node + 1, 1) for node in range(1000, 1400)]
     hub = [(2**62, node, 1) for node in range(2000, 2300)]
     edges = [*chain, *hub, *random_edges(300, 200, seed=1) * 2]
-    found = connected_components(frame(spark, [*edges, (5000, 5000, 1)], WEIGHTED), task_edges)
+    found = connected_components(frame(spark, [*edges, (5000, 5000, 1)], WEIGHTED))
     assert rows_of(found) == sorted(brute_force.components(edges).items())
 
 

@@ -1,51 +1,38 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets
 from waxledger.operators.graph.edges import both_ways, rename_nodes
 from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another one, with the least node that it can reach as `component`.
 
-    Every step merges each node into a neighbour, which removes a constant share of the nodes whatever
-    the length of the chains. Once at most `task_edges` edges remain, one task finishes them.
+    Every step merges each node into the first node within two hops, in a fresh pseudo-random order. That
+    collapses any star at once and shortens every chain by a constant share, until no edge is left.
     """
-    links = _simple(edges)
-    if links.count() <= task_edges:
-        return _finish(links)
-    groups = _contract(links, task_edges, step=0)
+    links, steps = _simple(edges), []
+    while not links.isEmpty():
+        steps.append(materialize(_leaders(links, len(steps))))
+        links = _simple(rename_nodes(links, steps[-1]))
+    groups = steps.pop() if steps else links.toDF("node", "component")
+    for leaders in reversed(steps):
+        groups = materialize(rename_nodes(leaders, groups, ["component"]))
     least = groups.groupBy("component").agg(F.min("node").alias("least"))
     return lookup_join(groups, least, "component").selectExpr("node", "least AS component")
 
 
-def _contract(links: DataFrame, task_edges: int, step: int) -> DataFrame:
-    """Each node with some node of its component, the same one for all of them."""
-    # A fresh pseudo-random order per step keeps long sorted chains from shrinking one node at a time.
-    choice = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in ("a", "b")))
-    leaders = materialize(both_ways(links).groupBy("a").agg(F.min(choice)["node"]).toDF("node", "component"))
-    smaller = _simple(rename_nodes(links, leaders))
-    inner = _finish(smaller) if smaller.count() <= task_edges else _contract(smaller, task_edges, step + 1)
-    return materialize(rename_nodes(leaders, inner, ["component"]))
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    def first(node: str):
+        return F.min_by(node, F.xxhash64(F.lit(step), node))
+
+    arcs = both_ways(links)
+    around = arcs.select("b", F.explode(F.array("a", "b")).alias("near")).groupBy("b").agg(first("near").alias("near"))
+    return lookup_join(arcs, around, "b").groupBy("a").agg(first("near")).toDF("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    return links.groupBy().applyInArrow(_label_nodes, "node bigint, component bigint")
-
-
-def _label_nodes(links: pa.Table) -> pa.Table:
-    sets = DisjointSets()
-    a, b = links["a"].to_pylist(), links["b"].to_pylist()
-    for ends in zip(a, b):
-        sets.unite(*ends)
-    nodes = sorted({*a, *b})
-    return pa.table({"node": nodes, "component": [sets.find(node) for node in nodes]})

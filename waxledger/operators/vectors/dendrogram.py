@@ -41,7 +41,7 @@ def subtree_links(tree: DataFrame, min_size: int, task_edges: int = TASK_EDGES)
         "-1 - rank AS merge", f"rank DIV {task_edges} AS band", "weight", "a", "1L AS a_size", "b", "1L AS b_size"
     )
     for bit in reversed(range(halvings)):
-        merges = _contract_lighter_halves(merges, bit, task_edges)
+        merges = _contract_lighter_halves(merges, bit)
     links = materialize(merges.groupBy("band").applyInArrow(lambda band: _band_links(band, min_size), _LINK_SCHEMA))
     # A band finds tops only within itself. Each jump doubles the number of bands that they have climbed.
     for _ in range(halvings):
@@ -50,12 +50,12 @@ def subtree_links(tree: DataFrame, min_size: int, task_edges: int = TASK_EDGES)
     return links, bands
 
 
-def _contract_lighter_halves(merges: DataFrame, bit: int, task_edges: int) -> DataFrame:
+def _contract_lighter_halves(merges: DataFrame, bit: int) -> DataFrame:
     """Point the ends of the bands with `bit` set at the subtrees that the bands just below them form."""
     lighter, heavier = (merges.where(f"getbit(band, {bit}) = {half}") for half in (0, 1))
     ends = lighter.selectExpr("merge", "stack(2, a, a_size, b, b_size) AS (node, size)")
     last_merges = ends.groupBy("node", "size").agg(F.min("merge").alias("merge"))
-    members = materialize(last_merges.join(connected_components(lighter, task_edges), "node"))
+    members = materialize(last_merges.join(connected_components(lighter), "node"))
     wholes = members.groupBy("component").agg(F.min("merge").alias("top"), F.sum("size").alias("total"))
     subtrees = materialize(lookup_join(members, wholes, "component").select("node", "top", "total"))
     for end in ("a", "b"):
