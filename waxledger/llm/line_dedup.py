@@ -154,9 +154,8 @@ def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
     losses = removed.groupBy("place.doc").agg(
-        F.collect_list("place.line_no").alias("gone"),
-        F.count_if("exact").alias("n_exact"),
-        F.count_if(~F.col("exact")).alias("n_near"),
+        F.collect_set("place.line_no").alias("gone"),
+        F.expr("bigint(size(collect_set(IF(exact, NULL, place.line_no)))) AS n_near"),
     )
     split = fence(texts.join(materialize(losses), "doc", "left").withColumn("lines", _lines()).drop("text"))
     kept = "transform(array_except(sequence(0, array_size(lines) - 1), gone), line_no -> lines[line_no])"
@@ -164,6 +163,6 @@ def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:
         "doc.doc_id",
         f"array_join(if(gone IS NULL, lines, {kept}), chr(10)) AS text",
         "coalesce(array_size(lines), 0L) AS n_lines",
-        "coalesce(n_exact, 0) AS n_exact",
+        "coalesce(array_size(gone) - n_near, 0) AS n_exact",
         "coalesce(n_near, 0) AS n_near",
     )
