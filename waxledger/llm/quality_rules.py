@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from waxledger.llm.ngrams import NgramFeatures, Words
 from waxledger.llm.runs import Runs, changes, scramble
 from waxledger.llm.texts import per_text, plain, slices
+from waxledger.workspace import materialize
 
 FEATURES = NgramFeatures(byte_widths=(3,), shape_widths=(1, 2))
 # Characters that are common in markup, tables and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8
+# Up to this many ids, 32 MB, are sent to the texts. For more, the texts are shuffled to the ids.
+MAX_BROADCAST_IDS = 4_000_000
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
@@ -41,6 +44,12 @@ class LikelihoodRatio:
         return total / np.maximum(count, 1)
 
 
+def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is in `chosen`, such as the trusted part of a corpus."""
+    ids = materialize(chosen.select("doc_id").distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def fit_likelihood_ratio(
     target: DataFrame, raw: DataFrame, features: NgramFeatures = FEATURES, prior: float = 1.0
 ) -> LikelihoodRatio:

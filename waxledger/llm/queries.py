@@ -16,7 +16,7 @@ from waxledger.llm.language_id import UNDETERMINED, fit_languages, identify_lang
 from waxledger.llm.line_dedup import deduplicate_lines
 from waxledger.llm.mixing import Mix, plan_mix, source_names
 from waxledger.llm.quality_classifier import fit_quality_classifier, score_quality
-from waxledger.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
+from waxledger.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio, select_documents
 from waxledger.llm.token_counts import count_tokens
 from waxledger.llm.token_store import read_token_store, write_token_store
 from waxledger.llm.tokenization import read_tokenizer
@@ -58,7 +58,7 @@ def _fold(folds: int) -> Column:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the base rules and read like the documents labelled good."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = docs.join(quality_labels(spark, data_dir).where("label = 1"), "doc_id", "left_semi")
+    trusted = select_documents(docs, quality_labels(spark, data_dir).where("label = 1"))
     return apply_quality_rules(docs, fit_likelihood_ratio(trusted, docs))
 
 
