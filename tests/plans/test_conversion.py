@@ -58,3 +58,10 @@ def test_a_delivery_is_built_from_its_own_files_alone(spark, csv_folder, tmp_pat
     (csv_folder / "release_track.csv").write_text("release_id,duration\n2,2:00\n")
     _, built = build_from_csv(spark, str(csv_folder), str(tmp_path / "out"))
     assert rows_of(built["artist_rollup"].rows, "artist_id", "genres", "duration_sum") == [(None, [], 120), (7, [], 0)]
+
+
+def test_any_name_that_ends_in_csv_is_converted(spark, tmp_path):
+    names = [".dot", "_under", "a:b", "odd [name]* 100%"]
+    for name in names:
+        (tmp_path / f"{name}.csv").write_text('a,b\n1,"x\ny"\n')
+    assert convert_folder(spark, str(tmp_path), str(tmp_path / "out")) == [(name, "ok", 1, 2, None) for name in names]

@@ -9,6 +9,7 @@ from tests.support import rows_of
 from waxledger.sources.csv_files import CsvFileError, read_folder, read_records
 from waxledger.sources.csv_records import faulty_records, read_delivery
 from waxledger.sources.csv_tables import read_csv
+from waxledger.sources.lines import read_lines
 
 
 @pytest.fixture
@@ -92,3 +93,19 @@ def test_a_folder_can_serve_as_a_delivery(spark, csv_file, tmp_path):
     delivery = read_delivery(records, ["release_genre", "release_style"])
     assert rows_of(delivery["release_genre"]) == [(1, 4, "Folk,\nWorld")]
     assert delivery["release_style"].isEmpty()
+
+
+def test_numbered_parts_are_read_as_one_file(spark, tmp_path):
+    parts = {"part-99999": 'id,note\n1,"runs\n', "part-100000": 'on"\n2,x\n', "part-100001": "", "_SUCCESS": ""}
+    (tmp_path / "table.csv").mkdir()
+    (tmp_path / "unfinished.csv").mkdir()
+    for name, text in parts.items():
+        (tmp_path / "table.csv" / name).write_text(text)
+    records = rows_of(read_folder(spark, str(tmp_path)), "record_id", "record_text")
+    assert records == [(0, "id,note"), (1, '1,"runs\non"'), (2, "2,x")]
+
+
+def test_a_file_that_spark_would_hide_is_still_read_in_ranges(spark, csv_file):
+    lines = ["", "abc", "", "", "é" * 20, "a\r", "abcd", "last"]
+    found = read_lines(spark, csv_file("\n".join(lines), "_hidden.csv"), range_bytes=5)
+    assert [line for *_, line in rows_of(found)] == lines

@@ -5,25 +5,24 @@ split. A line ends inside a quoted field exactly when the quotes up to its end a
 one count per split tells every task the state in which it starts.
 """
 
-import math
-from collections.abc import Mapping
 from functools import reduce
 from itertools import accumulate
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxledger.concurrency import map_concurrently
 from waxledger.functions.aggregates import list_by
 from waxledger.functions.csv import is_well_quoted
-from waxledger.functions.values import look_up
 from waxledger.operators.small_tables import small_table
 from waxledger.sources.csv_records import CSV_SUFFIX
-from waxledger.sources.files import Files, child_path, escape_glob
+from waxledger.sources.files import Files, child_path
+from waxledger.sources.lines import PARTS_MARKER, read_lines
 from waxledger.sources.schemas import table_schema
 from waxledger.workspace import materialize
 
+_SPLIT = ("part", "start")
 _settings_lock = Lock()
 
 
@@ -32,8 +31,10 @@ class CsvFileError(ValueError):
 
 
 def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files directly inside `folder`. The suffix is case-sensitive."""
-    return [name for name in Files(spark).file_names(folder) if name.endswith(CSV_SUFFIX)]
+    """The CSV files directly inside `folder`, whole or as finished folders of parts. The suffix is case-sensitive."""
+    files = Files(spark)
+    named = [(name, is_file) for name, is_file in files.entries(folder) if name.endswith(CSV_SUFFIX)]
+    return [name for name, is_file in named if is_file or files.exists(child_path(folder, name, PARTS_MARKER))]
 
 
 def read_folder(spark: SparkSession, folder: str, damaged_as_lines: bool = False) -> DataFrame:
@@ -62,21 +63,18 @@ def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True
     Lines may end in LF or CRLF. Raises `CsvFileError` if damaged quoting hides where records end.
     """
     _pin_splits(spark)
-    lines = spark.read.text(escape_glob(path), lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS slot",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    lines = read_lines(spark, path).withColumn(
+        "toggles", F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
     )
-    splits = lines.groupBy("split").agg(F.min("slot"), F.count("*"), F.sum("toggles")).collect()
-    first_slot, line_count, toggles = ({row[0]: row[place] for row in splits} for place in (1, 2, 3))
-    line_no = _by_split(_totals_before(line_count)) + F.col("slot") - _by_split(first_slot)
-    numbered = lines.withColumn("line_no", line_no)
-    if not (quoted_line_breaks and any(toggles.values())):
+    splits = _per_split(lines, F.min("slot").alias("slot"), F.count("*").alias("lines"), F.sum("toggles").alias("toggles"))
+    shifts = [before - split.slot for before, split in zip(_totals_before(splits, "lines"), splits)]
+    numbered = _with_split_numbers(lines, splits, shift=shifts, toggles_before=_totals_before(splits, "toggles"))
+    numbered = numbered.withColumn("line_no", F.expr("slot + shift")).drop("slot", "shift")
+    if not (quoted_line_breaks and any(split.toggles for split in splits)):
         return numbered.select("line_no", _without_line_end("line")).toDF("record_id", "record_text")
-    if sum(toggles.values()) % 2:
+    if sum(split.toggles for split in splits) % 2:
         raise CsvFileError("a quote is stray or never closed")
-    return _join_lines(numbered, _by_split(_totals_before(toggles)))
+    return _join_lines(numbered)
 
 
 def _pin_splits(spark: SparkSession) -> None:
@@ -90,24 +88,24 @@ def _pin_splits(spark: SparkSession) -> None:
             spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
-def _join_lines(lines: DataFrame, toggles_before: Column) -> DataFrame:
+def _join_lines(lines: DataFrame) -> DataFrame:
     """Check the quoting line by line, and only then put the lines of each record together."""
-    so_far = Window.partitionBy("split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     placed = materialize(
-        lines.withColumn("ends_open", (toggles_before + F.sum("toggles").over(so_far)) % 2 == 1)
+        lines.withColumn("ends_open", (F.col("toggles_before") + F.sum("toggles").over(so_far)) % 2 == 1)
         .withColumn("starts_open", F.expr("ends_open <> (toggles = 1)"))
         .withColumn("records_begun", F.count_if(F.expr("NOT starts_open")).over(so_far))
     )
     opening = F.expr("""IF(starts_open, '"', '')""")
     rest = F.when(F.col("ends_open"), F.concat("line", F.lit('"'))).otherwise(_without_line_end("line"))
     first_fault = F.min(F.when(~is_well_quoted(F.concat(opening, rest)), F.col("line_no")))
-    splits = placed.groupBy("split").agg(F.max("records_begun"), first_fault).collect()
-    faults = [fault for _, _, fault in splits if fault is not None]
+    splits = _per_split(placed, F.max("records_begun").alias("records"), first_fault.alias("fault"))
+    faults = [split.fault for split in splits if split.fault is not None]
     if faults:
         raise CsvFileError(f"broken quoting on line {min(faults) + 1}")
 
-    records_before = _by_split(_totals_before({split: begun for split, begun, _ in splits}))
-    placed = placed.withColumn("record_id", records_before + F.col("records_begun") - 1)
+    placed = _with_split_numbers(placed, splits, records_before=_totals_before(splits, "records"))
+    placed = placed.withColumn("record_id", F.expr("records_before + records_begun - 1"))
     whole = placed.where("NOT (starts_open OR ends_open)").select("record_id", "line")
     parts = placed.where("starts_open OR ends_open")
     joined = parts.groupBy("record_id").agg(F.array_join(list_by("line", "line_no"), "\n").alias("line"))
@@ -118,14 +116,19 @@ def _without_line_end(line: str) -> Column:
     return F.expr(f"IF(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})")
 
 
-def _totals_before(counts: Mapping[int, int]) -> dict[int, int]:
-    """For each split, the sum of the counts of the splits ahead of it."""
-    splits = sorted(counts)
-    return dict(zip(splits, accumulate((counts[split] for split in splits), initial=0)))
+def _per_split(lines: DataFrame, *measures: Column) -> list[Row]:
+    """One row per split, in the order of the file. Parts are numbered, so the shorter name comes first."""
+    splits = lines.groupBy(*_SPLIT).agg(*measures).collect()
+    return sorted(splits, key=lambda split: (len(split.part), split.part, split.start))
 
 
-def _by_split(numbers: Mapping[int, int]) -> Column:
-    """The number that belongs to each row's split. There is one per task, at evenly spaced offsets."""
-    stride = math.gcd(*numbers) or 1
-    listed = [numbers.get(split, 0) for split in range(0, max(numbers, default=0) + 1, stride)]
-    return look_up(listed, F.expr(f"split DIV {stride}"))
+def _totals_before(splits: list[Row], measure: str) -> list[int]:
+    """For each split, the sum of a measure over the splits ahead of it."""
+    return list(accumulate((split[measure] for split in splits), initial=0))[:-1]
+
+
+def _with_split_numbers(lines: DataFrame, splits: list[Row], **numbers: list[int]) -> DataFrame:
+    """Add the numbers that belong to each line's split. What is broadcast has one row per task."""
+    rows = [(split.part, split.start, *own) for split, *own in zip(splits, *numbers.values())]
+    schema = ", ".join(["part string", *(f"{name} bigint" for name in ("start", *numbers))])
+    return lines.join(F.broadcast(small_table(lines.sparkSession, rows, schema)), list(_SPLIT))

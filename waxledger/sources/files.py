@@ -37,10 +37,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().toString()
 
-    def file_names(self, folder: str) -> list[str]:
-        """Sorted names of the files directly inside `folder`."""
+    def entries(self, folder: str) -> list[tuple[str, bool]]:
+        """The sorted names directly inside `folder`, each with whether it is a file."""
         system, location = self._locate(folder)
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isFile())
+        return sorted((entry.getPath().getName(), entry.isFile()) for entry in system.listStatus(location))
 
     def folders_holding(self, parent: str, file_name: str) -> list[str]:
         """Sorted names of the folders directly inside `parent` that hold a file called `file_name`."""
@@ -86,5 +86,16 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.move(draft.toString(), path)
+
+    def move(self, source: str, target: str) -> None:
+        system, location = self._locate(source)
+        if not system.rename(location, self._path(str(target))):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def qualified(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def parent(self, path: str) -> str:
+        return self._path(self.qualified(path)).getParent().toString()

@@ -39,6 +39,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child_path(shared_folder(spark), f"waxledger-{purpose}-{uuid.uuid4().hex}")
 
 
+def new_intermediate_path(spark: SparkSession) -> str:
+    """An unused path on shared storage whose content goes away with the application, or with its `scratch` block."""
+    return child_path(_scratch_folder.get() or _intermediate_folder(spark), uuid.uuid4().hex)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them on shared storage and read them back.
 
@@ -47,12 +52,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     behind it any more, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path = child_path(_scratch_folder.get() or _intermediate_folder(spark), uuid.uuid4().hex)
+    path = new_intermediate_path(spark)
     with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, in sorted buckets of `key`, so that joins on it shuffle only their other side."""
+    spark, name = rows.sparkSession, f"waxledger_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        bucketed.saveAsTable(name, "parquet", path=Files(spark).qualified(new_intermediate_path(spark)))
+    stored = spark.table(name)
+    # The plan now knows the buckets. The name is not needed again, and dropping it leaves the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Tables that this thread materializes inside the block go to a new folder, which is removed after it."""
