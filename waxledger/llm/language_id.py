@@ -16,8 +16,6 @@ from waxledger.llm.texts import fold, per_text, slices
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
-# A dictionary is put together from passages of this many characters, so that many documents have a say in it.
-_PASSAGE_CHARS = 256
 # A text is compressed in pieces of this many characters. In one piece, a long text would be its own best dictionary.
 _PIECE_CHARS = 2048
 
@@ -31,7 +29,7 @@ class LanguageModel:
 
     def compressed_sizes(self, texts: pa.Array) -> np.ndarray:
         """Bytes that each text (row) takes with each dictionary (column), without regard to case and punctuation."""
-        pieces = list(_pieces(texts, _PIECE_CHARS))
+        pieces = list(_pieces(texts))
         owners = np.array([owner for owner, _ in pieces], np.int64)
         sizes = np.zeros((len(texts), len(self.languages)))
         for column, compressor in enumerate(_compressors(self.dictionaries)):
@@ -51,20 +49,23 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, dictionary_bytes: int = 1 << 17, max_rows: int = 2_000, max_bytes: int = 1 << 20, seed: int = 0
+    docs: DataFrame, dictionary_bytes: int = 1 << 16, max_rows: int = 2_000, max_bytes: int = 1 << 20, seed: int = 0
 ) -> LanguageModel:
-    """Build a dictionary for each non-null `lang` from passages of its `text`.
+    """Build a dictionary for each non-null `lang` from the words that most of its texts use.
 
     They come from a seeded sample of at most `max_rows` distinct texts and `max_bytes` per language. A language
-    whose sample has no letter or digit is not learned.
+    whose sample has no letter or digit is not learned. Running text would make a worse dictionary, since one line of
+    boilerplate in it can outweigh all the rest of a short document.
     """
     sample = sample_by_label(docs, F.col("lang"), max_rows, max_bytes, seed)
     dictionaries = {}
     for language in sorted(sample, key=lambda name: (-sample[name][1], name)):
         texts = sample[language][0]
-        passages = {passage for part in slices(texts) for _, passage in _pieces(texts[part], _PASSAGE_CHARS)}
-        if passages:
-            dictionaries[language] = b"".join(sorted(passages, key=xxhash.xxh64_intdigest))[:dictionary_bytes]
+        uses = Counter(word for part in slices(texts) for _, piece in _pieces(texts[part]) for word in set(piece.split()))
+        if uses:
+            # The end of a dictionary is the cheapest part to refer to.
+            words = sorted(uses, key=lambda word: (uses[word], xxhash.xxh64_intdigest(word)))
+            dictionaries[language] = b" ".join(words)[-dictionary_bytes:]
     return LanguageModel(tuple(dictionaries), tuple(dictionaries.values()))
 
 
@@ -84,19 +85,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     return chosen.withColumn("language", F.when(F.col("margin") >= min_margin, F.col("nearest")).otherwise(UNDETERMINED))
 
 
-def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, bytes]]:
-    """Every folded text, by its number, in pieces of at most `length` characters."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, bytes]]:
+    """Every folded text, by its number, in pieces."""
     for owner, codes in enumerate(fold(texts)[0].parts()):
         text = codes.tobytes().decode("utf-32-le")
-        for start in range(0, len(text), length):
-            yield owner, text[start : start + length].encode()
+        for start in range(0, len(text), _PIECE_CHARS):
+            yield owner, text[start : start + _PIECE_CHARS].encode()
 
 
 @lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     """Short matches carry most of the evidence, and frame headers none."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
+        6, min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False
     )
     compressors = []
     for content in dictionaries:
