@@ -1,29 +1,15 @@
 import random
 import re
+from collections import defaultdict
 
-import duckdb
 import pytest
 
-from tests.llm.corpora import documents, edit_distance, prose
+from tests.llm.corpora import documents, prose
 from tests.support import physical_plan, rows_of
 from waxledger.llm import line_dedup, queries
 from waxledger.llm.line_dedup import deduplicate_lines
 from waxledger.workspace import materialize
 
-REMOVED_LINES_SQL = r"""
-WITH lines AS (
-    FROM (SELECT doc_id, unnest(parts) AS line, [doc_id, generate_subscripts(parts, 1)] AS place
-          FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents))
-    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-), variants AS (
-    SELECT place, left(line, cut // 2) AS head, substr(line, (cut + 3) // 2) AS tail
-    FROM (SELECT *, unnest(range(2 * length(line) + 1)) AS cut FROM lines)
-)
-SELECT place[1], count(DISTINCT place)
-FROM (SELECT place, hash(head, tail) AS key FROM variants QUALIFY place > min(place) OVER (PARTITION BY key))
-GROUP BY ALL ORDER BY ALL
-"""
-
 
 def mistyped(line: str, edits: int, generator: random.Random) -> str:
     """The line with made-up typing errors, often at its very ends."""
@@ -33,22 +19,30 @@ def mistyped(line: str, edits: int, generator: random.Random) -> str:
     return line
 
 
+def is_within(one: str, other: str, edits: int) -> bool:
+    """By trying every kind of edit at the first difference."""
+    if one == other or not edits:
+        return one == other
+    at = next(place for place in range(len(one) + 1) if one[place : place + 1] != other[place : place + 1])
+    return any(is_within(one[at + skip :], other[at + add :], edits - 1) for skip, add in [(1, 1), (1, 0), (0, 1)])
+
+
 def compared_with_all_earlier(rows, max_edits: int) -> list[tuple]:
-    seen, result = set(), []
+    by_length, result = defaultdict(set), []
     for doc_id, text in sorted(rows):
         kept, exact, near = [], 0, 0
         for line in text.split("\n"):
-            alike = (other for other in seen if abs(len(other) - len(line)) <= max_edits)
+            lengths = range(len(line) - max_edits, len(line) + max_edits + 1)
             if not line.strip():
                 kept.append(line)
                 continue
-            if line in seen:
+            if line in by_length[len(line)]:
                 exact += 1
-            elif any(edit_distance(line, other) <= max_edits for other in alike):
+            elif any(is_within(line, other, max_edits) for length in lengths for other in by_length[length]):
                 near += 1
             else:
                 kept.append(line)
-            seen.add(line)
+            by_length[len(line)].add(line)
         result.append((doc_id, "\n".join(kept), text.count("\n") + 1, exact, near))
     return result
 
@@ -100,9 +94,6 @@ def test_a_crowd_of_near_copies_is_reduced_to_one_without_python_or_pairs(spark,
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, physical_plan(found)]))
 
 
-def test_the_sample_loses_the_lines_that_all_variants_show(spark, sample_dir):
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(REMOVED_LINES_SQL).fetchall()
-    found = queries.deduplicated_lines(spark, sample_dir).selectExpr("doc_id", "n_exact + n_near AS removed")
-    assert rows_of(found.where("removed > 0")) == expected
+def test_the_sample_loses_the_lines_that_all_pairs_show(spark, sample_dir):
+    texts = rows_of(queries.corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
+    assert rows_of(queries.deduplicated_lines(spark, sample_dir)) == compared_with_all_earlier(texts, 1)
