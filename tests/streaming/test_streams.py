@@ -1,17 +1,19 @@
 """Arrival order, batch sizes, restarts and replayed batches do not change what a stream ends up with."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.support import arrow_table, assert_matches_sql, physical_plan, rows_of
 from waxledger.queries import streams as stated
 from waxledger.sources.catalog import Catalog
 from waxledger.sources.csv_records import read_headers
 from waxledger.sources.schemas import table_schema
-from waxledger.streaming import deliveries, labels, releases
-from waxledger.streaming.jobs import arriving_rows
+from waxledger.streaming import deliveries, jobs, labels, releases
+from waxledger.streaming.jobs import arriving_rows, job_table
+from waxledger.workspace import materialize_by, new_intermediate_path
 
 
 def header(tables):
@@ -78,3 +80,24 @@ def test_a_running_job_starts_empty_and_picks_up_new_files(spark, tmp_path):
         assert rows_of(job.read()) == [("A", 2, 8)]
     finally:
         running.stop()
+
+
+def test_a_backlog_is_cut_into_batches_that_leave_only_their_tables_and_state(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    (tmp_path / "inbox").mkdir()
+    for part, entries in enumerate([[(1, 1, "A"), (2, 1, "B")], [(3, 2, "A")]]):
+        pq.write_table(arrow_table(entries, table_schema("release_label")), tmp_path / "inbox" / f"{part}.parquet")
+    intermediates, folder = Path(new_intermediate_path(spark).removeprefix("file:")).parent, tmp_path / "job"
+    before = set(intermediates.iterdir())
+    labels.detect_established(arriving_rows(spark, str(tmp_path / "inbox"), "release_label"), str(folder), 1).catch_up()
+    assert rows_of(job_table(spark, str(folder), ["label_name"]).read()) == [("A", 2, 3)]
+    assert len(list(folder.glob("checkpoint/commits/[0-9]"))) == 2
+    assert any(folder.glob("checkpoint/state/**/*.sst"))
+    assert set(intermediates.iterdir()) == before
+
+
+def test_the_static_side_of_a_join_is_not_shuffled(spark, as_if_large):
+    joined = spark.range(5, 20).join(materialize_by(spark.range(10), "id"), "id")
+    assert physical_plan(joined).count("Exchange") == 1
+    assert joined.count() == 5

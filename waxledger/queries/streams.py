@@ -83,7 +83,7 @@ GROUP BY release_id
 
 def stream_established_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect the labels that pass ten distinct releases as label entries arrive."""
-    folder = _folder(spark, output_dir, "label_progress")
+    folder = _folder(spark, output_dir, "established_labels")
     return labels.detect_established(_arriving(spark, data_dir, "release_label"), folder).catch_up()
 
 

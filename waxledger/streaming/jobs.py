@@ -9,39 +9,53 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from waxledger.operators.small_tables import small_table
 from waxledger.sources.files import Files, child_path, escape_glob
 from waxledger.sources.parquet import WRITE_OPTIONS
 from waxledger.sources.schemas import table_schema
 from waxledger.sources.versioned import VersionedTable
+from waxledger.workspace import default_setting, scratch
 
-# Turns a batch into the rows to merge, given the table as it was before the batch (None at first).
-Combine = Callable[[DataFrame, DataFrame | None], DataFrame]
+# A backlog is worked off in batches of at most this much input, or of one file if that is larger.
+BATCH_BYTES = 8 << 30
+# State grows with releases and labels, so it is kept off the heap unless the session names another store.
+_STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
+# Writes a batch as the table version with the given number, unless that version exists already.
+Commit = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the way to `read` the table that it keeps."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, looking for new files every `interval`."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, **trigger) -> StreamingQuery:
+        with default_setting(self.spark, *_STATE_STORE):
+            return self.writer.trigger(**trigger).start()
+
 
 def arriving_rows(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at `path` as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(table_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(table_schema(table)).options(**limit)
     # A plain path must name a folder. As a pattern with one choice, it may name a single file as well.
     parent, _, name = escape_glob(str(path).rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
@@ -52,7 +66,7 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     spark, path = rows.sparkSession, child_path(folder, "table")
     Files(spark).make_folder(path)
     writer = _writer(rows, folder).format("parquet").options(path=path, **WRITE_OPTIONS)
-    return StreamJob(writer, lambda: spark.read.schema(rows.schema).parquet(escape_glob(path)))
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(escape_glob(path)))
 
 
 def job_table(spark: SparkSession, folder: str, key: Sequence[str]) -> VersionedTable:
@@ -60,29 +74,28 @@ def job_table(spark: SparkSession, folder: str, key: Sequence[str]) -> Versioned
     return VersionedTable(spark, child_path(folder, "table"), key)
 
 
-def upserting(updates: DataFrame, folder: str, key: Sequence[str], combine: Combine | None = None) -> StreamJob:
+def upserting(updates: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
     """Merge the rows that each batch changes into a table by `key`. Version 0 is free for initial rows."""
+    table = job_table(updates.sparkSession, folder, key)
+    return committing(updates, folder, table, updates.schema, lambda rows, number: table.merge(rows, version=number))
+
+
+def committing(
+    updates: DataFrame, folder: str, table: VersionedTable, schema: StructType | str, commit: Commit
+) -> StreamJob:
+    """Pass each batch to `commit`, which must write `table` last. Its intermediate tables go with the batch."""
     spark = updates.sparkSession
-    table = job_table(spark, folder, key)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id + 1):
             # A replayed batch must still run to its end, or the stream's own state would miss it.
             batch.write.format("noop").mode("append").save()
-        elif combine:
-            earlier = table.read(before=version) if table.exists(before=version) else None
-            table.merge(combine(batch, earlier), version=version)
-        else:
-            table.merge(batch, version=version)
-
-    def read() -> DataFrame:
-        if table.exists():
-            return table.read()
-        nothing = small_table(spark, [], updates.schema)
-        return combine(nothing, None) if combine else nothing
-
-    return StreamJob(_writer(updates, folder).outputMode("update").foreachBatch(merge), read)
+            return
+        with scratch(spark):
+            commit(batch, batch_id + 1)
+
+    writer = _writer(updates, folder).outputMode("update").foreachBatch(process)
+    return StreamJob(spark, writer, lambda: table.read() if table.exists() else small_table(spark, [], schema))
 
 
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -1,23 +1,23 @@
 """Detecting labels that become established as label entries arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_real_label
 from waxledger.operators.ranking import top_per_key
 from waxledger.plans.labels import SMALL_LABEL_RELEASES
+from waxledger.sources.files import child_path
 from waxledger.sources.schemas import SOURCE_ORDER
-from waxledger.streaming.jobs import StreamJob, upserting
+from waxledger.sources.versioned import VersionedTable
+from waxledger.streaming.jobs import StreamJob, committing, job_table
 from waxledger.workspace import materialize
 
 
 def detect_established(entries: DataFrame, folder: str, small: int = SMALL_LABEL_RELEASES) -> StreamJob:
     """Keep the labels with more than `small` distinct releases, and the entry at which each got there.
 
-    The stream's state is keyed by label and release together, so a very large label is spread out. The
-    table holds a fixed-size summary per label: its count and its `small + 1` earliest releases.
+    The stream's state is keyed by label and release together, so a very large label is spread out. Beside
+    the job's table, `progress` holds a fixed-size summary of every label: its count and earliest releases.
     """
     # All rows of a batch get the same time, also in a replay. A pair is new if it has seen only one.
     pairs = (
@@ -26,13 +26,19 @@ def detect_established(entries: DataFrame, folder: str, small: int = SMALL_LABEL
         .groupBy("label_name", "release_id")
         .agg(F.min(SOURCE_ORDER).alias("ord"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
-    job = upserting(pairs, folder, ["label_name"], partial(_summaries, needed=small + 1))
-
-    def established() -> DataFrame:
-        large = job.read().where(f"release_count > {small}")
-        return large.selectExpr("label_name", "release_count", f"get(earliest, {small}).ord AS established_ord")
-
-    return StreamJob(job.writer, established)
+    established = job_table(entries.sparkSession, folder, ["label_name"])
+    progress = VersionedTable(entries.sparkSession, child_path(folder, "progress"), ["label_name"])
+
+    def commit(batch: DataFrame, version: int) -> None:
+        earlier = progress.read(before=version) if progress.exists(before=version) else None
+        summaries = materialize(_summaries(batch, earlier, small + 1))
+        progress.merge(summaries, version=version)
+        large = summaries.where(f"release_count > {small}")
+        reached = F.expr(f"get(earliest, {small}).ord AS established_ord")
+        established.merge(large.select("label_name", "release_count", reached), version=version)
+
+    schema = "label_name string, release_count bigint, established_ord bigint"
+    return committing(pairs, folder, established, schema, commit)
 
 
 def _summaries(batch: DataFrame, earlier: DataFrame | None, needed: int) -> DataFrame:

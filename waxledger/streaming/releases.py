@@ -1,5 +1,7 @@
 """Deduplicating, enriching, timing and counting releases as their rows arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from waxledger.plans.tags import distinct_tags
 from waxledger.plans.tracks import playing_times
 from waxledger.sources.catalog import Tables
 from waxledger.streaming.jobs import StreamJob, appending, upserting
-from waxledger.workspace import materialize
+from waxledger.workspace import materialize_by
 
 
 def choose_editions(releases: DataFrame, folder: str) -> StreamJob:
@@ -27,16 +29,17 @@ def choose_editions(releases: DataFrame, folder: str) -> StreamJob:
     )
     keyed = choices.withColumn("masterless_id", F.expr(f"IF(master_id = {NO_MASTER}, id, NULL)"))
     job = upserting(keyed, folder, ["master_id", "masterless_id"])
-    return StreamJob(job.writer, lambda: job.read().drop("masterless_id"))
+    return replace(job, read=lambda: job.read().drop("masterless_id"))
 
 
 def enrich(releases: DataFrame, tables: Tables, folder: str, max_credits: int = MAX_CREDITS) -> StreamJob:
     """Append every arriving edition with its tags, one row per credit.
 
-    The static child tables are condensed once at the start, so a batch costs a single join.
+    The static child tables are condensed once at the start, so a batch costs a single join, in which
+    only the batch is shuffled.
     """
     line_ups = small_line_ups(tables["release_artist"], max_credits).withColumnRenamed("release_id", "id")
-    details = materialize(attach_lists(line_ups, *tag_lists(tables)))
+    details = materialize_by(attach_lists(line_ups, *tag_lists(tables)), "id")
     return appending(releases.join(details, "id").select(*ENRICHED_COLUMNS), folder)
 
 
@@ -51,7 +54,7 @@ def count_style_trends(releases: DataFrame, styles: DataFrame, folder: str, days
     There is no watermark, since a row must count however late it is. That is affordable because the
     state grows with days and styles, not with releases.
     """
-    tags = materialize(distinct_tags(styles, "style"))
+    tags = materialize_by(distinct_tags(styles, "style"), "release_id")
     added = releases.where("added_at IS NOT NULL").selectExpr("id AS release_id", "added_at")
     counts = added.join(tags, "release_id").groupBy(F.window("added_at", f"{days} days", "1 day"), "style").count()
     flat = counts.selectExpr(
