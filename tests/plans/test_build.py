@@ -39,5 +39,7 @@ def test_legacy_switches_rebuild_rather_than_resume(spark, awkward_dir, tmp_path
 def test_switching_to_a_paged_rollup_rebuilds_only_that_table(spark, awkward_dir, tmp_path):
     build_catalog(spark, awkward_dir, str(tmp_path))
     built = build_catalog(spark, awkward_dir, str(tmp_path), BuildOptions(paged_rollup=True), resume=True)
-    assert [name for name in STAGES if not built[name].reused] == ["artist_rollup"]
-    assert "page" in built["artist_rollup"].rows.columns
+    rebuilt = [name for name, table in built.items() if not table.reused]
+    assert rebuilt == ["artist_rollup_pages", "artist_duration_statistics"]
+    for name in rebuilt:
+        assert_matches_sql(built[name].rows, awkward_dir, getattr(stated, f"{name.upper()}_SQL"))

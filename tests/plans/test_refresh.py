@@ -6,6 +6,7 @@ from waxledger.plans.enrichment import detailed_releases
 from waxledger.plans.rollup import artist_rollup
 from waxledger.queries import deliveries as queries
 from waxledger.queries.editions import DEDUP_RELEASES_SQL
+from waxledger.queries.tempo import release_tempo_estimates
 from waxledger.sources.catalog import Catalog
 from waxledger.sources.csv_records import read_delivery
 from waxledger.sources.schemas import table_schema
@@ -51,3 +52,10 @@ def test_only_affected_artists_are_inserted_updated_and_deleted(spark, tmp_path)
         assert rows_of(table.read(), "artist_id", "genres") == [(20, ["Jazz"]), (30, []), (40, [])]
     written = spark.read.parquet(*map(str, tmp_path.glob("*-changes")))
     assert set(rows_of(written, "artist_id")) == {(10,), (20,), (40,)}
+
+
+def test_a_merged_catalog_keeps_the_tables_that_no_delivery_has(spark, awkward_dir, tmp_path):
+    queries.catalog_merge(spark, awkward_dir, str(tmp_path))
+    before, after = (Catalog(spark, folder)["style_attributes"] for folder in (awkward_dir, str(tmp_path)))
+    assert rows_of(before, "style_genre") == rows_of(after, "style_genre")
+    assert not release_tempo_estimates(spark, str(tmp_path)).isEmpty()

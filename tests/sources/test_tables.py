@@ -25,15 +25,17 @@ def test_tables_are_zstd_in_row_groups_of_70000(spark, tmp_path):
     assert groups[0]["columns"][0]["compression"] == "ZSTD"
 
 
-def test_a_table_is_replaced_and_counts_only_when_finished(spark, tmp_path):
+def test_a_table_is_replaced_only_by_a_finished_one(spark, tmp_path):
     path = str(tmp_path / "odd [name]*")
     write_table(frame(spark, [(1, "old")], KEYED), path)
     write_table(frame(spark, [(2, "new")], KEYED), path, {"run": 2})
     assert rows_of(read_table(spark, path)) == [(2, "new")]
     assert read_receipt(spark, path).tags == {"run": 2}
-    with pytest.raises(SparkRuntimeException):
-        write_table(failing(spark), path)
-    assert read_receipt(spark, path) is None
+    for target in (path, str(tmp_path / "first")):
+        with pytest.raises(SparkRuntimeException):
+            write_table(failing(spark), target)
+    assert rows_of(read_table(spark, path)) == [(2, "new")]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "odd [name]*"]
 
 
 def test_a_table_is_never_written_over_its_own_input(spark, tmp_path):

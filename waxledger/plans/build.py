@@ -33,14 +33,16 @@ _WAVES = (
     ("artist_rollup",),
 )
 STAGES = tuple(name for wave in _WAVES for name in wave)
+# What a paged build writes in place of the last table.
+PAGED_STAGES = {"artist_rollup_pages": rollup.artist_pages, "artist_duration_statistics": rollup.artist_statistics}
 
 
 @dataclass(frozen=True)
 class BuildOptions:
     """`per_credit` and `swap_title_uri` reproduce legacy output.
 
-    `paged_rollup` writes the artist table as `rollup.artist_pages`, for catalogs in which one artist
-    has more releases than a row can list.
+    `paged_rollup` writes the artist table as two, its lists in pages and its statistics, for catalogs
+    in which one artist has more releases than a row can list.
     """
 
     max_credits: int = enrichment.MAX_CREDITS
@@ -81,15 +83,14 @@ def build_tables(
     """
     spark = tables["releases"].sparkSession
     # Paging affects only the last table, so a build that failed there can be resumed with it switched on.
-    shared_tags = {"build": uuid.uuid4().hex, "options": asdict(replace(options, paged_rollup=False))}
+    tags = {"build": uuid.uuid4().hex, "options": asdict(replace(options, paged_rollup=False))}
     begun = read_receipt(spark, table_path(output_folder, STAGES[0])) if resume else None
-    if begun and begun.tags.get("options") == shared_tags["options"]:
-        shared_tags = begun.tags
+    if begun and begun.tags.get("options") == tags["options"]:
+        tags = begun.tags
     built: dict[str, BuiltTable] = {}
 
     def finish(name: str) -> BuiltTable:
         path = table_path(output_folder, name)
-        tags = shared_tags | {"options": asdict(options)} if name == STAGES[-1] else shared_tags
         receipt = read_receipt(spark, path)
         if receipt and receipt.tags == tags:
             return BuiltTable(read_table(spark, path), reused=True)
@@ -97,6 +98,8 @@ def build_tables(
 
     for wave in _WAVES:
         names = [name for name in wave if name in stages]
+        if options.paged_rollup and STAGES[-1] in names:
+            names = list(PAGED_STAGES)
         built.update(zip(names, map_concurrently(spark, finish, names)))
     return built
 
@@ -108,7 +111,7 @@ def build_report(built: dict[str, BuiltTable]) -> DataFrame:
         lists = [field.name for field in table.rows.schema if isinstance(field.dataType, ArrayType)]
         items = " + ".join(["0L", *(f"coalesce(array_size(`{column}`), 0)" for column in lists)])
         return table.rows.selectExpr(
-            f"{STAGES.index(name) + 1} AS stage_no",
+            f"{list(built).index(name) + 1} AS stage_no",
             f"'{name}' AS table_name",
             f"'{'reused' if table.reused else 'built'}' AS action",
             "count(*) AS row_count",
@@ -134,5 +137,4 @@ def _stage_rows(name: str, tables: Tables, built: dict[str, BuiltTable], options
     if name == "releases_with_duration_labels":
         durations = built["release_durations"].rows
         return enrichment.attach_duration_labels(enriched, durations, tables["release_label"])
-    summarize = rollup.artist_pages if options.paged_rollup else rollup.artist_rollup
-    return summarize(built["releases_with_duration_labels"].rows)
+    return PAGED_STAGES.get(name, rollup.artist_rollup)(built["releases_with_duration_labels"].rows)

@@ -78,10 +78,14 @@ def merge_table(table: str, stored: DataFrame, delivered: DataFrame) -> DataFram
 
 
 def write_merged_catalog(stored: Tables, delivery: Tables, output_folder: str) -> Tables:
-    """Write every delivered table, merged, as a new raw catalog that all jobs and the next delivery can use."""
+    """Write every delivered table, merged, as a new raw catalog that all jobs and the next delivery can use.
+
+    Stored tables that were not delivered are carried over. Returns the merged ones.
+    """
 
     def write(table: str) -> DataFrame:
-        merged = merge_table(table, stored[table], delivery[table])
-        return write_table(merged.drop("origin"), table_path(output_folder, table))
+        rows = merge_table(table, stored[table], delivery[table]).drop("origin") if table in delivery else stored[table]
+        return write_table(rows, table_path(output_folder, table))
 
-    return dict(zip(delivery, map_concurrently(stored["releases"].sparkSession, write, delivery)))
+    carried = [table for table in stored if table not in (*delivery, "csv_records") and table in stored]
+    return dict(zip(delivery, map_concurrently(stored["releases"].sparkSession, write, [*delivery, *carried])))

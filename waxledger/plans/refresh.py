@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waxledger.operators.joins import lookup_join
 from waxledger.plans import enrichment
 from waxledger.plans.deliveries import newest_per_id, replace_children
-from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, mastered
+from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, mastered, masterless
 from waxledger.plans.rollup import artist_rollup
 from waxledger.sources.catalog import Tables
 from waxledger.sources.versioned import VersionedTable
@@ -84,7 +84,13 @@ def _edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def _rollup_of(artists: DataFrame, tables: Tables) -> DataFrame:
-    """The rollup rows of `artists`. Lists are gathered only for their releases."""
-    credited = enrichment.credited_releases(tables).select("id", "artist_id")
-    theirs = credited.join(artists.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi")
-    return artist_rollup(enrichment.attach_details(theirs, tables))
+    """The rollup rows of `artists`. Every table is narrowed to their releases before any work is done on it."""
+    is_wanted, wanted = F.expr("artist_id <=> wanted"), artists.toDF("wanted")
+    ids = materialize(tables["release_artist"].join(wanted, is_wanted, "left_semi").select("release_id").distinct())
+    narrowed = {name: tables[name].join(ids, "release_id", "left_semi") for name in ROLLUP_CHILDREN}
+    # Whether a release is kept depends on the other editions of its master.
+    own = materialize(tables["releases"].join(ids.toDF("id"), "id", "left_semi"))
+    rivals = lookup_join(mastered(tables["releases"]), own.select("master_id").distinct(), "master_id", "left_semi")
+    narrowed["releases"] = masterless(own).unionByName(rivals)
+    theirs = enrichment.credited_releases(narrowed).select("id", "artist_id").join(wanted, is_wanted, "left_semi")
+    return artist_rollup(enrichment.attach_details(theirs, narrowed))

@@ -33,6 +33,12 @@ class Catalog(Tables):
             self._opened[table] = _with_source_order(rows, table)
         return self._opened[table]
 
+    def __contains__(self, table: str) -> bool:
+        try:
+            return bool(locate_table(self._spark, self._folder, table))
+        except CatalogError:
+            return False
+
     def __iter__(self) -> Iterator[str]:
         return iter(CATALOG_COLUMNS)
 
@@ -57,14 +63,18 @@ def checked_tables(spark: SparkSession, folder: str, needed: Mapping[str, Sequen
 
     def check(table: str) -> DataFrame:
         rows = read_table(spark, locate_table(spark, folder, table))
-        missing = [column for column in needed[table] if column not in rows.columns]
-        if missing:
-            raise CatalogError(f"Table {table} lacks the columns {', '.join(missing)}")
+        require_columns(rows, table, needed[table])
         return _with_source_order(rows, table)
 
     return dict(zip(needed, map_concurrently(spark, check, needed)))
 
 
+def require_columns(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
+    missing = [column for column in columns if column not in rows.columns]
+    if missing:
+        raise CatalogError(f"Table {table} lacks the columns {', '.join(missing)}")
+
+
 def _with_source_order(rows: DataFrame, table: str) -> DataFrame:
     """Where files carry no source order, rows keep their order in each file and files get a fixed one."""
     if SOURCE_ORDER not in CATALOG_COLUMNS[table]:

@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True
     lines = read_lines(spark, path).withColumn(
         "toggles", F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
     )
-    splits = _per_split(lines, F.min("slot").alias("slot"), F.count("*").alias("lines"), F.sum("toggles").alias("toggles"))
+    splits = _per_split(lines, *map(F.expr, ["min(slot) AS slot", "count(*) AS lines", "sum(toggles) AS toggles"]))
     shifts = [before - split.slot for before, split in zip(_totals_before(splits, "lines"), splits)]
     numbered = _with_split_numbers(lines, splits, shift=shifts, toggles_before=_totals_before(splits, "toggles"))
     numbered = numbered.withColumn("line_no", F.expr("slot + shift")).drop("slot", "shift")

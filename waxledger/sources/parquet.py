@@ -1,6 +1,7 @@
 """Writing Parquet tables, and telling finished ones from interrupted ones."""
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ WRITE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "70000"
 
 # Written last, so a table is finished exactly when it has one. Parquet readers skip names with a leading _.
 RECEIPT_FILE = "_receipt.json"
+# Beside a table, the folder that keeps what it replaced.
+REPLACED_FOLDER = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -29,17 +32,29 @@ def table_path(folder: str, name: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, tags: Mapping | None = None) -> DataFrame:
-    """Write `rows` as the table at `path`, replacing an earlier one, and return what was written."""
+    """Write `rows` as the table at `path`, and return what was written.
+
+    The table is finished beside `path` and then moved there, so a failed write leaves an earlier table as
+    it was. A replaced table is kept in `REPLACED_FOLDER`, from where it may be restored or expired.
+    """
     spark = rows.sparkSession
     files = Files(spark)
-    if files.exists(path):
-        # Spark clears the target before it reads anything, so this would destroy the input.
+    parent, replacing = files.parent(path), files.exists(path)
+    if replacing:
+        # Whatever else reads that input would lose its files halfway.
         target = child_path(files.uri(path), "")
         if any(child_path(file, "").startswith(target) for file in rows.inputFiles()):
             raise ValueError(f"{path} cannot be replaced by a table that is computed from it")
-    rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite")
-    receipt = {"schema": rows.schema.jsonValue(), "tags": dict(tags or {})}
-    files.create_text(child_path(path, RECEIPT_FILE), json.dumps(receipt))
+    with files.temporary_folder(parent) as folder:
+        draft = child_path(folder, "draft")
+        rows.write.options(**WRITE_OPTIONS).parquet(draft)
+        receipt = {"schema": rows.schema.jsonValue(), "tags": dict(tags or {})}
+        files.create_text(child_path(draft, RECEIPT_FILE), json.dumps(receipt))
+        if replacing:
+            kept = child_path(parent, REPLACED_FOLDER, uuid.uuid4().hex)
+            files.make_folder(kept)
+            files.move(path, child_path(kept, child_path(path).rpartition("/")[2]))
+        files.move(draft, path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
