@@ -4,8 +4,9 @@ Pairs never become rows, because a group of copies can hold a large share of the
 
 1. Documents with the same shingle set become one *node*, named after the least of their ids.
 2. Nodes are shuffled on their band hashes. Those that share no *bucket* with another are done.
-3. Each remaining node is compared with a *pivot* from its buckets. The nodes close to a pivot are its *core*, and
-   need no comparing among themselves, since Jaccard distance obeys the triangle inequality.
+3. The others gather around *pivots* from their buckets, and are compared with the consensus of that gathering. Those
+   within half the allowed distance of it are a *core*: by the triangle inequality all of them are linked, so a huge
+   group of near copies costs one comparison per member.
 4. Nodes are put into *blocks* of bounded size. Two blocks with a bucket in common form a *tile*, in which one task
    verifies all their candidate pairs and reports only link counts and a spanning forest. A pair is in exactly one tile.
 """
@@ -22,12 +23,14 @@ from waxledger.llm.texts import per_text, plain, slices
 from waxledger.operators.graph.components import connected_components
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.partitioning import spread
-from waxledger.operators.ranking import first_per_key
+from waxledger.operators.ranking import first_per_key, top_per_key
 from waxledger.workspace import materialize
 
 # A block has about this many nodes, or fewer if they would have more than this many shingles.
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1 << 19
+# A consensus is taken from this many nodes. Any set would give the same result; a central one saves the most work.
+_WITNESSES = 5
 
 
 class _Linked(NamedTuple):
@@ -46,8 +49,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_n
     A text that is null or has no word has no links. Rows with a null id are left out. Rows that share an id are one
     document, and if their texts differ, a hash picks the one that stands for it.
     """
-    # Two texts that are each within half the allowed distance of a pivot are within the whole of each other.
-    linked = _link(docs, similarity, (1 + similarity.threshold) / 2, block_nodes)
+    linked = _link(docs, similarity, block_nodes)
     counts = linked.links.groupBy("node").agg(F.sum("n_links").alias("near"))
     nodes = _with_classes(linked).join(counts, "node", "left")
     found = nodes.selectExpr("fingerprint", "class_id", "copies - 1 + coalesce(near, 0) AS n_links")
@@ -59,12 +61,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_n
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """The rows of `docs`, one for each class of `jaccard_join`: that with the least id. Rows with a null id stay.
-
-    Links need no counting here, so whatever is linked to a pivot is in its core, and a huge group of near copies
-    costs little more than one comparison per member.
-    """
-    linked = _link(docs, similarity, similarity.threshold, block_nodes)
+    """The rows of `docs`, one for each class of `jaccard_join`: that with the least id. Rows with a null id stay."""
+    linked = _link(docs, similarity, block_nodes)
     grouped = _with_classes(linked).where("copies > 1 OR class_id <> node").select("fingerprint", "class_id")
     surplus = lookup_join(linked.documents, grouped, "fingerprint").where("doc_id <> class_id").select("doc_id")
     packed = docs.where("doc_id IS NOT NULL").select(*_identity(), F.struct("*").alias("row"))
@@ -76,7 +74,7 @@ def _identity() -> list:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")]
 
 
-def _link(docs: DataFrame, similarity: Similarity, core_similarity: float, block_nodes: int) -> _Linked:
+def _link(docs: DataFrame, similarity: Similarity, block_nodes: int) -> _Linked:
     """`links` has rows of a `node`, a `root` that it is connected to, and part of its `n_links` to other nodes."""
     signature = per_text(similarity.signatures, "text", "fingerprint binary, size long, bands array<long>")
     identified = docs.where("doc_id IS NOT NULL").select(*_identity(), "text")
@@ -89,9 +87,9 @@ def _link(docs: DataFrame, similarity: Similarity, core_similarity: float, block
     )
     memberships = _shared_buckets(nodes)
     texts = identified.withColumnRenamed("doc_id", "node")
-    candidates = _around_pivots(nodes, memberships, texts, similarity, core_similarity)
+    candidates = _with_cores(_around_pivots(nodes, memberships, texts), similarity)
     blocks = _blocks(candidates, block_nodes)
-    within_cores = blocks.where("core").selectExpr("node", "pivot AS root", "others AS n_links")
+    within_cores = blocks.where("circle.core").selectExpr("node", "least AS root", "others AS n_links")
     within_tiles = _verify(candidates.join(_seats(memberships, blocks), "node"), similarity)
     return _Linked(documents.select("doc_id", "fingerprint"), nodes, materialize(within_cores.union(within_tiles)))
 
@@ -108,41 +106,54 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(lookup_join(banded, buckets.where("members > 1"), "bucket"))
 
 
-def _around_pivots(
-    nodes: DataFrame, memberships: DataFrame, texts: DataFrame, similarity: Similarity, core_similarity: float
-) -> DataFrame:
-    """The nodes of shared buckets with their `text`, their `pivot`, and whether they are in its `core`.
+def _around_pivots(nodes: DataFrame, memberships: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes of shared buckets with their `text` and their `pivot`.
 
     The pivot is the node that leads the most of a node's bucket mates, so a crowded bucket has only a few pivots.
     """
-
-    @F.arrow_udf("double")
-    def compare(own: pa.Array, pivots: pa.Array) -> pa.Array:
-        own, pivots = plain(own), plain(pivots)
-        return pa.array(np.concatenate([similarity.between(own[part], pivots[part]) for part in slices(own)]))
-
     votes = memberships.repartition("node").groupBy("node", "least").agg(F.sum("members").alias("votes"))
     pivots = first_per_key(votes, ["node"], [F.desc("votes"), "least"]).selectExpr("node", "least AS pivot")
     wanted = nodes.drop("fingerprint").withColumnRenamed("version", "wanted").join(pivots, "node")
     # Not an equality, which would make the version a second join key and cost another shuffle.
     matching = wanted.join(texts, "node").where("version ^ wanted = 0").drop("version", "wanted")
-    fetched = materialize(matching.dropDuplicates(["node"]))
-    paired = fetched.join(fetched.selectExpr("node AS pivot", "text AS pivot_text"), "pivot")
-    return materialize(paired.withColumn("core", compare("text", "pivot_text") >= core_similarity).drop("pivot_text"))
+    return materialize(matching.dropDuplicates(["node"]))
+
+
+def _with_cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether each node is in the `core` of its pivot, judged on its full shingle set."""
+
+    @F.arrow_udf("binary")
+    def consensus(witnesses: pa.Array) -> pa.Array:
+        return pa.array([similarity.consensus(plain(texts.values)) for texts in witnesses], pa.binary())
+
+    @F.arrow_udf("double")
+    def compare(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        texts = plain(texts)
+        return pa.array(np.concatenate([similarity.to_sets(texts[part], centres[part]) for part in slices(texts)]))
+
+    witnesses = top_per_key(candidates.select("pivot", "node", "text"), ["pivot"], [F.xxhash64("node")], _WITNESSES)
+    gathered = witnesses.groupBy("pivot").agg(F.collect_list("text").alias("texts"))
+    paired = lookup_join(candidates, gathered.select("pivot", consensus("texts").alias("centre")), "pivot")
+    is_core = compare("text", "centre") >= (1 + similarity.threshold) / 2
+    return materialize(paired.withColumn("core", is_core).drop("centre"))
 
 
 def _blocks(candidates: DataFrame, block_nodes: int) -> DataFrame:
-    """Deal the core and the rest of each pivot, its two `circle`s, into blocks. `others` counts a circle's documents."""
+    """Deal the core and the rest of each pivot, its two `circle`s, into blocks.
+
+    `least` is the first node of the circle, and `others` counts the documents of its other nodes.
+    """
     members = candidates.select("node", "size", "copies", "pivot", "core")
     load = F.greatest(F.col("size"), F.lit(BLOCK_SHINGLES // block_nodes))
     circles = members.groupBy("pivot", "core").agg(
-        F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("parts"), F.sum("copies").alias("documents")
+        F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("parts"),
+        F.sum("copies").alias("documents"),
+        F.min("node").alias("least"),
     )
     return materialize(
         lookup_join(members, circles, ["pivot", "core"]).selectExpr(
             "node",
-            "pivot",
-            "core",
+            "least",
             "documents - copies AS others",
             "struct(pivot, core) AS circle",
             "struct(pivot, core, pmod(xxhash64(node), parts) AS part) AS block",
@@ -153,11 +164,14 @@ def _blocks(candidates: DataFrame, block_nodes: int) -> DataFrame:
 def _seats(memberships: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each `node` and its `block` with every `other` block that it has to meet."""
     placed = materialize(memberships.join(blocks, "node").select("bucket", "node", "circle", "block"))
-    present = placed.selectExpr("bucket", "circle AS other_circle", "block AS other")
-    # Circles are paired before blocks, so that the blocks of a large core are never multiplied out.
-    meetings = lookup_join(placed, present.drop("other").distinct(), "bucket")
-    meetings = meetings.where("NOT (circle.core AND circle = other_circle)")
-    return lookup_join(meetings, present.distinct(), ["bucket", "other_circle"]).select("node", "block", "other").distinct()
+    present = materialize(placed.selectExpr("bucket", "circle AS other_circle", "block AS other").distinct())
+    circles = materialize(present.drop("other").distinct())
+    # Nodes meet circles before they meet blocks. So the blocks of a core are never multiplied out, and those of
+    # other circles only once, in however many buckets they meet.
+    unsettled = "NOT (circle.core AND circle = other_circle)"
+    meetings = placed.join(circles, "bucket").where(unsettled).drop("bucket").distinct()
+    borders = circles.toDF("bucket", "circle").join(present, "bucket").where(unsettled).drop("bucket").distinct()
+    return lookup_join(meetings, borders, ["circle", "other_circle"]).select("node", "block", "other")
 
 
 def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,7 +197,8 @@ def _verify(seated: DataFrame, similarity: Similarity) -> DataFrame:
         "block >= other AS right",
         *("node", "copies", "bands", "text"),
     )
-    return spread(tiles, "low", "high").groupBy("low", "high").applyInArrow(verify_tile, "node long, root long, n_links long")
+    by_tile = spread(tiles, "low", "high").groupBy("low", "high")
+    return by_tile.applyInArrow(verify_tile, "node long, root long, n_links long")
 
 
 def _least_connected(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -70,13 +70,18 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def between(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
-        """The similarity of each text to the one beside it in `others`, which may repeat a lot."""
-        distinct = others.dictionary_encode()
-        theirs, found = self.shingles(distinct.dictionary).parts(), []
-        for own, index in zip(self.shingles(texts).parts(), distinct.indices.to_numpy()):
-            common = len(np.intersect1d(own, theirs[index], assume_unique=True))
-            found.append(common / max(len(own) + len(theirs[index]) - common, 1))
+    def consensus(self, texts: pa.Array) -> bytes:
+        """The packed set of the shingles that more than half of the texts have."""
+        hashes, counts = np.unique(self.shingles(texts).values, return_counts=True)
+        return hashes[2 * counts > len(texts)].tobytes()
+
+    def to_sets(self, texts: pa.Array, packed: pa.Array) -> np.ndarray:
+        """The similarity of each text to the packed set beside it."""
+        found = []
+        for own, other in zip(self.shingles(texts).parts(), packed):
+            other = np.frombuffer(other.as_py(), np.uint64)
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            found.append(common / max(len(own) + len(other) - common, 1))
         return np.array(found, np.float64)
 
     def linked(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
