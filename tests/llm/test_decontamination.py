@@ -28,7 +28,8 @@ def garbled(text: str, edits: int, generator: random.Random) -> str:
 @pytest.mark.parametrize("max_hits", [1 << 20, 300])
 def test_the_filter_and_band_lose_nothing_that_full_alignment_finds(monkeypatch, max_hits):
     monkeypatch.setattr(passage_search, "_MAX_HITS", max_hits)
-    generator, matching = random.Random(max_hits), Matching(passage_chars=24, stride=10, error_rate=0.15, q=4, min_chars=12)
+    generator = random.Random(max_hits)
+    matching = Matching(passage_chars=24, stride=10, error_rate=0.15, q=4, min_chars=12)
 
     def letters(count: int) -> str:
         return "".join(generator.choices("abcé", k=count))
@@ -67,7 +68,8 @@ def test_quotes_are_found_however_they_are_dressed_and_clean_rows_stay(spark, bl
     ]
     clean = [(5, ITEMS[0][:40]), (6, "too short"), *odd_rows(100)]
     docs = documents(spark, leaks + clean)
-    items = benchmark(spark, [*enumerate(ITEMS[:5]), (0, ITEMS[0]), (None, ITEMS[5]), (7, None), (8, ""), (9, "too short")])
+    odd_items = [(0, ITEMS[0]), (None, ITEMS[5]), (7, None), (8, ""), (9, "too short")]
+    items = benchmark(spark, [*enumerate(ITEMS[:5]), *odd_items])
     found = find_benchmark_passages(docs, items, block_bytes=block_bytes)
     matches = {row.doc_id: row.matches for row in found.where("contaminated").collect()}
     assert {key: [each.item_id for each in rows] for key, rows in matches.items()} == {

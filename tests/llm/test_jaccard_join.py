@@ -22,10 +22,19 @@ def altered(text: str, changes: int, generator: random.Random) -> str:
     return " ".join(words)
 
 
+def shingles(words: list[str]) -> set[str]:
+    return {" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
+
+
+def jaccard(one: set, other: set) -> float:
+    common = len(one & other)
+    return common / (len(one) + len(other) - common)
+
+
 def all_pairs_classes(rows) -> list[tuple]:
     words = {doc_id: re.findall(WORD, text or "") for doc_id, text in rows if doc_id is not None}
-    sets = {key: {tuple(each[at : at + 5]) for at in range(max(len(each) - 4, 1))} for key, each in words.items() if each}
-    links = [(a, b) for a, b in combinations(sets, 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    sets = {key: shingles(each) for key, each in words.items() if each}
+    links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
     classes, counts = brute_force.components(links), Counter(end for link in links for end in link)
     return [(doc_id, classes.get(doc_id, doc_id), counts[doc_id]) for doc_id in sorted(words)]
 
@@ -74,7 +83,8 @@ def test_the_least_id_of_each_class_stays_with_all_its_columns(spark, rows):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, block_nodes=16)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id") == [(None,), *((doc_id,) for doc_id, least, _ in all_pairs_classes(rows) if doc_id == least)]
+    firsts = [(doc_id,) for doc_id, least, _ in all_pairs_classes(rows) if doc_id == least]
+    assert rows_of(kept, "doc_id") == [(None,), *firsts]
 
 
 def test_one_of_several_texts_under_an_id_stands_for_it(spark):

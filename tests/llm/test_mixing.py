@@ -53,7 +53,8 @@ def test_every_source_meets_its_target_however_the_rows_are_partitioned(spark, a
     mix = queries.standard_mix(docs)
     plan = plan_mix(docs, mix)
     totals = plan.groupBy("source", "target").agg(F.sum("taken"), F.max("copies") - F.min("copies"), F.max("copies"))
-    assert all(abs(taken - target) <= 0.5 and spread <= 1 and most <= 3 for _, target, taken, spread, most in totals.collect())
+    for _, target, taken, spread, most in totals.collect():
+        assert abs(taken - target) <= 0.5 and spread <= 1 and most <= 3
     assert rows_of(plan_mix(documents(spark, corpus()[::-1]).repartition(5), mix)) == rows_of(plan)
     assert rows_of(plan_mix(docs, Mix(mix.weights, seed=1))) != rows_of(plan)
 
@@ -67,7 +68,8 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     assert all(row.copies == 3 for row in plan if row.source is None)
     mixed = mix_documents(docs, mix)
     assert mixed.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_sizes_may_be_given_in_any_unit(spark):

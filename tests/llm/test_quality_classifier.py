@@ -23,7 +23,8 @@ GRADED = [(seed, (shouting, prose, prose)[seed % 3](seed, 40 + seed)) for seed i
 def test_the_solver_reaches_the_least_hinge_loss():
     generator = np.random.default_rng(0)
     words = {1: list("abcdef"), 0: list("defghi")}
-    sample = {label: (pa.array([" ".join(generator.choice(words[label], 2)) for _ in range(40)]), 40) for label in words}
+    drawn = {label: [" ".join(generator.choice(words[label], 2)) for _ in range(40)] for label in words}
+    sample = {label: (pa.array(texts), 40) for label, texts in drawn.items()}
     training = Training(NgramFeatures(word_widths=(1,), bits=8), cost=1.0, tolerance=1e-9, max_epochs=10_000)
     model = fit_sample(sample, training)
 
@@ -82,6 +83,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
     assert all(recall >= 0.9 for _, recall in recalls)
 
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
-    queries.corpus_table(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.corpus_table(spark, sample_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(scores)

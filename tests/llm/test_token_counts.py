@@ -51,7 +51,8 @@ def test_forgetting_words_changes_no_count(monkeypatch):
     monkeypatch.setattr(tokenization, "MAX_KNOWN_WORDS", 2)
     assert [is_wordwise(json.loads(read_tokenizer(name))) for name in TOKENIZERS] == [True, False]
     for text in filter(None, ODD_TEXTS):
-        assert tools(TOKENIZERS[0])[1].count(pa.array(["", text])[1:]).tolist() == [len(library_ids(TOKENIZERS[0], text))]
+        counts = tools(TOKENIZERS[0])[1].count(pa.array(["", text])[1:])
+        assert counts.tolist() == [len(library_ids(TOKENIZERS[0], text))]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

@@ -78,7 +78,8 @@ def test_other_documents_are_not_decompressed(spark, tmp_path):
     first = min(tmp_path.glob("*.zst"))
     # The first frame is corrupted on purpose.
     first.write_bytes(b"\0\0\0\0" + first.read_bytes()[4:])
-    assert rows_of(read_token_store(spark, str(tmp_path), frame(spark, [(2,)], "doc_id long"))) == expected_store(rows)[1:]
+    second = read_token_store(spark, str(tmp_path), frame(spark, [(2,)], "doc_id long"))
+    assert rows_of(second) == expected_store(rows)[1:]
     with pytest.raises(PythonException, match="CorruptFile"):
         read_token_store(spark, str(tmp_path)).collect()
 

@@ -79,7 +79,8 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(pages, archive):
 
 
 def test_replay_gives_every_page_its_html_back(spark, pages, archive):
-    assert rows_of(replay_pages(pages, str(archive)), "page_id", "html") == in_order((row[0], row[2] or "") for row in PAGES)
+    written = in_order((page_id, html or "") for page_id, _, html in PAGES)
+    assert rows_of(replay_pages(pages, str(archive)), "page_id", "html") == written
     some = urls(spark, "https://www.anonymous.example", "http://aaa/", "http://site0.example/1", "http://zzz/")
     assert rows_of(replay_pages(some, str(archive))) == [(None, "http://anonymous.example/", "<p>Not found</p>")]
 
@@ -100,8 +101,8 @@ def test_the_files_can_be_read_in_a_row_without_the_index(archive):
 
 
 def test_a_lookup_reads_two_blocks_at_most_and_a_hot_url_spreads_over_files(spark, tmp_path):
-    entries = [(f"http://{'hot' if number % 3 else number}.example/", number, "", "f", number, 1) for number in range(900)]
-    files = write_capture_index(frame(spark, entries, ENTRY_SCHEMA), str(tmp_path), "2024", block_lines=5, file_blocks=40)
+    rows = [(f"{'hot' if number % 3 else number}.example", number, "", "f", number, 1) for number in range(900)]
+    files = write_capture_index(frame(spark, rows, ENTRY_SCHEMA), str(tmp_path), "2024", block_lines=5, file_blocks=40)
     assert files.where("last = 'example,hot)/'").count() >= 3
     found = look_up_captures(urls(spark, "hot.example", "3.example", "4.example"), str(tmp_path))
     assert rows_of(found, "page_id") == [(number,) for number in range(900) if number % 3 or number == 3]
@@ -115,7 +116,8 @@ def test_a_lookup_reads_two_blocks_at_most_and_a_hot_url_spreads_over_files(spar
 def test_small_payloads_may_be_stored_every_time(spark, tmp_path):
     pages = frame(spark, [(1, "a", "é"), (2, "b", "é"), (3, "c", "abc"), (4, "d", "abc")], PAGE_SCHEMA)
     write_archive(pages, str(tmp_path), min_revisit_bytes=3)
-    assert rows_of(read_captures(pages, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
+    captures = read_captures(pages, str(tmp_path))
+    assert rows_of(captures, "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
 
 
 def test_a_payload_that_does_not_match_its_digest_is_refused():

@@ -6,7 +6,7 @@ those rows, so the files of a lost or speculative attempt are never read and can
 
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -17,6 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from waxledger.operators.partitioning import spread
 from waxledger.sources.files import Files, child_path
@@ -75,8 +77,13 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, 256).columns))
 
 
-def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of bounded size."""
+def map_rows(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str) -> DataFrame:
+    """Run `task` on the batches of each partition, and hand its rows back in batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return rows.mapInArrow(lambda batches: _batches_of(task(batches), arrow_schema), schema)
+
+
+def _batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
         held.append(row)
@@ -105,9 +112,11 @@ def route_keys(keys: DataFrame, files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def files_for(wanted: pa.Array) -> pa.Array:
-        spans, first, last = shared.value, itemgetter(0), itemgetter(1)
-        found = (spans[bisect_left(spans, key, key=last) : bisect_right(spans, key, key=first)] for key in wanted.tolist())
-        return pa.array([[file for _, _, file in enclosing] for enclosing in found], pa.list_(pa.string()))
+        spans, found = shared.value, []
+        for key in wanted.to_pylist():
+            enclosing = spans[bisect_left(spans, key, key=itemgetter(1)) : bisect_right(spans, key, key=itemgetter(0))]
+            found.append([file for _, _, file in enclosing])
+        return pa.array(found, pa.list_(pa.string()))
 
     routed = keys.select("key").dropna().distinct().select(F.explode_outer(files_for("key")).alias("file"), "key")
     return spread(routed.dropna(), "file").sortWithinPartitions("file", "key")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.binary_files import Folder, batches_of, by_file, route_keys, rows_of
+from waxledger.llm.binary_files import Folder, by_file, map_rows, route_keys, rows_of
 from waxledger.sources.parquet import read_table, table_path, write_table
 
 BLOCK_LINES = 1_000
@@ -55,7 +55,6 @@ def write_capture_index(
     The sort goes on to each record's place, so the captures of one very common URL spread over many files.
     """
     folder = Folder.at(entries.sparkSession, path)
-    schema = pa.schema([(name, pa.string()) for name in ("file", "first", "last")])
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, str]]:
         lines = rows_of(batches)
@@ -73,14 +72,14 @@ def write_capture_index(
 
     keyed = entries.select(url_key("url").alias("key"), F.struct("*").alias("entry"))
     ordered = keyed.orderBy("key", "entry.filename", "entry.offset").select("key", F.to_json("entry").alias("entry"))
-    files = ordered.mapInArrow(lambda rows: batches_of(write_files(rows), schema), "file string, first string, last string")
+    files = map_rows(ordered, write_files, "file string, first string, last string")
     return write_table(files, table_path(path, "files"))
 
 
 def look_up_captures(urls: DataFrame, path: str) -> DataFrame:
     """The entries, as `ENTRY_SCHEMA`, of all captures whose key is that of any `url` in `urls`; each once."""
     spark = urls.sparkSession
-    folder, schema = Folder.at(spark, path), pa.schema([("entry", pa.string())])
+    folder = Folder.at(spark, path)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str]]:
         for name, wanted in by_file(batches):
@@ -89,7 +88,7 @@ def look_up_captures(urls: DataFrame, path: str) -> DataFrame:
                 yield from ((entry,) for _, key in wanted for entry in index.entries(key))
 
     routed = route_keys(urls.select(url_key("url").alias("key")), read_table(spark, table_path(path, "files")))
-    found = routed.mapInArrow(lambda batches: batches_of(search(batches), schema), "entry string")
+    found = map_rows(routed, search, "entry string")
     return found.select(F.inline(F.array(F.from_json("entry", ENTRY_SCHEMA))))
 
 

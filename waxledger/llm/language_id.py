@@ -62,7 +62,8 @@ def fit_languages(
     dictionaries = {}
     for language in sorted(sample, key=lambda name: (-sample[name][1], name)):
         texts = sample[language][0]
-        uses = Counter(word for part in slices(texts) for _, piece in _pieces(texts[part]) for word in set(piece.split()))
+        pieces = (piece for part in slices(texts) for _, piece in _pieces(texts[part]))
+        uses = Counter(word for piece in pieces for word in set(piece.split()))
         if uses:
             # The end of a dictionary is the cheapest part to refer to.
             words = sorted(uses, key=lambda word: (uses[word], xxhash.xxh64_intdigest(word)))
@@ -82,8 +83,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     shared = docs.sparkSession.sparkContext.broadcast(model)
     choice = per_text(lambda texts: shared.value.choose(texts), "text", "nearest string, margin double")
     no_choice = F.struct(F.lit(UNDETERMINED).alias("nearest"), F.lit(0.0).alias("margin"))
-    chosen = docs.select("doc_id", F.inline(F.array(F.when(F.col("text").rlike(r"\p{L}"), choice).otherwise(no_choice))))
-    return chosen.withColumn("language", F.when(F.col("margin") >= min_margin, F.col("nearest")).otherwise(UNDETERMINED))
+    verdict = F.when(F.col("text").rlike(r"\p{L}"), choice).otherwise(no_choice)
+    language = F.when(F.col("margin") >= min_margin, F.col("nearest")).otherwise(UNDETERMINED)
+    return docs.select("doc_id", F.inline(F.array(verdict))).withColumn("language", language)
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[int, bytes]]:

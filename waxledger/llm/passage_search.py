@@ -82,7 +82,8 @@ class PassageIndex:
         and `end` enclose them in the text, in characters and to within the edit budget.
         """
         folded, places = fold(texts)
-        found = [self._verify(folded, *regions) for hits in self._hits(folded) for regions in self._filter(folded, *hits)]
+        candidates = (regions for hits in self._hits(folded) for regions in self._filter(folded, *hits))
+        found = [self._verify(folded, *regions) for regions in candidates]
         totals = [("passage", "count_distinct"), ("edits", "min"), ("end", "min"), ("end", "max")]
         pairs = pa.Table.from_batches(found, _MATCH_SCHEMA).group_by(["text", "item"], use_threads=False)
         pairs = pairs.aggregate(totals).sort_by([("text", "ascending"), ("item", "ascending")])

@@ -89,7 +89,7 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * place + 1, 5))::INT + 1] FOR place IN range(32)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * n + 1, 5))::INT + 1] FOR n IN range(32)],
            ''
        ) AS payload_digest,
        if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,

@@ -37,7 +37,11 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
     """
     _require_supported(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    tokens = per_text(lambda texts: pa.array(_counter_for(shared.value).count(texts)), "text", "long", TOKEN_SLICE_BYTES)
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(_counter_for(shared.value).count(texts))
+
+    tokens = per_text(count, "text", "long", TOKEN_SLICE_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), tokens.alias("n_tokens"))
 
@@ -102,7 +106,8 @@ class TokenCounter:
         return words.sums(np.array(counts, np.int64).take(words.values))
 
     def _count_words(self, letter_runs: list[str], others: list[str]) -> list[int]:
-        return [*(self._count_piece(run.translate(self._spelling)) for run in letter_runs), *map(self._count_text, others)]
+        pieces = (run.translate(self._spelling) for run in letter_runs)
+        return [*map(self._count_piece, pieces), *map(self._count_text, others)]
 
     def _count_text(self, text: str) -> int:
         ordinary = self._added.split(text)

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from waxledger.llm.binary_files import Folder, batches_of, by_file, route_keys, rows_of
+from waxledger.llm.binary_files import Folder, by_file, map_rows, route_keys, rows_of
 from waxledger.llm.seekable import SeekableReader, SeekableWriter
 from waxledger.llm.texts import plain, slices
 from waxledger.llm.tokenization import TOKEN_SLICE_BYTES, Encoder, encoder_for
@@ -29,8 +28,7 @@ FILE_BYTES = 256 << 20
 
 # A note starts with the bytes per token id and the number of leading documents whose id is null.
 _NOTE_HEADER = struct.Struct("<II")
-_FILE_COUNTS = ("partition", "number", "first", "last", "n_docs", "n_tokens")
-_FILE_SCHEMA = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _FILE_COUNTS)])
+_FILE_SCHEMA = "file string, partition long, number long, first long, last long, n_docs long, n_tokens long"
 
 
 def write_token_store(
@@ -56,13 +54,15 @@ def write_token_store(
             yield name, TaskContext.get().partitionId(), number, *summary
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
-    files = ordered.mapInArrow(lambda batches: batches_of(write_files(batches), _FILE_SCHEMA), from_arrow_schema(_FILE_SCHEMA))
+    files = map_rows(ordered, write_files, _FILE_SCHEMA)
     # This window sees one row per file, not per document.
     start = F.sum("n_tokens").over(Window.orderBy("partition", "number")) - F.col("n_tokens")
     return write_table(materialize(files).withColumn("start", start), table_path(path, "manifest"))
 
 
-def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, wanted: DataFrame | None = None, packed: bool = False
+) -> DataFrame:
     """The `doc_id`, `start` (tokens before it in the store), `n_tokens` and `ids` of stored documents.
 
     With `wanted`, a table of `doc_id`, only the frames of those documents are read; null and unknown ids find nothing.
@@ -70,8 +70,6 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     fails its checksum fails the job.
     """
     folder, manifest = Folder.at(spark, path), read_table(spark, table_path(path, "manifest"))
-    counts = [(name, pa.int64()) for name in ("doc_id", "start", "n_tokens")]
-    schema = pa.schema([*counts, ("ids", pa.binary() if packed else pa.list_(pa.int32()))])
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for name, start in rows_of(batches):
@@ -91,7 +89,7 @@ def read_token_store(spark: SparkSession, path: str, wanted: DataFrame | None =
     else:
         routed = route_keys(wanted.select(F.col("doc_id").cast("long").alias("key")), manifest)
         work, read = routed.join(F.broadcast(manifest.select("file", "start")), "file"), read_some
-    return work.mapInArrow(lambda batches: batches_of(read(batches), schema), from_arrow_schema(schema))
+    return map_rows(work, read, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int | None, bytes]]:

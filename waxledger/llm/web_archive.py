@@ -7,10 +7,8 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from waxledger.llm.binary_files import Folder, batches_of, by_file, read_ranges, rows_of
+from waxledger.llm.binary_files import Folder, by_file, map_rows, read_ranges, rows_of
 from waxledger.llm.capture_index import BLOCK_LINES, ENTRY_SCHEMA, look_up_captures, write_capture_index
 from waxledger.llm.warc_records import Capture, decode_capture, encode_capture, encode_info
 from waxledger.operators.joins import lookup_join
@@ -49,7 +47,7 @@ def write_archive(
     """
     folder = Folder.at(pages.sparkSession, child_path(path, "records"))
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    date, schema = f"{moment:%Y-%m-%dT%H:%M:%SZ}", _arrow_schema(ENTRY_SCHEMA)
+    date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         captures = map(Capture._make, rows_of(batches))
@@ -63,8 +61,7 @@ def write_archive(
                     if (offset := offset + length) >= file_bytes:
                         break
 
-    records = _captures(pages, min_revisit_bytes)
-    entries = materialize(records.mapInArrow(lambda batches: batches_of(write_files(batches), schema), ENTRY_SCHEMA))
+    entries = materialize(map_rows(_captures(pages, min_revisit_bytes), write_files, ENTRY_SCHEMA))
     write_capture_index(entries, child_path(path, "index"), f"{moment:%Y%m%d%H%M%S}", block_lines)
     return entries
 
@@ -98,7 +95,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .withColumn("identity", F.struct("page_id", "sha1"))
     )
     digests = materialize(described.where(F.col("payload_bytes") >= min_revisit_bytes).drop("payload"))
-    originals = digests.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = digests.groupBy("sha1").agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS n"))
     revisits = materialize(
         lookup_join(digests, originals.where("n > 1"), "sha1")
         .where("page_id IS DISTINCT FROM original.page_id")
@@ -112,7 +109,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _read_records(entries: DataFrame, path: str) -> DataFrame:
-    folder, schema = Folder.at(entries.sparkSession, child_path(path, "records")), _arrow_schema(CAPTURE_SCHEMA)
+    folder = Folder.at(entries.sparkSession, child_path(path, "records"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Capture]:
         for name, places in by_file(batches):
@@ -121,8 +118,4 @@ def _read_records(entries: DataFrame, path: str) -> DataFrame:
 
     places = entries.selectExpr("filename", "offset", "length", f"offset DIV {_STRETCH_BYTES} AS stretch")
     ordered = spread(places, "filename", "stretch").sortWithinPartitions("filename", "offset")
-    return ordered.mapInArrow(lambda batches: batches_of(read(batches), schema), CAPTURE_SCHEMA)
-
-
-def _arrow_schema(columns: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(columns))
+    return map_rows(ordered, read, CAPTURE_SCHEMA)
