@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from tests.support import frame, rows_of
 from waxledger.operators.graph.communities import communities
 from waxledger.operators.graph.components import connected_components
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES
-from waxledger.operators.graph.hops import hops_from, node_degrees
+from waxledger.operators.graph.hops import hops_from
 from waxledger.operators.graph.pagerank import pagerank
 from waxledger.operators.graph.spanning_forest import EDGE_SCHEMA, minimum_spanning_forest
 
@@ -45,17 +46,20 @@ def test_pagerank_solves_the_linear_system_within_its_tolerance(spark):
     star = [(500, leaf, 1 + leaf % 50) for leaf in range(501, 800)]
     chain = [(node, node + 1, 1) for node in range(900, 950)]
     edges = [*random_edges(100, 150, seed=4), *star, *chain]
-    found = pagerank(frame(spark, edges, WEIGHTED), tolerance=1e-9)
-    assert dict(rows_of(found, "node", "score")) == pytest.approx(brute_force.pagerank(edges), rel=1e-9, abs=0)
+    groups = [(a, b) for a, b, weight in edges for _ in range(weight)] + [(5000,), range(90, 130)]
+    members = [(owner, element) for element, group in enumerate(groups) for owner in group]
+    weights = Counter(pair for group in groups for pair in combinations(group, 2))
+    expected = brute_force.pagerank([(*pair, weight) for pair, weight in weights.items()])
+    found = pagerank(frame(spark, members, "owner bigint, element bigint"), tolerance=1e-9)
+    assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 0])
-def test_hops_follow_a_long_chain_and_cross_a_large_group_in_one(spark, task_edges):
+def test_hops_follow_a_long_chain_and_cross_a_large_group_in_one(spark):
     chain = [(group, node) for group in range(20) for node in (group, group + 1)]
     crowd = [(100, node) for node in (3, *range(1000, 3000))]
     members = frame(spark, [*chain, *crowd, (200, 5000), (200, 5001)], "grouping_key bigint, node bigint")
     expected = [(node, node) for node in range(21)] + [(node, 4) for node in range(1000, 3000)]
-    assert rows_of(hops_from(0, members, node_degrees(members), task_edges)) == expected
+    assert rows_of(hops_from(0, members)) == expected
 
 
 @pytest.mark.parametrize(

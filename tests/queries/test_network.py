@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, sql_rows, write_catalog
 from waxledger.queries import network
 from waxledger.queries.sql_terms import MAIN_CREDIT
 
@@ -52,3 +52,13 @@ def test_communities(spark, data_dir, links):
     assert found == sized(brute_force.components(inner + alone))
     if links:
         assert brute_force.modularity(links, community) >= 0.85 * brute_force.louvain_modularity(links)
+
+
+def test_a_busy_guest_does_not_pull_all_bands_into_one_community(spark, tmp_path):
+    members = range(1000, 1300)
+    bands = [(member // 5, member, 0) for member in members]
+    duets = [(10 * member + take, artist, 0) for member in members for take in (1, 2) for artist in (1, member)]
+    folder = write_catalog(tmp_path, {"release_artist": bands + duets})
+    links = [row[:3] for row in sql_rows(folder, network.ARTIST_COLLABORATIONS_SQL)]
+    community = dict(rows_of(network.artist_communities(spark, folder), "artist_id", "community_id"))
+    assert brute_force.modularity(links, community) >= 0.85 * brute_force.louvain_modularity(links)

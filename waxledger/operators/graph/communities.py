@@ -5,7 +5,7 @@ Modularity and gains are kept scaled by the `total` weight of the arcs, which ru
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.components import connected_components
@@ -13,75 +13,85 @@ from waxledger.operators.graph.edges import both_ways, rename_nodes
 from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
-# Merging and moving end when all that is left to gain is less than this share of the modularity.
-_MERGE_HEADROOM = 0.05
-_MOVE_HEADROOM = 0.005
-# Modularity never exceeds 1, so a division that reaches this is not worth refining.
-_GOOD_ENOUGH = 0.9
+# Those who wish to join one community queue in this many lanes per class, so that no task sorts them all.
+_QUEUE_LANES = 1024
+# A smaller gain is rounding noise.
+_NOISE = 1e-6
 _STEPS_PER_TABLE = 8
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b`, `weight` with its `community`, which is named after some member.
 
-    Linked communities merge while that adds modularity. If the structure is loose, single nodes then
-    move to where they fit better. Every community is connected, and the result is deterministic.
+    Linked communities merge until no merge adds modularity, and single nodes then move until no move
+    does. No step lowers it. Every community is connected, and the result is deterministic.
     """
     arcs = materialize(both_ways(edges))
     total = arcs.agg(F.sum("weight")).first()[0] or 1
-    members, modularity = _merge(arcs, total)
-    return members if modularity >= _GOOD_ENOUGH * total else _refine(arcs, total, materialize(members))
+    return _refine(arcs, total, materialize(_merge(arcs, total)))
 
 
-def _merge(arcs: DataFrame, total: int) -> tuple[DataFrame, float]:
+def _merge(arcs: DataFrame, total: int) -> DataFrame:
     """Each community picks the neighbour that adds the most, and joins it if that is larger and stays put."""
     members = arcs.selectExpr("a AS node", "a AS community").distinct()
     for step in count(1):
-        offers = materialize(_merge_offers(arcs, total, step))
-        reached, possible = _totals(offers)
-        if possible <= _MERGE_HEADROOM * abs(reached):
-            return members, reached
-        wishes = offers.where("best.is_larger").select("a", "best.b")
+        wishes = materialize(_wishes(arcs, total, step))
+        if wishes.isEmpty():
+            return members
         # In a chain of wishes every second one or so is withdrawn, or only its top could move.
-        withdrawn = F.expr(f"b = mover AND xxhash64(a, {-step}) < 0")
+        withdrawn = F.expr(f"b = mover AND xxhash64(a, '{-step}') < 0")
         wishes = wishes.join(wishes.selectExpr("a AS mover"), withdrawn, "left_anti")
-        moves = wishes.join(wishes.selectExpr("a AS mover"), F.expr("b = mover"), "left_anti")
+        moves = materialize(_admitted(wishes.join(wishes.selectExpr("a AS mover"), F.expr("b = mover"), "left_anti")))
         arcs = materialize(rename_nodes(arcs, moves).groupBy("a", "b").agg(F.expr("sum(weight) AS weight")))
         members = rename_nodes(members, moves, ["community"])
         if step % _STEPS_PER_TABLE == 0:
             members = materialize(members)
 
 
-def _merge_offers(arcs: DataFrame, total: int, step: int) -> DataFrame:
-    """Per community: its `best` neighbour, its part of the `modularity`, and the gain still `possible`.
+def _wishes(arcs: DataFrame, total: int, step: int) -> DataFrame:
+    """Each community `a` that would join `b`, with its `volume` and the `room` that `b` may grow by first.
 
     An arc from a community to itself holds its inner weight.
     """
     volumes = arcs.groupBy("a").agg(F.sum("weight"))
     for end in ("a", "b"):
         arcs = lookup_join(arcs, volumes.toDF(end, f"volume_{end}"), end)
-    size_a, size_b = (f"array(volume_{end}, xxhash64({end}, {step}), {end})" for end in ("a", "b"))
+    size_a, size_b = (f"array(volume_{end}, xxhash64({end}, '{step}'), {end})" for end in ("a", "b"))
     scored = arcs.selectExpr("*", f"weight - double(volume_a) * volume_b / {total} AS gain")
-    useful = "FILTER (WHERE a <> b AND gain > 0)"
-    return scored.groupBy("a").agg(
-        F.expr(f"max(struct(gain, {size_b} AS size, b, {size_b} > {size_a} AS is_larger)) {useful} AS best"),
-        F.expr(f"sum(IF(a = b, weight, 0)) - pow(max(volume_a), 2) / {total} AS modularity"),
-        F.expr(f"sum(gain) {useful} AS possible"),
-    )
+    best = F.expr(f"max(struct(gain, {size_b} AS size, b, {size_b} > {size_a} AS is_larger)) AS best")
+    chosen = scored.where(f"a <> b AND gain > {_NOISE}").groupBy("a", "volume_a").agg(best).where("best.is_larger")
+    return chosen.selectExpr("a", "best.b", "volume_a AS volume", f"best.gain * {total} / volume_a AS room")
+
+
+def _admitted(wishes: DataFrame) -> DataFrame:
+    """The wishes that still gain even if all that queue ahead of them, the keener ones, are granted.
+
+    Within a lane the least community is first, and each of the others is taken to be last.
+    """
+    lane = f"struct(-floor(4 * log2(room)) AS class, pmod(xxhash64(a), {_QUEUE_LANES}) AS number)"
+    queued = wishes.withColumn("lane", F.expr(lane))
+    lanes = queued.groupBy("b", "lane").agg(F.sum("volume").alias("load"), F.min("a").alias("first"))
+    lanes = lanes.withColumn("through", F.sum("load").over(Window.partitionBy("b").orderBy("lane")))
+    return queued.join(lanes, ["b", "lane"]).where("through - IF(a = first, load, volume) < room").select("a", "b")
 
 
 def _refine(arcs: DataFrame, total: int, members: DataFrame) -> DataFrame:
-    """Let some of the nodes move at once. Moves can spoil each other, so fewer try after a setback."""
+    """Let many nodes move at once. Moves can spoil each other, so a step that gains nothing is undone.
+
+    Fewer then try, down to the keenest alone, which is sure to gain.
+    """
     offers = first_offers = materialize(_move_offers(arcs, total, members))
-    (reached, possible), one_in = _totals(offers), 2
+    state, one_in = _totals(offers), 1
     for step in count():
-        if possible / one_in <= _MOVE_HEADROOM * max(reached, 1):
+        if not state.wishing:
             break
-        chosen = f"IF(possible > 0 AND pmod(xxhash64(node, {step}), {one_in}) = 0, best, community) AS community"
+        alone = one_in > state.wishing
+        drawn = f"NOT {alone} AND possible > {_NOISE} AND pmod(xxhash64(node, '{step}'), {one_in}) = 0"
+        chosen = f"IF(node = {state.keenest} OR {drawn}, best, community) AS community"
         tried = materialize(_move_offers(arcs, total, offers.selectExpr("node", chosen)))
-        totals = _totals(tried)
-        if totals[0] > reached:
-            offers, (reached, possible) = tried, totals
+        outcome = _totals(tried)
+        if alone or outcome.modularity > state.modularity + _NOISE:
+            offers, state, one_in = tried, outcome, min(one_in, 2)
         else:
             one_in *= 2
     return members if offers is first_offers else _connected_parts(arcs, offers.select("node", "community"))
@@ -115,7 +125,10 @@ def _connected_parts(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return rename_nodes(members.selectExpr("node", "node AS community"), parts, ["community"])
 
 
-def _totals(offers: DataFrame) -> tuple[float, float]:
+def _totals(offers: DataFrame) -> Row:
     """Summed in fixed point, so that the decision to go on does not depend on the order of the rows."""
-    sums = (f"double(coalesce(sum(CAST({name} AS decimal(28, 9))), 0))" for name in ("modularity", "possible"))
-    return tuple(offers.selectExpr(*sums).first())
+    return offers.selectExpr(
+        "double(sum(CAST(modularity AS decimal(28, 12)))) AS modularity",
+        f"count_if(possible > {_NOISE}) AS wishing",
+        "max(struct(possible, node)).node AS keenest",
+    ).first()

@@ -4,6 +4,11 @@
 TASK_EDGES = 250_000
 
 
+def edges_per_task(edge_count: int, most: int = TASK_EDGES) -> int:
+    """Never more than half of a graph, so that small and large graphs go through the same steps."""
+    return max(1, min(most, (edge_count + 1) // 2))
+
+
 class DisjointSets:
     """Sets of integers, each known by its least member."""
 

@@ -1,13 +1,10 @@
 """Breadth-first search over groups, in which all members of a group are one hop apart."""
 
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES
 from waxledger.workspace import materialize
 
 # Finished levels are written together once there are this many, so the plan stays short on long chains.
@@ -19,53 +16,21 @@ def node_degrees(memberships: DataFrame) -> DataFrame:
     return materialize(memberships.groupBy("node").agg(F.count("*").alias("degree")))
 
 
-def hops_from(source: int, memberships: DataFrame, degrees: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def hops_from(source: int, memberships: DataFrame) -> DataFrame:
     """The least number of `hops` from `source` to each `node` that it reaches, however far.
 
     `memberships` has the columns `node` and `grouping_key`, and should be stored, since every level scans
     it. The search goes from nodes to groups and back, so it never forms the pairs of a large group.
-    The last levels are many and thin; once at most `task_edges` memberships are left, one task walks them.
     """
-    waiting = _membership_count(degrees)
-    frontier = recent = degrees.where(F.col("node") == source)
-    levels, hops = [frontier.limit(0).selectExpr("node", "0 AS hops")], 0
-    while expanded := _membership_count(frontier):
-        if hops and waiting <= task_edges:
-            levels.append(_walk_rest(memberships, reduce(DataFrame.union, levels), frontier, hops))
-            break
-        levels.append(frontier.selectExpr("node", f"{hops} AS hops"))
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
+    frontier = recent = materialize(memberships.where(F.col("node") == source).select("node").distinct())
+    levels, hops = [frontier.selectExpr("node", "0 AS hops")], 0
+    while not frontier.isEmpty():
         groups = materialize(memberships.join(frontier, "node", "left_semi").select("grouping_key").distinct())
         met = memberships.join(groups, "grouping_key", "left_semi").select("node").distinct()
         # A neighbour of this level is on the level before, on this one, or new.
-        reached = materialize(met.join(recent, "node", "left_anti").join(degrees, "node"))
-        frontier, recent = reached, frontier.union(reached)
-        waiting, hops = waiting - expanded, hops + 1
+        reached = materialize(met.join(recent, "node", "left_anti"))
+        frontier, recent, hops = reached, frontier.union(reached), hops + 1
+        levels.append(frontier.selectExpr("node", f"{hops} AS hops"))
+        if len(levels) > _LEVELS_PER_TABLE:
+            levels = [materialize(reduce(DataFrame.union, levels))]
     return reduce(DataFrame.union, levels)
-
-
-def _membership_count(nodes: DataFrame) -> int:
-    return nodes.agg(F.sum("degree")).first()[0] or 0
-
-
-def _walk_rest(memberships: DataFrame, done: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    rest = memberships.join(done, "node", "left_anti")
-    seeded = rest.join(frontier.selectExpr("node", f"{hops} AS hops"), "node", "left")
-    return seeded.select("node", "grouping_key", "hops").groupBy().applyInArrow(_walk, "node bigint, hops int")
-
-
-def _walk(rest: pa.Table) -> pa.Table:
-    groups_of, members_of, found = defaultdict(list), defaultdict(list), {}
-    for node, group, hops in zip(*rest.to_pydict().values()):
-        groups_of[node].append(group)
-        members_of[group].append(node)
-        if hops is not None:
-            found[node] = hops
-    queue = list(found)
-    for node in queue:
-        for group in groups_of[node]:
-            new = {member: found[node] + 1 for member in members_of.pop(group, ()) if member not in found}
-            found |= new
-            queue += new
-    return pa.table({"node": list(found), "hops": pa.array(found.values(), pa.int32())})

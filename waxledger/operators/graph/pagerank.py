@@ -1,61 +1,66 @@
-"""Weighted PageRank on an undirected graph."""
+"""PageRank over owners who are linked by the elements that they share."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.edges import both_ways
+from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
 
 DAMPING = 0.85
 
 # Steps chained in one job, before the scores are stored and their error is measured.
-_STEPS_PER_JOB = 9
+_STEPS_PER_JOB = 3
 # What is kept per node, with its starting values.
 _STATE = {"score": 1, "previous": 1, "gain": 1, "last_gain": 2}
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-6) -> DataFrame:
-    """Each `node` of the distinct edges `a`, `b`, `weight` with its `degree` and `score`; scores sum to 1.
+def pagerank(members: DataFrame, damping: float = DAMPING, tolerance: float = 1e-6) -> DataFrame:
+    """The `score` of each `owner` that shares an `element` of the distinct, stored `members`; scores sum to 1.
+
+    Two owners' link weighs the number of elements that they share. Scores flow from owners to elements and
+    back, less what each owner put in, so a step is linear in `members` and no link is ever formed.
 
     The scores are off by at most `tolerance` in total, and each by about that share of itself. The
     transition matrix of an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and
     Varga, 1961) applies and needs less than a third of the steps of power iteration.
     """
-    arcs = both_ways(materialize(edges))
-    nodes = materialize(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    # An arc from each node to itself passes on no score, but carries the node's own state to the next step.
-    shares = arcs.join(nodes, "a").selectExpr("a", "b", "weight / strength AS share")
-    transitions = materialize(shares.union(nodes.selectExpr("a", "a AS b", "0D")))
+    shared = materialize(lookup_join(members, members.groupBy("element").count().where("count > 1"), "element"))
+    nodes = materialize(shared.groupBy("owner").agg(F.expr("sum(count - 1) AS strength")))
+    # Each owner also gets a private element, which passes on no score but carries its state to the next step.
+    private = nodes.selectExpr("owner", "owner AS element", "true AS private")
+    seats = materialize(private.union(shared.selectExpr("owner", "element", "false")))
+    carried = [F.expr(f"max(IF(private, {name}, NULL)) AS {name}") for name in ("strength", *_STATE)]
 
     # Scores are kept at a mean of 1 until the end.
-    state = nodes.selectExpr("a", *(f"{value}D AS {name}" for name, value in _STATE.items()))
-    next_state = _next_state(damping)
+    state = nodes.selectExpr("*", *(f"{value}D AS {name}" for name, value in _STATE.items()))
+    pool, next_state = F.expr("sum(score / strength) AS pool"), _next_state(damping)
     for _ in range(_most_jobs(damping, tolerance)):
         for _ in range(_STEPS_PER_JOB):
-            # Unpacking the new state also fences it, so adaptive execution can split the arcs of a hub.
-            stepped = transitions.join(state, "a").groupBy("b").agg(next_state)
+            pooled = seats.join(state, "owner").groupBy("element", "private").agg(pool, *carried)
+            stepped = lookup_join(seats, pooled, ["element", "private"]).groupBy("owner").agg(next_state)
+            # Unpacking the new state also fences it, so adaptive execution can split the seats of a hub.
             state = stepped.selectExpr("inline(array(state))")
         state = materialize(state)
         node_count, residual = state.selectExpr("count(*)", "max(residual)").first()
         if not node_count or residual <= tolerance * (1 - damping):
-            scores = nodes.join(state, "a")
-            return scores.selectExpr("a AS node", "degree", f"score / {max(node_count, 1)} AS score")
+            return state.selectExpr("owner", f"score / {max(node_count, 1)} AS score")
     raise ArithmeticError(f"PageRank cannot reach a tolerance of {tolerance}; the residual stays at {residual}")
 
 
 def _next_state(damping: float) -> Column:
-    """Aggregate of the arcs into a node: a plain power step, extrapolated by `gain` from the one before.
+    """Aggregate of an owner's elements: a plain power step, extrapolated by `gain` from the one before.
 
     The `residual` is relative, since rounding alone would keep that of a large hub above any fixed bound.
     """
-    score, previous, gain, last_gain = (f"max(IF(a = b, {name}, NULL))" for name in _STATE)
-    plain = f"({1 - damping}D + {damping}D * sum(score * share))"
+    score, previous, gain, last_gain = (f"max({name})" for name in _STATE)
+    plain = f"({1 - damping}D + {damping}D * (sum(pool) - count(*) * {score} / max(strength)))"
     next_gain = f"1 / (1 - {damping**2 / 4}D * {last_gain})"
     return F.expr(f"""
         struct(
-            b AS a,
+            owner,
+            max(strength) AS strength,
             {previous} + {gain} * ({plain} - {previous}) AS score,
             {score} AS previous,
             {next_gain} AS gain,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.components import connected_components
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets
+from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.workspace import materialize
 
@@ -21,11 +21,11 @@ def minimum_spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> D
     """The forest of `edges`, which have `a` < `b` and may repeat. `EDGE_ORDER` makes it unique.
 
     In each step every part of the forest takes its lightest outgoing edge, which at least halves the
-    number of parts. Once at most `task_edges` edges run between parts, one task finishes them.
+    number of parts. When the edges between parts are down to one task's share, that task finishes them.
     """
     between = materialize(edges.selectExpr("a", "b", "weight", "a AS part_a", "b AS part_b"))
-    taken = []
-    while between.count() > task_edges:
+    taken, share = [], edges_per_task(between.count(), task_edges)
+    while not taken or between.count() > share:
         edge = F.min(F.struct(*EDGE_ORDER, *_PARTS)).alias("edge")
         by_part = between.withColumn("part", F.explode(F.array(*_PARTS))).groupBy("part")
         lightest = materialize(by_part.agg(edge).select("edge.*").distinct())

@@ -36,12 +36,15 @@ def artist_components(credits: DataFrame) -> DataFrame:
 
 def artist_pagerank(credits: DataFrame) -> DataFrame:
     """The centrality of each artist who has a partner. Links are weighted by shared releases."""
-    return pagerank(_links(credits)).toDF("artist_id", "partner_count", "score")
+    billing = _billing(credits)
+    partners = shared_counts(billing).selectExpr("explode(array(a, b)) AS owner").groupBy("owner").count()
+    return partners.join(pagerank(billing), "owner").toDF("artist_id", "partner_count", "score")
 
 
 def artist_communities(credits: DataFrame) -> DataFrame:
     """Circles of artists who work mostly with each other."""
-    return _sized_groups(communities(_links(credits)), "community")
+    links = shared_counts(_billing(credits)).withColumnRenamed("shared", "weight")
+    return _sized_groups(communities(links), "community")
 
 
 def artist_hops(credits: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def artist_hops(credits: DataFrame) -> DataFrame:
     artists = node_degrees(credited)
     busiest = artists.orderBy(F.desc("degree"), "node").first()
     source = busiest.node if busiest else None
-    reached = artists.join(hops_from(source, credited, artists), "node", "left")
+    reached = artists.join(hops_from(source, credited), "node", "left")
     return reached.select("node", F.lit(source).cast("bigint"), "hops").toDF("artist_id", "source_id", "hops")
 
 
@@ -65,10 +68,6 @@ def _billing(credits: DataFrame) -> DataFrame:
     return memberships(credits.where(is_main_credit()), owner="artist_id", element="release_id")
 
 
-def _links(credits: DataFrame) -> DataFrame:
-    return shared_counts(_billing(credits)).withColumnRenamed("shared", "weight")
-
-
 def _sized_groups(members: DataFrame, group: str) -> DataFrame:
     """Each `node` as `artist_id`, with the least member and the size of its `group`."""
     members = materialize(members)

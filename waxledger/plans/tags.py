@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_main_credit, is_real_label
+from waxledger.operators.joins import tiled_join
 from waxledger.sources.catalog import Tables
 from waxledger.sources.schemas import SOURCE_ORDER
+from waxledger.workspace import materialize
 
 
 def distinct_tags(children: DataFrame, column: str) -> DataFrame:
@@ -27,4 +29,5 @@ def main_artists(credits: DataFrame) -> DataFrame:
 
 def artist_label_releases(credits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each release's distinct combinations of a main `artist_id` and a real `label_name`."""
-    return main_artists(credits).join(distinct_tags(labels.where(is_real_label()), "label_name"), "release_id")
+    sides = main_artists(credits), distinct_tags(labels.where(is_real_label()), "label_name")
+    return tiled_join("release_id", [materialize(side) for side in sides])
