@@ -9,13 +9,13 @@ from waxledger.operators.graph.disjoint_sets import TASK_EDGES
 from waxledger.operators.vectors.blocks import VECTOR_SCHEMA
 from waxledger.operators.vectors.cells import Search, divide
 from waxledger.operators.vectors.density import density_tree
-from waxledger.operators.vectors.neighbours import best_matches, most_similar
+from waxledger.operators.vectors.neighbours import best_matches, largest_products, most_similar
 from waxledger.operators.vectors.points import VECTOR, as_points
 from waxledger.operators.vectors.reachability import reachability_tree
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.operators.vectors.svd import MAX_GRAM_FEATURES, truncated_svd
 
-SEARCHES = {"one tile": Search(), "several tiles": Search(block_rows=60), "cells": Search(block_rows=12)}
+SEARCHES = {"few cells": Search(), "several cells": Search(block_rows=60), "many cells": Search(block_rows=12)}
 each_search = pytest.mark.parametrize("search", SEARCHES.values(), ids=SEARCHES)
 
 
@@ -74,6 +74,11 @@ def test_svd_keeps_distances_of_a_low_rank_matrix_and_pads_with_zeros(spark, max
     np.testing.assert_allclose(brute_force.distances(found), brute_force.distances(matrix), atol=1e-8)
 
 
+def test_svd_refuses_to_return_axes_that_have_not_converged(spark):
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        truncated_svd(vectors(spark, style_mixes()), "key", 8, max_gram_features=4, max_iterations=2)
+
+
 @each_search
 def test_most_similar_is_exact_however_the_work_is_cut(spark, search):
     matrix = style_mixes()
@@ -98,6 +103,33 @@ def test_few_probes_still_find_most_neighbours(spark):
     assert sum(cosine >= lowest[row] - 1e-6 for row, _, _, cosine in found) >= 0.9 * 5 * len(lowest)
 
 
+def test_a_search_widens_until_it_reaches_its_recall_on_vectors_without_structure(spark):
+    rng = np.random.default_rng(5)
+    matrix = np.zeros((6_000, 400))
+    for row in matrix:
+        row[rng.choice(400, 12, replace=False)] = rng.random(12)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = most_similar(vectors(spark, matrix), "key", 5, Search(block_rows=128, recall=0.9)).where("key < 1000")
+    lowest = np.sort(matrix[:1000] @ matrix.T)[:, -6]
+    assert sum(row.similarity >= lowest[row.key] - 1e-6 for row in found.collect()) >= 0.9 * 5 * 1000
+
+
+def test_largest_products_leave_out_barred_targets(spark):
+    rng = np.random.default_rng(6)
+    queries, targets = rng.normal(size=(40, 3)), rng.normal(size=(60, 3))
+    barred = [rng.choice(60, count, replace=False).tolist() for count in (60, 58, *range(38))]
+    asking = list(zip(range(40), queries.tolist(), barred))
+    found = largest_products(
+        frame(spark, asking, "id int, features array<double>, barred array<int>"),
+        frame(spark, list(enumerate(targets.tolist())), "id int, features array<double>"),
+        4,
+        Search(block_rows=12),
+    )
+    orders = np.argsort(-queries @ targets.T)
+    best = [[other for other in order if other not in own][:4] for own, order in zip(barred, orders)]
+    assert rows_of(found) == [(row, *ranked) for row, others in enumerate(best) for ranked in enumerate(others, 1)]
+
+
 def test_cells_that_are_out_of_reach_are_not_compared(spark):
     cells = divide(as_points(vectors(spark, style_mixes()), "key").sites, Search(block_rows=12))
     tiles = cells.compare_in_reach(

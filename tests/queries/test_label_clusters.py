@@ -7,12 +7,16 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import rows_of, sql_rows
+from tests.support import frame, rows_of, sql_rows
+from waxledger.plans.label_clusters import ClusterOptions, label_tree, membership_strengths
+from waxledger.plans.label_vectors import label_map
 from waxledger.queries import label_clusters, label_vectors
 from waxledger.queries.facts import RELEASE_FACTS_SQL
 from waxledger.queries.labels import FIRST_TAGS_SQL, LABEL_SIZES_SQL, LABEL_STYLE_GENRE_COUNTS_SQL
 from waxledger.queries.steps.labels import label_feature_columns
 
+COUNTS = "label_name string, style string, genre string, count bigint"
+
 
 class Expected(NamedTuple):
     names: list[str]
@@ -40,6 +44,22 @@ def expected(data_dir) -> Expected:
     return Expected(names, features, matrix, values[:50], embedding, *brute_force.hdbscan(embedding, 5))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_tree_per_input():
+    """Seven queries start from the same tree. Equal counts and options get it built once."""
+    trees = {}
+
+    def remembered(counts, options=ClusterOptions()):
+        key = (*rows_of(counts), options)
+        if key not in trees:
+            trees[key] = label_tree(counts, options)
+        return trees[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("waxledger.plans.label_clusters.label_tree", remembered)
+        yield
+
+
 def test_wide_table(spark, data_dir):
     pivot = sorted(sql_rows(data_dir, label_vectors.LABEL_FEATURE_PIVOT_SQL))
     found = sorted(map(tuple, label_feature_columns(spark, data_dir).collect()))
@@ -69,6 +89,24 @@ def test_approximate_neighbours(spark, data_dir):
     assert sum(similarity >= lowest[name] - 1e-6 for name, _, _, similarity in found) >= 0.9 * len(exact)
 
 
+def test_neighbours_on_the_map_are_similar_labels(spark, data_dir, expected):
+    found = rows_of(label_vectors.label_map(spark, data_dir))
+    sizes = f"SELECT label_name, sum(count) FROM ({LABEL_STYLE_GENRE_COUNTS_SQL}) GROUP BY ALL ORDER BY ALL"
+    assert [row[:2] for row in found] == sql_rows(data_dir, sizes)
+    places = np.array([row[2:] for row in found]).reshape(-1, 2)
+    assert np.isfinite(places).all()
+    assert len(set(map(tuple, places))) == len(set(map(tuple, expected.matrix.round(12))))
+    if len(found) >= 100:
+        cosines = expected.matrix @ expected.matrix.T - np.eye(len(found))
+        nearest = np.argsort(brute_force.distances(places) + 1e9 * np.eye(len(found)), kind="stable")[:, :5]
+        assert np.take_along_axis(cosines, nearest, axis=1).sum() >= 0.85 * np.sort(cosines)[:, -5:].sum()
+
+
+def test_the_map_does_not_depend_on_the_order_of_the_rows(spark):
+    counts = [(f"L{number % 50}", f"s{number % 7}", "g", 1 + number % 11) for number in range(150)]
+    assert rows_of(label_map(frame(spark, counts, COUNTS))) == rows_of(label_map(frame(spark, counts[::-1], COUNTS)))
+
+
 def test_spanning_tree(spark, data_dir, expected):
     edges = sorted(brute_force.reachability_tree(expected.matrix, 5))
     wanted = [(expected.names[a], expected.names[b], pytest.approx(weight)) for a, b, weight in edges]
@@ -122,6 +160,13 @@ def test_strengths(spark, data_dir, expected):
     assert {cluster for _, cluster, strength in found if strength == 1} == set(expected.clusters) - {-1}
 
 
+def test_a_core_of_equal_labels_leaves_the_fringe_its_strength(spark):
+    counts = [(f"{style}{number}", style, "g", 10) for style in "ab" for number in range(8)]
+    counts += [(f"{style}{number}", "other", "g", number - 5) for style in "ab" for number in (6, 7)]
+    found = rows_of(membership_strengths(label_tree(frame(spark, counts, COUNTS))))
+    assert [strength for _, _, strength in found] == pytest.approx([*[1] * 7, 0.5] * 2, abs=0.01)
+
+
 def test_small_labels_go_to_the_most_similar_centre(spark, data_dir, expected):
     tagged = f"""
         SELECT label_name, list(style || '|' || genre)

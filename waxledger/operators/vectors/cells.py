@@ -28,8 +28,7 @@ _CENTRE_DIMENSIONS = 1024
 
 _SAMPLE_PER_CELL = 16
 _CENTRE_ITERATIONS = 5
-# Up to this many blocks, comparing them all costs less than working out which to skip.
-_BLOCKS_WITHOUT_CELLS = 4
+_MIN_CELLS = 4
 # Added to every reach, so that rounding never rules out a cell with an equally near vector.
 _SLACK = 1e-4
 
@@ -46,22 +45,24 @@ class Search:
     """A task compares about `block_rows` vectors with as many others.
 
     With `probes`, a vector visits only that many of its nearest cells. That makes the search
-    approximate, and its cost independent of how well the cells separate.
+    approximate, and its cost independent of how well the cells separate. With `recall`, a neighbour
+    search measures how many probes it takes to find that share of the true neighbours, and uses those.
     """
 
     block_rows: int = 2048
     probes: int | None = None
+    recall: float | None = None
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Stored `sites` with their `cell`, and the number of sites in each cell. One cell needs no geometry."""
+    """Stored `sites` with their `cell`, and the number of sites in each cell."""
 
     sites: DataFrame
     sizes: np.ndarray
     search: Search
-    geometry: Broadcast | None = None
+    geometry: Broadcast
 
     def with_sites(self, sites: DataFrame) -> "Cells":
         """The same cells, for the same sites with other columns."""
@@ -69,19 +70,15 @@ class Cells:
 
     def place(self, guests: DataFrame) -> DataFrame:
         """Add the `cell` in which each of some other stored sites would live."""
-        if self.geometry is None:
-            return guests.withColumn("cell", F.lit(0))
         return _assign(guests, self.geometry)
 
-    def compare_within(self, kernel: Kernel, schema: str, guests: DataFrame | None = None) -> DataFrame:
-        """Compare every site, or each of the placed `guests`, with the residents of its own cell."""
-        if guests is None:
-            return self._compare(self.sites, self.sizes, kernel, schema)
+    def compare_within(self, guests: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Compare each of the placed `guests` with the residents of its own cell."""
         return self._compare(guests, _cell_sizes(guests, len(self.sizes)), kernel, schema)
 
     def map_blocks(self, action: Callable[[pa.Table], pa.Table], added: str) -> DataFrame:
         """Pass each block of one cell's sites to `action`, which appends the columns `added`."""
-        shards = self._blocks(self.sizes)
+        shards = self.blocks(self.sizes)
         shard = F.pmod(F.xxhash64("site"), look_up(shards, "cell"))
         blocks = spread(self.sites.withColumn("shard", shard), "cell", "shard", tasks=_TASKS_PER_TILE * shards.sum())
         return blocks.groupBy("cell", "shard").applyInArrow(action, _extended(blocks, added)).drop("shard")
@@ -107,7 +104,7 @@ class Cells:
 
     def _compare(self, visits: DataFrame, visit_counts: np.ndarray, kernel: Kernel, schema: str) -> DataFrame:
         """Cut each cell's residents into shards and its visitors into lanes; a tile is one of each."""
-        blocks = {"shard": self._blocks(self.sizes), "lane": self._blocks(visit_counts)}
+        blocks = {"shard": self.blocks(self.sizes), "lane": self.blocks(visit_counts)}
         tasks = _TASKS_PER_TILE * blocks["shard"] @ blocks["lane"]
 
         def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -124,17 +121,16 @@ class Cells:
         both = tiles(visits, "lane", "shard").cogroup(tiles(self.sites, "shard", "lane"))
         return both.applyInArrow(compare_tile, schema)
 
-    def _blocks(self, counts: np.ndarray) -> np.ndarray:
+    def blocks(self, counts: np.ndarray) -> np.ndarray:
+        """Into how many blocks each of these numbers of vectors is cut."""
         return np.maximum(1, np.ceil(counts / self.search.block_rows))
 
 
 def divide(sites: DataFrame, search: Search) -> Cells:
     """Put stored `sites` into cells of about half a block each, up to `MAX_CELLS` of them."""
-    site_count = sites.count()
-    if site_count <= _BLOCKS_WITHOUT_CELLS * search.block_rows:
-        return Cells(sites.withColumn("cell", F.lit(0)), np.array([site_count]), search)
     context = sites.sparkSession.sparkContext
-    centres = _centres(sites, min(MAX_CELLS, math.ceil(2 * site_count / search.block_rows)), search.seed)
+    wanted = max(_MIN_CELLS, math.ceil(2 * sites.count() / search.block_rows))
+    centres = _centres(sites, min(MAX_CELLS, wanted), search.seed)
     outline = context.broadcast({"centres": centres, "spans": _spans(centres)})
     placed = _assign(sites, outline)
     geometry = context.broadcast(outline.value | {"margins": _margins(placed, outline)})
@@ -155,6 +151,8 @@ def _centres(sites: DataFrame, count: int, seed: int) -> pa.Table:
     """A few k-means steps on a fixed-size sample, over its most used dimensions."""
     shuffled = sites.orderBy(F.xxhash64(*VECTOR, F.lit(seed)), "site").select(*VECTOR)
     sample = block_of(shuffled.limit(count * _SAMPLE_PER_CELL).toArrow())
+    if not sample.size:
+        return pa.table(as_vectors(np.zeros((1, 1)), np.zeros(1)))
     used, uses = np.unique(sample.columns, return_counts=True)
     columns = np.sort(used[np.argsort(-uses, kind="stable")[:_CENTRE_DIMENSIONS]])
     matrix = sample.dense(columns)
@@ -206,7 +204,9 @@ def _targets(batch: pa.RecordBatch, geometry: dict, floor: np.ndarray, probes: i
     wanted = at_least <= np.maximum(batch["reach"].to_numpy()[:, None], floor[cells]) + _SLACK
     wanted &= np.isfinite(at_least)
     if probes and probes < excess.shape[1]:
-        wanted &= excess <= np.maximum(np.partition(excess, probes - 1, axis=1)[:, [probes - 1]], 0)
+        probed = excess <= np.maximum(np.partition(excess, probes - 1, axis=1)[:, [probes - 1]], 0)
+        # A site that found too few neighbours at home has no finite reach, and must look everywhere.
+        wanted &= probed | np.isinf(batch["reach"].to_numpy())[:, None]
     offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(wanted)[1].astype(np.int32))
 

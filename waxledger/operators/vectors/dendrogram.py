@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.components import connected_components
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets
+from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.operators.graph.spanning_forest import EDGE_ORDER
 from waxledger.operators.joins import lookup_join
+from waxledger.operators.partitioning import spread
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.workspace import materialize
 
@@ -28,26 +29,29 @@ SPLIT = "split"  # It and its sibling both become clusters of their own.
 _LINK_SCHEMA = "node bigint, size bigint, fate string, weight double, top bigint"
 
 
-def subtree_links(tree: DataFrame, min_size: int, task_edges: int = TASK_EDGES) -> tuple[DataFrame, int]:
-    """One row per subtree below the root, and the number of bands that it took.
+def subtree_links(tree: DataFrame, min_size: int, task_edges: int = TASK_EDGES) -> DataFrame:
+    """One row per subtree below the root.
 
     A row has the subtree's `node`, `size` and `fate`, and the `weight` of the edge above it. `top` is
     the cluster that it leaves, or for an inner subtree the dropped subtree that it lies in.
     """
     ranked = with_row_numbers(tree, EDGE_ORDER, "rank", start=0)
-    bands = math.ceil(ranked.count() / task_edges)
+    edge_count = ranked.count()
+    band_edges = edges_per_task(edge_count, task_edges)
+    bands = math.ceil(edge_count / band_edges)
     halvings = max(bands - 1, 0).bit_length()
     merges = ranked.selectExpr(
-        "-1 - rank AS merge", f"rank DIV {task_edges} AS band", "weight", "a", "1L AS a_size", "b", "1L AS b_size"
+        "-1 - rank AS merge", f"rank DIV {band_edges} AS band", "weight", "a", "1L AS a_size", "b", "1L AS b_size"
     )
     for bit in reversed(range(halvings)):
         merges = _contract_lighter_halves(merges, bit)
-    links = materialize(merges.groupBy("band").applyInArrow(lambda band: _band_links(band, min_size), _LINK_SCHEMA))
+    banded = spread(merges, "band", tasks=2 * bands).groupBy("band")
+    links = materialize(banded.applyInArrow(lambda band: _band_links(band, min_size), _LINK_SCHEMA))
     # A band finds tops only within itself. Each jump doubles the number of bands that they have climbed.
     for _ in range(halvings):
         climbing = links.where(F.col("fate").isin(INNER, TRUNK)).select("node", "top")
         links = materialize(rename_nodes(links, climbing, ["top"]))
-    return links, bands
+    return links
 
 
 def _contract_lighter_halves(merges: DataFrame, bit: int) -> DataFrame:

@@ -4,16 +4,13 @@ Density is one over the edge weight, and infinite at weight 0. Going up in densi
 points and ends by splitting or dissolving. Its stability adds up how long each point stayed in it.
 """
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES
+from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.operators.vectors.cells import Search
 from waxledger.operators.vectors.dendrogram import DROP, INNER, SPLIT, subtree_links
@@ -24,11 +21,6 @@ from waxledger.workspace import materialize
 NOISE = -1
 
 _DENSITY = "coalesce(try_divide(1, weight), double('inf'))"
-_CANDIDATE_COLUMNS = ("node", "parent", "size", "birth", "death", "stability")
-_DECIDED_SCHEMA = (
-    "node bigint, parent bigint, size bigint, birth double, death double, stability double,"
-    " best double, owner bigint, above bigint, depth bigint"
-)
 
 
 @dataclass(frozen=True)
@@ -74,14 +66,11 @@ def density_tree(
         raise ValueError("A cluster must have at least two points.")
     points = as_points(vectors, key)
     tree = reachability_tree(points, min_cluster_size, search, task_edges)
-    links, bands = subtree_links(tree, min_cluster_size, task_edges)
+    links = subtree_links(tree, min_cluster_size, task_edges)
     dropped = links.where(f"fate = '{DROP}'").selectExpr("node AS subtree", "top AS node", f"{_DENSITY} AS density")
     leaves = links.where("node >= 0").selectExpr("node AS point", f"IF(fate = '{INNER}', top, node) AS subtree")
-    if bands > 1:
-        chosen = _choose_by_bands(_candidates(links), task_edges)
-    else:
-        chosen = _choose(_candidates(links).withColumn("below", F.lit(0.0)))
-    return DensityTree(points, chosen.drop("best", "above"), leaves.join(dropped, "subtree").drop("subtree"))
+    chosen = _with_owners(materialize(_candidates(links)))
+    return DensityTree(points, chosen, leaves.join(dropped, "subtree").drop("subtree"))
 
 
 def _candidates(links: DataFrame) -> DataFrame:
@@ -99,52 +88,47 @@ def _candidates(links: DataFrame) -> DataFrame:
     )
 
 
-def _choose_by_bands(candidates: DataFrame, task_edges: int) -> DataFrame:
-    """Choose in a tree too large for one task: band by band from the leaves, then hand the owners down."""
-    ranked = with_row_numbers(candidates, [F.desc("node")], "rank", start=0)
-    bands = max(1, math.ceil(ranked.count() / task_edges))
-    decided: list[DataFrame] = []
-    for number in range(bands):
-        band = ranked.where(f"rank BETWEEN {number * task_edges} AND {(number + 1) * task_edges - 1}")
-        offers = [done.selectExpr("parent AS node", "best") for done in decided]
-        offered = reduce(DataFrame.union, offers, band.selectExpr("node", "0D AS best"))
-        decided.append(_choose(band.join(offered.groupBy("node").agg(F.sum("best").alias("below")), "node")))
-    chosen = reduce(DataFrame.union, decided)
-    for _ in range((bands - 1).bit_length()):
-        higher = chosen.selectExpr("node AS above", "struct(owner, above, depth) AS higher")
-        inherited = {
-            "owner": F.coalesce("higher.owner", "owner"),
-            "above": F.col("higher.above"),
-            "depth": F.expr("depth + coalesce(higher.depth + 1, 0)"),
-        }
-        chosen = materialize(chosen.join(higher, "above", "left").withColumns(inherited).select(chosen.columns))
-    return chosen
-
+def _with_owners(candidates: DataFrame) -> DataFrame:
+    """A candidate wins if it is as stable as the best choice below it. The highest winner is the `owner`.
 
-def _choose(band: DataFrame) -> DataFrame:
-    return materialize(band.groupBy().applyInArrow(_choose_in_band, _DECIDED_SCHEMA))
+    Each candidate learns its owner and `depth` from the ancestor `above` it, which is twice as far every step.
+    """
+    chosen = candidates.join(_best_below(candidates), "node").selectExpr(
+        *candidates.columns, "IF(stability >= below, node, NULL) AS owner", "parent AS above", "0L AS depth"
+    )
+    inherited = {
+        "owner": F.coalesce("higher.owner", "owner"),
+        "above": F.col("higher.above"),
+        "depth": F.expr("depth + coalesce(higher.depth + 1, 0)"),
+    }
+    while not (chosen := materialize(chosen)).where("above IS NOT NULL").isEmpty():
+        higher = chosen.selectExpr("node AS above", "struct(owner, above, depth) AS higher")
+        chosen = chosen.join(higher, "above", "left").withColumns(inherited).select(chosen.columns)
+    return chosen.drop("above")
 
 
-def _choose_in_band(band: pa.Table) -> pa.Table:
-    """A candidate wins if it is as stable as the best choice `below` it. The highest winner is the owner.
+def _best_below(candidates: DataFrame) -> DataFrame:
+    """The greatest total stability `below` each `node`, by parallel tree contraction (Miller and Reif, 1985).
 
-    `above` is the first ancestor outside the band, whose owner takes precedence.
+    A node's best is the greater of its stability and a sum with one term per child. A term is the greater of
+    `least` and `added` plus the best of the node `awaited`. Once that node itself awaits at most one other, it
+    has the same form and is folded into the term, so even a very deep tree takes few steps.
     """
-    band = band.sort_by([("node", "descending")])
-    nodes, parents = band["node"].to_pylist(), band["parent"].to_pylist()
-    below = defaultdict(float, zip(nodes, band["below"].to_pylist()))
-    best, winners = [], set()
-    for node, parent, stability in zip(nodes, parents, band["stability"].to_pylist()):
-        if stability >= below[node]:
-            winners.add(node)
-        best.append(max(stability, below[node]))
-        below[parent] += best[-1]
-    owner, above, depth = {}, {}, {}
-    for node, parent in zip(reversed(nodes), reversed(parents)):
-        owner[node] = owner.get(parent) or (node if node in winners else None)
-        above[node] = above.get(parent, parent)
-        depth[node] = depth.get(parent, -1) + 1
-    decided = band.select(_CANDIDATE_COLUMNS).append_column("best", pa.array(best))
-    for name, found in (("owner", owner), ("above", above), ("depth", depth)):
-        decided = decided.append_column(name, pa.array([found[node] for node in nodes], pa.int64()))
-    return decided
+    own = candidates.selectExpr("node", "stability", "bigint(NULL) AS awaited")
+    children = candidates.where("parent IS NOT NULL").selectExpr("parent", "NULL", "node")
+    terms = own.union(children).selectExpr("*", "0D AS least", "0D AS added")
+    summary = F.expr("""struct(
+        max(awaited) AS awaited,
+        greatest(max(stability), sum(least)) AS least,
+        sum(IF(awaited IS NULL, least, added)) AS added
+    ) AS inner""")
+    folded = {
+        "awaited": F.expr("IF(inner IS NULL, awaited, inner.awaited)"),
+        "least": F.expr("greatest(least, inner.least + added)"),
+        "added": F.expr("added + coalesce(inner.added, 0)"),
+    }
+    while not terms.where("awaited IS NOT NULL").isEmpty():
+        simple = terms.groupBy("node").agg(summary, F.count("awaited").alias("open")).where("open <= 1")
+        met = lookup_join(terms, simple.selectExpr("node AS awaited", "inner"), "awaited", "left")
+        terms = materialize(met.withColumns(folded).select(terms.columns))
+    return terms.groupBy("node").agg(F.sum("least").alias("below"))

@@ -1,21 +1,27 @@
 """Nearest neighbours of every vector in a table."""
 
+import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import lookup_join
-from waxledger.operators.ranking import first_per_key, top_per_key
+from waxledger.operators.ranking import top_per_key
 from waxledger.operators.vectors.blocks import block_of, squared_distances
-from waxledger.operators.vectors.cells import Cells, Search, divide
+from waxledger.operators.vectors.cells import Cells, Kernel, Search, divide
 from waxledger.operators.vectors.points import VECTOR, as_points
 from waxledger.workspace import materialize
 
 SIMILARITY_DECIMALS = 9
 _TIE_DECIMALS = 13
+# Recall is measured on this many sites, and must pass its target there by this many standard errors.
+_RECALL_SAMPLE = 1000
+_RECALL_ERRORS = 4
 _FOUND_SCHEMA = "site bigint, other bigint, copies bigint, gap double"
 
 
@@ -45,19 +51,32 @@ def best_matches(
     """
     cells = divide(materialize(targets.selectExpr(f"bigint({target_key}) AS site", "1L AS copies", *VECTOR)), search)
     points = as_points(vectors, key)
-    guests = cells.place(points.sites)
-    kernel = partial(_nearest_in_tile, count=1, decimals=_TIE_DECIMALS)
-    found = cells.compare_within(kernel, _FOUND_SCHEMA, guests)
-    if cells.geometry is not None:
-        reach = found.groupBy("site").agg(F.expr("sqrt(2 * min(gap)) AS reach"))
-        reaching = guests.join(reach, "site", "left").fillna({"reach": np.inf})
-        found = cells.compare_in_reach(reaching, kernel, _FOUND_SCHEMA)
-    best = first_per_key(found.where("gap < 1"), ["site"], ["gap", "other"])
+    best = _nearest_to_guests(cells, points.sites, 1).where("gap < 1")
     matched = lookup_join(points.members(), best, "site").join(points.names("point", key), "point")
     target = F.col("other").cast(targets.schema[target_key].dataType).alias(target_key)
     return matched.select(key, target, F.round(1 - F.col("gap"), _TIE_DECIMALS).alias("similarity"))
 
 
+def largest_products(queries: DataFrame, targets: DataFrame, count: int, search: Search = Search()) -> DataFrame:
+    """For each query, the `count` targets with the largest inner product, as `site`, `rank` and `other`.
+
+    Both tables have an integer `id` and dense `features`, and queries a list of `barred` target ids. One
+    more dimension makes all targets equally long, so that the nearest has the largest product (Bachrach
+    et al., RecSys 2014).
+    """
+    length = F.expr("sqrt(aggregate(features, 0D, (total, x) -> total + pow(x, 2)))")
+
+    def sites(rows: DataFrame, unit: str, *kept: str) -> DataFrame:
+        scaled = f"transform(features, x -> coalesce(try_divide(x, {unit}), 0))"
+        rest = f"sqrt(greatest(1 - pow(try_divide(length, {unit}), 2), 0))"
+        vector = ["sequence(0L, array_size(features)) AS indices", f"array_append({scaled}, {rest}) AS weights"]
+        return materialize(rows.withColumn("length", length).selectExpr("bigint(id) AS site", *vector, *kept))
+
+    longest = targets.agg(F.max(length)).first()[0] or 1.0
+    cells = divide(sites(targets, f"double('{longest}')", "1L AS copies"), search)
+    return _nearest_to_guests(cells, sites(queries, "length", "barred"), count).select("site", "rank", "other")
+
+
 def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:
     """For each `site`, the `count` nearest sites as `other`, itself included, with their `copies`.
 
@@ -65,12 +84,39 @@ def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:
     cosine. A site's own block gives it a first reach, and it then visits only the cells within that.
     """
     kernel = partial(_nearest_in_tile, count=count, decimals=decimals)
-    if cells.geometry is None:
-        found = cells.compare_within(kernel, _FOUND_SCHEMA)
-    else:
-        reaching = cells.map_blocks(lambda block: _with_reach(block, count), "reach double")
-        found = cells.compare_in_reach(reaching, kernel, _FOUND_SCHEMA)
-    return top_per_key(found, ["site"], ["gap", "other"], count)
+    return _search(cells, cells.map_blocks(lambda block: _with_reach(block, count), "reach double"), kernel, count)
+
+
+def _nearest_to_guests(cells: Cells, guests: DataFrame, count: int) -> DataFrame:
+    """`nearest_sites` for stored sites that do not live in `cells`."""
+    guests, kernel = cells.place(guests), partial(_nearest_in_tile, count=count, decimals=_TIE_DECIMALS)
+    at_home = top_per_key(cells.compare_within(guests, kernel, _FOUND_SCHEMA), ["site"], ["gap"], count)
+    reach = at_home.where(f"rank = {count}").selectExpr("site", "sqrt(2 * gap) AS reach")
+    return _search(cells, guests.join(reach, "site", "left").fillna({"reach": np.inf}), kernel, count)
+
+
+def _search(cells: Cells, reaching: DataFrame, kernel: Kernel, count: int) -> DataFrame:
+    def nearest(visitors: DataFrame, probes: int | None) -> DataFrame:
+        probing = replace(cells, search=replace(cells.search, probes=probes))
+        return top_per_key(probing.compare_in_reach(visitors, kernel, _FOUND_SCHEMA), ["site"], ["gap", "other"], count)
+
+    if cells.search.recall is None:
+        return nearest(reaching, cells.search.probes)
+    reaching = materialize(reaching)
+    sample = materialize(reaching.orderBy(F.xxhash64(*VECTOR), "site").limit(_RECALL_SAMPLE))
+    exact = nearest(sample, None).join(sample.select("site", *VECTOR), "site")
+    return nearest(reaching, _probes_for_recall(cells, exact))
+
+
+def _probes_for_recall(cells: Cells, exact: DataFrame) -> int:
+    """How many of their nearest cells the sampled sites must visit to meet enough of their `exact` neighbours."""
+    homes = cells.sites.selectExpr("site AS other", "cell")
+    wanted = exact.where("site <> other").join(homes, "other").select("cell", *VECTOR).toArrow()
+    squared = squared_distances(block_of(wanted), block_of(cells.geometry.value["centres"]))
+    needed = (squared <= np.take_along_axis(squared, wanted["cell"].to_numpy()[:, None], axis=1)).sum(axis=1)
+    recall = cells.search.recall
+    share = min(1, recall + _RECALL_ERRORS * math.sqrt(recall * (1 - recall) / _RECALL_SAMPLE))
+    return int(np.quantile(needed, share, method="higher")) if len(needed) else 1
 
 
 def _with_reach(sites: pa.Table, count: int) -> pa.Table:
@@ -86,10 +132,15 @@ def _nearest_in_tile(visitors: pa.Table, residents: pa.Table, count: int, decima
     gaps /= 2
     gaps.round(decimals, out=gaps)
     rows, picks = np.arange(visitors.num_rows), []
+    if "barred" in visitors.column_names:
+        barred, sites = visitors["barred"].combine_chunks(), residents["site"].to_numpy()
+        others = barred.flatten().to_numpy()
+        here = np.isin(others, sites)
+        gaps[np.repeat(rows, barred.value_lengths())[here], np.searchsorted(sites, others[here])] = np.inf
     for _ in range(min(count, residents.num_rows)):
         # Of equal gaps `argmin` takes the first, which is that of the least site.
         nearest = gaps.argmin(axis=1)
         found = residents.select(["site", "copies"]).take(nearest).columns
         picks.append(pa.table([visitors["site"], *found, gaps[rows, nearest]], ["site", "other", "copies", "gap"]))
         gaps[rows, nearest] = np.inf
-    return pa.concat_tables(picks)
+    return pa.concat_tables(picks).filter(pc.field("gap") < np.inf)

@@ -35,12 +35,7 @@ def reachability_tree(
     """
     cells = divide(points.sites, search)
     cells = cells.with_sites(cells.sites.join(_core_distances(cells, neighbours), "site"))
-    if cells.geometry is None:
-        candidates = cells.compare_within(_tile_forest, EDGE_SCHEMA)
-    else:
-        candidates = _edges_across_cells(cells)
-    is_one_tile = cells.sizes.sum() <= search.block_rows
-    tree = materialize(candidates if is_one_tile else minimum_spanning_forest(candidates, task_edges))
+    tree = materialize(minimum_spanning_forest(_edges_across_cells(cells), task_edges))
     return tree.union(_edges_of_copies(points, cells.sites, tree))
 
 

@@ -15,8 +15,9 @@ from waxledger.workspace import materialize
 MAX_GRAM_FEATURES = 4096
 
 _MIN_SPARE_AXES = 10
-_MAX_ITERATIONS = 100
-_TOLERANCE = 1e-8
+MAX_ITERATIONS = 500
+# Every axis v with eigenvalue e of the Gram matrix G has |Gv - ev| within this share of the largest eigenvalue.
+TOLERANCE = 1e-6
 # Eigenvalues below this share of the largest are rounding noise.
 _NOISE = 1e-13
 _DENSE_ROWS = 1024
@@ -36,11 +37,13 @@ def truncated_svd(
     components: int,
     seed: int = 42,
     max_gram_features: int = MAX_GRAM_FEATURES,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Reduction:
     """Reduce vectors to `components` dimensions, or to as many as they use if that is fewer.
 
-    With few features this is exact and takes one pass, since tasks add up the Gram matrix. Beyond
+    With few features this takes one pass, since tasks add up the Gram matrix. Beyond
     `max_gram_features`, the axes stay in a table and are found by subspace iteration from `seed`.
+    Either way they are checked against `TOLERANCE`, and `ArithmeticError` is raised if they miss it.
     Coordinates beyond the rank of the matrix are 0. `vectors` is read more than once.
     """
     features = vectors.select(F.explode("indices").alias("feature")).distinct()
@@ -48,28 +51,41 @@ def truncated_svd(
     listed = np.sort(features.limit(max(max_gram_features + 1, components)).toArrow()["feature"].to_numpy())
     components = min(components, len(listed))
     if len(listed) > max_gram_features:
-        return _subspace_iteration(vectors, key, features, components, seed)
-    energies, axes = _eigen(_gram_matrix(vectors, listed), components)
+        return _subspace_iteration(vectors, key, features, components, seed, max_iterations)
+    gram = _gram_matrix(vectors, listed)
+    energies, axes = _eigen(gram, components)
+    if not _is_accurate(energies, ((gram @ axes) ** 2).sum(axis=0)):
+        raise ArithmeticError(f"The decomposition misses its tolerance of {TOLERANCE}")
     return Reduction(np.sqrt(energies), _times_matrix(vectors, key, listed, axes))
 
 
-def _subspace_iteration(vectors: DataFrame, key: str, features: DataFrame, components: int, seed: int) -> Reduction:
+def _subspace_iteration(
+    vectors: DataFrame, key: str, features: DataFrame, components: int, seed: int, max_iterations: int
+) -> Reduction:
     """Halko, Martinsson and Tropp (2011). Only matrices of the subspace's own width are ever collected."""
     width = components + max(components, _MIN_SPARE_AXES)
     cells = materialize(vectors.selectExpr(key, "inline(arrays_zip(indices, weights)) AS (feature, weight)"))
     at_random = f"transform(sequence(1, {width}), axis -> xxhash64(feature, axis, {seed}) / 1e19) AS weights"
     axes = features.selectExpr("feature", at_random)
-    values, places = np.zeros(width), np.arange(width)
-    for _ in range(_MAX_ITERATIONS):
+    places = np.arange(width)
+    for step in range(max_iterations):
         projected = materialize(_times_table(cells, axes, "feature", key, width))
         stretched = materialize(_times_table(cells, projected, key, "feature", width))
-        fourth_powers, rotation = _eigen(_gram_matrix(stretched, places), width)
+        squares = _gram_matrix(stretched, places)
+        # Only the first, random axes are not orthonormal.
+        if step:
+            energies, best = _eigen(_gram_matrix(projected, places), components)
+            if _is_accurate(energies, (squares @ best * best).sum(axis=0)):
+                return Reduction(np.sqrt(energies), _times_matrix(projected, key, places, best))
+        fourth_powers, rotation = _eigen(squares, width)
         lengths = np.sqrt(np.where(fourth_powers > 0, fourth_powers, 1))
         axes = _times_matrix(stretched, "feature", places, rotation / lengths)
-        earlier, values = values, fourth_powers**0.25
-        if np.abs(values - earlier)[:components].max() <= _TOLERANCE * values[0]:
-            break
-    return Reduction(values[:components], _times_table(cells, axes, "feature", key, components))
+    raise ArithmeticError(f"The decomposition misses its tolerance of {TOLERANCE} after {max_iterations} iterations")
+
+
+def _is_accurate(energies: np.ndarray, stretched_squares: np.ndarray) -> bool:
+    """For a unit axis v with energy e = v'Gv, the squared residual is |Gv|^2 - e^2."""
+    return bool((stretched_squares - energies**2 <= (TOLERANCE * energies.max(initial=0)) ** 2).all())
 
 
 def _eigen(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +100,7 @@ def _eigen(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gram_matrix(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
-    """The lower triangle of the Gram matrix over the ascending dimensions `features`."""
+    """The Gram matrix over the ascending dimensions `features`. Only its lower triangle is summed."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,9 +114,9 @@ def _gram_matrix(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
 
     sums = vectors.select("indices", "weights").mapInArrow(partial_sums, "row bigint, column bigint, value double")
     row, column, value = map(np.asarray, sums.groupBy("row", "column").sum("value").toArrow().columns)
-    lower = np.zeros((len(features), len(features)))
-    lower[row, column] = value
-    return lower
+    gram = np.zeros((len(features), len(features)))
+    gram[row, column] = gram[column, row] = value
+    return gram
 
 
 def _times_matrix(vectors: DataFrame, key: str, features: np.ndarray, matrix: np.ndarray) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.aggregates import exact_term, leader
 from waxledger.functions.conventions import style_genre_feature
+from waxledger.functions.values import finite
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.operators.vectors.cells import Search
@@ -117,10 +118,14 @@ def membership_strengths(tree: DensityTree) -> DataFrame:
     """Each label's `cluster` and how firmly it belongs there.
 
     `strength` is the density at which the label drops out, as a share of that at which its cluster
-    ends: 1 in the core, less on the fringe, and 0 for noise.
+    ends: 1 in the core, less on the fringe, and 0 for noise. Labels with equal vectors never drop out,
+    so a cluster that ends in such a group is measured by the last of its other labels.
     """
     members = materialize(tree.memberships())
-    clusters = cluster_numbers(members).join(tree.candidates.selectExpr("node AS owner", "death"), "owner")
+    ends = tree.candidates.selectExpr("node AS owner", "death")
+    ends = ends.join(members.groupBy("owner").agg(F.max(finite("density")).alias("last")), "owner")
+    ends = ends.withColumn("death", F.coalesce(finite("death"), "last", "death"))
+    clusters = cluster_numbers(members).join(ends, "owner")
     placed = tree.points.names("point", "label_name").join(lookup_join(members, clusters, "owner"), "point", "left")
     return placed.selectExpr(
         "label_name",

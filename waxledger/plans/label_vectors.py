@@ -4,10 +4,12 @@ Every function takes `counts`, the result of `labels.style_genre_counts`.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import style_genre_feature
 from waxledger.operators.small_tables import small_table
 from waxledger.operators.vectors.cells import Search
+from waxledger.operators.vectors.layout import plane_layout
 from waxledger.operators.vectors.neighbours import most_similar
 from waxledger.operators.vectors.points import as_points
 from waxledger.operators.vectors.reachability import reachability_tree
@@ -20,8 +22,8 @@ COMPONENTS = 50
 SEED = 42
 
 NEIGHBOURS = 5
-# Cells that a label visits in an approximate search.
-PROBES = 16
+# The share of the true neighbours that an approximate search must find.
+RECALL = 0.9
 # Smaller singular values are left out of the spectrum.
 MIN_SINGULAR_VALUE = 0.001
 
@@ -54,7 +56,7 @@ def spectrum(counts: DataFrame, components: int = COMPONENTS, seed: int = SEED)
 
 
 def similar_labels(counts: DataFrame, neighbours: int = NEIGHBOURS, search: Search = Search()) -> DataFrame:
-    """Each label's most similar other labels by cosine; exact unless `search` limits its probes."""
+    """Each label's most similar other labels by cosine; exact unless `search` says otherwise."""
     return most_similar(mix_vectors(counts), "label_name", neighbours, search)
 
 
@@ -64,3 +66,10 @@ def spanning_tree(counts: DataFrame, neighbours: int = NEIGHBOURS, search: Searc
     tree = reachability_tree(points, neighbours, search)
     named = tree.join(points.names("a", "label_a"), "a").join(points.names("b", "label_b"), "b")
     return named.select("label_a", "label_b", "weight")
+
+
+def label_map(counts: DataFrame) -> DataFrame:
+    """Each label's `release_count`, and its `x` and `y` on a map where similar labels lie together."""
+    counts = materialize(counts)
+    sizes = counts.groupBy("label_name").agg(F.sum("count").alias("release_count"))
+    return sizes.join(plane_layout(mix_vectors(counts), "label_name"), "label_name")
