@@ -181,3 +181,26 @@ def test_nothing_is_predicted_without_training_rows(spark):
 def test_one_training_row_is_enough_to_predict(spark):
     tables = catalog(spark, release_track=[(1, 1, None, "2:00"), (2, 1, None, None), (2, 2, None, "?")])
     assert rows_of(playing_time.predict_playing_times(tables), "predicted_seconds") == [(120.0,), (240.0,)]
+
+
+def test_an_extra_credit_and_a_rare_style_both_count(spark):
+    styles = [(key, key, "Pop") for key in range(101, 200)] + [(key, key, "Dub") for key in range(201, 250)]
+    credits = [(key, 7, 1) for key in (5, 1, *range(201, 250))]
+    ids = [(key,) for key in (1, 5, 10, *range(101, 250))]
+    tables = catalog(spark, releases=ids, release_style=[*styles, (1, 1, "Ska")], release_artist=credits)
+    suggested = dict(rows_of(tagging.suggest_styles(tables), "release_id", "suggested_styles"))
+    assert (suggested[5], suggested[10]) == (["Dub", "Ska", "Pop"], ["Pop", "Dub", "Ska"])
+
+
+def test_an_artists_least_label_counts_too(spark):
+    """All artists release most on three big labels, and only their fourth tells the forty scenes apart."""
+    careers = {artist: [*"ABC" * 2, f"d{artist % 40}", f"e{artist % 40}", "last"] for artist in range(200, 600)}
+    careers |= {artist: [*"ABC" * 2, f"d{artist}", "last"] for artist in (0, 1)}
+    entries = [(10 * artist + place, artist, name) for artist in careers for place, name in enumerate(careers[artist])]
+    tables = catalog(
+        spark,
+        release_artist=[(release, artist, 0) for release, artist, _ in entries],
+        release_label=[(release, release, name) for release, _, name in entries],
+    )
+    found = rows_of(recommendations.recommend_labels(tables["release_artist"], tables["release_label"], count=1))
+    assert found[:2] == [(0, "last", ["e0"]), (1, "last", ["e1"])]

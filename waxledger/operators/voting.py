@@ -1,45 +1,99 @@
-"""A classifier made of counts: every signal of an item votes for the targets that it was seen with.
+"""A classifier made of counts: every signal of an item votes for all the targets that it was seen with.
 
 Training is one aggregation and the model is a table, so signals may be as many as artists or labels.
+Targets come from a fixed list, such as genres, so all votes of a signal fit one row.
 Signals come as rows of `item` and `signal`, targets as rows of `item` and `target`, both distinct.
 """
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.aggregates import list_by
-from waxledger.operators.joins import lookup_join
-from waxledger.operators.ranking import top_per_key
+from waxledger.operators.partitioning import spread
+from waxledger.operators.small_tables import small_table
 from waxledger.workspace import materialize
 
 # Imaginary sightings without a target, which weaken the vote of a rarely seen signal.
 PRIOR_SIGHTINGS = 2
-# A target with a smaller share of a signal's sightings is taken to be chance, and gets no vote from it.
-MIN_CONFIDENCE = 0.05
+# Bounds the list of targets, which is collected and broadcast.
+MAX_TARGETS = 30_000
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
+_TALLY_CELLS = 1 << 21
+_BALLOT_SCHEMA = "item bigint, codes array<smallint>, votes array<bigint>"
 
 
-def learn_votes(signals: DataFrame, targets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The `vote` of each `signal` for each `target`: the share of its sightings that were with it."""
-    seen = materialize(signals.join(targets, "item").groupBy("signal", "target").count())
-    totals = seen.groupBy("signal").agg((F.sum("count") + PRIOR_SIGHTINGS).alias("sightings"))
-    confident = lookup_join(seen, totals, "signal").where(f"count >= {min_confidence} * sightings")
-    return materialize(confident.selectExpr("signal", "target", f"bigint(count / sightings * {_FULL_VOTE}) AS vote"))
-
+@dataclass(frozen=True)
+class Votes:
+    """`targets` lists the commonest first. `ballots` has each `signal` with its `votes` for their `codes`."""
 
-def elect(signals: DataFrame, votes: DataFrame, seats: int, barred: DataFrame | None = None) -> DataFrame:
-    """Per `item` that gets any vote, the list `elected` of its best `seats` targets, apart from `barred` ones."""
-    # While the votes are small enough for Spark to broadcast, this is the only shuffle that is needed.
-    ballots = signals.repartition("item").join(votes, "signal")
-    tally = ballots.groupBy("item", "target").agg(F.sum("vote").alias("votes"))
-    if barred is not None:
-        tally = tally.join(barred, ["item", "target"], "left_anti")
-    best = top_per_key(tally, ["item"], [F.desc("votes"), "target"], seats)
-    return best.groupBy("item").agg(list_by("target", "rank").alias("elected"))
+    targets: list[str]
+    ballots: DataFrame
 
 
-def commonest(targets: DataFrame, count: int) -> list:
-    """The `count` targets that most items have, for items that get too few votes."""
+def learn_votes(signals: DataFrame, targets: DataFrame, weight: str = "1") -> Votes:
+    """A signal gives each target its share of the sightings, times `weight`, an expression of `signal`."""
     ranked = targets.groupBy("target").count().orderBy(F.desc("count"), "target")
-    return [row.target for row in ranked.take(count)]
+    names = [row.target for row in ranked.take(MAX_TARGETS + 1)]
+    if len(names) > MAX_TARGETS:
+        raise ValueError(f"There are more than {MAX_TARGETS} targets to vote for")
+    codes = small_table(targets.sparkSession, list(enumerate(names)), "code smallint, target string")
+    seen = signals.join(targets.join(F.broadcast(codes), "target"), "item").groupBy("signal", "code").count()
+    gathered = seen.groupBy("signal").agg(
+        F.expr("sort_array(collect_list(struct(code, count))) AS seen"),
+        F.expr(f"{_FULL_VOTE} * {weight} / (sum(count) + {PRIOR_SIGHTINGS}D) AS worth"),
+    )
+    votes = "transform(seen.count, n -> ceil(n * worth)) AS votes"
+    return Votes(names, materialize(gathered.selectExpr("signal", "seen.code AS codes", votes)))
+
+
+def elect(signals: DataFrame, votes: Votes, seats: int) -> DataFrame:
+    """Per `item` that gets any vote, the list `elected` of its best `seats` targets. Ties go to the commoner.
+
+    Ballots are added up before the shuffle too, so an item with very many signals sends few of them.
+    """
+    names, width = np.array(votes.targets, object), len(votes.targets)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items, sums in _tallies(batches, width):
+            rows, codes = np.nonzero(sums)
+            offsets = np.searchsorted(rows, np.arange(len(items) + 1))
+            lists = (pa.ListArray.from_arrays(offsets, each) for each in (codes.astype(np.int16), sums[rows, codes]))
+            yield pa.record_batch([items, *lists], ["item", "codes", "votes"])
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items, sums in _whole_items(_tallies(batches, width)):
+            elected = names[np.argsort(-sums, kind="stable")[:, :seats]]
+            yield pa.record_batch({"item": items, "elected": pa.array(elected.tolist(), pa.list_(pa.string()))})
+
+    ballots = signals.join(votes.ballots, "signal").select("item", "codes", "votes").mapInArrow(combine, _BALLOT_SCHEMA)
+    return spread(ballots, "item").sortWithinPartitions("item").mapInArrow(decide, "item bigint, elected array<string>")
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a bounded number of ballots at a time: their ascending items, and a row of summed votes for each."""
+    for batch in batches:
+        for start in range(0, len(batch), _TALLY_CELLS // width):
+            ballots = batch.slice(start, _TALLY_CELLS // width)
+            items, rows = np.unique(ballots["item"].to_numpy(), return_inverse=True)
+            cells = np.repeat(rows * width, ballots["codes"].value_lengths()) + ballots["codes"].flatten().to_numpy()
+            sums = np.zeros(len(items) * width, np.int64)
+            np.add.at(sums, cells, ballots["votes"].flatten().to_numpy())
+            yield items, sums.reshape(-1, width)
+
+
+def _whole_items(tallies: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of sorted ballots: move the votes of an item that ends one tally and begins the next into the next."""
+    held = next(tallies, None)
+    for items, sums in tallies:
+        if held[0][-1] == items[0]:
+            sums[0] += held[1][-1]
+            held = held[0][:-1], held[1][:-1]
+        yield held
+        held = items, sums
+    if held:
+        yield held

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,9 @@ from waxledger.plans.tracks import playing_times
 from waxledger.sources.catalog import Tables
 from waxledger.workspace import materialize
 
-_HASHED_FEATURES = 1024
 _RIDGE = 0.01
-# Traits are hashed to this many codes, which bounds a release's set however much free text it has.
-_TRAIT_CODES = 65_536
+# Bounds the vocabulary, which is collected and broadcast.
+MAX_TRAITS = 1_000_000
 
 
 def predict_playing_times(tables: Tables) -> DataFrame:
@@ -27,19 +26,20 @@ def predict_playing_times(tables: Tables) -> DataFrame:
     """
     is_complete = F.expr("valid_tracks = track_count")
     actual = F.when(is_complete, F.col("total_duration_seconds")).alias("actual_seconds")
+    size_class = _trait("tracks", F.expr("floor(2 * log2(track_count))"))
     described = materialize(
         playing_times(tables["release_track"])
         .select("release_id", split_of(is_complete).alias("split"), "track_count", actual)
         .join(_traits(tables), "release_id", "left")
+        .withColumn("traits", F.array_append(or_empty("traits"), size_class))
     )
-    size_class = _trait("tracks", F.expr("floor(2 * log2(track_count))"))
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    releases = hashing.transform(described.withColumn("traits", F.array_append(or_empty("traits"), size_class)))
-    training = releases.where("split = 'train'").withColumn("label", F.expr("log1p(actual_seconds / track_count)"))
-    if training.isEmpty():
-        scored = releases.withColumn("prediction", F.lit(None).cast("double"))
+    vocabulary = _vocabulary(described.where("split = 'train'"))
+    if vocabulary:
+        releases = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(described)
+        training = releases.where("split = 'train'").withColumn("label", F.expr("log1p(actual_seconds / track_count)"))
+        scored = LinearRegression(regParam=_RIDGE).fit(training).transform(releases)
     else:
-        scored = LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(releases)
+        scored = described.withColumn("prediction", F.lit(None).cast("double"))
     return scored.selectExpr(
         "release_id",
         "split",
@@ -63,4 +63,12 @@ def _traits(tables: Tables) -> DataFrame:
 
 
 def _trait(kind: str, value: Column) -> Column:
-    return F.pmod(F.hash(F.lit(kind), value), F.lit(_TRAIT_CODES)).alias("trait")
+    return F.concat(F.lit(f"{kind}:"), value).alias("trait")
+
+
+def _vocabulary(described: DataFrame) -> list[str]:
+    """Every trait is a feature of its own."""
+    traits = described.select(F.explode("traits")).distinct().limit(MAX_TRAITS + 1).collect()
+    if len(traits) > MAX_TRAITS:
+        raise ValueError(f"Formats and tags have more than {MAX_TRAITS} different values")
+    return sorted(trait for (trait,) in traits)

@@ -1,57 +1,52 @@
-"""Recommending labels to artists from where the artists of their labels went."""
+"""Recommending labels to artists from which artists appear on which labels."""
 
+import math
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.aggregates import leader, list_by
 from waxledger.functions.values import or_empty
-from waxledger.operators.joins import lookup_join
-from waxledger.operators.ranking import top_per_key, with_row_numbers
-from waxledger.operators.voting import elect, learn_votes
+from waxledger.operators.ranking import value_codes
+from waxledger.operators.vectors.cells import Search
+from waxledger.operators.vectors.neighbours import largest_products
 from waxledger.plans.tags import artist_label_releases
 from waxledger.workspace import materialize
 
 RECOMMENDED_LABELS = 10
 # An artist with at least this many labels has the one joined last held out, to measure the model by.
 MIN_LABELS_TO_HOLD_OUT = 3
-# The labels on which an artist released most are the artist's home labels.
-HOME_LABELS = 3
-# There are far more labels than genres or styles, so a smaller share of sightings is worth a vote.
-MIN_CONFIDENCE = 0.01
+FACTORIZATION = {"rank": 64, "maxIter": 8, "alpha": 40.0, "regParam": 10.0, "seed": 42}
+# The share of each artist's best-scoring labels that the search must find.
+RECALL = 0.95
+
+_PAIRS_PER_BLOCK = 2_000_000
 
 
 def recommend_labels(credits: DataFrame, labels: DataFrame, count: int = RECOMMENDED_LABELS) -> DataFrame:
     """For each main artist: the `held_out_label`, and the list `recommended` of new labels, best first.
 
-    A label votes for the other labels of the artists whose home it is, which keeps training linear in
-    the number of artist and label pairs. The most popular labels fill the places that get no vote.
+    Every other pair of artist and label trains an implicit-feedback factorization (Hu, Koren and
+    Volinsky, 2008), at a cost that is linear in the pairs.
     """
-    pairs = materialize(
-        artist_label_releases(credits, labels)
-        .groupBy("artist_id", "label_name")
-        .agg(F.min("release_id"), F.count("*"))
-        .toDF("item", "target", "debut", "releases")
-    )
-    latest = F.when(F.count("*") >= MIN_LABELS_TO_HOLD_OUT, leader("debut", "target")["target"])
-    artists = pairs.groupBy("item").agg(latest.alias("held_out_label"), F.count("*").alias("label_count"))
-    training = materialize(lookup_join(pairs, artists, "item").where("target IS DISTINCT FROM held_out_label"))
-    targets = training.select("item", "target")
-
-    homes = top_per_key(training, ["item"], [F.desc("releases"), "target"], HOME_LABELS)
-    votes = learn_votes(homes.selectExpr("item", "target AS signal"), targets, MIN_CONFIDENCE)
-    elected = elect(targets.toDF("item", "signal"), votes, count, barred=targets)
-    recommended = F.slice(F.array_union(or_empty("elected"), or_empty("popular")), 1, count)
-    return (
-        artists.join(elected, "item", "left")
-        .join(_popular_new_labels(artists, targets, count), "item", "left")
-        .select(F.col("item").alias("artist_id"), "held_out_label", recommended.alias("recommended"))
-    )
-
-
-def _popular_new_labels(artists: DataFrame, targets: DataFrame, count: int) -> DataFrame:
-    """An artist with n labels finds `count` new ones among the n + `count` most popular."""
-    chart = with_row_numbers(targets.groupBy("target").count(), [F.desc("count"), "target"], "place")
-    places = artists.selectExpr("item", f"explode(sequence(1L, label_count + {count})) AS place")
-    new = places.join(chart, "place").join(targets, ["item", "target"], "left_anti")
-    best = top_per_key(new, ["item"], ["place"], count)
-    return best.groupBy("item").agg(list_by("target", "place").alias("popular"))
+    signings = artist_label_releases(credits, labels).groupBy("artist_id", "label_name")
+    pairs = materialize(signings.agg(F.min("release_id").alias("debut")))
+    latest = F.when(F.count("*") >= MIN_LABELS_TO_HOLD_OUT, leader("debut", "label_name")["label_name"])
+    artists = pairs.groupBy("artist_id").agg(latest.alias("held_out_label"))
+    if pairs.isEmpty():
+        return artists.withColumn("recommended", F.array().cast("array<string>"))
+
+    artists = materialize(artists.join(value_codes(pairs, "artist_id", "user"), "artist_id"))
+    known = materialize(pairs.join(artists, "artist_id").where("label_name IS DISTINCT FROM held_out_label"))
+    names = value_codes(known, "label_name", "item")
+    training = materialize(known.join(names, "label_name").selectExpr("user", "item", "1F AS rating"))
+    blocks = 1 + math.ceil(training.count() / _PAIRS_PER_BLOCK)
+    model = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **FACTORIZATION).fit(training)
+
+    own = training.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("barred"))
+    best = largest_products(model.userFactors.join(own, "id"), model.itemFactors, count, Search(recall=RECALL))
+    named = best.toDF("user", "rank", "item").join(names, "item")
+    lists = named.groupBy("user").agg(list_by("label_name", "rank").alias("recommended"))
+    recommended = or_empty("recommended").alias("recommended")
+    return artists.join(lists, "user", "left").select("artist_id", "held_out_label", recommended)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_main_credit
-from waxledger.functions.values import or_empty
-from waxledger.operators.voting import commonest, elect, learn_votes
+from waxledger.operators.voting import elect, learn_votes
 from waxledger.plans.models.splits import is_held_out, split_of
 from waxledger.plans.tags import distinct_tags
 from waxledger.sources.catalog import Tables
@@ -15,6 +14,8 @@ from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.workspace import materialize
 
 SUGGESTED_STYLES = 3
+# Producers, guests and the like are many, and say less about a release's style than its main artists.
+OTHER_CREDIT_WEIGHT = 0.25
 
 
 def predict_genres(styles: DataFrame, genres: DataFrame) -> DataFrame:
@@ -28,31 +29,31 @@ def predict_genres(styles: DataFrame, genres: DataFrame) -> DataFrame:
         .select("release_id", split_of(F.isnotnull("genre")).alias("split"), "genre")
     )
     targets = releases.where("split = 'train'").selectExpr("release_id AS item", "genre AS target")
-    elected = elect(signals, learn_votes(signals, targets), seats=1).withColumnRenamed("item", "release_id")
-    fallback = F.lit(next(iter(commonest(targets, 1)), None))
+    votes = learn_votes(signals, targets)
+    elected = elect(signals, votes, seats=1).withColumnRenamed("item", "release_id")
+    fallback = F.lit(next(iter(votes.targets), None))
     predicted = F.coalesce(F.get("elected", 0), fallback).alias("predicted_genre")
     return releases.join(elected, "release_id", "left").select(*releases.columns, predicted)
 
 
 def suggest_styles(tables: Tables, count: int = SUGGESTED_STYLES) -> DataFrame:
-    """For every release, the styles that its genres, labels and main artists vote for, best first.
+    """For every release, the styles that its genres, labels and credits vote for, best first.
 
     The commonest styles fill the places that get no vote.
     """
     ids = tables["releases"].selectExpr("id AS release_id")
     styles = materialize(distinct_tags(tables["release_style"], "style").join(ids, "release_id", "left_semi"))
     targets = styles.where(~is_held_out()).toDF("item", "target")
-    sources = {
-        "genre": tables["release_genre"],
-        "label_name": tables["release_label"],
-        "artist_id": tables["release_artist"].where(is_main_credit()),
-    }
-    named = (
-        rows.selectExpr("release_id", f"concat('{column}:', {column}) AS signal") for column, rows in sources.items()
-    )
+    sources = [
+        ("release_genre", F.lit("genre:"), "genre"),
+        ("release_label", F.lit("label:"), "label_name"),
+        ("release_artist", F.when(is_main_credit(), "main:").otherwise("other:"), "artist_id"),
+    ]
+    named = (tables[name].select("release_id", F.concat(*signal).alias("signal")) for name, *signal in sources)
     signals = materialize(distinct_tags(reduce(DataFrame.union, named), "signal").toDF("item", "signal"))
-    elected = elect(signals, learn_votes(signals, targets), count)
-    suggested = F.slice(F.array_union(or_empty("elected"), F.lit(commonest(targets, count))), 1, count)
+    votes = learn_votes(signals, targets, f"IF(startswith(signal, 'other:'), {OTHER_CREDIT_WEIGHT}D, 1)")
+    elected = elect(signals, votes, count)
+    suggested = F.coalesce("elected", F.lit(votes.targets[:count]))
     return (
         ids.join(styles.selectExpr("release_id", "true AS tagged").distinct(), "release_id", "left")
         .join(elected.withColumnRenamed("item", "release_id"), "release_id", "left")
