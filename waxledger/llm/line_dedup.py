@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waxledger.llm.texts import WORD
 from waxledger.operators.fence import fence
 from waxledger.operators.joins import lookup_join
-from waxledger.workspace import materialize
+from waxledger.workspace import materialize, materialize_by
 
 # Lengths are rounded down to a multiple of this, so that most lines need segment keys for only one length.
 _LENGTH_STEP = 8
@@ -35,7 +35,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if not 0 <= max_edits <= _LENGTH_STEP:
         raise ValueError(f"max_edits must be between 0 and {_LENGTH_STEP}")
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    # The texts are joined twice, to fetch suspect lines and to rebuild them, but are shuffled only here.
+    doc = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc")
+    texts = materialize_by(docs.select(doc, "text"), "doc")
     lines = texts.select("doc", F.posexplode(_lines()).alias("line_no", "line")).where(F.col("line").rlike(WORD))
     identity = [F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")]
     occurrences = materialize(lines.select(_place(), *identity, _segment_keys("line", max_edits).alias("keys")))
