@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, catalog, frame, rows_of
 from waxledger.functions.conventions import is_lead_credit
-from waxledger.plans import enrichment, facts, labels, rollup, tempo, tracks
+from waxledger.plans import enrichment, facts, labels, rollup, tempo, tracks, videos
 from waxledger.plans.editions import dedup_releases
 from waxledger.queries.build import ARTIST_ROLLUP_SQL
 from waxledger.sources.catalog import Catalog
@@ -80,16 +80,34 @@ def test_album_terms_are_plain_substrings(spark):
 
 def test_a_lead_credit_is_main_first_and_no_placeholder(spark):
     rows = [(1, 1, 0, 1), (1, 2, 1, 1), (1, 3, 0, 2), (1, 194, 0, 1), (1, None, 0, 1), (1, 4, None, 1)]
-    credits = catalog(spark, release_artist=rows)["release_artist"]
-    assert rows_of(credits.where(is_lead_credit()), "artist_id") == [(1,)]
+    credits = catalog(spark, release_artist=[*rows, (None, 5, 0, 1)])["release_artist"]
+    assert rows_of(credits.where(is_lead_credit()), "artist_id") == [(1,), (5,)]
+    assert rows_of(credits.where(is_lead_credit(placeholder=1)), "artist_id") == [(5,), (194,)]
 
 
 def test_a_real_label_is_established_from_eleven_releases(spark):
     sizes = {"Ten": 10, "Eleven": 11, "Not On Label (x)": 11, "not on label": 11, None: 11}
-    rows = [(key, name, "s", "g") for name, size in sizes.items() for key in range(size)] * 2
-    written = frame(spark, rows, "release_id bigint, label_name string, style string, genre string")
+    rows = [(key, name, "s", "g", 1, 1, 1) for name, size in sizes.items() for key in range(size)] * 2
+    tags = "style string, genre string, style_ord bigint, genre_ord bigint, label_ord bigint"
+    written = frame(spark, rows, f"release_id bigint, label_name string, {tags}")
     names = labels.established_names(labels.label_entries_from_facts(written))
     assert rows_of(names) == [("Eleven",), ("not on label",)]
+    names = labels.established_names(labels.label_entries_from_facts(written, no_label_prefix="not"), small=9)
+    assert rows_of(names) == [("Eleven",), ("Not On Label (x)",), ("Ten",)]
+
+
+def test_a_video_plays_the_track_that_its_title_names_and_its_length_fits(spark):
+    listed = [(1, 1, "Blue", "3:00"), (1, 2, "Blue\u00a0 TRAIN", "3:00"), (1, None, "Blue", "9:00"), (1, 4, " ", None)]
+    titles = [(180, "The blue train (live)"), (500, "blue train"), (-1, "Blue"), (180, "Blues"), (180, None)]
+    filmed = [(place, 1, seconds, title) for place, (seconds, title) in enumerate(titles)] + [(5, None, 180, "Blue")]
+    tables = catalog(spark, release_track=[*listed * 2, (None, 1, "Blue", "3:00")], release_video=filmed)
+    found = videos.match_videos(tables["release_video"], tables["release_track"])
+    assert rows_of(found, "src_ord", "track_no", "gap_seconds") == [
+        (0, 2, 0),
+        (1, None, 40),
+        (2, 1, None),
+        *((place, None, None) for place in (3, 4, 5)),
+    ]
 
 
 def test_an_ordered_fact_table_gives_the_same_counts_as_the_raw_tables(spark, awkward_dir):

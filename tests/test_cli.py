@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import assert_matches_sql, rows_of
 from waxledger.cli import main
+from waxledger.plans.facts import FACT_COLUMNS
 from waxledger.queries.build import ARTIST_ROLLUP_PAGES_SQL, RELEASE_DURATIONS_SQL
 from waxledger.queries.editions import MASTER_EDITIONS_SQL
 from waxledger.queries.facts import RELEASE_FACTS_ALL_FILTERS_SQL
@@ -24,7 +25,7 @@ def test_a_staged_delivery_can_be_queried(spark, tmp_path, capsys):
 
 def test_build_can_page_the_artist_table(spark, awkward_dir, tmp_path):
     assert main(["build", awkward_dir, str(tmp_path), "--paged-rollup"]) == 0
-    written = spark.read.parquet(str(tmp_path / "artist_rollup.parquet"))
+    written = spark.read.parquet(str(tmp_path / "artist_rollup_pages.parquet"))
     assert_matches_sql(written, awkward_dir, ARTIST_ROLLUP_PAGES_SQL)
 
 
@@ -37,19 +38,27 @@ def test_build_refuses_a_folder_without_tables(spark, tmp_path, capsys):
 def test_facts_takes_its_three_switches(spark, awkward_dir, tmp_path):
     main(["facts", awkward_dir, str(tmp_path / "facts"), "--albums-only", "--main-artists-only", "--remove-outliers"])
     written = spark.read.parquet(str(tmp_path / "facts/release_facts.parquet"))
-    assert_matches_sql(written, awkward_dir, RELEASE_FACTS_ALL_FILTERS_SQL)
+    assert_matches_sql(written.select(*FACT_COLUMNS), awkward_dir, RELEASE_FACTS_ALL_FILTERS_SQL)
 
 
 def test_clusters_from_a_written_fact_table_equal_those_from_raw_tables(spark, awkward_dir, tmp_path, capsys):
-    options = ["--components", "4", "--min-cluster-size", "2"]
-    main(["facts", awkward_dir, str(tmp_path), "--with-order"])
-    main(["cluster", str(tmp_path / "release_facts.parquet"), str(tmp_path / "a"), "--from-facts", *options])
+    options = ["--components", "4", "--min-cluster-size", "2", "--small-label-releases", "3"]
+    main(["facts", awkward_dir, str(tmp_path)])
+    main(["analyse", str(tmp_path / "release_facts.parquet"), str(tmp_path / "a"), *options])
     main(["cluster", awkward_dir, str(tmp_path / "b"), *options])
     from_facts, from_raw = (rows_of(spark.read.parquet(f"{tmp_path}/{run}/label_clusters.parquet")) for run in "ab")
     assert from_facts == from_raw != []
     assert "noise_count" in capsys.readouterr().out
 
 
+def test_analysis_refuses_a_missing_or_unordered_fact_table(spark, tmp_path, capsys):
+    spark.range(1).selectExpr(*(f"id AS {name}" for name in FACT_COLUMNS)).write.parquet(str(tmp_path / "unordered"))
+    for name, complaint in [("absent", "is missing"), ("unordered", "lacks the columns style_ord")]:
+        with pytest.raises(SystemExit, match="2"):
+            main(["analyse", str(tmp_path / name), str(tmp_path / "out")])
+        assert complaint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("name", "sql"),
     [("master_editions", MASTER_EDITIONS_SQL), ("release_durations", RELEASE_DURATIONS_SQL)],

@@ -7,13 +7,13 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.plans import build, conversion, facts, label_clusters, labels
+from waxledger.functions.conventions import NO_LABEL_PREFIX
+from waxledger.plans import build, conversion, facts, label_analysis, label_clusters, labels
 from waxledger.queries import named_queries
 from waxledger.queries.output import publish
 from waxledger.session import session_builder
 from waxledger.sources.catalog import CatalogError, checked_tables
 from waxledger.sources.csv_files import CsvFileError, read_folder
-from waxledger.sources.parquet import read_table
 
 _SHOWN_ROWS = 50
 
@@ -56,18 +56,25 @@ def _stage(options: argparse.Namespace) -> None:
 def _facts(options: argparse.Namespace) -> None:
     """Write the flat fact table from a folder of raw Parquet tables."""
     filters = _read_options(facts.FactFilters, options)
-    written = facts.write_release_facts(_spark(), options.input, options.output, filters, options.with_order)
+    written = facts.write_release_facts(_spark(), options.input, options.output, filters)
     print(f"{written.count() / 1e6:.3f} million rows")
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    """Write established labels, release profiles, both count tables and clusters from a written fact table."""
+    chosen = _read_options(label_clusters.ClusterOptions, options)
+    rules = options.small_label_releases, options.no_label_prefix
+    tables = label_analysis.analyse_labels(_spark(), options.input, options.output, chosen, *rules)
+    _show(label_analysis.analysis_report(tables))
+    _show(label_clusters.cluster_summary(tables["label_clusters"]))
+
+
 def _cluster(options: argparse.Namespace) -> None:
-    """Write each label's cluster, from a folder of raw Parquet tables or from a written fact table."""
-    if options.from_facts:
-        entries = labels.label_entries_from_facts(read_table(_spark(), options.input))
-    else:
-        entries = labels.label_entries(checked_tables(_spark(), options.input, facts.INPUT_COLUMNS))
+    """Write each label's cluster straight from a folder of raw Parquet tables."""
+    tables = checked_tables(_spark(), options.input, facts.INPUT_COLUMNS)
+    entries = labels.label_entries(tables, options.no_label_prefix)
     chosen = _read_options(label_clusters.ClusterOptions, options)
-    clusters = label_clusters.cluster_labels(labels.style_genre_counts(entries), chosen)
+    clusters = label_clusters.cluster_labels(labels.style_genre_counts(entries, options.small_label_releases), chosen)
     written = publish(clusters.orderBy("cluster", "label_name"), "label_clusters", options.output)
     _show(label_clusters.cluster_summary(written))
 
@@ -111,12 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     add("stage", _stage, "input", "output").add_argument(
         "--damaged-as-lines", action="store_true", help="take each line of a file with broken quoting for a record"
     )
-    add("facts", _facts, "input", "output", option_class=facts.FactFilters).add_argument(
-        "--with-order", action="store_true", help="keep the source order of tags and labels"
-    )
-    add("cluster", _cluster, "input", "output", option_class=label_clusters.ClusterOptions).add_argument(
-        "--from-facts", action="store_true", help="the input is a written fact table"
-    )
+    add("facts", _facts, "input", "output", option_class=facts.FactFilters)
+    for name, command in [("analyse", _analyse), ("cluster", _cluster)]:
+        analysis = add(name, command, "input", "output", option_class=label_clusters.ClusterOptions)
+        analysis.add_argument("--no-label-prefix", default=NO_LABEL_PREFIX, help="default: %(default)s")
+        analysis.add_argument(
+            "--small-label-releases", type=int, default=labels.SMALL_LABEL_RELEASES, help="default: %(default)s"
+        )
     add("list", _list)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")

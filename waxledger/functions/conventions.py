@@ -27,14 +27,14 @@ def is_main_credit() -> Column:
     return is_named_credit() & F.expr("extra = 0")
 
 
-def is_lead_credit() -> Column:
-    """The main credit that is listed first."""
-    return is_main_credit() & F.expr("position = 1")
+def is_lead_credit(placeholder: int = PLACEHOLDER_ARTIST) -> Column:
+    """The top-billed credit that is listed first, unless it is the placeholder. Its release may be unknown."""
+    return F.expr("extra = 0 AND position = 1") & (F.col("artist_id") != placeholder)
 
 
-def is_real_label() -> Column:
+def is_real_label(placeholder: str = NO_LABEL_PREFIX) -> Column:
     """The test is literal, so other spellings of the placeholder pass. A null name does not."""
-    return ~F.col("label_name").startswith(NO_LABEL_PREFIX)
+    return ~F.col("label_name").startswith(placeholder)
 
 
 def is_album_format(terms: Sequence[str] = ALBUM_TERMS) -> Column:

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxledger.functions.conventions import is_album_format, is_lead_credit
+from waxledger.functions.conventions import PLACEHOLDER_ARTIST, is_album_format, is_lead_credit
 from waxledger.operators.joins import lookup_join, tiled_join
 from waxledger.operators.quantiles import below_quantile
 from waxledger.plans.editions import kept_release_ids
-from waxledger.sources.catalog import Tables, checked_tables
-from waxledger.sources.parquet import table_path, write_table
+from waxledger.sources.catalog import CatalogError, Tables, checked_tables, require_columns
+from waxledger.sources.files import Files
+from waxledger.sources.parquet import read_table, table_path, write_table
 from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.workspace import materialize
 
@@ -37,6 +38,7 @@ class FactFilters:
     main_artists_only: bool = False
     remove_outliers: bool = False
     outlier_quantile: float = OUTLIER_QUANTILE
+    placeholder_artist: int = PLACEHOLDER_ARTIST
 
 
 def release_facts(tables: Tables, filters: FactFilters = FactFilters(), with_order: bool = False) -> DataFrame:
@@ -55,16 +57,21 @@ def release_facts(tables: Tables, filters: FactFilters = FactFilters(), with_ord
 
 
 def write_release_facts(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    filters: FactFilters = FactFilters(),
-    with_order: bool = False,
+    spark: SparkSession, input_folder: str, output_folder: str, filters: FactFilters = FactFilters()
 ) -> DataFrame:
-    """Check the raw tables of `input_folder` and write `release_facts.parquet` into `output_folder`."""
+    """Check the raw tables of `input_folder` and write `release_facts.parquet`, with its order columns."""
     formats = {"release_format": ("release_id", "descriptions")} if filters.albums_only else {}
     tables = checked_tables(spark, input_folder, INPUT_COLUMNS | formats)
-    return write_table(release_facts(tables, filters, with_order), table_path(output_folder, "release_facts"))
+    return write_table(release_facts(tables, filters, with_order=True), table_path(output_folder, "release_facts"))
+
+
+def read_release_facts(spark: SparkSession, path: str) -> DataFrame:
+    """A written fact table. Raises `CatalogError` unless it is there with all its columns."""
+    if not Files(spark).exists(path):
+        raise CatalogError(f"The fact table {path} is missing")
+    facts = read_table(spark, path)
+    require_columns(facts, "release_facts", [*FACT_COLUMNS, *ORDER_COLUMNS.values()])
+    return facts
 
 
 def select_releases_and_credits(tables: Tables, filters: FactFilters) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +80,7 @@ def select_releases_and_credits(tables: Tables, filters: FactFilters) -> tuple[D
     if filters.albums_only:
         ids = ids.join(album_ids(tables["release_format"]), "release_id")
     if filters.main_artists_only:
-        credits = credits.where(is_lead_credit())
+        credits = credits.where(is_lead_credit(filters.placeholder_artist))
     credits = credits.select("release_id", "artist_id")
     if filters.remove_outliers:
         weights = materialize(artist_tag_rows(tables, ids, credits))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.aggregates import count_values, leader, sorted_set
-from waxledger.functions.conventions import is_real_label
+from waxledger.functions.conventions import NO_LABEL_PREFIX, is_real_label
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.quantiles import histogram
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.plans.editions import kept_release_ids
 from waxledger.plans.facts import INPUT_COLUMNS, ORDER_COLUMNS, release_facts
-from waxledger.plans.tags import first_tags
+from waxledger.plans.tags import distinct_tags, first_tags
 from waxledger.sources.catalog import Tables
 from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.workspace import materialize
@@ -23,30 +23,23 @@ from waxledger.workspace import materialize
 SMALL_LABEL_RELEASES = 10
 
 
-def label_entries(tables: Tables) -> DataFrame:
+def label_entries(tables: Tables, no_label_prefix: str = NO_LABEL_PREFIX) -> DataFrame:
     """One row per real label and release of the fact table.
 
     `style` and `genre` are the release's first, and `label_ord` is where it first lists the label.
     """
     credited = tables["release_artist"].select("release_id").distinct()
     releases = first_tags(tables).join(kept_release_ids(tables["releases"]), "release_id").join(credited, "release_id")
-    real = tables["release_label"].where(is_real_label())
+    real = tables["release_label"].where(is_real_label(no_label_prefix))
     listed = real.groupBy("release_id", "label_name").agg(F.min(SOURCE_ORDER).alias("label_ord"))
     return materialize(lookup_join(listed, releases, "release_id"))
 
 
-def label_entries_from_facts(facts: DataFrame) -> DataFrame:
-    """`label_entries` of a written fact table. Without order columns, "first" means the least value."""
-    order = {column: name if name in facts.columns else column for column, name in ORDER_COLUMNS.items()}
-    return materialize(
-        facts.where(is_real_label())
-        .groupBy("release_id", "label_name")
-        .agg(
-            F.min(order["label_name"]).alias("label_ord"),
-            F.min_by("style", order["style"]).alias("style"),
-            F.min_by("genre", order["genre"]).alias("genre"),
-        )
-    )
+def label_entries_from_facts(facts: DataFrame, no_label_prefix: str = NO_LABEL_PREFIX) -> DataFrame:
+    """`label_entries` of a fact table that has its order columns."""
+    firsts = (F.min_by(tag, ORDER_COLUMNS[tag]).alias(tag) for tag in ("style", "genre"))
+    listed = facts.where(is_real_label(no_label_prefix)).groupBy("release_id", "label_name")
+    return materialize(listed.agg(F.min("label_ord").alias("label_ord"), *firsts))
 
 
 def label_sizes(entries: DataFrame) -> DataFrame:
@@ -59,7 +52,11 @@ def established_names(entries: DataFrame, small: int = SMALL_LABEL_RELEASES) ->
 
 def established_facts(tables: Tables, small: int = SMALL_LABEL_RELEASES) -> DataFrame:
     """The fact rows of established labels. Label rows are filtered before they are multiplied."""
-    names = materialize(established_names(label_entries(tables), small))
+    ids = kept_release_ids(tables["releases"])
+    for table in ("release_style", "release_genre", "release_artist"):
+        ids = ids.join(tables[table].select("release_id").distinct(), "release_id", "left_semi")
+    listed = distinct_tags(tables["release_label"].where(is_real_label()), "label_name")
+    names = materialize(established_names(lookup_join(listed, ids, "release_id"), small))
     narrowed = {table: tables[table] for table in INPUT_COLUMNS}
     narrowed["release_label"] = tables["release_label"].join(names, "label_name", "left_semi")
     return release_facts(narrowed)

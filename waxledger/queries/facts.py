@@ -16,8 +16,12 @@ _WITH_CREDITS = "WITH release_artist AS (SELECT * FROM release_artist WHERE {})
 
 
 def release_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one row per kept release, style, genre, credit and label entry."""
-    return publish(facts.release_facts(Catalog(spark, data_dir)), "release_facts", output_dir)
+    """Write one row per kept release, style, genre, credit and label entry.
+
+    The written table also has the order columns that the label analysis needs.
+    """
+    rows = facts.release_facts(Catalog(spark, data_dir), with_order=True)
+    return publish(rows, "release_facts", output_dir).select(*facts.FACT_COLUMNS)
 
 
 RELEASE_FACTS_SQL = f"""

@@ -1,11 +1,20 @@
 """Queries on the scenes that labels form."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.plans import label_clusters as scenes
+from waxledger.plans.facts import write_release_facts
+from waxledger.plans.label_analysis import analyse_labels, analysis_report
 from waxledger.plans.labels import label_counts, label_entries, style_genre_counts
+from waxledger.queries import labels
+from waxledger.queries.facts import RELEASE_FACTS_SQL
 from waxledger.sources.catalog import Catalog
-from waxledger.workspace import materialize
+from waxledger.sources.parquet import table_path
+from waxledger.workspace import materialize, new_folder
+
+_log = logging.getLogger(__name__)
 
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +53,32 @@ def small_label_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = label_entries(Catalog(spark, data_dir))
     counts = materialize(style_genre_counts(entries))
     return scenes.assign_small_labels(entries, counts, scenes.cluster_labels(counts))
+
+
+def label_analysis_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the fact table, run the whole label analysis from it, and measure the six written tables."""
+    folder = output_dir or new_folder(spark, "label-analysis")
+    facts = write_release_facts(spark, data_dir, folder)
+    tables = analyse_labels(spark, table_path(folder, "release_facts"), folder)
+    _log.info("%d labels: %d clusters, %d noise labels", *scenes.cluster_summary(tables["label_clusters"]).first())
+    return analysis_report({"release_facts": facts} | tables)
+
+
+_LABELS, _PAIRS = "count(DISTINCT label_name)", "count(DISTINCT (style, genre))"
+_CLUSTERED_SQL = f"SELECT DISTINCT label_name FROM ({labels.LABEL_STYLE_GENRE_COUNTS_SQL})"
+
+LABEL_ANALYSIS_BUILD_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count, {names}::BIGINT AS label_count,
+           {pairs}::BIGINT AS pair_count, {f"coalesce(sum({items}), 0)" if items else "NULL"}::BIGINT AS item_total
+    FROM ({rows})
+    """
+    for name, rows, names, pairs, items in [
+        ("release_facts", RELEASE_FACTS_SQL, _LABELS, _PAIRS, None),
+        ("established_labels", labels.ESTABLISHED_LABELS_SQL, _LABELS, _PAIRS, None),
+        ("release_profiles", labels.RELEASE_PROFILES_SQL, _LABELS, _PAIRS, "len(artists)"),
+        ("artists_per_style_genre", labels.ARTISTS_PER_STYLE_GENRE_SQL, "NULL", _PAIRS, "artist_count"),
+        ("label_style_genre_counts", labels.LABEL_STYLE_GENRE_COUNTS_SQL, _LABELS, _PAIRS, "count"),
+        ("label_clusters", _CLUSTERED_SQL, _LABELS, "NULL", None),
+    ]
+)

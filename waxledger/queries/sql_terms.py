@@ -3,7 +3,7 @@
 WHITE_SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
 YEAR = "nullif(try_cast(regexp_extract(released, '^[0-9]{4}') AS INTEGER), 0)"
 MAIN_CREDIT = "extra = 0 AND release_id IS NOT NULL AND artist_id <> 194"
-LEAD_CREDIT = f"{MAIN_CREDIT} AND position = 1"
+LEAD_CREDIT = "extra = 0 AND position = 1 AND artist_id <> 194"
 REAL_LABEL = "NOT starts_with(label_name, 'Not On Label')"
 ALBUM_FORMAT = """regexp_matches(lower(descriptions), 'album|12"|lp')"""
 BARE_DURATION = f"regexp_replace(duration, '{WHITE_SPACE}', '', 'g')"

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.plans import tracks
+from waxledger.plans import tracks, videos
 from waxledger.queries.output import publish
-from waxledger.queries.sql_terms import BARE_DURATION
+from waxledger.queries.sql_terms import BARE_DURATION, spelling_key
 from waxledger.sources.catalog import Catalog
 
 TRACK_SECONDS_SQL = f"""
 SELECT *, try_cast(minutes::HUGEINT * 60 + seconds AS BIGINT) AS duration_seconds
 FROM (
-    SELECT release_id, track_no, duration, {BARE_DURATION} AS bare,
+    SELECT release_id, track_no, title, duration, {BARE_DURATION} AS bare,
            try_cast(regexp_extract(bare, '^([0-9]+):[0-9]+$', 1) AS BIGINT) AS minutes,
            try_cast(regexp_extract(bare, '^[0-9]+:([0-9]+)$', 1) AS BIGINT) AS seconds
     FROM release_track
@@ -46,3 +46,19 @@ SELECT release_id, track_no, duration,
 FROM ({TRACK_SECONDS_SQL})
 WHERE duration_seconds IS NULL
 """
+
+
+def video_track_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video with the track of its release that it plays, by title and length, if there is one."""
+    tables = Catalog(spark, data_dir)
+    return videos.match_videos(tables["release_video"], tables["release_track"])
+
+
+VIDEO_TRACK_MATCHES_SQL = f"""
+SELECT src_ord, video.release_id, uri, track_no, track.title AS track_title,
+       if(video.duration > 0, abs(video.duration - duration_seconds), NULL) AS gap_seconds
+FROM (SELECT *, {spelling_key("title")} AS key FROM release_video) video
+LEFT JOIN (SELECT *, nullif({spelling_key("title")}, '') AS key FROM ({TRACK_SECONDS_SQL})) track
+  ON video.release_id = track.release_id AND contains(' ' || video.key || ' ', ' ' || track.key || ' ')
+QUALIFY row_number() OVER (PARTITION BY src_ord ORDER BY gap_seconds, length(track.key) DESC, track_no, track.title) = 1
+"""
