@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -6,6 +8,8 @@ from tests.awkward import awkward_tables
 from tests.support import write_catalog
 from waxledger.session import session_builder
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,6 +47,29 @@ def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def side_by_side(request):
+    """Call a function of some of a test's parameters, and return its result for this case.
+
+    Small Spark jobs mostly wait, so the first case makes the calls of all selected cases, a few at a time.
+    """
+
+    def call(function):
+        names = inspect.signature(function).parameters
+
+        def family(case):
+            return case.function, {name: value for name, value in case.callspec.params.items() if name not in names}
+
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if hasattr(case, "callspec") and family(case) == family(request.node):
+                        case.stash[_OUTCOME] = pool.submit(function, *(case.callspec.params[name] for name in names))
+        return request.node.stash[_OUTCOME].result()
+
+    return call
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

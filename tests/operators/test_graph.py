@@ -36,9 +36,9 @@ def test_components_of_chains_hubs_and_scattered_edges(spark):
 
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 20])
-def test_spanning_forest_is_the_unique_one_among_tied_weights(spark, task_edges):
+def test_spanning_forest_is_the_unique_one_among_tied_weights(spark, side_by_side, task_edges):
     edges = [(a, b, float(weight)) for a, b, weight in random_edges(200, 500, seed=2)] + [(900, 901, 0.0)] * 3
-    found = minimum_spanning_forest(frame(spark, edges, EDGE_SCHEMA), task_edges)
+    found = side_by_side(lambda task_edges: minimum_spanning_forest(frame(spark, edges, EDGE_SCHEMA), task_edges))
     assert rows_of(found) == sorted(brute_force.spanning_forest(edges))
 
 
@@ -73,8 +73,8 @@ def test_hops_follow_a_long_chain_and_cross_a_large_group_in_one(spark):
     ],
     ids=["tight circles", "loose circles", "random", "hub", "rising chain"],
 )
-def test_communities_are_connected_and_nearly_as_modular_as_louvain(spark, edges):
-    community = dict(rows_of(communities(frame(spark, edges, WEIGHTED))))
+def test_communities_are_connected_and_nearly_as_modular_as_louvain(spark, side_by_side, edges):
+    community = side_by_side(lambda edges: dict(rows_of(communities(frame(spark, edges, WEIGHTED)))))
     inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
     parts = brute_force.components([*inner, *((node, node) for node in community)])
     assert len(set(parts.values())) == len(set(community.values()))

@@ -142,12 +142,14 @@ def test_cells_that_are_out_of_reach_are_not_compared(spark):
 
 @each_search
 @pytest.mark.parametrize("make", [style_mixes, nested_blobs])
-def test_reachability_tree_is_exact_however_the_work_is_cut(spark, search, make):
-    matrix = make()
-    points = as_points(vectors(spark, matrix), "key")
-    key = dict(rows_of(points.names("point", "key")))
-    found = sorted((key[a], key[b], weight) for a, b, weight in reachability_tree(points, 5, search).collect())
-    np.testing.assert_allclose(found, sorted(brute_force.reachability_tree(matrix, 5)), rtol=0, atol=1e-9)
+def test_reachability_tree_is_exact_however_the_work_is_cut(spark, side_by_side, search, make):
+    def edges(search, make):
+        points = as_points(vectors(spark, make()), "key")
+        key = dict(rows_of(points.names("point", "key")))
+        return sorted((key[a], key[b], weight) for a, b, weight in reachability_tree(points, 5, search).collect())
+
+    expected = sorted(brute_force.reachability_tree(make(), 5))
+    np.testing.assert_allclose(side_by_side(edges), expected, rtol=0, atol=1e-9)
 
 
 def test_an_approximate_tree_still_spans_all_points(spark):
@@ -162,9 +164,14 @@ def test_an_approximate_tree_still_spans_all_points(spark):
     ("make", "min_size", "task_edges"),
     [(style_mixes, 5, TASK_EDGES), (nested_blobs, 5, TASK_EDGES), (style_mixes, 5, 110), (nested_blobs, 2, 40)],
 )
-def test_density_clusters_are_exact_however_the_tree_is_cut(spark, as_if_large, make, min_size, task_edges):
+def test_density_clusters_are_exact_however_the_tree_is_cut(
+    spark, as_if_large, side_by_side, make, min_size, task_edges
+):
+    def build(make, min_size, task_edges):
+        return density_tree(vectors(spark, make()), "key", min_size, task_edges=task_edges)
+
     matrix = make()
-    tree = density_tree(vectors(spark, matrix), "key", min_size, task_edges=task_edges)
+    tree = side_by_side(build)
     labels, candidates = brute_force.hdbscan(matrix, min_size)
     assert rows_of(tree.assignments()) == list(enumerate(labels))
     np.testing.assert_allclose(rows_of(tree.candidates, "depth", "size", "stability"), candidates, atol=1e-9)

@@ -9,5 +9,5 @@ STATED = {name: query for name, query in named_queries().items() if stated_sql(q
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, stated_sql(STATED[name]))
+def test_query_matches_its_sql(spark, data_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(STATED[name](spark, data_dir), data_dir, stated_sql(STATED[name])))
