@@ -75,8 +75,9 @@ def test_pairs_at_the_threshold_share_a_band_as_often_as_promised():
 
 
 @pytest.mark.parametrize("block_nodes", [256, 16])
-def test_classes_and_link_counts_are_those_of_all_pairs(spark, as_if_large, rows, block_nodes):
-    assert rows_of(jaccard_join(documents(spark, rows), block_nodes=block_nodes)) == all_pairs_classes(rows)
+def test_classes_and_link_counts_are_those_of_all_pairs(spark, as_if_large, side_by_side, rows, block_nodes):
+    found = side_by_side(lambda block_nodes: jaccard_join(documents(spark, rows), block_nodes=block_nodes))
+    assert rows_of(found) == all_pairs_classes(rows)
 
 
 def test_the_least_id_of_each_class_stays_with_all_its_columns(spark, rows):

@@ -38,8 +38,9 @@ def write_corpus(folder: Path, **tables) -> str:
 
 
 @pytest.mark.parametrize("query", RESULT_COLUMNS, ids=lambda query: query.__name__)
-def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, tmp_path, query):
-    result = query(spark, write_corpus(tmp_path))
+def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, tmp_path, side_by_side, query):
+    folder = write_corpus(tmp_path)
+    result = side_by_side(lambda query: query(spark, folder))
     assert f"_id:bigint,{RESULT_COLUMNS[query]}" in result.schema.simpleString()
     assert result.collect() == []
 
@@ -63,11 +64,11 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_stage_returns_only_rows_that_it_was_given(spark, tmp_path, name, stage):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
+def test_a_stage_returns_only_rows_that_it_was_given(spark, tmp_path, side_by_side, name):
     rows = [*odd_rows(0), (90, shouting(1, 50))]
     folder = write_corpus(tmp_path, documents=rows, labels=[(13, 1), (90, 0)], benchmark=[(1, prose(900, 30))])
     docs = with_clashes(queries.corpus_table(spark, folder, "documents"))
-    kept = materialize(stage(spark, docs, folder))
+    kept = side_by_side(lambda name: materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)))
     assert kept.dtypes == docs.dtypes
-    assert set() < set(kept.collect()) <= set(docs.collect()), name
+    assert set() < set(kept.collect()) <= set(docs.collect())
