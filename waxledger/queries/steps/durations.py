@@ -80,7 +80,7 @@ def edition_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
 EDITION_PLAYING_TIMES_SQL = f"""
 SELECT id, releases.title, sum(duration_seconds)::DOUBLE AS total_duration_seconds
 FROM releases LEFT JOIN ({TRACK_SECONDS_SQL}) ON release_id = id
-GROUP BY id, title
+GROUP BY id, releases.title
 """
 
 

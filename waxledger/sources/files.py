@@ -32,6 +32,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isDirectory(location)
+
     def uri(self, path: str) -> str:
         """The path with its scheme and host, spelled as in `DataFrame.inputFiles`."""
         system, location = self._locate(path)

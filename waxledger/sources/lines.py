@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.sources.files import Files, child_path, escape_glob
+from waxledger.sources.files import Files, escape_glob
 
 # Spark writes this file last into a folder of parts.
 PARTS_MARKER = "_SUCCESS"
@@ -17,10 +17,10 @@ _RANGE_BYTES = 32 << 20
 def read_lines(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES) -> DataFrame:
     """Each `line` with the `part` and `start` of its split, and a `slot` that counts up by one within the split.
 
-    `path` is a file, or a finished folder of `part-*` files that are one file when put end to end.
+    `path` is a file, or a folder of `part-*` files that are one file when put end to end.
     """
     files, name = Files(spark), str(path).rpartition("/")[2]
-    in_parts = files.exists(child_path(path, PARTS_MARKER))
+    in_parts = files.is_folder(path)
     if not in_parts and (name.startswith(("_", ".")) or ":" in name):
         return _read_by_range(spark, files.uri(path), range_bytes)
     lines = spark.read.text(escape_glob(path), lineSep="\n", pathGlobFilter="part-*" if in_parts else None)
