@@ -122,9 +122,10 @@ def _described(size: Column | None) -> list[Column | str]:
 def _with_copies(rows: DataFrame, mix: Mix, tie_breaks: list[Column]) -> DataFrame:
     """Rank the documents of each source and size by their draw: first the lanes, then the documents in a lane."""
     draw = F.xxhash64(F.lit(mix.seed), "doc_id")
-    # Structs compare equal where their fields are null, so a null source joins like any other.
-    kind = F.struct("source", "size").alias("kind")
-    laned = rows.withColumn("lane", F.struct(kind, F.shiftright(draw, 64 - _LANE_BITS).alias("number")))
+    # Structs compare equal where their fields are null, so a null source joins like any other. The cast gives the
+    # lane the type that it has once stored, without which the join and the ranking would each shuffle the rows.
+    lane = F.struct(F.struct("source", "size"), F.shiftright(draw, 64 - _LANE_BITS))
+    laned = rows.withColumn("lane", lane.cast("struct<kind: struct<source: string, size: long>, number: long>"))
     lanes = materialize(laned.groupBy("lane").count()).withColumn("kind", F.col("lane.kind"))
     ahead = F.sum("count").over(Window.partitionBy("kind").orderBy("lane.number")) - F.col("count")
     quotas = lanes.withColumn("ahead", ahead).join(_quotas(lanes, mix), "kind")
