@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waxledger.llm.texts import WORD
 from waxledger.operators.fence import fence
 from waxledger.operators.joins import lookup_join
+from waxledger.operators.partitioning import spread
 from waxledger.workspace import materialize, materialize_by
 
 # Lengths are rounded down to a multiple of this, so that most lines need segment keys for only one length.
@@ -142,7 +143,7 @@ def _near_repeats(cores: DataFrame, max_edits: int) -> DataFrame:
     in turn, so it also fixes where the cuts are. All lines with one key are then within the bound of each other, and
     each needs checking against the earliest only, never against all.
     """
-    variants = cores.withColumns({"key": F.col("group"), "rest": F.col("core")})
+    variants = spread(cores, "place").withColumns({"key": F.col("group"), "rest": F.col("core")})
     for _ in range(max_edits):
         cut = variants.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("rest"))))
         variants = cut.withColumns(
