@@ -35,6 +35,14 @@ def test_tiled_join_spreads_one_key_even_if_its_rows_are_identical(spark, as_if_
     assert largest_partition_share(joined) < 0.3
 
 
+def test_tiled_join_tiles_a_hot_key_only_if_it_is_wanted(spark, as_if_large):
+    left, right = (spark.range(60).selectExpr("IF(id < 50, 0, id) AS k", f"id AS {name}") for name in "ab")
+    for wanted, count, is_tiled in [([55, 56], 2, False), ([0, 55], 50 * 50 + 1, True)]:
+        joined = tiled_join("k", [left, right], frame(spark, list(zip(wanted)), "k bigint"), tile_rows=100)
+        assert ("_tile" in physical_plan(joined)) == is_tiled
+        assert joined.count() == count
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(spark, as_if_large, configure):
     configure(
         {

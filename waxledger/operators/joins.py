@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -37,18 +37,30 @@ def tiled_join(
 
     Here a key's output is the product of its row counts, so it can be huge while its input looks
     harmless to adaptive execution. One pass over the key columns finds such keys. Their rows are salted
-    into lanes, table by table, and each combination of lanes is joined as a tile of its own.
+    into lanes, table by table, and each combination of lanes is joined as a tile of its own. All other keys
+    are joined plainly.
     """
     lanes = {hot[key]: _lanes(hot["sizes"], tile_rows) for hot in _hot_keys(key, tables, tile_rows)}
     if within is not None:
         tables = [within, *tables]
-        lanes = {value: [1, *counts] for value, counts in lanes.items()}
-    if lanes:
-        on, sides = [key, "_tile"], [_tiled(table, key, side, lanes) for side, table in enumerate(tables)]
-    else:
-        on, sides = [key], [table.where(f"{key} IS NOT NULL").repartition(key) for table in tables]
-    # All sides are partitioned alike, so one merge does every join. Broadcasts would undo the spreading.
-    return reduce(lambda left, right: left.join(right.hint("merge"), on), sides).drop("_tile")
+        wanted = within.join(_listed(lanes, within, key), key).collect() if lanes else []
+        lanes = {row[key]: [1, *lanes[row[key]]] for row in wanted}
+    known = [table.where(f"{key} IS NOT NULL") for table in tables]
+    if not lanes:
+        return _merged([table.repartition(key) for table in known], [key])
+    hot = _listed(lanes, tables[0], key)
+    plain = _merged([table.join(hot, key, "left_anti").repartition(key) for table in known], [key])
+    tiled = _merged([_tiled(table, key, side, lanes) for side, table in enumerate(tables)], [key, "_tile"])
+    return plain.unionByName(tiled.drop("_tile"))
+
+
+def _merged(sides: Sequence[DataFrame], on: list[str]) -> DataFrame:
+    """All sides are partitioned alike, so one merge does every join. Broadcasts would undo the spreading."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), on), sides)
+
+
+def _listed(hot: Iterable, like: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(small_table(like.sparkSession, [(value,) for value in hot], like.select(key).schema))
 
 
 def _hot_keys(key: str, tables: Sequence[DataFrame], tile_rows: int) -> list[Row]:
@@ -77,7 +89,7 @@ def _lanes(sizes: list[float], tile_rows: int) -> list[int]:
 
 
 def _tiled(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]]) -> DataFrame:
-    """Copy each row to the tiles of its lane. A tile number has one mixed-radix digit per table."""
+    """Copy each row of a hot key to the tiles of its lane. A tile number has one mixed-radix digit per table."""
     grid = small_table(
         table.sparkSession,
         [(value, each[side], math.prod(each[:side]), math.prod(each)) for value, each in lanes.items()],
@@ -85,11 +97,11 @@ def _tiled(table: DataFrame, key: str, side: int, lanes: dict[object, list[int]]
     )
     # The partition id parts identical rows and, unlike a random salt, is the same when a task is retried.
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *table.columns), "_lanes")
-    tile = "coalesce((_copy DIV _stride * _lanes + _lane) * _stride + _copy % _stride, 0) AS _tile"
+    tile = "(_copy DIV _stride * _lanes + _lane) * _stride + _copy % _stride AS _tile"
     copies = (
-        table.join(F.broadcast(grid), key, "left")
+        table.join(F.broadcast(grid), key)
         .withColumn("_lane", lane)
-        .selectExpr("*", "explode(sequence(0L, coalesce(_tiles DIV _lanes, 1) - 1)) AS _copy")
+        .selectExpr("*", "explode(sequence(0L, _tiles DIV _lanes - 1)) AS _copy")
         .select(*table.columns, F.expr(tile))
     )
     return spread(copies, key, "_tile")
