@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.support import frame, rows_of
 from waxledger.operators.graph.communities import communities
-from waxledger.operators.graph.components import connected_components
+from waxledger.operators.graph.components import as_stars, connected_components
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES
 from waxledger.operators.graph.hops import hops_from
 from waxledger.operators.graph.pagerank import pagerank
@@ -35,6 +35,14 @@ def test_components_of_chains_hubs_and_scattered_edges(spark):
     assert rows_of(found) == sorted(brute_force.components(edges).items())
 
 
+def test_stars_connect_the_same_nodes_however_the_edges_are_batched(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    edges = [*((node, node + 1, 1) for node in range(1000, 1100)), *random_edges(300, 200, seed=1) * 2]
+    stars = rows_of(as_stars(frame(spark, [*edges, *[(5000, 5000, 1)] * 50], WEIGHTED)))
+    assert len(stars) <= len(edges)
+    assert brute_force.components(stars) == brute_force.components(edges)
+
+
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 20])
 def test_spanning_forest_is_the_unique_one_among_tied_weights(spark, side_by_side, task_edges):
     edges = [(a, b, float(weight)) for a, b, weight in random_edges(200, 500, seed=2)] + [(900, 901, 0.0)] * 3

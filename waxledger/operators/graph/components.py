@@ -1,8 +1,12 @@
 """Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.graph.disjoint_sets import DisjointSets
 from waxledger.operators.graph.edges import both_ways, rename_nodes
 from waxledger.operators.joins import lookup_join
 from waxledger.workspace import materialize
@@ -25,6 +29,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(groups, least, "component").selectExpr("node", "least AS component")
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, with the chains inside each batch of rows flattened into stars.
+
+    Like a partial aggregate this needs no shuffle. It saves `connected_components` steps on deep forests.
+    """
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, (a, b) = DisjointSets(), batch.to_pydict().values()
+            for ends in zip(a, b):
+                sets.unite(*ends)
+            leaves = [node for node in {*a, *b} if sets.find(node) != node]
+            yield pa.record_batch([list(map(sets.find, leaves)), leaves], batch.schema)
+
+    return edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").mapInArrow(flatten, "a bigint, b bigint")
+
+
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     def first(node: str):
         return F.min_by(node, F.xxhash64(F.lit(step), node))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.components import connected_components
+from waxledger.operators.graph.components import as_stars, connected_components
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.workspace import materialize
@@ -30,7 +30,7 @@ def minimum_spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> D
         by_part = between.withColumn("part", F.explode(F.array(*_PARTS))).groupBy("part")
         lightest = materialize(by_part.agg(edge).select("edge.*").distinct())
         taken.append(lightest.select("a", "b", "weight"))
-        parts = materialize(connected_components(lightest.select(*_PARTS).toDF("a", "b")))
+        parts = materialize(connected_components(as_stars(lightest.select(*_PARTS).toDF("a", "b"))))
         crossing = rename_nodes(between, parts, _PARTS).where("part_a <> part_b")
         between = materialize(crossing.groupBy(F.least(*_PARTS), F.greatest(*_PARTS)).agg(edge).select("edge.*"))
     return reduce(DataFrame.union, taken, between.groupBy().applyInArrow(_lightest_first, EDGE_SCHEMA))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.components import connected_components
+from waxledger.operators.graph.components import as_stars, connected_components
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.operators.graph.spanning_forest import EDGE_ORDER
@@ -59,7 +59,7 @@ def _contract_lighter_halves(merges: DataFrame, bit: int) -> DataFrame:
     lighter, heavier = (merges.where(f"getbit(band, {bit}) = {half}") for half in (0, 1))
     ends = lighter.selectExpr("merge", "stack(2, a, a_size, b, b_size) AS (node, size)")
     last_merges = ends.groupBy("node", "size").agg(F.min("merge").alias("merge"))
-    members = materialize(last_merges.join(connected_components(lighter), "node"))
+    members = materialize(last_merges.join(connected_components(as_stars(lighter)), "node"))
     wholes = members.groupBy("component").agg(F.min("merge").alias("top"), F.sum("size").alias("total"))
     subtrees = materialize(lookup_join(members, wholes, "component").select("node", "top", "total"))
     for end in ("a", "b"):
