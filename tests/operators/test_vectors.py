@@ -15,7 +15,12 @@ from waxledger.operators.vectors.reachability import reachability_tree
 from waxledger.operators.vectors.sparse import count_matrix
 from waxledger.operators.vectors.svd import MAX_GRAM_FEATURES, truncated_svd
 
-SEARCHES = {"few cells": Search(), "several cells": Search(block_rows=60), "many cells": Search(block_rows=12)}
+SEARCHES = {
+    "few cells": Search(),
+    "several cells": Search(block_rows=60),
+    "many cells": Search(block_rows=12),
+    "divided cells": Search(block_rows=20, max_cells=2),
+}
 each_search = pytest.mark.parametrize("search", SEARCHES.values(), ids=SEARCHES)
 
 
@@ -130,14 +135,35 @@ def test_largest_products_leave_out_barred_targets(spark):
     assert rows_of(found) == [(row, *ranked) for row, others in enumerate(best) for ranked in enumerate(others, 1)]
 
 
-def test_cells_that_are_out_of_reach_are_not_compared(spark):
-    cells = divide(as_points(vectors(spark, style_mixes()), "key").sites, Search(block_rows=12))
+def compared_pairs(cells, reach: float) -> int:
     tiles = cells.compare_in_reach(
-        cells.sites.withColumn("reach", F.lit(0.3)),
+        cells.sites.withColumn("reach", F.lit(reach)),
         lambda visitors, residents: pa.table({"pairs": [visitors.num_rows * residents.num_rows]}),
         "pairs bigint",
     )
-    assert tiles.agg(F.sum("pairs")).first()[0] < 0.2 * cells.sizes.sum() ** 2
+    return tiles.agg(F.sum("pairs")).first()[0]
+
+
+def test_cells_that_are_out_of_reach_are_not_compared(spark):
+    cells = divide(as_points(vectors(spark, style_mixes()), "key").sites, Search(block_rows=12))
+    assert compared_pairs(cells, 0.3) < 0.2 * cells.sizes.sum() ** 2
+
+
+def test_parts_and_the_work_per_vector_stay_small_when_cells_are_crowded(spark, as_if_large):
+    matrix = np.random.default_rng(7).uniform(1, 2, (6_000, 2))
+    cells = divide(as_points(vectors(spark, matrix), "key").sites, Search(block_rows=32, max_cells=2))
+    sizes = [size for _, size in cells.sites.groupBy("part").count().collect()]
+    assert len(cells.levels) > 1
+    assert sum(sizes) == len(matrix)
+    assert max(sizes) <= 2 * 32
+    assert compared_pairs(cells, 0.02) < 100 * len(matrix)
+
+
+def test_dividing_ends_at_a_crowd_of_equal_targets(spark):
+    targets = vectors(spark, [[1.0, 0.0]] * 80 + [[0.0, 1.0]]).toDF("best", *VECTOR)
+    guests = vectors(spark, [[0.8, 0.6], [0.6, 0.8]])
+    found = best_matches(guests, "key", targets, "best", Search(block_rows=6, max_cells=1))
+    assert rows_of(found) == [(0, 0, 0.8), (1, 80, 0.8)]
 
 
 @each_search

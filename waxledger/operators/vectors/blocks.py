@@ -46,6 +46,12 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def lists_where(chosen: np.ndarray, values: pa.Array) -> pa.Array:
+    """One Arrow list per row of the boolean matrix `chosen`, given the `values` of its true entries row by row."""
+    offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def as_vectors(matrix: np.ndarray, columns: np.ndarray) -> dict[str, pa.Array]:
     """The two vector columns for the rows of a matrix over the dimensions `columns`."""
     return {"indices": as_lists(np.tile(columns.astype(np.int64), (len(matrix), 1))), "weights": as_lists(matrix)}

@@ -2,7 +2,7 @@
 
 Every vector lives in the cell of its nearest centre. A lower bound on its distance to the vectors of
 another cell decides whether it must visit that cell (after Lu, Shen, Chen and Ooi, VLDB 2012). The
-centres affect only how much work is saved, never the result.
+centres affect only how much work is saved, never the result. Crowded cells are divided further into parts.
 """
 
 import math
@@ -12,32 +12,18 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waxledger.functions.values import look_up
-from waxledger.operators.partitioning import spread
-from waxledger.operators.vectors.blocks import as_vectors, block_of, squared_distances
+from waxledger.operators.small_tables import small_table
+from waxledger.operators.vectors.blocks import block_of, lists_where, squared_distances
+from waxledger.operators.vectors.centres import SAMPLE_PER_CENTRE, SLACK, fit_centres, spans
+from waxledger.operators.vectors.parts import descend, subdivide
 from waxledger.operators.vectors.points import VECTOR
+from waxledger.operators.vectors.tiles import Kernel, extended, in_blocks, in_tiles
 from waxledger.workspace import materialize
 
-# These two bound what is broadcast about the cells to a few matrices of 8 MB.
-MAX_CELLS = 1024
-_CENTRE_DIMENSIONS = 1024
-
-_SAMPLE_PER_CELL = 16
-_CENTRE_ITERATIONS = 5
 _MIN_CELLS = 4
-# Added to every reach, so that rounding never rules out a cell with an equally near vector.
-_SLACK = 1e-4
-
-_TILE = ("cell", "shard", "lane")
-# Tiles are hashed to tasks, and with spare tasks few of them have to share one.
-_TASKS_PER_TILE = 2
-
-# Compares the visitors of a tile with its residents. Both are sorted by `site` and neither is empty.
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -47,22 +33,26 @@ class Search:
     With `probes`, a vector visits only that many of its nearest cells. That makes the search
     approximate, and its cost independent of how well the cells separate. With `recall`, a neighbour
     search measures how many probes it takes to find that share of the true neighbours, and uses those.
+
+    `max_cells` bounds what is broadcast about the cells, by default to a few matrices of 8 MB.
     """
 
     block_rows: int = 2048
     probes: int | None = None
     recall: float | None = None
     seed: int = 42
+    max_cells: int = 1024
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Stored `sites` with their `cell`, and the number of sites in each cell."""
+    """Stored `sites` with their `cell` and `part`, the number of sites in each cell, and the `levels` below these."""
 
     sites: DataFrame
     sizes: np.ndarray
     search: Search
     geometry: Broadcast
+    levels: list[DataFrame]
 
     def with_sites(self, sites: DataFrame) -> "Cells":
         """The same cells, for the same sites with other columns."""
@@ -73,20 +63,17 @@ class Cells:
         return _assign(guests, self.geometry)
 
     def compare_within(self, guests: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-        """Compare each of the placed `guests` with the residents of its own cell."""
-        return self._compare(guests, _cell_sizes(guests, len(self.sizes)), kernel, schema)
+        """Compare each of the placed `guests` with the residents of the part in which it would live."""
+        return self._compare(guests.withColumn("reach", F.lit(0.0)), kernel, schema)
 
     def map_blocks(self, action: Callable[[pa.Table], pa.Table], added: str) -> DataFrame:
-        """Pass each block of one cell's sites to `action`, which appends the columns `added`."""
-        shards = self.blocks(self.sizes)
-        shard = F.pmod(F.xxhash64("site"), look_up(shards, "cell"))
-        blocks = spread(self.sites.withColumn("shard", shard), "cell", "shard", tasks=_TASKS_PER_TILE * shards.sum())
-        return blocks.groupBy("cell", "shard").applyInArrow(action, _extended(blocks, added)).drop("shard")
+        """Pass each block of one part's sites to `action`, which appends the columns `added`."""
+        return in_blocks(self.sites, self.search.block_rows, action, added, self.blocks(self.sizes).sum())
 
     def compare_in_reach(
         self, reaching: DataFrame, kernel: Kernel, schema: str, cell_reach: np.ndarray | None = None
     ) -> DataFrame:
-        """Compare each site of `reaching` with every cell that may hold a vector within its `reach`.
+        """Compare each site of `reaching` with every part that may hold a vector within its `reach`.
 
         `cell_reach[p, q]` extends the reach of the sites of cell p towards cell q.
         """
@@ -98,28 +85,14 @@ class Cells:
             for batch in batches:
                 yield batch.append_column("targets", _targets(batch, geometry.value, shared_floor.value, probes))
 
-        routed = materialize(reaching.mapInArrow(route, _extended(reaching, "targets array<int>")))
-        visits = routed.withColumn("cell", F.explode("targets")).drop("targets")
-        return self._compare(visits, _cell_sizes(visits, count), kernel, schema)
+        targets = "targets array<struct<cell: int, reach: double>>"
+        routed = materialize(reaching.mapInArrow(route, extended(reaching, targets)).drop("cell", "reach"))
+        return self._compare(routed.selectExpr("*", "inline(targets)").drop("targets"), kernel, schema)
 
-    def _compare(self, visits: DataFrame, visit_counts: np.ndarray, kernel: Kernel, schema: str) -> DataFrame:
-        """Cut each cell's residents into shards and its visitors into lanes; a tile is one of each."""
-        blocks = {"shard": self.blocks(self.sizes), "lane": self.blocks(visit_counts)}
-        tasks = _TASKS_PER_TILE * blocks["shard"] @ blocks["lane"]
-
-        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("site"), look_up(blocks[own], "cell")))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), look_up(blocks[other] - 1, "cell"))))
-            # Fresh column identities, because both sides of the comparison may come from one table.
-            return spread(copied.toDF(*copied.columns), *_TILE, tasks=tasks).groupBy(*_TILE)
-
-        def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            if not (visitors.num_rows and residents.num_rows):
-                return pa.table({})
-            return kernel(visitors.sort_by("site"), residents.sort_by("site"))
-
-        both = tiles(visits, "lane", "shard").cogroup(tiles(self.sites, "shard", "lane"))
-        return both.applyInArrow(compare_tile, schema)
+    def _compare(self, visits: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        tiles = self.blocks(self.sizes) @ self.blocks(_cell_sizes(visits, len(self.sizes)))
+        visitors = descend(_as_parts(visits), self.levels, self.search.block_rows)
+        return in_tiles(visitors, self.sites, self.search.block_rows, kernel, schema, tiles)
 
     def blocks(self, counts: np.ndarray) -> np.ndarray:
         """Into how many blocks each of these numbers of vectors is cut."""
@@ -127,14 +100,22 @@ class Cells:
 
 
 def divide(sites: DataFrame, search: Search) -> Cells:
-    """Put stored `sites` into cells of about half a block each, up to `MAX_CELLS` of them."""
-    context = sites.sparkSession.sparkContext
-    wanted = max(_MIN_CELLS, math.ceil(2 * sites.count() / search.block_rows))
-    centres = _centres(sites, min(MAX_CELLS, wanted), search.seed)
-    outline = context.broadcast({"centres": centres, "spans": _spans(centres)})
+    """Put stored `sites` into parts of about half a block each."""
+    spark = sites.sparkSession
+    count = min(search.max_cells, max(_MIN_CELLS, math.ceil(2 * sites.count() / search.block_rows)))
+    shuffled = sites.orderBy(F.xxhash64(*VECTOR, F.lit(search.seed)), "site").select(*VECTOR)
+    centres = fit_centres(shuffled.limit(count * SAMPLE_PER_CENTRE).toArrow(), count)
+    outline = spark.sparkContext.broadcast({"centres": centres, "spans": spans(centres)})
     placed = _assign(sites, outline)
-    geometry = context.broadcast(outline.value | {"margins": _margins(placed, outline)})
-    return Cells(placed, _cell_sizes(placed, centres.num_rows), search, geometry)
+    geometry = spark.sparkContext.broadcast(outline.value | {"margins": _margins(placed, outline)})
+    sizes = _cell_sizes(placed, centres.num_rows)
+    listed = small_table(spark, list(enumerate(sizes.tolist())), "cell bigint, size bigint")
+    parted, levels = subdivide(_as_parts(placed), _as_parts(listed).drop("cell"), search.block_rows, search.seed)
+    return Cells(parted, sizes, search, geometry, levels)
+
+
+def _as_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.col("cell").cast("string"))
 
 
 def _assign(sites: DataFrame, geometry: Broadcast) -> DataFrame:
@@ -144,29 +125,7 @@ def _assign(sites: DataFrame, geometry: Broadcast) -> DataFrame:
             nearest = squared_distances(block_of(batch), centres).argmin(axis=1)
             yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
-    return materialize(sites.mapInArrow(assign, _extended(sites, "cell int")))
-
-
-def _centres(sites: DataFrame, count: int, seed: int) -> pa.Table:
-    """A few k-means steps on a fixed-size sample, over its most used dimensions."""
-    shuffled = sites.orderBy(F.xxhash64(*VECTOR, F.lit(seed)), "site").select(*VECTOR)
-    sample = block_of(shuffled.limit(count * _SAMPLE_PER_CELL).toArrow())
-    if not sample.size:
-        return pa.table(as_vectors(np.zeros((1, 1)), np.zeros(1)))
-    used, uses = np.unique(sample.columns, return_counts=True)
-    columns = np.sort(used[np.argsort(-uses, kind="stable")[:_CENTRE_DIMENSIONS]])
-    matrix = sample.dense(columns)
-    centres = matrix[:count]
-    for _ in range(_CENTRE_ITERATIONS):
-        nearest = ((centres**2).sum(axis=1) - 2 * matrix @ centres.T).argmin(axis=1)
-        centres = np.stack([matrix[nearest == cell].mean(axis=0) for cell in np.unique(nearest)])
-    return pa.table(as_vectors(centres, columns))
-
-
-def _spans(centres: pa.Table) -> np.ndarray:
-    """Twice the distance between every two centres. Overstating a tiny one only loosens the bounds."""
-    block = block_of(centres)
-    return 2 * np.maximum(np.sqrt(squared_distances(block, block)), 1e-3)
+    return materialize(sites.mapInArrow(assign, extended(sites, "cell int")))
 
 
 def _margins(placed: DataFrame, geometry: Broadcast) -> np.ndarray:
@@ -197,24 +156,20 @@ def _excess(batch: pa.RecordBatch, centres: pa.Table) -> np.ndarray:
 
 
 def _targets(batch: pa.RecordBatch, geometry: dict, floor: np.ndarray, probes: int | None) -> pa.Array:
-    """The cells to visit. To reach a site of another cell, one must get to the plane and cross its margin."""
+    """The cells to visit, each with the reach towards it. The way there leads to the plane and across its margin."""
     cells = batch["cell"].to_numpy()
     excess = _excess(batch, geometry["centres"])
     at_least = excess / geometry["spans"][cells] + geometry["margins"].T[cells]
-    wanted = at_least <= np.maximum(batch["reach"].to_numpy()[:, None], floor[cells]) + _SLACK
-    wanted &= np.isfinite(at_least)
+    reach = np.broadcast_to(np.maximum(batch["reach"].to_numpy()[:, None], floor[cells]), at_least.shape)
+    wanted = (at_least <= reach + SLACK) & np.isfinite(at_least)
     if probes and probes < excess.shape[1]:
         probed = excess <= np.maximum(np.partition(excess, probes - 1, axis=1)[:, [probes - 1]], 0)
         # A site that found too few neighbours at home has no finite reach, and must look everywhere.
         wanted &= probed | np.isinf(batch["reach"].to_numpy())[:, None]
-    offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(wanted)[1].astype(np.int32))
+    visits = pa.StructArray.from_arrays([np.nonzero(wanted)[1].astype(np.int32), reach[wanted]], ["cell", "reach"])
+    return lists_where(wanted, visits)
 
 
 def _cell_sizes(rows: DataFrame, count: int) -> np.ndarray:
     sizes = dict(rows.groupBy("cell").count().collect())
     return np.array([sizes.get(cell, 0) for cell in range(count)])
-
-
-def _extended(rows: DataFrame, added: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(added)])

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import top_per_key
 from waxledger.operators.vectors.blocks import block_of, squared_distances
-from waxledger.operators.vectors.cells import Cells, Kernel, Search, divide
+from waxledger.operators.vectors.cells import Cells, Search, divide
 from waxledger.operators.vectors.points import VECTOR, as_points
+from waxledger.operators.vectors.tiles import Kernel
 from waxledger.workspace import materialize
 
 SIMILARITY_DECIMALS = 9
