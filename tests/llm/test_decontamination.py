@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import documents, edit_distance, in_order, odd_rows, prose, with_clashes
 from tests.support import frame, physical_plan, rows_of
-from waxledger.llm import passage_search, queries
+from waxledger.llm import decontamination, passage_search, queries
 from waxledger.llm.decontamination import drop_contaminated, find_benchmark_passages
 from waxledger.llm.passage_search import Matching, PassageIndex
 
@@ -56,8 +56,10 @@ def test_settings_that_void_the_lemma_are_refused():
         Matching(error_rate=0.2)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_quotes_are_found_however_they_are_dressed_and_clean_rows_stay(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "broadcast"), [(1 << 20, True), (400, True), (400, False)])
+def test_quotes_are_found_however_they_are_dressed_and_clean_rows_stay(spark, monkeypatch, block_bytes, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
     lead = prose(1, 100_000) + " é "
     leaks = [
         (1, f"{lead}{ITEMS[0]} {prose(2, 50)}"),

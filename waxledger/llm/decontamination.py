@@ -1,25 +1,31 @@
 """Finding and removing documents that quote a benchmark, word for word or with small changes."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.llm.binary_files import Folder
 from waxledger.llm.passage_search import Matching, PassageIndex
 from waxledger.llm.texts import per_text, plain, slices
+from waxledger.workspace import new_intermediate_path
 
 # The benchmark is indexed in blocks of about this many bytes, and a task holds the index of one block at a time.
 BLOCK_BYTES = 4 << 20
-# Bounds the text of the whole benchmark, which every executor receives.
-MAX_BENCHMARK_BYTES = 256 << 20
+# A benchmark of up to this many bytes is broadcast. Tasks read the blocks of a larger one from shared storage.
+MAX_BROADCAST_BYTES = 256 << 20
 
 _MATCHES = "array<struct<item_id: long, coverage: double, edits: long, start: long, end: long>>"
 # Indexes are swapped once for each portion of the texts, so these are as large as Spark hands them over.
 _WHOLE_BATCH = 1 << 40
 
+_FetchBlock = Callable[[], pa.Table]
+
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_bytes: int = BLOCK_BYTES
@@ -48,32 +54,56 @@ def drop_contaminated(
 def _matches(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Column:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''").distinct()
     total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {total} bytes; apply it in parts of at most {MAX_BENCHMARK_BYTES}")
     count = max(math.ceil(total / block_bytes), 1)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    context = benchmark.sparkSession.sparkContext
-    blocks = [context.broadcast(items.where(block == number).toArrow()) for number in range(count)]
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    blocks = _broadcast_blocks(items, count) if total <= MAX_BROADCAST_BYTES else _stored_blocks(items)
     return per_text(_Searcher(blocks, matching).matches, "text", _MATCHES, _WHOLE_BATCH)
 
 
+def _broadcast_blocks(items: DataFrame, count: int) -> list[_FetchBlock]:
+    def send(number: int) -> _FetchBlock:
+        shared = items.sparkSession.sparkContext.broadcast(items.where(f"block = {number}").toArrow())
+        return lambda: shared.value
+
+    return [send(number) for number in range(count)]
+
+
+def _stored_blocks(items: DataFrame) -> list[_FetchBlock]:
+    """Tasks write one file per block, and only the names are collected."""
+    folder = Folder.at(items.sparkSession, new_intermediate_path(items.sparkSession))
+
+    def write(block: pa.Table) -> pa.Table:
+        name, file = folder.create(".parquet")
+        with file:
+            pq.write_table(block, file)
+        return pa.table({"name": [name]})
+
+    def read(name: str) -> pa.Table:
+        with folder.open(name) as file:
+            return pq.read_table(file)
+
+    return [partial(read, row.name) for row in items.groupBy("block").applyInArrow(write, "name string").collect()]
+
+
 class _Searcher:
     """Searches texts for one block of the benchmark after the other, keeping the last index that it built."""
 
-    def __init__(self, blocks: list[Broadcast], matching: Matching):
+    def __init__(self, blocks: list[_FetchBlock], matching: Matching):
         self._blocks, self._matching = blocks, matching
-        self._indexes: dict[int, PassageIndex] = {}
+        self._indexes: dict[int, tuple[pa.ChunkedArray, PassageIndex]] = {}
 
     def matches(self, texts: pa.Array) -> pa.Array:
         owners, matches = [], []
-        for number, block in enumerate(self._blocks):
+        for number, fetch in enumerate(self._blocks):
             if number not in self._indexes:
                 self._indexes.clear()
-                self._indexes[number] = PassageIndex(plain(block.value["text"]), self._matching)
+                block = fetch()
+                self._indexes[number] = block["item_id"], PassageIndex(plain(block["text"]), self._matching)
+            item_ids, index = self._indexes[number]
             for part in slices(texts):
-                found = self._indexes[number].search(texts[part])
+                found = index.search(texts[part])
                 owners.append(found["text"].to_numpy() + part.start)
-                named = found.add_column(0, "item_id", block.value["item_id"].take(found["item"]))
+                named = found.add_column(0, "item_id", item_ids.take(found["item"]))
                 matches.append(named.drop_columns(["text", "item"]))
         owner = np.concatenate(owners)
         order = np.argsort(owner, kind="stable")
