@@ -1,10 +1,13 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches one of Spark's URIs.
+
+    Hadoop has its own schemes for S3 and leaves letters beyond ASCII unescaped, and PyArrow accepts neither.
+    """
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))
+
+
 class Files:
     """Listing folders and keeping small text files, through the session's Hadoop configuration."""
 

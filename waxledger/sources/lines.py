@@ -4,10 +4,9 @@ from collections.abc import Iterator
 from io import BufferedReader
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.sources.files import Files, escape_glob
+from waxledger.sources.files import Files, arrow_location, escape_glob
 
 # Spark writes this file last into a folder of parts.
 PARTS_MARKER = "_SUCCESS"
@@ -34,7 +33,7 @@ def read_lines(spark: SparkSession, path: str, range_bytes: int = _RANGE_BYTES)
 
 def _read_by_range(spark: SparkSession, uri: str, range_bytes: int) -> DataFrame:
     """For names that Spark's readers take for hidden files or for a scheme. A line is in the range where it begins."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = arrow_location(uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in (start for batch in batches for start in batch["id"].to_pylist()):
