@@ -13,7 +13,6 @@ from operator import itemgetter
 from typing import Self
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waxledger.operators.partitioning import spread
-from waxledger.sources.files import Files, child_path
+from waxledger.sources.files import Files, arrow_location, child_path
 
 # Bounds the list of a store's files and key ranges, which is collected and broadcast to route keys.
 MAX_FILES = 1_000_000
@@ -45,12 +44,12 @@ class Folder:
         return name, self.write(name)
 
     def write(self, name: str) -> pa.NativeFile:
-        system, path = FileSystem.from_uri(self.uri)
+        system, path = arrow_location(self.uri)
         system.create_dir(path)
         return system.open_output_stream(child_path(path, name), compression=None, buffer_size=1 << 20)
 
     def open(self, name: str) -> pa.NativeFile:
-        system, path = FileSystem.from_uri(self.uri)
+        system, path = arrow_location(self.uri)
         return system.open_input_file(child_path(path, name))
 
 
