@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.disjoint_sets import TASK_EDGES
-from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import with_row_numbers
 from waxledger.operators.vectors.cells import Search
 from waxledger.operators.vectors.dendrogram import DROP, INNER, SPLIT, subtree_links
 from waxledger.operators.vectors.points import Points, as_points
 from waxledger.operators.vectors.reachability import reachability_tree
+from waxledger.operators.vectors.selection import with_owners
 from waxledger.workspace import materialize
 
 NOISE = -1
@@ -69,7 +69,7 @@ def density_tree(
     links = subtree_links(tree, min_cluster_size, task_edges)
     dropped = links.where(f"fate = '{DROP}'").selectExpr("node AS subtree", "top AS node", f"{_DENSITY} AS density")
     leaves = links.where("node >= 0").selectExpr("node AS point", f"IF(fate = '{INNER}', top, node) AS subtree")
-    chosen = _with_owners(materialize(_candidates(links)))
+    chosen = with_owners(materialize(_candidates(links)), task_edges)
     return DensityTree(points, chosen, leaves.join(dropped, "subtree").drop("subtree"))
 
 
@@ -86,49 +86,3 @@ def _candidates(links: DataFrame) -> DataFrame:
             F.expr("sum(IF(density > birth, size * (density - birth), 0)) AS stability"),
         )
     )
-
-
-def _with_owners(candidates: DataFrame) -> DataFrame:
-    """A candidate wins if it is as stable as the best choice below it. The highest winner is the `owner`.
-
-    Each candidate learns its owner and `depth` from the ancestor `above` it, which is twice as far every step.
-    """
-    chosen = candidates.join(_best_below(candidates), "node").selectExpr(
-        *candidates.columns, "IF(stability >= below, node, NULL) AS owner", "parent AS above", "0L AS depth"
-    )
-    inherited = {
-        "owner": F.coalesce("higher.owner", "owner"),
-        "above": F.col("higher.above"),
-        "depth": F.expr("depth + coalesce(higher.depth + 1, 0)"),
-    }
-    while not (chosen := materialize(chosen)).where("above IS NOT NULL").isEmpty():
-        higher = chosen.selectExpr("node AS above", "struct(owner, above, depth) AS higher")
-        chosen = chosen.join(higher, "above", "left").withColumns(inherited).select(chosen.columns)
-    return chosen.drop("above")
-
-
-def _best_below(candidates: DataFrame) -> DataFrame:
-    """The greatest total stability `below` each `node`, by parallel tree contraction (Miller and Reif, 1985).
-
-    A node's best is the greater of its stability and a sum with one term per child. A term is the greater of
-    `least` and `added` plus the best of the node `awaited`. Once that node itself awaits at most one other, it
-    has the same form and is folded into the term, so even a very deep tree takes few steps.
-    """
-    own = candidates.selectExpr("node", "stability", "bigint(NULL) AS awaited")
-    children = candidates.where("parent IS NOT NULL").selectExpr("parent", "NULL", "node")
-    terms = own.union(children).selectExpr("*", "0D AS least", "0D AS added")
-    summary = F.expr("""struct(
-        max(awaited) AS awaited,
-        greatest(max(stability), sum(least)) AS least,
-        sum(IF(awaited IS NULL, least, added)) AS added
-    ) AS inner""")
-    folded = {
-        "awaited": F.expr("IF(inner IS NULL, awaited, inner.awaited)"),
-        "least": F.expr("greatest(least, inner.least + added)"),
-        "added": F.expr("added + coalesce(inner.added, 0)"),
-    }
-    while not terms.where("awaited IS NOT NULL").isEmpty():
-        simple = terms.groupBy("node").agg(summary, F.count("awaited").alias("open")).where("open <= 1")
-        met = lookup_join(terms, simple.selectExpr("node AS awaited", "inner"), "awaited", "left")
-        terms = materialize(met.withColumns(folded).select(terms.columns))
-    return terms.groupBy("node").agg(F.sum("least").alias("below"))
