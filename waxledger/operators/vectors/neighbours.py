@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import top_per_key
+from waxledger.operators.vectors.bands import product_offers
 from waxledger.operators.vectors.blocks import block_of, squared_distances
 from waxledger.operators.vectors.cells import Cells, Search, divide
 from waxledger.operators.vectors.points import VECTOR, as_points
@@ -23,6 +24,8 @@ _TIE_DECIMALS = 13
 # Recall is measured on this many sites, and must pass its target there by this many standard errors.
 _RECALL_SAMPLE = 1000
 _RECALL_ERRORS = 4
+# A band of targets is multiplied piece by piece, so a task can take this many blocks of them.
+_BAND_BLOCKS = 8
 _FOUND_SCHEMA = "site bigint, other bigint, copies bigint, gap double"
 
 
@@ -61,21 +64,11 @@ def best_matches(
 def largest_products(queries: DataFrame, targets: DataFrame, count: int, search: Search = Search()) -> DataFrame:
     """For each query, the `count` targets with the largest inner product, as `site`, `rank` and `other`.
 
-    Both tables have an integer `id` and dense `features`, and queries a list of `barred` target ids. One
-    more dimension makes all targets equally long, so that the nearest has the largest product (Bachrach
-    et al., RecSys 2014).
+    Both tables have an integer `id` and dense `features`, and queries a list of `barred` target ids. The
+    result is exact, and `search` only sizes the tasks. Ties go to the longer target, then to the least id.
     """
-    length = F.expr("sqrt(aggregate(features, 0D, (total, x) -> total + pow(x, 2)))")
-
-    def sites(rows: DataFrame, unit: str, *kept: str) -> DataFrame:
-        scaled = f"transform(features, x -> coalesce(try_divide(x, {unit}), 0))"
-        rest = f"sqrt(greatest(1 - pow(try_divide(length, {unit}), 2), 0))"
-        vector = ["sequence(0L, array_size(features)) AS indices", f"array_append({scaled}, {rest}) AS weights"]
-        return materialize(rows.withColumn("length", length).selectExpr("bigint(id) AS site", *vector, *kept))
-
-    longest = targets.agg(F.max(length)).first()[0] or 1.0
-    cells = divide(sites(targets, f"double('{longest}')", "1L AS copies"), search)
-    return _nearest_to_guests(cells, sites(queries, "length", "barred"), count).select("site", "rank", "other")
+    offers = product_offers(queries, targets, count, _BAND_BLOCKS * search.block_rows)
+    return top_per_key(offers, ["site"], [F.desc("product"), "place"], count).select("site", "rank", "other")
 
 
 def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:

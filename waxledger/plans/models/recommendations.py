@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from waxledger.functions.aggregates import leader, list_by
 from waxledger.functions.values import or_empty
 from waxledger.operators.ranking import value_codes
-from waxledger.operators.vectors.cells import Search
 from waxledger.operators.vectors.neighbours import largest_products
 from waxledger.plans.tags import artist_label_releases
 from waxledger.workspace import materialize
@@ -18,10 +17,10 @@ RECOMMENDED_LABELS = 10
 # An artist with at least this many labels has the one joined last held out, to measure the model by.
 MIN_LABELS_TO_HOLD_OUT = 3
 FACTORIZATION = {"rank": 64, "maxIter": 8, "alpha": 40.0, "regParam": 10.0, "seed": 42}
-# The share of each artist's best-scoring labels that the search must find.
-RECALL = 0.95
 
 _PAIRS_PER_BLOCK = 2_000_000
+# At each checkpoint, Spark releases the shuffle files of the iterations before it.
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def recommend_labels(credits: DataFrame, labels: DataFrame, count: int = RECOMMENDED_LABELS) -> DataFrame:
@@ -42,10 +41,11 @@ def recommend_labels(credits: DataFrame, labels: DataFrame, count: int = RECOMME
     names = value_codes(known, "label_name", "item")
     training = materialize(known.join(names, "label_name").selectExpr("user", "item", "1F AS rating"))
     blocks = 1 + math.ceil(training.count() / _PAIRS_PER_BLOCK)
-    model = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **FACTORIZATION).fit(training)
+    layout = {"numUserBlocks": blocks, "numItemBlocks": blocks, "checkpointInterval": _ITERATIONS_PER_CHECKPOINT}
+    model = ALS(implicitPrefs=True, **layout, **FACTORIZATION).fit(training)
 
     own = training.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("barred"))
-    best = largest_products(model.userFactors.join(own, "id"), model.itemFactors, count, Search(recall=RECALL))
+    best = largest_products(model.userFactors.join(own, "id"), model.itemFactors, count)
     named = best.toDF("user", "rank", "item").join(names, "item")
     lists = named.groupBy("user").agg(list_by("label_name", "rank").alias("recommended"))
     recommended = or_empty("recommended").alias("recommended")
