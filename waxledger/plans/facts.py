@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import PLACEHOLDER_ARTIST, is_album_format, is_lead_credit
 from waxledger.operators.joins import lookup_join, tiled_join
+from waxledger.operators.partitioning import task_count
 from waxledger.operators.quantiles import below_quantile
 from waxledger.plans.editions import kept_release_ids
 from waxledger.sources.catalog import CatalogError, Tables, checked_tables, require_columns
@@ -52,7 +53,8 @@ def release_facts(tables: Tables, filters: FactFilters = FactFilters(), with_ord
         tables[table].selectExpr("release_id", column, f"{SOURCE_ORDER} AS {ORDER_COLUMNS[column]}")
         for table, column in [("release_genre", "genre"), ("release_label", "label_name"), ("release_style", "style")]
     ]
-    facts = tiled_join("release_id", [*tags, credits], within=ids)
+    tasks = task_count(tables[table] for table in INPUT_COLUMNS)
+    facts = tiled_join("release_id", [*tags, credits], within=ids, tasks=tasks)
     return facts.select(*FACT_COLUMNS, *(ORDER_COLUMNS.values() if with_order else ()))
 
 
