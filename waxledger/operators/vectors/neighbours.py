@@ -78,7 +78,9 @@ def nearest_sites(cells: Cells, count: int, decimals: int) -> DataFrame:
     cosine. A site's own block gives it a first reach, and it then visits only the cells within that.
     """
     kernel = partial(_nearest_in_tile, count=count, decimals=decimals)
-    return _search(cells, cells.map_blocks(lambda block: _with_reach(block, count), "reach double"), kernel, count)
+    # Stored, because a task that went straight on to route the sites would need a second Python worker.
+    reaching = materialize(cells.map_blocks(lambda block: _with_reach(block, count), "reach double"))
+    return _search(cells, reaching, kernel, count)
 
 
 def _nearest_to_guests(cells: Cells, guests: DataFrame, count: int) -> DataFrame:
@@ -86,7 +88,7 @@ def _nearest_to_guests(cells: Cells, guests: DataFrame, count: int) -> DataFrame
     guests, kernel = cells.place(guests), partial(_nearest_in_tile, count=count, decimals=_TIE_DECIMALS)
     at_home = top_per_key(cells.compare_within(guests, kernel, _FOUND_SCHEMA), ["site"], ["gap"], count)
     reach = at_home.where(f"rank = {count}").selectExpr("site", "sqrt(2 * gap) AS reach")
-    return _search(cells, guests.join(reach, "site", "left").fillna({"reach": np.inf}), kernel, count)
+    return _search(cells, materialize(guests.join(reach, "site", "left").fillna({"reach": np.inf})), kernel, count)
 
 
 def _search(cells: Cells, reaching: DataFrame, kernel: Kernel, count: int) -> DataFrame:
@@ -96,7 +98,6 @@ def _search(cells: Cells, reaching: DataFrame, kernel: Kernel, count: int) -> Da
 
     if cells.search.recall is None:
         return nearest(reaching, cells.search.probes)
-    reaching = materialize(reaching)
     sample = materialize(reaching.orderBy(F.xxhash64(*VECTOR), "site").limit(_RECALL_SAMPLE))
     exact = nearest(sample, None).join(sample.select("site", *VECTOR), "site")
     return nearest(reaching, _probes_for_recall(cells, exact))
