@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from waxledger.operators.vectors import neighbours
 from waxledger.operators.vectors.blocks import as_lists, block_of, squared_distances
 
 MB = 1 << 20
@@ -36,3 +37,10 @@ def test_a_batch_of_sparse_vectors_is_never_made_dense_at_once(traced):
     assert peak < squared.nbytes + 16 * MB
     last, others = batch.dense(np.arange(1024))[-1], centres.dense(np.arange(1024))
     np.testing.assert_allclose(squared[-1], ((last - others) ** 2).sum(axis=1))
+
+
+def test_the_nearest_in_a_tile_are_found_without_its_whole_matrix(traced):
+    sites = sparse_sites(2048, 64)
+    found, peak = traced(neighbours._nearest_in_tile, sites, sites, 1, 9)
+    assert peak < 16 * MB
+    assert found["other"] == found["site"] == sites["site"]

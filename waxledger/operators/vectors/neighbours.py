@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import top_per_key
 from waxledger.operators.vectors.bands import product_offers
-from waxledger.operators.vectors.blocks import block_of, squared_distances
+from waxledger.operators.vectors.blocks import block_of, distance_strips, squared_distances
 from waxledger.operators.vectors.cells import Cells, Search, divide
 from waxledger.operators.vectors.points import VECTOR, as_points
 from waxledger.operators.vectors.tiles import Kernel
@@ -118,24 +118,24 @@ def _with_reach(sites: pa.Table, count: int) -> pa.Table:
     if sites.num_rows < count:
         return sites.append_column("reach", pa.array(np.full(sites.num_rows, np.inf)))
     block = block_of(sites)
-    squared = np.partition(squared_distances(block, block), count - 1, axis=1)[:, count - 1]
-    return sites.append_column("reach", pa.array(np.sqrt(squared)))
+    farthest = np.empty(block.size)
+    for rows, squared in distance_strips(block, block):
+        farthest[rows] = np.partition(squared, count - 1, axis=1)[:, count - 1]
+    return sites.append_column("reach", pa.array(np.sqrt(farthest)))
 
 
 def _nearest_in_tile(visitors: pa.Table, residents: pa.Table, count: int, decimals: int) -> pa.Table:
-    gaps = squared_distances(block_of(visitors), block_of(residents))
-    gaps /= 2
-    gaps.round(decimals, out=gaps)
-    rows, picks = np.arange(visitors.num_rows), []
-    if "barred" in visitors.column_names:
-        barred, sites = visitors["barred"].combine_chunks(), residents["site"].to_numpy()
-        others = barred.flatten().to_numpy()
-        here = np.isin(others, sites)
-        gaps[np.repeat(rows, barred.value_lengths())[here], np.searchsorted(sites, others[here])] = np.inf
-    for _ in range(min(count, residents.num_rows)):
-        # Of equal gaps `argmin` takes the first, which is that of the least site.
-        nearest = gaps.argmin(axis=1)
-        found = residents.select(["site", "copies"]).take(nearest).columns
-        picks.append(pa.table([visitors["site"], *found, gaps[rows, nearest]], ["site", "other", "copies", "gap"]))
-        gaps[rows, nearest] = np.inf
-    return pa.concat_tables(picks).filter(pc.field("gap") < np.inf)
+    count = min(count, residents.num_rows)
+    nearest, least = np.empty((visitors.num_rows, count), int), np.empty((visitors.num_rows, count))
+    for rows, gaps in distance_strips(block_of(visitors), block_of(residents)):
+        gaps /= 2
+        gaps.round(decimals, out=gaps)
+        each = np.arange(len(gaps))
+        for rank in range(count):
+            # Of equal gaps `argmin` takes the first, which is that of the least site.
+            nearest[rows, rank] = picked = gaps.argmin(axis=1)
+            least[rows, rank] = gaps[each, picked]
+            gaps[each, picked] = np.inf
+    found = residents.select(["site", "copies"]).take(nearest.ravel()).columns
+    sites = np.repeat(visitors["site"].to_numpy(), count)
+    return pa.table([sites, *found, least.ravel()], ["site", "other", "copies", "gap"])
