@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from waxledger.operators.vectors import neighbours
+from waxledger.operators.vectors import neighbours, svd
 from waxledger.operators.vectors.blocks import as_lists, block_of, squared_distances
 
 MB = 1 << 20
@@ -44,3 +44,19 @@ def test_the_nearest_in_a_tile_are_found_without_its_whole_matrix(traced):
     found, peak = traced(neighbours._nearest_in_tile, sites, sites, 1, 9)
     assert peak < 16 * MB
     assert found["other"] == found["site"] == sites["site"]
+
+
+def test_a_task_sums_the_gram_matrix_without_holding_all_of_it(spark, monkeypatch, traced):
+    sites, features = sparse_sites(512, 2048), np.arange(2048)
+    vectors = spark.createDataFrame(sites)
+    tasks, map_in_arrow = [], type(vectors).mapInArrow
+
+    def watched(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(type(vectors), "mapInArrow", watched)
+    matrix = block_of(sites).dense(features)
+    np.testing.assert_allclose(svd._gram_matrix(vectors, features), matrix.T @ matrix)
+    _, peak = traced(list, tasks[0](sites.to_batches()))
+    assert peak < 32 * MB

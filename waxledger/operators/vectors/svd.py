@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.vectors.blocks import VECTOR_SCHEMA, as_vectors, block_of
+from waxledger.operators.vectors.blocks import STRIP_ROWS, VECTOR_SCHEMA, as_vectors, block_of
 from waxledger.workspace import materialize
 
 # Up to this many features, their Gram matrix (128 MB at most) is decomposed directly.
@@ -108,9 +108,12 @@ def _gram_matrix(vectors: DataFrame, features: np.ndarray) -> np.ndarray:
                 block = block_of(batch.slice(start, _DENSE_ROWS))
                 used = np.unique(block.columns)
                 matrix, place = block.dense(used), np.searchsorted(features, used)
-                products = np.tril(matrix.T @ matrix)
-                row, column = np.nonzero(products)
-                yield pa.record_batch({"row": place[row], "column": place[column], "value": products[row, column]})
+                for first in range(0, len(used), STRIP_ROWS):
+                    end = first + STRIP_ROWS
+                    products = np.tril(matrix[:, first:end].T @ matrix[:, :end], first)
+                    row, column = np.nonzero(products)
+                    cells = {"row": place[first + row], "column": place[column], "value": products[row, column]}
+                    yield pa.record_batch(cells)
 
     sums = vectors.select("indices", "weights").mapInArrow(partial_sums, "row bigint, column bigint, value double")
     row, column, value = map(np.asarray, sums.groupBy("row", "column").sum("value").toArrow().columns)
