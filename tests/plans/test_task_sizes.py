@@ -43,3 +43,9 @@ def test_established_labels_are_counted_and_joined_in_as_many_tasks_as_the_rows_
     facts, widths = run("established_labels")
     assert widths == shuffle_widths(physical_plan(facts), "REPARTITION") == {CATALOG_TASKS}
     assert facts.count() == RELEASES
+
+
+def test_a_refresh_runs_in_as_many_tasks_as_the_stored_rows_call_for(run):
+    artists, widths = run("artist_rollup_refresh")
+    assert widths == {CATALOG_TASKS}
+    assert artists.count() == RELEASES

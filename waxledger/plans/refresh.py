@@ -5,16 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.fence import fence
 from waxledger.operators.joins import lookup_join
+from waxledger.operators.partitioning import bounded_tasks
 from waxledger.plans import enrichment
 from waxledger.plans.deliveries import newest_per_id, replace_children
 from waxledger.plans.editions import RELEASE_COLUMNS, dedup_releases, mastered, masterless
 from waxledger.plans.rollup import artist_rollup
 from waxledger.sources.catalog import Tables
+from waxledger.sources.schemas import SOURCE_ORDER
 from waxledger.sources.versioned import VersionedTable
 from waxledger.workspace import materialize
 
-ROLLUP_CHILDREN = ("release_artist", "release_genre", "release_style", "release_label", "release_track")
+# What the rollup reads of each child table, besides `release_id`.
+_ROLLED_UP = {
+    "release_artist": ("artist_id",),
+    "release_genre": ("genre", SOURCE_ORDER),
+    "release_style": ("style", SOURCE_ORDER),
+    "release_label": ("label_name",),
+    "release_track": ("duration",),
+}
+ROLLUP_CHILDREN = tuple(_ROLLED_UP)
 ROLLUP_INPUTS = ("releases", *ROLLUP_CHILDREN)
 
 
@@ -35,6 +46,11 @@ def refresh_artist_rollup(table: VersionedTable, stored: Tables, delivery: Table
 
     Only the artists credited on a changed release are rolled up again, and only their rows are written.
     """
+    with bounded_tasks([stored[name] for name in ROLLUP_INPUTS]):
+        _refresh_artists(table, stored, delivery)
+
+
+def _refresh_artists(table: VersionedTable, stored: Tables, delivery: Tables) -> None:
     newest = _newest(delivery["releases"])
     children = {name: delivery[name] for name in ROLLUP_CHILDREN}
     children["release_artist"] = materialize(children["release_artist"])
@@ -44,7 +60,11 @@ def refresh_artist_rollup(table: VersionedTable, stored: Tables, delivery: Table
     line_ups = enrichment.small_line_ups(credits_before).union(enrichment.small_line_ups(children["release_artist"]))
     affected = materialize(line_ups.select("artist_id").distinct())
 
-    merged = {name: replace_children(stored[name], rows) for name, rows in children.items()}
+    # The fence keeps Spark from repeating every later join for the stored and for the delivered rows.
+    merged = {
+        name: fence(replace_children(stored[name], rows).select("release_id", *_ROLLED_UP[name]))
+        for name, rows in children.items()
+    }
     merged["releases"] = stored["releases"].join(newest, "id", "left_anti").select(*RELEASE_COLUMNS).union(newest)
     table.merge(_rollup_of(affected, merged), deleted=affected)
 
@@ -84,10 +104,13 @@ def _edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def _rollup_of(artists: DataFrame, tables: Tables) -> DataFrame:
-    """The rollup rows of `artists`. Every table is narrowed to their releases before any work is done on it."""
+    """The rollup rows of `artists`. Every table is narrowed to their releases before any work is done on it.
+
+    The narrowed tables are stored, or one task would hold the sorts of all their joins at once.
+    """
     is_wanted, wanted = F.expr("artist_id <=> wanted"), artists.toDF("wanted")
     ids = materialize(tables["release_artist"].join(wanted, is_wanted, "left_semi").select("release_id").distinct())
-    narrowed = {name: tables[name].join(ids, "release_id", "left_semi") for name in ROLLUP_CHILDREN}
+    narrowed = {name: materialize(tables[name].join(ids, "release_id", "left_semi")) for name in ROLLUP_CHILDREN}
     # Whether a release is kept depends on the other editions of its master.
     own = materialize(tables["releases"].join(ids.toDF("id"), "id", "left_semi"))
     rivals = lookup_join(mastered(tables["releases"]), own.select("master_id").distinct(), "master_id", "left_semi")
