@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +25,25 @@ MAX_TARGETS = 30_000
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
 _TALLY_CELLS = 1 << 21
-_BALLOT_SCHEMA = "item bigint, codes array<smallint>, votes array<bigint>"
+# The longest ballots are broadcast, as many as fit a table of this many votes.
+_COMMON_CELLS = 1 << 21
+# A ballot is a run of these entries, which Spark moves as plain bytes. The code ~n stands for common ballot n.
+_ENTRY = np.dtype([("code", "<i2"), ("votes", "<i8")])
+_MAX_COMMON = 1 << 15
+_BALLOT_SCHEMA = "item bigint, ballot binary"
 
 
 @dataclass(frozen=True)
 class Votes:
-    """`targets` lists the commonest first. `ballots` has each `signal` with its `votes` for their `codes`."""
+    """`targets` lists the commonest first, and `ballots` has each `signal` with its `ballot`.
+
+    Signals that very many items have also have the longest ballots. These are kept once, as rows of `common`
+    with a column per target, and their signals' ballots only refer to them.
+    """
 
     targets: list[str]
     ballots: DataFrame
+    common: np.ndarray
 
 
 def learn_votes(signals: DataFrame, targets: DataFrame, weight: str = "1") -> Votes:
@@ -48,7 +59,7 @@ def learn_votes(signals: DataFrame, targets: DataFrame, weight: str = "1") -> Vo
         F.expr(f"{_FULL_VOTE} * {weight} / (sum(count) + {PRIOR_SIGHTINGS}D) AS worth"),
     )
     votes = "transform(seen.count, n -> ceil(n * worth)) AS votes"
-    return Votes(names, materialize(gathered.selectExpr("signal", "seen.code AS codes", votes)))
+    return _packed(names, materialize(gathered.selectExpr("signal", "seen.code AS codes", votes)))
 
 
 def elect(signals: DataFrame, votes: Votes, seats: int) -> DataFrame:
@@ -56,34 +67,91 @@ def elect(signals: DataFrame, votes: Votes, seats: int) -> DataFrame:
 
     Ballots are added up before the shuffle too, so an item with very many signals sends few of them.
     """
-    names, width = np.array(votes.targets, object), len(votes.targets)
+    names, width = pa.array(votes.targets, pa.string()), len(votes.targets)
+    common = signals.sparkSession.sparkContext.broadcast(votes.common)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, sums in _tallies(batches, width):
-            rows, codes = np.nonzero(sums)
-            offsets = np.searchsorted(rows, np.arange(len(items) + 1))
-            lists = (pa.ListArray.from_arrays(offsets, each) for each in (codes.astype(np.int16), sums[rows, codes]))
-            yield pa.record_batch([items, *lists], ["item", "codes", "votes"])
+        for batch in batches:
+            rows = np.unique(batch["item"].to_numpy(), return_inverse=True)[1]
+            # A sum is sure to be shorter than its ballots only if these have more entries than there are targets.
+            is_long = (np.bincount(rows, _entries(batch["ballot"])[0]) > width)[rows]
+            yield batch.filter(~is_long)
+            for items, sums in _tallies([batch.filter(is_long)], common.value):
+                yield pa.record_batch([items, _as_ballots(sums)], schema=batch.schema)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, sums in _whole_items(_tallies(batches, width)):
-            elected = names[np.argsort(-sums, kind="stable")[:, :seats]]
-            yield pa.record_batch({"item": items, "elected": pa.array(elected.tolist(), pa.list_(pa.string()))})
-
-    ballots = signals.join(votes.ballots, "signal").select("item", "codes", "votes").mapInArrow(combine, _BALLOT_SCHEMA)
+        for items, sums in _whole_items(_tallies(batches, common.value)):
+            winners = np.empty((len(items), min(seats, width)), np.int64)
+            for seat in range(winners.shape[1]):
+                winners[:, seat] = sums.argmax(axis=1)
+                sums[np.arange(len(items)), winners[:, seat]] = np.iinfo(np.int64).min
+            offsets = np.arange(len(items) + 1, dtype=np.int32) * winners.shape[1]
+            elected = pa.ListArray.from_arrays(offsets, names.take(winners.ravel()))
+            yield pa.record_batch({"item": items, "elected": elected})
+
+    ballots = signals.join(votes.ballots, "signal").select("item", "ballot").mapInArrow(combine, _BALLOT_SCHEMA)
     return spread(ballots, "item").sortWithinPartitions("item").mapInArrow(decide, "item bigint, elected array<string>")
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _packed(names: list[str], listed: DataFrame) -> Votes:
+    """From the stored lists `codes` and `votes` of each `signal`."""
+    most = min(_MAX_COMMON, _COMMON_CELLS // max(len(names), 1))
+    longest = listed.orderBy(F.array_size("codes").desc(), "signal").limit(most).toArrow()
+    common_signals, codes, votes = (column.combine_chunks() for column in longest.columns)
+    common = np.zeros((len(longest), len(names)), np.int64)
+    rows = np.repeat(np.arange(len(longest)), codes.value_lengths())
+    common[rows, codes.flatten().to_numpy()] = votes.flatten().to_numpy()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = (batch[name].flatten().to_numpy() for name in ("codes", "votes"))
+            in_full = _ballots(batch["codes"].value_lengths().to_numpy(), *entries)
+            row = pc.index_in(batch["signal"], common_signals)
+            references = _ballots(np.ones(len(batch), int), ~row.fill_null(0).to_numpy(), 0)
+            yield pa.record_batch({"signal": batch["signal"], "ballot": pc.if_else(row.is_null(), in_full, references)})
+
+    schema = f"signal {listed.schema['signal'].dataType.simpleString()}, ballot binary"
+    return Votes(names, materialize(listed.mapInArrow(pack, schema)), common)
+
+
+def _ballots(lengths: np.ndarray, codes: np.ndarray, votes: np.ndarray | int) -> pa.Array:
+    """Ballots with these numbers of entries, given all their entries end to end."""
+    entries = np.empty(len(codes), _ENTRY)
+    entries["code"], entries["votes"] = codes, votes
+    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]) * _ENTRY.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def _as_ballots(sums: np.ndarray) -> pa.Array:
+    rows, codes = np.nonzero(sums)
+    return _ballots(np.bincount(rows, minlength=len(sums)), codes, sums[rows, codes])
+
+
+def _entries(ballots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of entries of each ballot, and all of them end to end."""
+    ballots = ballots.cast(pa.large_binary())
+    _, offsets, data = ballots.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(ballots) + 1, 8 * ballots.offset)
+    return np.diff(offsets) // _ENTRY.itemsize, np.frombuffer(data[offsets[0] : offsets[-1]], _ENTRY)
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a bounded number of ballots at a time: their ascending items, and a row of summed votes for each."""
+    width = common.shape[1]
     for batch in batches:
         for start in range(0, len(batch), _TALLY_CELLS // width):
             ballots = batch.slice(start, _TALLY_CELLS // width)
             items, rows = np.unique(ballots["item"].to_numpy(), return_inverse=True)
-            cells = np.repeat(rows * width, ballots["codes"].value_lengths()) + ballots["codes"].flatten().to_numpy()
-            sums = np.zeros(len(items) * width, np.int64)
-            np.add.at(sums, cells, ballots["votes"].flatten().to_numpy())
-            yield items, sums.reshape(-1, width)
+            lengths, entries = _entries(ballots["ballot"])
+            rows, codes = np.repeat(rows, lengths), entries["code"].copy()
+            sums = np.zeros((len(items), width), np.int64)
+            # A reference has no votes of its own, so any cell may take it.
+            np.add.at(sums.ravel(), rows * width + np.maximum(codes, 0), entries["votes"].copy())
+            references = np.flatnonzero(codes < 0)
+            for row, code in zip(rows[references].tolist(), codes[references].tolist()):
+                sums[row] += common[~code]
+            yield items, sums
 
 
 def _whole_items(tallies: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

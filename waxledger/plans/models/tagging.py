@@ -44,14 +44,15 @@ def suggest_styles(tables: Tables, count: int = SUGGESTED_STYLES) -> DataFrame:
     ids = tables["releases"].selectExpr("id AS release_id")
     styles = materialize(distinct_tags(tables["release_style"], "style").join(ids, "release_id", "left_semi"))
     targets = styles.where(~is_held_out()).toDF("item", "target")
+    # The kind comes last, because Spark sorts texts much faster if they differ in their first bytes.
     sources = [
-        ("release_genre", F.lit("genre:"), "genre"),
-        ("release_label", F.lit("label:"), "label_name"),
-        ("release_artist", F.when(is_main_credit(), "main:").otherwise("other:"), "artist_id"),
+        ("release_genre", "genre", F.lit(":genre")),
+        ("release_label", "label_name", F.lit(":label")),
+        ("release_artist", "artist_id", F.when(is_main_credit(), ":main").otherwise(":other")),
     ]
     named = (tables[name].select("release_id", F.concat(*signal).alias("signal")) for name, *signal in sources)
     signals = materialize(distinct_tags(reduce(DataFrame.union, named), "signal").toDF("item", "signal"))
-    votes = learn_votes(signals, targets, f"IF(startswith(signal, 'other:'), {OTHER_CREDIT_WEIGHT}D, 1)")
+    votes = learn_votes(signals, targets, f"IF(endswith(signal, ':other'), {OTHER_CREDIT_WEIGHT}D, 1)")
     elected = elect(signals, votes, count)
     suggested = F.coalesce("elected", F.lit(votes.targets[:count]))
     return (
