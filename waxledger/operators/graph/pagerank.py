@@ -12,6 +12,8 @@ DAMPING = 0.85
 
 # Steps chained in one job, before the scores are stored and their error is measured.
 _STEPS_PER_JOB = 3
+# An element with more owners than this pools their scores instead of linking each two of them.
+_MAX_LINKED_OWNERS = 5
 # What is kept per node, with its starting values.
 _STATE = {"score": 1, "previous": 1, "gain": 1, "last_gain": 2}
 
@@ -19,8 +21,9 @@ _STATE = {"score": 1, "previous": 1, "gain": 1, "last_gain": 2}
 def pagerank(members: DataFrame, damping: float = DAMPING, tolerance: float = 1e-6) -> DataFrame:
     """The `score` of each `owner` that shares an `element` of the distinct, stored `members`; scores sum to 1.
 
-    Two owners' link weighs the number of elements that they share. Scores flow from owners to elements and
-    back, less what each owner put in, so a step is linear in `members` and no link is ever formed.
+    Two owners' link weighs the number of elements that they share. Links are formed only within elements
+    of a few owners, where they halve the shuffles of a step. In all others, scores flow from the owners to
+    the element and back, less what each owner put in. So a step is linear in `members`.
 
     The scores are off by at most `tolerance` in total, and each by about that share of itself. The
     transition matrix of an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and
@@ -28,20 +31,22 @@ def pagerank(members: DataFrame, damping: float = DAMPING, tolerance: float = 1e
     """
     shared = materialize(lookup_join(members, members.groupBy("element").count().where("count > 1"), "element"))
     nodes = materialize(shared.groupBy("owner").agg(F.expr("sum(count - 1) AS strength")))
-    # Each owner also gets a private element, which passes on no score but carries its state to the next step.
-    private = nodes.selectExpr("owner", "owner AS element", "true AS private")
-    seats = materialize(private.union(shared.selectExpr("owner", "element", "false")))
-    carried = [F.expr(f"max(IF(private, {name}, NULL)) AS {name}") for name in ("strength", *_STATE)]
+    seats = materialize(shared.where(f"count > {_MAX_LINKED_OWNERS}").select("owner", "element"))
+    links, has_pools = materialize(_links(shared, seats, nodes).sortWithinPartitions("owner")), not seats.isEmpty()
+    carried = [f"IF(owner = partner, {name}, NULL) AS {name}" for name in ("strength", *_STATE)]
 
     # Scores are kept at a mean of 1 until the end.
     state = nodes.selectExpr("*", *(f"{value}D AS {name}" for name, value in _STATE.items()))
     pool, next_state = F.expr("sum(score / strength) AS pool"), _next_state(damping)
     for _ in range(_most_jobs(damping, tolerance)):
         for _ in range(_STEPS_PER_JOB):
-            pooled = seats.join(state, "owner").groupBy("element", "private").agg(pool, *carried)
-            stepped = lookup_join(seats, pooled, ["element", "private"]).groupBy("owner").agg(next_state)
-            # Unpacking the new state also fences it, so adaptive execution can split the seats of a hub.
-            state = stepped.selectExpr("inline(array(state))")
+            flows = links.join(state, "owner").selectExpr("partner", "weight * score / strength AS flow", *carried)
+            if has_pools:
+                pools = seats.join(state, "owner").groupBy("element").agg(pool)
+                returned = lookup_join(seats, pools, "element").selectExpr("owner AS partner", "pool AS flow")
+                flows = flows.unionByName(returned, allowMissingColumns=True)
+            # Unpacking the new state also fences it, so adaptive execution can split the links of a hub.
+            state = flows.groupBy("partner").agg(next_state).selectExpr("inline(array(state))")
         state = materialize(state)
         node_count, residual = state.selectExpr("count(*)", "max(residual)").first()
         if not node_count or residual <= tolerance * (1 - damping):
@@ -49,17 +54,30 @@ def pagerank(members: DataFrame, damping: float = DAMPING, tolerance: float = 1e
     raise ArithmeticError(f"PageRank cannot reach a tolerance of {tolerance}; the residual stays at {residual}")
 
 
+def _links(shared: DataFrame, seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `weight` from each `owner` to each `partner` in the small elements.
+
+    Every owner also has a link to itself, which carries its state and takes back what it puts into pools.
+    """
+    small = shared.where(f"count <= {_MAX_LINKED_OWNERS}")
+    groups = small.groupBy("element").agg(F.collect_list("owner").alias("owners"))
+    pairs = groups.selectExpr("explode(owners) AS owner", "owners").selectExpr("owner", "explode(owners) AS partner")
+    links = pairs.where("owner <> partner").selectExpr("*", "1 AS weight")
+    loops = nodes.selectExpr("owner", "owner AS partner", "0").union(seats.selectExpr("owner", "owner", "-1"))
+    return links.union(loops).groupBy("owner", "partner").agg(F.sum("weight").alias("weight"))
+
+
 def _next_state(damping: float) -> Column:
-    """Aggregate of an owner's elements: a plain power step, extrapolated by `gain` from the one before.
+    """Aggregate of what flows to an owner: a plain power step, extrapolated by `gain` from the one before.
 
     The `residual` is relative, since rounding alone would keep that of a large hub above any fixed bound.
     """
     score, previous, gain, last_gain = (f"max({name})" for name in _STATE)
-    plain = f"({1 - damping}D + {damping}D * (sum(pool) - count(*) * {score} / max(strength)))"
+    plain = f"({1 - damping}D + {damping}D * sum(flow))"
     next_gain = f"1 / (1 - {damping**2 / 4}D * {last_gain})"
     return F.expr(f"""
         struct(
-            owner,
+            partner AS owner,
             max(strength) AS strength,
             {previous} + {gain} * ({plain} - {previous}) AS score,
             {score} AS previous,
