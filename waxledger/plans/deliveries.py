@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.concurrency import map_concurrently
-from waxledger.operators.joins import lookup_join
 from waxledger.operators.ranking import first_per_key
+from waxledger.operators.sieve import without_keys
 from waxledger.sources.catalog import Tables
 from waxledger.sources.parquet import table_path, write_table
 from waxledger.sources.schemas import SOURCE_ORDER
@@ -65,7 +65,7 @@ def replace_children(stored: DataFrame, delivered: DataFrame, parent_key: str =
     delivered list, the order of the records becomes the source order.
     """
     ordered = delivered.where(f"{parent_key} IS NOT NULL").withColumn(SOURCE_ORDER, F.col("record_id"))
-    untouched = lookup_join(stored, ordered.select(parent_key).distinct(), parent_key, "left_anti")
+    untouched = without_keys(stored, ordered, parent_key)
     return untouched.select(*stored.columns, F.lit("stored").alias("origin")).union(
         ordered.select(*stored.columns, F.lit("delivered"))
     )
