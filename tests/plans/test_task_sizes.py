@@ -49,3 +49,9 @@ def test_a_refresh_runs_in_as_many_tasks_as_the_stored_rows_call_for(run):
     artists, widths = run("artist_rollup_refresh")
     assert widths == {CATALOG_TASKS}
     assert artists.count() == RELEASES
+
+
+def test_the_label_analysis_runs_in_as_many_tasks_as_the_facts_call_for(run):
+    report, widths = run("label_analysis_build")
+    assert widths == {CATALOG_TASKS, RELEASES * TASKS_PER_ROW}
+    assert sorted(row.row_count for row in report.collect()) == [1, 1, 1, RELEASES, RELEASES, RELEASES]

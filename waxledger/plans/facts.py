@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import PLACEHOLDER_ARTIST, is_album_format, is_lead_credit
 from waxledger.operators.joins import lookup_join, tiled_join
-from waxledger.operators.partitioning import task_count
+from waxledger.operators.partitioning import bounded_tasks, task_count
 from waxledger.operators.quantiles import below_quantile
 from waxledger.plans.editions import kept_release_ids
 from waxledger.sources.catalog import CatalogError, Tables, checked_tables, require_columns
@@ -64,7 +64,8 @@ def write_release_facts(
     """Check the raw tables of `input_folder` and write `release_facts.parquet`, with its order columns."""
     formats = {"release_format": ("release_id", "descriptions")} if filters.albums_only else {}
     tables = checked_tables(spark, input_folder, INPUT_COLUMNS | formats)
-    return write_table(release_facts(tables, filters, with_order=True), table_path(output_folder, "release_facts"))
+    with bounded_tasks(list(tables.values())):
+        return write_table(release_facts(tables, filters, with_order=True), table_path(output_folder, "release_facts"))
 
 
 def read_release_facts(spark: SparkSession, path: str) -> DataFrame:

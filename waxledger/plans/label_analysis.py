@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.concurrency import map_concurrently
 from waxledger.functions.conventions import NO_LABEL_PREFIX
+from waxledger.operators.partitioning import bounded_tasks
 from waxledger.plans import labels
 from waxledger.plans.facts import read_release_facts
 from waxledger.plans.label_clusters import ClusterOptions, cluster_labels
@@ -29,6 +30,14 @@ def analyse_labels(
     A label is established if it has more than `small` releases and does not start with `no_label_prefix`.
     """
     facts = read_release_facts(spark, facts_path)
+    with bounded_tasks([facts]):
+        return _write_analysis(facts, output_folder, options, small, no_label_prefix)
+
+
+def _write_analysis(
+    facts: DataFrame, output_folder: str, options: ClusterOptions, small: int, no_label_prefix: str
+) -> dict[str, DataFrame]:
+    spark = facts.sparkSession
     entries = labels.label_entries_from_facts(facts, no_label_prefix)
     names = materialize(labels.established_names(entries, small))
     profiled = materialize(labels.profiled_releases(entries, small))
