@@ -55,3 +55,9 @@ def test_the_label_analysis_runs_in_as_many_tasks_as_the_facts_call_for(run):
     report, widths = run("label_analysis_build")
     assert widths == {CATALOG_TASKS, RELEASES * TASKS_PER_ROW}
     assert sorted(row.row_count for row in report.collect()) == [1, 1, 1, RELEASES, RELEASES, RELEASES]
+
+
+def test_fact_sizes_are_counted_in_as_many_tasks_as_the_rows_call_for(run):
+    sizes, widths = run("release_facts_sizes")
+    assert widths == {CATALOG_TASKS}
+    assert sorted(row.row_count for row in sizes.collect()) == [0] * 6 + [RELEASES] * 2

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.conventions import is_lead_credit
 from waxledger.operators.joins import lookup_join
+from waxledger.operators.partitioning import bounded_tasks
 from waxledger.operators.quantiles import histogram, nearest_quantile
 from waxledger.operators.small_tables import small_table
 from waxledger.plans.editions import kept_release_ids
-from waxledger.plans.facts import OUTLIER_QUANTILE, album_ids
+from waxledger.plans.facts import INPUT_COLUMNS, OUTLIER_QUANTILE, album_ids
 from waxledger.sources.catalog import Tables
 from waxledger.workspace import materialize
 
@@ -21,6 +22,11 @@ _SETTINGS = list(product([False, True], repeat=2))
 
 def fact_table_sizes(tables: Tables, outlier_quantile: float = OUTLIER_QUANTILE) -> DataFrame:
     """Eight rows, one per setting of the three filters, with the rows and releases that it leaves."""
+    with bounded_tasks([tables[table] for table in (*INPUT_COLUMNS, "release_format")]):
+        return materialize(_sizes(tables, outlier_quantile))
+
+
+def _sizes(tables: Tables, outlier_quantile: float) -> DataFrame:
     marked = tables["release_artist"].select("release_id", "artist_id", is_lead_credit().alias("is_lead"))
     settings = ", ".join(f"struct({albums}, {main})" for albums, main in _SETTINGS)
     credits = (
