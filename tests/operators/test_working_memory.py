@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from waxledger.operators.vectors import neighbours, svd
-from waxledger.operators.vectors.blocks import as_lists, block_of, squared_distances
+from waxledger.operators.graph.disjoint_sets import DisjointSets
+from waxledger.operators.vectors import dendrogram, neighbours, reachability, svd
+from waxledger.operators.vectors.blocks import STRIP_ROWS, as_lists, as_vectors, block_of, squared_distances
 
 MB = 1 << 20
 
@@ -19,6 +20,12 @@ def sparse_sites(count: int, dimensions: int) -> pa.Table:
     return pa.table({"site": np.arange(count), "copies": np.ones(count, int), **vectors})
 
 
+def sites_on_a_line(places: np.ndarray, cores: np.ndarray | float = 0.0) -> pa.Table:
+    zeros = np.zeros(len(places), np.int32)
+    columns = {"site": np.arange(len(places)), "cell": zeros, "home": zeros, "core": zeros + cores}
+    return pa.table({**columns, **as_vectors(places[:, None].astype(float), np.arange(1))})
+
+
 @pytest.fixture
 def traced():
     """Call a function, and return its result with the most bytes that it had allocated at a time."""
@@ -60,3 +67,51 @@ def test_a_task_sums_the_gram_matrix_without_holding_all_of_it(spark, monkeypatc
     np.testing.assert_allclose(svd._gram_matrix(vectors, features), matrix.T @ matrix)
     _, peak = traced(list, tasks[0](sites.to_batches()))
     assert peak < 32 * MB
+
+
+def test_the_forest_of_a_tile_is_found_without_its_whole_matrix(traced):
+    gaps = np.random.default_rng(0).integers(1, 9, 2048)
+    sites = sites_on_a_line(gaps.cumsum())
+    forest, peak = traced(reachability._tile_forest, sites, sites)
+    assert forest.sort_by("a").to_pydict() == {"a": [*range(2047)], "b": [*range(1, 2048)], "weight": [*gaps[1:]]}
+    assert peak < 20 * MB
+
+
+def test_ties_in_the_forest_of_a_tile_go_to_the_least_ids_across_strips():
+    rng, count = np.random.default_rng(1), 3 * STRIP_ROWS
+    places, cores = rng.integers(40, size=count), rng.integers(3, size=count).astype(float)
+    visitors, residents = np.arange(50, count), np.arange(0, count, 7)
+    pairs = [sorted((a, b)) for a in visitors for b in residents]
+    edges = [(max(abs(places[a] - places[b]), cores[a], cores[b]), a, b) for a, b in pairs]
+    sites, sets = sites_on_a_line(places, cores), DisjointSets()
+    forest = reachability._tile_forest(sites.take(visitors), sites.take(residents))
+    expected = [(a, b, weight) for weight, a, b in sorted(edges) if sets.unite(a, b)]
+    assert sorted(zip(*forest.to_pydict().values())) == sorted(expected)
+
+
+def test_the_ways_to_a_hub_are_found_without_the_whole_matrix_of_a_block(traced):
+    gaps = np.random.default_rng(2).integers(1, np.arange(2, 2051))
+    sites = sites_on_a_line(gaps.cumsum())
+    found, peak = traced(reachability._with_way_to_hub, sites.take(np.arange(2048, 0, -1)), sites[:1])
+    np.testing.assert_array_equal(found.sort_by("site")["to_hub"], np.maximum.accumulate(gaps[1:]))
+    assert peak < 20 * MB
+
+
+def test_the_crossings_of_a_tile_are_found_without_its_whole_matrix(traced):
+    places = np.arange(4096)
+    sites = sites_on_a_line(places).append_column("to_hub", pa.array(np.where(places < 2048, 0.0, 100.0)))
+    found, peak = traced(reachability._tile_crossings, sites[:2048], sites[2048:])
+    np.testing.assert_array_equal(found["step"], np.maximum(2048 - places[:2048], 100))
+    assert peak < 20 * MB
+
+
+def test_a_band_of_the_hierarchy_is_linked_without_an_object_per_subtree(traced):
+    count = 20_000
+    ranks, ones = np.arange(count), np.ones(count, int)
+    chain = {"merge": -1 - ranks, "weight": ranks / 2, "a": ranks, "a_size": ones, "b": ranks + 1, "b_size": ones}
+    links, peak = traced(dendrogram._band_links, pa.table(chain), 3)
+    lowest = [(0, 1, "inner", 0, -1), (1, 1, "inner", 0, -1), (-1, 2, "drop", 0.5, -count)]
+    trunks = [(-rank, rank + 1, "trunk", rank / 2, -count) for rank in range(2, count)]
+    points = [(rank + 1, 1, "drop", rank / 2, -count) for rank in range(1, count)]
+    assert sorted(zip(*links.to_pydict().values())) == sorted(lowest + trunks + points)
+    assert peak < 250 * count

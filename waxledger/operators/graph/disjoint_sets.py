@@ -1,5 +1,7 @@
 """Union-find, for the bounded pieces of a graph that a single task works on."""
 
+import numpy as np
+
 # The most edges that any graph step gives to one task.
 TASK_EDGES = 250_000
 
@@ -30,3 +32,34 @@ class DisjointSets:
         if one != other:
             self._parent[max(one, other)] = min(one, other)
         return one != other
+
+
+def unite_in_order(a: np.ndarray, b: np.ndarray, node_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which edges join two sets if they are taken in order, and for each node a member that stands for its set.
+
+    Nodes are numbered from 0. All sets take their first outgoing edge at once, which picks the same edges as going
+    through them one by one and needs no Python object per node.
+    """
+    joins, leaders, edges = np.zeros(len(a), bool), np.arange(node_count), np.arange(len(a))
+    while (crossing := a != b).any():
+        a, b, edges = a[crossing], b[crossing], edges[crossing]
+        first = np.full(node_count, len(edges))
+        for ends in (a, b):
+            np.minimum.at(first, ends, np.arange(len(edges)))
+        sets = np.flatnonzero(first < len(edges))
+        taken = first[sets]
+        joins[edges[taken]] = True
+        others = a[taken] + b[taken] - sets
+        parents = np.arange(node_count)
+        # Of two sets that take the same edge, the lesser stays a root.
+        parents[sets] = np.where(first[others] == taken, np.minimum(sets, others), others)
+        merged = roots(parents)
+        a, b, leaders = merged[a], merged[b], merged[leaders]
+    return joins, leaders
+
+
+def roots(parents: np.ndarray) -> np.ndarray:
+    """The root of every node of a forest, in which a root is its own parent."""
+    while ((higher := parents[parents]) != parents).any():
+        parents = higher
+    return parents

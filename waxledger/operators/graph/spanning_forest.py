@@ -2,12 +2,13 @@
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.components import as_stars, connected_components
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
+from waxledger.operators.graph.disjoint_sets import TASK_EDGES, edges_per_task, unite_in_order
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.workspace import materialize
 
@@ -38,6 +39,6 @@ def minimum_spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> D
 
 def _lightest_first(between: pa.Table) -> pa.Table:
     ordered = between.sort_by([(name, "ascending") for name in EDGE_ORDER])
-    sets = DisjointSets()
-    joins_parts = [sets.unite(*ends) for ends in zip(*(ordered[name].to_pylist() for name in _PARTS))]
+    parts = np.union1d(*(ordered[name] for name in _PARTS))
+    joins_parts, _ = unite_in_order(*(np.searchsorted(parts, ordered[name]) for name in _PARTS), len(parts))
     return ordered.filter(joins_parts).select(["a", "b", "weight"])

@@ -7,12 +7,13 @@ inside the heavier one, leaves bands that are independent (Wang, Yu, Gu and Shun
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.graph.components import as_stars, connected_components
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets, edges_per_task
+from waxledger.operators.graph.disjoint_sets import TASK_EDGES, edges_per_task, roots
 from waxledger.operators.graph.edges import rename_nodes
 from waxledger.operators.graph.spanning_forest import EDGE_ORDER
 from waxledger.operators.joins import lookup_join
@@ -26,6 +27,7 @@ DROP = "drop"  # It is too small, and its points fall out of their cluster.
 TRUNK = "trunk"  # It goes on as the same cluster, because its sibling is too small.
 SPLIT = "split"  # It and its sibling both become clusters of their own.
 
+_FATES = (INNER, DROP, TRUNK, SPLIT)
 _LINK_SCHEMA = "node bigint, size bigint, fate string, weight double, top bigint"
 
 
@@ -70,25 +72,42 @@ def _contract_lighter_halves(merges: DataFrame, bit: int) -> DataFrame:
 
 
 def _band_links(band: pa.Table, min_size: int) -> pa.Table:
-    ordered = band.sort_by([("merge", "descending")]).select(["merge", "weight", "a", "a_size", "b", "b_size"])
-    sets, sizes, links = DisjointSets(), {}, []
-    for merge, weight, a, a_size, b, b_size in zip(*ordered.to_pydict().values()):
-        a, b = sets.find(a), sets.find(b)
-        a_size, b_size = sizes.get(a, a_size), sizes.get(b, b_size)
-        sizes[merge] = a_size + b_size
-        for node, size, sibling in ((a, a_size, b_size), (b, b_size, a_size)):
-            sets.unite(node, merge)
-            fate = _fate(size, sibling, min_size)
-            links.append({"node": node, "size": size, "fate": fate, "weight": weight, "top": merge})
-    tops = {}
-    for link in reversed(links):
-        link["top"] = tops.get(link["top"], link["top"])
-        if link["fate"] in (INNER, TRUNK):
-            tops[link["node"]] = link["top"]
-    return pa.Table.from_pylist(links)
-
-
-def _fate(size: int, sibling: int, min_size: int) -> str:
-    if size >= min_size:
-        return SPLIT if sibling >= min_size else TRUNK
-    return DROP if size + sibling >= min_size else INNER
+    """Two links per merge. They are worked out in arrays, since Python objects take several times the memory."""
+    order = np.argsort(band["merge"].to_numpy())[::-1]
+    nodes, sizes, children = _subtrees(band, order)
+    merges = np.arange(len(nodes) - len(order), len(nodes)).repeat(2)
+    fates = _fates(sizes[children].reshape(-1, 2), min_size)
+    climbing = np.isin(fates, [_FATES.index(INNER), _FATES.index(TRUNK)])
+    tops = np.arange(len(nodes))
+    tops[children[climbing]] = merges[climbing]
+    tops = nodes[roots(tops)[merges]]
+    links = {"node": nodes[children], "size": sizes[children], "fate": pa.array(_FATES).take(fates)}
+    return pa.table({**links, "weight": band["weight"].to_numpy()[order].repeat(2), "top": tops})
+
+
+def _subtrees(band: pa.Table, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The band's nodes, ending with its merges in `order`, their sizes, and the places of each merge's two children."""
+
+    def paired(*names: str) -> np.ndarray:
+        return np.column_stack([band[name].to_numpy()[order] for name in names]).ravel()
+
+    given = np.union1d(band["a"], band["b"])
+    nodes = np.concatenate([given, band["merge"].to_numpy()[order]])
+    children = np.searchsorted(given, paired("a", "b"))
+    sizes, above = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    sizes[children] = paired("a_size", "b_size")
+    for end, node in enumerate(children):
+        merge = len(given) + end // 2
+        while (higher := above[node]) != node:
+            above[node], node = merge, higher
+        above[node], children[end] = merge, node
+        sizes[merge] += sizes[node]
+    return nodes, sizes, children
+
+
+def _fates(sizes: np.ndarray, min_size: int) -> np.ndarray:
+    """Each subtree's place in `_FATES`, given a row with the sizes of every two siblings."""
+    large = sizes >= min_size
+    cases = {SPLIT: large & large[:, ::-1], TRUNK: large, DROP: sizes.sum(axis=1, keepdims=True) >= min_size}
+    places = [np.int8(_FATES.index(fate)) for fate in cases]
+    return np.select(list(cases.values()), places, _FATES.index(INNER)).ravel()

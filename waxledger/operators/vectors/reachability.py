@@ -4,17 +4,19 @@ A point's core distance is that to its k-th nearest other point. An edge weighs
 and the core distances of its ends, which pushes points in sparse regions away from all others.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waxledger.operators.graph.disjoint_sets import TASK_EDGES, DisjointSets
+from waxledger.operators.graph.disjoint_sets import TASK_EDGES, unite_in_order
 from waxledger.operators.graph.edges import both_ways
 from waxledger.operators.graph.spanning_forest import EDGE_SCHEMA, minimum_spanning_forest
 from waxledger.operators.joins import lookup_join
-from waxledger.operators.vectors.blocks import block_of, squared_distances
+from waxledger.operators.vectors.blocks import block_of, distance_strips
 from waxledger.operators.vectors.cells import Cells, Search, divide
 from waxledger.operators.vectors.neighbours import nearest_sites
 from waxledger.operators.vectors.points import VECTOR, Points
@@ -24,6 +26,9 @@ from waxledger.workspace import materialize
 DISTANCE_DECIMALS = 6
 _GAP_DECIMALS = 14
 
+# The lesser ends, the greater ends and the weights of some edges.
+_Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def reachability_tree(
     points: Points, neighbours: int, search: Search = Search(), task_edges: int = TASK_EDGES
@@ -71,15 +76,17 @@ def _edges_across_cells(cells: Cells) -> DataFrame:
 
 
 def _with_way_to_hub(block: pa.Table, hubs: pa.Table) -> pa.Table:
-    """Add `to_hub`, the heaviest step on each site's best path through the block to its hub (Prim's order)."""
-    weights = _reachability(block, block)
-    offers = _reachability(block, hubs.filter(pc.equal(hubs["cell"], block["cell"][0])))[:, 0]
-    to_hub, heaviest = np.zeros(block.num_rows), 0.0
-    for _ in range(block.num_rows):
-        site = offers.argmin()
-        to_hub[site] = heaviest = max(heaviest, offers[site])
-        offers[site] = weights[:, site] = np.inf
-        np.minimum(offers, weights[site], out=offers)
+    """Add `to_hub`, the heaviest step on each site's best path through the block to its hub.
+
+    Up to its last step, such a path can keep to the block's spanning tree.
+    """
+    block = block.sort_by("site")
+    tree = _tile_forest(block, block)
+    a, b = (np.searchsorted(block["site"], tree[end]) for end in ("a", "b"))
+    starts, ends, steps = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(tree["weight"], 2)
+    to_hub = _reachability(block, hubs.filter(pc.equal(hubs["cell"], block["cell"][0])))[:, 0]
+    while ((offers := np.maximum(steps, to_hub[ends])) < to_hub[starts]).any():
+        np.minimum.at(to_hub, starts, offers)
     return block.append_column("to_hub", pa.array(to_hub))
 
 
@@ -102,7 +109,9 @@ def _ways_between_hubs(cells: Cells, hubs: pa.Table) -> np.ndarray:
 
 
 def _tile_crossings(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    onwards = np.maximum(_reachability(visitors, residents), residents["to_hub"].to_numpy()).min(axis=1)
+    to_hub, onwards = residents["to_hub"].to_numpy(), np.empty(visitors.num_rows)
+    for rows, weights in _reachability_strips(visitors, residents):
+        onwards[rows] = np.maximum(weights, to_hub, out=weights).min(axis=1)
     steps = pa.array(np.maximum(onwards, visitors["to_hub"].to_numpy()))
     return visitors.select(["home", "cell"]).append_column("step", steps)
 
@@ -119,28 +128,51 @@ def _edges_of_copies(points: Points, sites: DataFrame, tree: DataFrame) -> DataF
     return lookup_join(points.duplicates(), anchors, "site").selectExpr("anchor AS a", "point AS b", "weight")
 
 
-def _reachability(left: pa.Table, right: pa.Table) -> np.ndarray:
-    weights = squared_distances(block_of(left), block_of(right))
-    np.sqrt(weights, out=weights).round(DISTANCE_DECIMALS, out=weights)
-    np.maximum(weights, left["core"].to_numpy()[:, None], out=weights)
-    return np.maximum(weights, right["core"].to_numpy(), out=weights)
+def _reachability(left: pa.Table, hubs: pa.Table) -> np.ndarray:
+    whole = np.empty((left.num_rows, hubs.num_rows))
+    for rows, weights in _reachability_strips(left, hubs):
+        whole[rows] = weights
+    return whole
+
+
+def _reachability_strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows of `left` at a time, with the weights of their edges to all of `right`."""
+    left_cores, right_cores = left["core"].to_numpy(), right["core"].to_numpy()
+    for rows, weights in distance_strips(block_of(left), block_of(right)):
+        np.sqrt(weights, out=weights).round(DISTANCE_DECIMALS, out=weights)
+        np.maximum(weights, left_cores[rows, None], out=weights)
+        yield rows, np.maximum(weights, right_cores, out=weights)
 
 
 def _tile_forest(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The minimum spanning forest of the edges between two blocks, by Borůvka steps on their matrix."""
-    weights = _reachability(visitors, residents)
+    """The minimum spanning forest of the edges between two blocks, which lies within the forests of its strips."""
     sites, nodes = np.unique(np.concatenate([visitors["site"], residents["site"]]), return_inverse=True)
     row_nodes, column_nodes = np.split(nodes, [visitors.num_rows])
-    sets, parts, forest = DisjointSets(), np.arange(len(sites)), []
-    while parts.any():
-        np.putmask(weights, np.equal.outer(parts[row_nodes], parts[column_nodes]), np.inf)
-        rows = np.concatenate([np.arange(len(row_nodes)), weights.argmin(axis=0)])
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for rows, weights in _reachability_strips(visitors, residents):
+        found += _strip_forest(weights, row_nodes[rows], column_nodes, len(sites))
+    a, b, weight = map(np.concatenate, zip(*found))
+    order = np.lexsort((b, a, weight))
+    joins_parts, _ = unite_in_order(a[order], b[order], len(sites))
+    kept = order[joins_parts]
+    return pa.table({"a": sites[a[kept]], "b": sites[b[kept]], "weight": weight[kept]})
+
+
+def _strip_forest(
+    weights: np.ndarray, row_nodes: np.ndarray, column_nodes: np.ndarray, node_count: int
+) -> Iterator[_Edges]:
+    """The edges that each Borůvka step takes from the matrix `weights`, which is overwritten."""
+    parts = np.concatenate([row_nodes, column_nodes])
+    while np.ptp(parts):
+        row_parts, column_parts = np.split(parts, [len(row_nodes)])
+        np.putmask(weights, np.equal.outer(row_parts, column_parts), np.inf)
+        # `argmin` down the columns would copy the matrix.
+        rows = np.concatenate([np.arange(len(row_nodes)), (weights == weights.min(axis=0)).argmax(axis=0)])
         columns = np.concatenate([weights.argmin(axis=1), np.arange(len(column_nodes))])
         a, b = np.sort([row_nodes[rows], column_nodes[columns]], axis=0)
         offered = weights[rows, columns]
         order = np.lexsort((b, a, offered))
-        lightest = order[np.unique(parts[nodes][order], return_index=True)[1]]
-        forest += [(a[edge], b[edge], offered[edge]) for edge in lightest if sets.unite(a[edge], b[edge])]
-        parts = np.array([sets.find(part) for part in parts.tolist()])
-    a, b, weight = np.array(forest).reshape(-1, 3).T
-    return pa.table({"a": sites[a.astype(int)], "b": sites[b.astype(int)], "weight": weight})
+        lightest = order[np.unique(parts[order], return_index=True)[1]]
+        joins_parts, leaders = unite_in_order(row_parts[rows[lightest]], column_parts[columns[lightest]], node_count)
+        taken, parts = lightest[joins_parts], leaders[parts]
+        yield a[taken], b[taken], offered[taken]
