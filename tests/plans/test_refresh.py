@@ -54,6 +54,30 @@ def test_only_affected_artists_are_inserted_updated_and_deleted(spark, tmp_path)
     assert set(rows_of(written, "artist_id")) == {(10,), (20,), (40,)}
 
 
+def test_a_refresh_follows_line_ups_across_the_credit_limit_and_keeps_nulls_and_repeats(spark, tmp_path):
+    crowded = [(1, artist) for artist in (10, 11, 12, 13)]
+    stored = catalog(
+        spark,
+        releases=[(release, None, None, None, 0) for release in (1, 2, 3, 4, 4, 5)],
+        release_artist=[*crowded, (2, 20), (3, None), (3, None), (4, 10), (5, 50), (None, 10)],
+        release_genre=[(1, 1, "Rock"), (2, 3, "Pop"), (3, 4, "Folk"), (4, 4, None), (5, None, "Soul")],
+    )
+    files = {
+        "release_artist.csv": ["release_id,artist_id", "1,10", "2,20", "2,21", "2,50", "2,", ",20"],
+        "release_genre.csv": ["release_id,genre", "3,Jazz", "3,", "3,Dub", ",Funk"],
+    }
+    records = [(name, text) for name, texts in files.items() for text in texts]
+    numbered = frame(spark, [(number, *record) for number, record in enumerate(records)], table_schema("csv_records"))
+    table = VersionedTable(spark, str(tmp_path), ["artist_id"])
+    table.replace(artist_rollup(detailed_releases(stored)))
+    refresh.refresh_artist_rollup(table, stored, read_delivery(numbered, refresh.ROLLUP_INPUTS))
+    assert rows_of(table.read(), "artist_id", "genres", "album_master_count") == [
+        (None, ["Jazz", "Dub", "Jazz", "Dub"], 2),
+        (10, ["Rock", "Folk", "Folk"], 3),
+        (50, [], 1),
+    ]
+
+
 def test_a_merged_catalog_keeps_the_tables_that_no_delivery_has(spark, awkward_dir, tmp_path):
     queries.catalog_merge(spark, awkward_dir, str(tmp_path))
     before, after = (Catalog(spark, folder)["style_attributes"] for folder in (awkward_dir, str(tmp_path)))

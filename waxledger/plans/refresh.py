artist_rollup_refresh: narrow the stored tables before merging a delivery

Symptom: A refresh scanned the credits six times and the other child tables three times, and parsed each of their delivered files up to four times.
Evidence: On 0.12 GB it read 115.1 million rows, because the delivery was merged into whole tables, each merge reads its rows twice, and the inputs were counted twice.
Fix: Small line-ups are found once and shared with the first build, each file is parsed once, the inputs are counted once, and tags, labels and tracks are narrowed to the releases that count before they are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2015 -> 1454 s, shuffle 6.57 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.97 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 275 -> 232 MB; at 6 GB of input CPU 8738 -> 5073 s, shuffle 47.24 -> 33.22 GB, spill 0.00 -> 0.00 GB, read 34.95 -> 17.90 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 3557 -> 470 MB; with hot keys, at 1 GB of input CPU 2017 -> 1145 s, shuffle 6.35 -> 4.64 GB, spill 0.10 -> 0.00 GB, read 5.80 -> 2.99 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 638 -> 571 MB.

@@ -44,29 +44,41 @@ def refresh_dedup(table: VersionedTable, stored: DataFrame, delivered: DataFrame
 def refresh_artist_rollup(table: VersionedTable, stored: Tables, delivery: Tables) -> None:
     """Update `table`, the artist rollup of `stored`, so that it equals a rebuild after `delivery`.
 
-    Only the artists credited on a changed release are rolled up again, and only their rows are written.
+    A table that does not exist yet is first built from `stored`. Then only the artists credited on a changed
+    release are rolled up again, and only their rows are written.
     """
-    with bounded_tasks([stored[name] for name in ROLLUP_INPUTS]):
-        _refresh_artists(table, stored, delivery)
+    inputs = {name: stored[name] for name in ROLLUP_INPUTS}
+    with bounded_tasks(list(inputs.values())):
+        # A delivery replaces a line-up whole, so stored ones that are too large count neither before nor after it.
+        line_ups = enrichment.small_line_ups(inputs["release_artist"])
+        inputs["release_artist"] = materialize(_rolled_up(line_ups, "release_artist"))
+        if not table.exists():
+            table.replace(artist_rollup(enrichment.detailed_credits(inputs)))
+        _refresh_artists(table, inputs, delivery)
 
 
 def _refresh_artists(table: VersionedTable, stored: Tables, delivery: Tables) -> None:
+    """`stored` has the credits of small line-ups only."""
     newest = _newest(delivery["releases"])
-    children = {name: delivery[name] for name in ROLLUP_CHILDREN}
-    children["release_artist"] = materialize(children["release_artist"])
+    children = {name: materialize(_rolled_up(delivery[name], name)) for name in ROLLUP_CHILDREN}
     swapped = _edition_changes(stored["releases"], newest).where("kept_before <> kept_after").select("id")
     changed = reduce(DataFrame.union, [*(rows.select("release_id") for rows in children.values()), swapped])
-    credits_before = lookup_join(stored["release_artist"], changed.distinct(), "release_id", "left_semi")
-    line_ups = enrichment.small_line_ups(credits_before).union(enrichment.small_line_ups(children["release_artist"]))
-    affected = materialize(line_ups.select("artist_id").distinct())
+    before = lookup_join(stored["release_artist"], changed.distinct(), "release_id", "left_semi")
+    after = enrichment.small_line_ups(children["release_artist"])
+    affected = materialize(before.select("artist_id").union(after.select("artist_id")).distinct())
 
-    # The fence keeps Spark from repeating every later join for the stored and for the delivered rows.
-    merged = {
-        name: fence(replace_children(stored[name], rows).select("release_id", *_ROLLED_UP[name]))
-        for name, rows in children.items()
-    }
-    merged["releases"] = stored["releases"].join(newest, "id", "left_anti").select(*RELEASE_COLUMNS).union(newest)
-    table.merge(_rollup_of(affected, merged), deleted=affected)
+    # Delivered line-ups stay whole, since their size is still to be judged. The small ones have only affected artists.
+    theirs = stored["release_artist"].join(affected.toDF("wanted"), F.expr("artist_id <=> wanted"), "left_semi")
+    credits = materialize(replace_children(theirs, children["release_artist"]).drop("origin"))
+    releases = stored["releases"].join(newest, "id", "left_anti").select(*RELEASE_COLUMNS).union(newest)
+    credited = materialize(_counted_credits(credits, releases))
+    table.merge(_rollup_of(credited, stored, children), deleted=affected)
+
+
+def _rolled_up(rows: DataFrame, table: str) -> DataFrame:
+    """The stored or delivered `rows` of a child table, with only the columns that the rollup needs."""
+    needed = ("record_id", "release_id", *_ROLLED_UP[table])
+    return rows.select(*(name for name in needed if name in rows.columns))
 
 
 def _newest(delivered: DataFrame) -> DataFrame:
@@ -103,17 +115,28 @@ def _edition_changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def _rollup_of(artists: DataFrame, tables: Tables) -> DataFrame:
-    """The rollup rows of `artists`. Every table is narrowed to their releases before any work is done on it.
+def _counted_credits(credits: DataFrame, releases: DataFrame) -> DataFrame:
+    """`id` and `artist_id` of those `credits` that the rollup counts. Only their masters are deduplicated."""
+    ids = credits.selectExpr("release_id AS id").distinct()
+    # The fence keeps Spark from repeating the join for the stored and for the delivered rows.
+    own = materialize(fence(releases.select("id", "master_id")).join(ids, "id", "left_semi"))
+    # Whether a release is kept depends on the other editions of its master.
+    rivals = lookup_join(mastered(releases), own.select("master_id").distinct(), "master_id", "left_semi")
+    editions = masterless(own).unionByName(rivals, allowMissingColumns=True)
+    return enrichment.credited_releases({"releases": editions, "release_artist": credits}).select("id", "artist_id")
+
+
+def _rollup_of(credited: DataFrame, stored: Tables, delivered: Tables) -> DataFrame:
+    """The rollup of `credited`, with the tags, labels and tracks that their releases have after a delivery.
 
-    The narrowed tables are stored, or one task would hold the sorts of all their joins at once.
+    A merge reads its rows twice, so each table is first narrowed to these releases and stored. The merged
+    tables are stored too, or the driver would hold the broadcast filters of all merges at once.
     """
-    is_wanted, wanted = F.expr("artist_id <=> wanted"), artists.toDF("wanted")
-    ids = materialize(tables["release_artist"].join(wanted, is_wanted, "left_semi").select("release_id").distinct())
-    narrowed = {name: materialize(tables[name].join(ids, "release_id", "left_semi")) for name in ROLLUP_CHILDREN}
-    # Whether a release is kept depends on the other editions of its master.
-    own = materialize(tables["releases"].join(ids.toDF("id"), "id", "left_semi"))
-    rivals = lookup_join(mastered(tables["releases"]), own.select("master_id").distinct(), "master_id", "left_semi")
-    narrowed["releases"] = masterless(own).unionByName(rivals)
-    theirs = enrichment.credited_releases(narrowed).select("id", "artist_id").join(wanted, is_wanted, "left_semi")
-    return artist_rollup(enrichment.attach_details(theirs, narrowed))
+    ids = credited.selectExpr("id AS release_id")
+
+    def merged(name: str) -> DataFrame:
+        narrowed = materialize(_rolled_up(stored[name], name).join(ids, "release_id", "left_semi"))
+        return materialize(replace_children(narrowed, delivered[name]).drop("origin"))
+
+    details = {name: merged(name) for name in ROLLUP_CHILDREN if name != "release_artist"}
+    return artist_rollup(enrichment.attach_details(credited, details))

@@ -5,10 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxledger.operators.partitioning import bounded_tasks
 from waxledger.plans import deliveries, editions, refresh
-from waxledger.plans.enrichment import detailed_credits
-from waxledger.plans.rollup import artist_rollup
 from waxledger.queries.build import ARTIST_ROLLUP_SQL
 from waxledger.queries.csv import CSV_READ_RELEASES_SQL, DELIVERED_ROWS_SQL
 from waxledger.queries.editions import DEDUP_RELEASES_SQL
@@ -104,9 +101,6 @@ WHERE (id IN (SELECT id FROM kept_before)) <> (id IN (SELECT id FROM kept_after)
 def artist_rollup_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the artist table, apply the delivery to the artists that it affects, and return the table."""
     tables, artists = Catalog(spark, data_dir), _versioned(spark, output_dir, "artist_rollup", "artist_id")
-    if not artists.exists():
-        with bounded_tasks([tables[name] for name in refresh.ROLLUP_INPUTS]):
-            artists.replace(artist_rollup(detailed_credits(tables)))
     refresh.refresh_artist_rollup(artists, tables, read_delivery(tables["csv_records"], refresh.ROLLUP_INPUTS))
     return artists.read()
 
