@@ -44,3 +44,10 @@ def test_a_first_build_and_its_refresh_each_read_a_child_table_once_and_share_th
     assert [written[f"release_{child}"] for child in ("genre", "style", "label", "track")] == [2] * 4
     assert written["csv_records"] == 6
     assert set(counted.values()) == {1}
+
+
+def test_the_label_analysis_builds_on_what_it_has_written_and_counts_each_table_once(scans):
+    written, counted = scans("label_analysis_build")
+    assert written["release_facts"] == 2
+    assert [written[name] for name in ("established_labels", "release_profiles", "label_style_genre_counts")] == [1] * 3
+    assert set(counted.values()) == {1}

@@ -42,18 +42,22 @@ class FactFilters:
     placeholder_artist: int = PLACEHOLDER_ARTIST
 
 
-def release_facts(tables: Tables, filters: FactFilters = FactFilters(), with_order: bool = False) -> DataFrame:
+def release_facts(
+    tables: Tables, filters: FactFilters = FactFilters(), with_order: bool = False, tasks: int | None = None
+) -> DataFrame:
     """Every combination of a kept release's style, genre, credit and label rows; repeats multiply.
 
     A release that lacks any of the four drops out. `with_order` adds the `ORDER_COLUMNS`, from which a
-    reader of the written table can tell each release's first style, genre and label.
+    reader of the written table can tell each release's first style, genre and label. `tasks` is the
+    `task_count` of the tables, for a caller that has counted them already.
     """
     ids, credits = select_releases_and_credits(tables, filters)
     tags = [
         tables[table].selectExpr("release_id", column, f"{SOURCE_ORDER} AS {ORDER_COLUMNS[column]}")
         for table, column in [("release_genre", "genre"), ("release_label", "label_name"), ("release_style", "style")]
     ]
-    tasks = task_count(tables[table] for table in INPUT_COLUMNS)
+    if tasks is None:
+        tasks = task_count(tables[table] for table in INPUT_COLUMNS)
     facts = tiled_join("release_id", [*tags, credits], within=ids, tasks=tasks)
     return facts.select(*FACT_COLUMNS, *(ORDER_COLUMNS.values() if with_order else ()))
 
@@ -64,8 +68,9 @@ def write_release_facts(
     """Check the raw tables of `input_folder` and write `release_facts.parquet`, with its order columns."""
     formats = {"release_format": ("release_id", "descriptions")} if filters.albums_only else {}
     tables = checked_tables(spark, input_folder, INPUT_COLUMNS | formats)
-    with bounded_tasks(list(tables.values())):
-        return write_table(release_facts(tables, filters, with_order=True), table_path(output_folder, "release_facts"))
+    with bounded_tasks(list(tables.values())) as tasks:
+        facts = release_facts(tables, filters, with_order=True, tasks=tasks)
+        return write_table(facts, table_path(output_folder, "release_facts"))
 
 
 def read_release_facts(spark: SparkSession, path: str) -> DataFrame:

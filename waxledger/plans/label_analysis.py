@@ -37,21 +37,28 @@ def analyse_labels(
 def _write_analysis(
     facts: DataFrame, output_folder: str, options: ClusterOptions, small: int, no_label_prefix: str
 ) -> dict[str, DataFrame]:
-    spark = facts.sparkSession
+    """Two chains run side by side. In each, a table builds on the one written before it, not on the facts again."""
     entries = labels.label_entries_from_facts(facts, no_label_prefix)
     names = materialize(labels.established_names(entries, small))
     profiled = materialize(labels.profiled_releases(entries, small))
-    credits = materialize(facts.select("release_id", "artist_id").distinct())
-    counts = profiled.groupBy("label_name", "style", "genre").count()
-    tables = {
-        "established_labels": lambda: facts.join(names, "label_name", "left_semi").select(facts.columns),
-        "release_profiles": lambda: labels.with_artists(profiled, credits),
-        "artists_per_style_genre": lambda: labels.artists_per_style_genre(profiled, credits),
-        "label_style_genre_counts": lambda: labels.ranked_counts(counts),
-        "label_clusters": lambda: cluster_labels(counts, options).orderBy("cluster", "label_name"),
-    }
-    written = map_concurrently(spark, lambda name: write_table(tables[name](), table_path(output_folder, name)), tables)
-    return dict(zip(tables, written))
+
+    def write(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_table(rows, table_path(output_folder, name))}
+
+    def artist_tables() -> dict[str, DataFrame]:
+        written = write("established_labels", facts.join(names, "label_name", "left_semi").select(facts.columns))
+        credits = written["established_labels"].select("release_id", "artist_id").distinct()
+        written |= write("release_profiles", labels.with_artists(profiled, credits))
+        return written | write("artists_per_style_genre", labels.artists_per_style_genre(written["release_profiles"]))
+
+    def label_tables() -> dict[str, DataFrame]:
+        counts = profiled.groupBy("label_name", "style", "genre").count()
+        written = write("label_style_genre_counts", labels.ranked_counts(counts))
+        clusters = cluster_labels(written["label_style_genre_counts"], options)
+        return written | write("label_clusters", clusters.orderBy("cluster", "label_name"))
+
+    of_artists, of_labels = map_concurrently(facts.sparkSession, lambda chain: chain(), [artist_tables, label_tables])
+    return of_artists | of_labels
 
 
 def analysis_report(tables: dict[str, DataFrame]) -> DataFrame:
