catalog_integrity_audit: shuffle each child table once, by its parent key

Symptom: Every child table was shuffled by all its columns to find repeats and again by key for the join, and the shuffled credits were read twice.
Evidence: On 0.13 GB it wrote 458 MB of shuffle and read 618 MB; the second shuffles were 106 MB and the second read of the credits 134 MB.
Fix: One shuffle by key now finds the repeats and feeds the join, and both links of the credits are summed in one pass. Hot keys, found by a sample, are still spread by all columns; no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 616 s, shuffle 4.83 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.31 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 3393 -> 2537 s, shuffle 29.42 -> 23.31 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 11.36 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 750 -> 731 s, shuffle 4.56 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.concurrency import map_concurrently
 from waxledger.functions.aggregates import leader
 from waxledger.functions.text import spelling_key, url_host
 from waxledger.operators.fence import fence
 from waxledger.operators.joins import lookup_join
+from waxledger.operators.repeats import HOT_ROWS, row_counts
 from waxledger.plans.editions import dedup_releases
 from waxledger.plans.enrichment import MAX_CREDITS
 from waxledger.sources.catalog import Tables
@@ -28,17 +30,21 @@ LINKS = (
 )
 
 
-def integrity_audit(tables: Tables) -> DataFrame:
+def integrity_audit(tables: Tables, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per link in `LINKS`: null keys, orphans, repeated rows and parents without children."""
-    return reduce(DataFrame.union, (_audit_link(tables, *link) for link in LINKS))
+    children = {child: tables[child].drop(SOURCE_ORDER) for child, _, _ in LINKS}
 
+    def count(child: str) -> dict[str, DataFrame]:
+        return row_counts(children[child], [column for table, column, _ in LINKS if table == child], hot_rows)
 
-def _audit_link(tables: Tables, child: str, column: str, parent: str) -> DataFrame:
-    content = [name for name in tables[child].columns if name != SOURCE_ORDER]
-    distinct_rows = tables[child].groupBy(*content).count()
-    per_key = distinct_rows.groupBy(column).agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS originals"))
+    counts = dict(zip(children, map_concurrently(tables["releases"].sparkSession, count, children)))
+    audits = (_audit_link(tables, child, column, parent, counts[child][column]) for child, column, parent in LINKS)
+    return reduce(DataFrame.union, audits)
+
+
+def _audit_link(tables: Tables, child: str, column: str, parent: str, counts: DataFrame) -> DataFrame:
     parents = tables[parent].selectExpr(f"id AS {column}", "true AS known")
-    return per_key.join(parents, column, "full").selectExpr(
+    return counts.join(parents, column, "full").selectExpr(
         f"'{child}' AS child_table",
         f"'{column}' AS child_column",
         "coalesce(sum(copies), 0) AS row_count",
